@@ -66,15 +66,13 @@ def write_flat_features(store: TableStore) -> None:
     write_top_list(flat, Granularity.HOUR, store.root / FLAT_FEATURES_FOLDER)
 
 
-def store_term_weights(history: DataFrame, store: TableStore) -> None:
-    """Fit document frequencies on hourly totals and store them for `score_titles`."""
-    corpus = title_corpus(history)
-    with store.transaction() as transaction:
-        run_together(
-            store.spark,
-            lambda: transaction.replace(TERM_FREQUENCIES, document_frequencies(corpus)),
-            lambda: transaction.replace(DOCUMENT_COUNT, document_count(corpus)),
-        )
+def write_term_weights(transaction: Transaction, corpus: DataFrame) -> None:
+    """Fit document frequencies on a corpus and store them for `score_titles`."""
+    run_together(
+        transaction.spark,
+        lambda: transaction.replace(TERM_FREQUENCIES, document_frequencies(corpus)),
+        lambda: transaction.replace(DOCUMENT_COUNT, document_count(corpus)),
+    )
 
 
 def score_titles(titles: DataFrame, store: TableStore) -> DataFrame:

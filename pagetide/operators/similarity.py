@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.numbers import SCORE_DECIMALS, array_total
 from pagetide.operators.ranking import first_rows
 from pagetide.operators.sharing import fence, lookup
+from pagetide.operators.terms import unit_vectors, vector_length
 from pagetide.runtime import materialize
 
 _CELLS_PER_AXIS = 32
@@ -29,7 +30,7 @@ def nearest_titles(weights: DataFrame, queries: DataFrame, neighbours: int = 5)
     titles are ordered by name, and titles that share no weighted term are never neighbours.
     """
     asked = queries.select("pagename", F.lit(True).alias("is_query")).distinct()
-    vectors = materialize(_unit_vectors(weights).join(asked, "pagename", "left"))
+    vectors = materialize(unit_vectors(weights).join(asked, "pagename", "left"))
     probes = _postings(vectors.where("is_query")).select(
         "term",
         F.col("pagename").alias("query"),
@@ -69,26 +70,6 @@ def nearest_titles(weights: DataFrame, queries: DataFrame, neighbours: int = 5)
     )
 
 
-def _length(terms: Column) -> Column:
-    return F.sqrt(array_total(F.transform(terms, lambda entry: entry.weight * entry.weight)))
-
-
-def _unit_vectors(weights: DataFrame) -> DataFrame:
-    """Every title's weighted `terms`, the rarest first and scaled to length 1."""
-    rarest_first = F.sort_array(F.collect_list(F.struct("doc_freq", "term", "weight")))
-
-    def scaled(entry: Column) -> Column:
-        return F.struct(entry.term.alias("term"), (entry.weight / F.col("length")).alias("weight"))
-
-    return (
-        weights.where(F.col("weight") > 0)
-        .groupBy("pagename")
-        .agg(rarest_first.alias("terms"))
-        .withColumn("length", _length(F.col("terms")))
-        .select("pagename", F.transform("terms", scaled).alias("terms"))
-    )
-
-
 def _postings(vectors: DataFrame, only_terms: DataFrame | None = None) -> DataFrame:
     seen = vectors.select("pagename", "terms", F.posexplode("terms.term").alias("skipped", "term"))
     if only_terms is not None:
@@ -103,7 +84,7 @@ def _postings(vectors: DataFrame, only_terms: DataFrame | None = None) -> DataFr
         "term",
         F.get("terms", F.col("skipped")).weight.alias("weight"),
         terms_from(F.col("skipped")).alias("tail"),
-        _length(terms_from(F.col("skipped") + 1)).alias("rest"),
+        vector_length(terms_from(F.col("skipped") + 1)).alias("rest"),
     ).withColumn("cell", cell + F.floor(F.col("rest") * _CELLS_PER_AXIS))
 
 

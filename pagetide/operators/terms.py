@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.numbers import array_total
 from pagetide.functions.stemming import stem
 from pagetide.functions.tokens import (
     ENGLISH_STOP_WORDS,
@@ -85,6 +86,30 @@ def term_weights(corpus: DataFrame) -> DataFrame:
     return weighted.withColumn("weight", F.col("tf") * F.col("idf")).drop("idf")
 
 
+def vector_length(terms: Column) -> Column:
+    """The Euclidean length of an array of entries that have a `weight`."""
+    return F.sqrt(array_total(F.transform(terms, lambda entry: entry.weight * entry.weight)))
+
+
+def unit_vectors(weights: DataFrame, *carried: str) -> DataFrame:
+    """From term weights, every title's `terms` with their weights scaled to length 1.
+
+    The rarest term comes first. A title without any positive weight gets no row.
+    """
+    rarest_first = F.sort_array(F.collect_list(F.struct("doc_freq", "term", "weight")))
+
+    def scaled(entry: Column) -> Column:
+        return F.struct(entry.term.alias("term"), (entry.weight / F.col("length")).alias("weight"))
+
+    measured = fence(
+        weights.where(F.col("weight") > 0)
+        .groupBy("pagename", *carried)
+        .agg(rarest_first.alias("terms"))
+        .withColumn("length", vector_length(F.col("terms")))
+    )
+    return measured.select("pagename", *carried, F.transform("terms", scaled).alias("terms"))
+
+
 def weighted_documents(hourly: DataFrame) -> DataFrame:
     """Repeat every hourly row for each `term` of its title, with `tf` and `weight`."""
     hourly = fence(hourly)

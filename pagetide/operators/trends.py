@@ -6,7 +6,7 @@ The windows here hold one row per day or hour of a single page or term, however
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import exact
@@ -62,13 +62,19 @@ def strongest_rises(compared: DataFrame, subject: Sequence[str], limit: int = 25
     return first_rows(rising, ["view_date"], [scaled_gain.desc(), *subject], "trend_rank", limit)
 
 
+def page_hours(first: int, last: int) -> WindowSpec:
+    """A frame for `hourly_spikes`: a page's rows from `first` to `last` clock hours after each."""
+    return Window.partitionBy(*PAGE).orderBy("hour").rangeBetween(first, last)
+
+
 def hourly_spikes(
-    hourly: DataFrame, min_views: int = SPIKE_VIEWS, factor: int = SPIKE_FACTOR
+    hourly: DataFrame, min_views: int = SPIKE_VIEWS, factor: int = SPIKE_FACTOR, **context: Column
 ) -> DataFrame:
     """The hourly totals that reach `factor` times their page's `baseline`.
 
     The baseline is the page's mean over the collected hours among the 24 before, of which there
-    must be at least 12. A collected hour without the page counts as no views.
+    must be at least 12. A collected hour without the page counts as no views. `context` adds
+    further window columns, computed before the quiet hours are dropped.
     """
     hourly = fence(hourly).withColumn("hour", hour_number(F.col("period_start")))
     later_hours = F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + _BASELINE_HOURS))
@@ -80,11 +86,9 @@ def hourly_spikes(
         .agg(F.count("*").cast("int").alias("baseline_hours"))
         .where(F.col("baseline_hours") >= _FEWEST_BASELINE_HOURS)
     )
-    earlier = Window.partitionBy(*PAGE).orderBy("hour").rangeBetween(-_BASELINE_HOURS, -1)
+    context["earlier_views"] = F.zeroifnull(F.sum("pageviews").over(page_hours(-_BASELINE_HOURS, -1)))
+    busy = hourly.withColumns(context).where(F.col("pageviews") >= min_views)
     views, earlier_views = exact(F.col("pageviews")), exact(F.col("earlier_views"))
-    busy = hourly.withColumn(
-        "earlier_views", F.coalesce(F.sum("pageviews").over(earlier), F.lit(0))
-    ).where(F.col("pageviews") >= min_views)
     return (
         lookup(busy, coverage, ["hour"])
         .where(views * F.col("baseline_hours") >= earlier_views * factor)

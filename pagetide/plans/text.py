@@ -77,7 +77,8 @@ def tfidf_score_new_day(spark: SparkSession, data_dir: str) -> DataFrame:
     newest_day = hourly.agg(Granularity.DAY.start(F.max("period_start"))).scalar()
     is_new = F.col("period_start") >= newest_day
     store = scratch_store(spark, "term-weights")
-    features.store_term_weights(hourly.where(~is_new), store)
+    with store.transaction() as transaction:
+        features.write_term_weights(transaction, terms.title_corpus(hourly.where(~is_new)))
     return features.score_titles(hourly.where(is_new).select("pagename").distinct(), store)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,10 @@ def distinct_periods(rows: DataFrame, label: Column) -> list[str]:
     return sorted(row[0] for row in rows.select(label).distinct().collect())
 
 
+def _new_run(name: str) -> str:
+    return f"{name}/run={uuid.uuid4().hex[:16]}"
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 
@@ -65,6 +70,10 @@ class Snapshot:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
+    def model_location(self, name: str) -> str:
+        """Where to load a saved model from."""
+        return self._root / self.folders[name][_WHOLE_TABLE][0]
+
 
 class Transaction(Snapshot):
     """Writes that become visible together. Its own reads already see them."""
@@ -96,8 +105,16 @@ class Transaction(Snapshot):
         for path in self._root.find(f"{run}/{PERIOD}=*"):
             stored[path.rpartition("=")[2]] = [path]
 
+    def save_model(self, name: str, model: MLWritable | None) -> None:
+        """Publish a Spark ML model together with the tables. None withdraws the earlier one."""
+        self.folders.pop(name, None)
+        if model is not None:
+            run = _new_run(name)
+            model.save(self._root / run)
+            self.folders[name] = {_WHOLE_TABLE: [run]}
+
     def _write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...]) -> str:
-        run = f"{name}/run={uuid.uuid4().hex[:16]}"
+        run = _new_run(name)
         rows.write.partitionBy(*partition_by).parquet(self._root / run)
         return run
 
