@@ -18,8 +18,8 @@ ONE_MICROSECOND = timedelta(microseconds=1)
 _FIELD_WIDTHS = {"year": 4, "month": 2, "day": 2, "hour": 2}
 
 # A count file's name ends in YYYYMMDD-HHMMSS, with or without ".gz".
-_FILE_STAMP = r"((?!0000)\d{8}-\d\d)\d{4}(?:\.gz)?\z"
-_LONGEST_FILE_STAMP = len("YYYYMMDD-HHMMSS.gz")
+_FILE_STAMP = r"\A(?!0000)\d{8}-\d{6}"
+_STAMP_LENGTH = len("YYYYMMDD-HHMMSS")
 _COMPACT_TIME = r"\A(?!0000)\d{12}[0-5]\d\z"
 
 
@@ -80,11 +80,11 @@ class Granularity(Enum):
 
 def file_hour(path: Column) -> Column:
     """The hour that a count file's name gives, or null if it gives no real one."""
-    ending = F.substring(path, -_LONGEST_FILE_STAMP, _LONGEST_FILE_STAMP)
-    stamp = F.regexp_extract(ending, _FILE_STAMP, 1)
+    start = F.when(path.endswith(".gz"), -_STAMP_LENGTH - len(".gz")).otherwise(-_STAMP_LENGTH)
+    # This runs for every line, and cutting bytes is several times faster than cutting characters.
+    stamp = F.substring(path.cast("binary"), start, _STAMP_LENGTH)
     parts = _numbers(stamp, (1, 4), (5, 2), (7, 2), (10, 2))
-    # Naming the stamp twice in the condition makes Spark compute it once for all its uses.
-    dated = stamp.isNotNull() & (stamp != "")
+    dated = stamp.cast("string").rlike(_FILE_STAMP)
     return F.when(dated, F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0)))
 
 
@@ -100,7 +100,7 @@ def parse_compact_time(text: Column) -> Column:
 
 
 def _numbers(digits: Column, *spans: tuple[int, int]) -> list[Column]:
-    return [F.substring(digits, start, length).cast("int") for start, length in spans]
+    return [F.substring(digits, *span).cast("string").cast("int") for span in spans]
 
 
 def whole_units(span: Column, unit: timedelta) -> Column:

@@ -4,7 +4,9 @@
 `projectcode`, `pagename` as it was requested, `pageviews` and `bytes`.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import parse_integer
@@ -15,13 +17,11 @@ from pagetide.functions.titles import clean_title
 LINE_FIELDS = ["projectcode", "pagename", "pageviews", "bytes"]
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields to every line, and the `reason` to reject it: null for a good line.
-
-    Empty fields survive the split, and fields after the fourth are ignored.
-    """
+# Large expressions take hundreds of calls into the JVM to build, so they are built only once.
+@cache
+def _parsed_fields() -> Column:
     fields = F.split("line", " ", len(LINE_FIELDS) + 1)
-    parsed = F.struct(
+    return F.struct(
         file_hour(F.col("file_path")).alias("hour_start"),
         F.get(fields, 0).alias("projectcode"),
         F.get(fields, 1).alias("pagename"),
@@ -29,6 +29,18 @@ def check_lines(lines: DataFrame) -> DataFrame:
         parse_integer(F.get(fields, 3)).alias("bytes"),
         F.size(fields).alias("field_count"),
     )
+
+
+@cache
+def _cleaned(column: str) -> Column:
+    return clean_title(F.col(column))
+
+
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Add the typed fields to every line, and the `reason` to reject it: null for a good line.
+
+    Empty fields survive the split, and fields after the fourth are ignored.
+    """
     reason = (
         F.when(F.isnull("hour_start"), "bad_file_name")
         .when(F.col("field_count") < len(LINE_FIELDS), "too_few_fields")
@@ -36,8 +48,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("bytes"), "bad_bytes")
     )
     # Unpacking with a generator keeps later filters from parsing each line all over again.
-    unpacked = lines.withColumn("parsed", parsed).select("*", F.inline(F.array("parsed")))
-    return unpacked.withColumn("reason", reason).drop("parsed", "field_count")
+    parsed = lines.withColumn("parsed", _parsed_fields()).select("*", F.inline(F.array("parsed")))
+    return parsed.withColumn("reason", reason).drop("parsed", "field_count")
 
 
 def accepted_counts(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -59,7 +71,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def with_clean_titles(rows: DataFrame, column: str = "pagename") -> DataFrame:
     """Replace a column of requested titles by their cleaned form."""
-    return rows.withColumn(column, clean_title(F.col(column)))
+    return rows.withColumn(column, _cleaned(column))
 
 
 def with_period_fields(counts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ their `pageviews`, and its `raw_tokens` and `tokens`.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,15 @@ from pagetide.operators.sharing import fence, lookup
 from pagetide.runtime import materialize
 
 
+@cache
+def _token_columns(stop_words: tuple[str, ...]) -> tuple[Column, Column]:
+    return stemmed_words(F.col("pagename")), without_stop_words(F.col("raw_tokens"), stop_words)
+
+
 def with_tokens(titles: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> DataFrame:
-    """Add the stems of the cleaned `pagename`: all as `raw_tokens`, and less stop words as `tokens`."""
-    stemmed = titles.withColumn("raw_tokens", stemmed_words(F.col("pagename")))
-    return stemmed.withColumn("tokens", without_stop_words(F.col("raw_tokens"), stop_words))
+    """Add the stems of the cleaned `pagename`: all as `raw_tokens`, less stop words as `tokens`."""
+    raw_tokens, tokens = _token_columns(tuple(stop_words))
+    return titles.withColumn("raw_tokens", raw_tokens).withColumn("tokens", tokens)
 
 
 def vocabulary(titles: DataFrame) -> DataFrame:
