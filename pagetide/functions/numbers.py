@@ -10,9 +10,10 @@ SCORE_DECIMALS = 6
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits as a number; null for other text and on overflow.
 
-    A cast alone would also accept surrounding tabs and control characters.
+    A cast alone would also accept tabs and control characters at either end.
     """
-    return F.when(text.rlike(r"\A[+-]?\d++\z"), text.try_cast(data_type))
+    bare = text.between("+", ":") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(bare, text.try_cast(data_type))
 
 
 def exact(count: Column) -> Column:

@@ -1,8 +1,8 @@
 """Calendar periods and clock arithmetic.
 
-All times are UTC held as `TIMESTAMP_NTZ`. Spark's `date_trunc`, `date_format` and `window` pass
-through the session time zone, which shifts the hours around a daylight-saving change. The
-expressions here do not, so results are the same in every session.
+All times are UTC held as `TIMESTAMP_NTZ`. Spark's `date_trunc` and `date_format` pass through the
+session time zone, which shifts the hours around a daylight-saving change. The expressions here do
+not, so results are the same in every session.
 """
 
 from datetime import datetime, timedelta
@@ -17,10 +17,8 @@ ONE_MICROSECOND = timedelta(microseconds=1)
 # Calendar fields and the number of digits they are written with.
 _FIELD_WIDTHS = {"year": 4, "month": 2, "day": 2, "hour": 2}
 
-# A count file's name ends in YYYYMMDD-HHMMSS, with or without ".gz".
-_FILE_STAMP = r"\A(?!0000)\d{8}-\d{6}"
+# A count file's name ends in this stamp, with or without ".gz".
 _STAMP_LENGTH = len("YYYYMMDD-HHMMSS")
-_COMPACT_TIME = r"\A(?!0000)\d{12}[0-5]\d\z"
 
 
 class Granularity(Enum):
@@ -56,10 +54,8 @@ class Granularity(Enum):
 
     def fields(self, time: Column) -> list[Column]:
         """The period of `time` as zero-padded string columns named like `field_names`."""
-        return [
-            F.lpad(F.extract(F.lit(name), time).cast("string"), _FIELD_WIDTHS[name], "0").alias(name)
-            for name in self.field_names
-        ]
+        digits = {name: F.extract(F.lit(name), time).cast("string") for name in self.field_names}
+        return [F.lpad(digits[name], _FIELD_WIDTHS[name], "0").alias(name) for name in digits]
 
     def start_from_fields(self) -> Column:
         """The first instant of the period that the `field_names` columns spell out."""
@@ -75,17 +71,29 @@ class Granularity(Enum):
         """The label of the period that holds the start of another period, moved by some hours."""
         fields = [int(field) for field in label.split("-")]
         time = datetime(*fields, *[1, 1, 1, 0][len(fields) :]) + shift_hours * ONE_HOUR
-        return "-".join(f"{getattr(time, name):0{_FIELD_WIDTHS[name]}}" for name in self.field_names)
+        padded = (f"{getattr(time, name):0{_FIELD_WIDTHS[name]}}" for name in self.field_names)
+        return "-".join(padded)
+
+
+def file_stamp(path: Column) -> Column:
+    """The number YYYYMMDDHHMMSS that a count file's name ends in, or null."""
+    start = F.when(path.endswith(".gz"), -_STAMP_LENGTH - len(".gz")).otherwise(-_STAMP_LENGTH)
+    # This runs for every line, and cutting bytes is several times faster than matching a pattern.
+    day, dash, time = (
+        F.substring(path.cast("binary"), start + offset, length).cast("string")
+        for offset, length in ((0, 8), (8, 1), (9, 6))
+    )
+    return F.when(dash == "-", _stamp_number(F.concat(day, time)))
+
+
+def stamp_hour(stamp: Column) -> Column:
+    """The hour of a number YYYYMMDDHHMMSS, or null if it has no real date and hour."""
+    return _stamp_time(stamp, F.lit(0), F.lit(0))
 
 
 def file_hour(path: Column) -> Column:
     """The hour that a count file's name gives, or null if it gives no real one."""
-    start = F.when(path.endswith(".gz"), -_STAMP_LENGTH - len(".gz")).otherwise(-_STAMP_LENGTH)
-    # This runs for every line, and cutting bytes is several times faster than cutting characters.
-    stamp = F.substring(path.cast("binary"), start, _STAMP_LENGTH)
-    parts = _numbers(stamp, (1, 4), (5, 2), (7, 2), (10, 2))
-    dated = stamp.cast("string").rlike(_FILE_STAMP)
-    return F.when(dated, F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0)))
+    return stamp_hour(file_stamp(path))
 
 
 def count_file_name(time: Column) -> Column:
@@ -95,12 +103,27 @@ def count_file_name(time: Column) -> Column:
 
 def parse_compact_time(text: Column) -> Column:
     """`YYYYMMDDHHMMSS` as a time, or null if it is anything but a real date and time."""
-    parts = _numbers(text, (1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
-    return F.when(text.rlike(_COMPACT_TIME), F.try_make_timestamp_ntz(*parts))
+    stamp = _stamp_number(text)
+    minute, second = _digits(stamp, 2), _digits(stamp, 0)
+    return F.when((F.length(text) == 14) & (second < 60), _stamp_time(stamp, minute, second))
+
+
+def _stamp_number(text: Column) -> Column:
+    """The value of 14 digits. Other text of that length gives null or a negative number.
 
+    A cast alone would accept a sign and white space, which a leading 1 exposes.
+    """
+    return F.concat(F.lit("1"), text).try_cast("bigint") - 10**14
 
-def _numbers(digits: Column, *spans: tuple[int, int]) -> list[Column]:
-    return [F.substring(digits, *span).cast("string").cast("int") for span in spans]
+
+def _stamp_time(stamp: Column, minute: Column, second: Column) -> Column:
+    year = _digits(stamp, 10, width=4)
+    month, day, hour = (_digits(stamp, position) for position in (8, 6, 4))
+    return F.when(year > 0, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+
+def _digits(number: Column, position: int, width: int = 2) -> Column:
+    return (F.call_function("div", number, F.lit(10**position)) % 10**width).cast("int")
 
 
 def whole_units(span: Column, unit: timedelta) -> Column:
@@ -126,5 +149,13 @@ def hour_bit(time: Column) -> Column:
 
 def utc_time(instant: Column) -> Column:
     """A zoned `TIMESTAMP` as the time that a UTC clock shows."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return epoch + F.lit(ONE_MICROSECOND) * F.unix_micros(instant)
+    return _epoch() + F.lit(ONE_MICROSECOND) * F.unix_micros(instant)
+
+
+def utc_instant(time: Column) -> Column:
+    """The zoned `TIMESTAMP` at which a UTC clock shows `time`. Watermarks need this type."""
+    return F.timestamp_micros(whole_units(time - _epoch(), ONE_MICROSECOND))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

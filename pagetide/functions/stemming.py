@@ -50,11 +50,17 @@ _STEP_4 = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ou
 
 
 def stem_words(words: Column) -> Column:
-    """Stem every word of an array.
+    """Stem every word of an array."""
+    return F.transform(words, stem)
 
-    Each step is its own `transform`. A step names its word several times, and binding the word
-    to a lambda variable keeps the expression from doubling in size with every step.
+
+def stem(word: Column) -> Column:
+    """Stem a single word.
+
+    Each step is a `transform` of a one-word array. A step names its word several times, and binding
+    the word to a lambda variable keeps the expression from doubling in size with every step.
     """
+    stemmed = F.array(word)
     for step in (
         _mark_consonant_y,
         _strip_plural,
@@ -66,13 +72,10 @@ def stem_words(words: Column) -> Column:
         _strip_final_e,
         _undouble_final_l,
     ):
-        words = F.transform(words, step)
-    return F.transform(words, F.lower)
-
-
-def stem(word: Column) -> Column:
-    """Stem a single word."""
-    return F.get(stem_words(F.array(word)), 0)
+        stemmed = F.transform(stemmed, step)
+    suffixes = ["ed", "ing", "ll", *_STEP_2, *_STEP_3, *_STEP_4]
+    may_change = F.substring(word, -1, 1).isin("s", "y", "e") | _may_end_in(word, suffixes)
+    return F.when(may_change, F.lower(F.get(stemmed, 0))).otherwise(word)
 
 
 def _mark_consonant_y(word: Column) -> Column:

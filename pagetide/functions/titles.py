@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _WRITTEN_REPLACEMENT = f"(?i)%EF%BF%BD|{_REPLACEMENT}"
 _STRAY_PERCENT = r"%(?!\p{XDigit}{2})"
-_NON_ASCII_ESCAPE = r"%[89A-Fa-f]\p{XDigit}"
+_NON_ASCII_ESCAPE_OR_STRAY_PERCENT = r"%(?:[89A-Fa-f]\p{XDigit}|(?!\p{XDigit}{2}))"
+_WHOLLY_NON_LATIN = r"\A(?:%[89A-F][0-9A-F]|_)*+\z"
 
 
 def clean_title(raw: Column) -> Column:
@@ -17,30 +18,28 @@ def clean_title(raw: Column) -> Column:
     becomes a space. Runs of spaces are halved twice rather than collapsed, so several can remain
     inside a title. A title without a Latin letter or digit becomes the empty string.
     """
-    spaced = F.replace(_unescape_bytewise(raw), F.lit("_"), F.lit(" "))
-    halved = F.replace(spaced, F.lit("  "), F.lit(" "))
-    # Matching in pairs blanks the punctuation and halves the runs in a single pass.
-    return F.lower(F.trim(F.regexp_replace(halved, r"\W\W?", " ")))
+    spaced = _halve_spaces(F.replace(_unescape_ascii(raw), F.lit("_"), F.lit(" ")))
+    keep = F.lit(None).cast("string")
+    words = F.mask(spaced, upperChar=keep, lowerChar=keep, digitChar=keep, otherChar=F.lit(" "))
+    return F.lower(F.trim(_halve_spaces(words)))
 
 
-def _unescape_bytewise(raw: Column) -> Column:
-    """Undo `+` and ASCII escapes, and leave one non-word character for any other escaped byte.
+def _halve_spaces(text: Column) -> Column:
+    return F.replace(text, F.lit("  "), F.lit(" "))
 
-    Nearly all titles are well-formed, and reading their bytes as Latin-1 is much cheaper than
-    the regular expression that the irregular ones need.
+
+def _unescape_ascii(raw: Column) -> Column:
+    """Undo `+` and ASCII escapes, and put `?` for any other escaped byte or character.
+
+    Searching with a pattern is the costly part, so titles that need none take a shortcut.
     """
-    text = F.try_url_decode(raw)
-    irregular = (
-        text.isNull()
-        | text.contains(_REPLACEMENT)
-        | (F.octet_length(raw) != F.length(raw))
-        # The decoder would read these as the start of a signed hexadecimal number.
-        | raw.contains("%+")
-        | raw.contains("%-")
+    is_ascii = F.octet_length(raw) == F.length(raw)
+    text = F.when(is_ascii, raw).otherwise(F.regexp_replace(raw, r"\P{ASCII}", "?"))
+    return F.url_decode(
+        F.when(~raw.contains("%"), text)
+        .when(raw.rlike(_WHOLLY_NON_LATIN), "?")
+        .otherwise(F.regexp_replace(text, _NON_ASCII_ESCAPE_OR_STRAY_PERCENT, "?"))
     )
-    masked = F.regexp_replace(raw, f"{_NON_ASCII_ESCAPE}|{_STRAY_PERCENT}", "?")
-    latin1 = F.decode(text.cast("binary"), "ISO-8859-1")
-    return F.when(irregular, F.url_decode(masked)).otherwise(latin1)
 
 
 def decode_title(raw: Column) -> Column:
@@ -53,10 +52,13 @@ def decode_title(raw: Column) -> Column:
 
 def is_decodable(raw: Column) -> Column:
     """Whether the escapes of a title form valid UTF-8."""
-    suspect = _unescape_utf8(raw).contains(_REPLACEMENT)
+    suspect = raw.contains("%") & _unescape_utf8(raw).contains(_REPLACEMENT)
     without_written = F.regexp_replace(raw, _WRITTEN_REPLACEMENT, "?")
     return ~(suspect & _unescape_utf8(without_written).contains(_REPLACEMENT))
 
 
 def _unescape_utf8(raw: Column) -> Column:
-    return F.url_decode(F.regexp_replace(raw, _STRAY_PERCENT, "%25"))
+    well_formed = raw.rlike(r"\A(?:[^%]++|%\p{XDigit}{2})*+\z")
+    return F.url_decode(
+        F.when(well_formed, raw).otherwise(F.regexp_replace(raw, _STRAY_PERCENT, "%25"))
+    )

@@ -20,7 +20,7 @@ ENGLISH_STOP_WORDS = _read_word_list("stop_words_en.txt")
 
 def title_words(title: Column) -> Column:
     """The words of two or more characters in a cleaned title, in order and with repeats."""
-    return F.regexp_extract_all(title, F.lit("[^ ]{2,}"), 0)
+    return F.filter(F.split(title, " "), lambda word: F.length(word) > 1)
 
 
 def stemmed_words(title: Column) -> Column:

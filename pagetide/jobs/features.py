@@ -14,7 +14,6 @@ from pagetide.operators.terms import (
     document_frequencies,
     inverse_frequency,
     term_counts,
-    title_corpus,
     with_tokens,
 )
 from pagetide.runtime import run_together

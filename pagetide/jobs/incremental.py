@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.periods import Granularity
@@ -9,7 +10,7 @@ from pagetide.jobs.running_totals import REJECTS, RunningTotals
 from pagetide.operators.rollups import TOTALS_SCHEMA, digest_lines, digest_rejects, digest_totals
 from pagetide.runtime import materialize_and_measure, run_together
 from pagetide.sources.deliveries import DELIVERY, DELIVERY_SCHEMA, Archive
-from pagetide.sources.store import Table, TableStore
+from pagetide.sources.store import Table, TableStore, Transaction
 
 LOADED_FILES = Table("loaded_files", DELIVERY_SCHEMA)
 ROLLUPS = {
@@ -18,6 +19,21 @@ ROLLUPS = {
 }
 
 
+def new_deliveries(archive: Archive, store: TableStore) -> tuple[DataFrame, int]:
+    """The deliveries that the store has not loaded yet, and their number.
+
+    The list is fixed now, so a file that arrives during a run is left for the next.
+    """
+    unseen = archive.deliveries().join(store.read(LOADED_FILES), DELIVERY, "left_anti")
+    unseen, found = materialize_and_measure(unseen, deliveries=F.count("*"))
+    return unseen, found["deliveries"]
+
+
+def record_loaded(transaction: Transaction, deliveries: DataFrame) -> None:
+    """Note that some deliveries are loaded, in the commit that holds their effects."""
+    transaction.append(LOADED_FILES, deliveries)
+
+
 def merge_new_files(
     archive: Archive, store: TableStore, hourly_layout: Granularity = Granularity.HOUR
 ) -> int:
@@ -28,9 +44,8 @@ def merge_new_files(
     counts it twice. An archive with small hours may keep a day of them in one folder; a store's
     `hourly_layout` must never change. Returns the number of deliveries loaded.
     """
-    unseen = archive.deliveries().join(store.read(LOADED_FILES), DELIVERY, "left_anti")
-    unseen, found = materialize_and_measure(unseen, deliveries=F.count("*"))
-    if not found["deliveries"]:
+    unseen, count = new_deliveries(archive, store)
+    if not count:
         return 0
 
     layouts = {granularity: granularity for granularity in Granularity}
@@ -56,6 +71,6 @@ def merge_new_files(
             store.spark,
             *(partial(merge, granularity) for granularity in Granularity),
             partial(transaction.append, REJECTS, digest_rejects(digest)),
-            partial(transaction.replace, LOADED_FILES, transaction.read(LOADED_FILES).union(unseen)),
+            partial(record_loaded, transaction, unseen),
         )
-    return found["deliveries"]
+    return count

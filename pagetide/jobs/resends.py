@@ -42,10 +42,11 @@ def apply_resent_files(archive: Archive, store: TableStore) -> list[str]:
 
     lines = archive.lines(in_force.where(day.isin(days)))
     daily = page_totals(accepted_counts(lines), Granularity.DAY)
+    table, label = DAILY_TOTALS.table, DAILY_TOTALS.label
     with store.transaction() as transaction:
         run_together(
             store.spark,
-            partial(transaction.replace_periods, DAILY_TOTALS.table, daily, DAILY_TOTALS.label, days),
+            partial(transaction.replace_periods, table, daily, label, days),
             partial(transaction.replace, FILES_IN_FORCE, in_force),
         )
     return days

@@ -5,34 +5,50 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.periods import Granularity
-from pagetide.jobs.running_totals import DAILY_LISTS, DAILY_TOTALS, republish_lists
+from pagetide.functions.periods import Granularity, file_hour
+from pagetide.jobs.incremental import new_deliveries, record_loaded
+from pagetide.jobs.running_totals import DAILY_LISTS, DAILY_TOTALS, absorb_lines, republish_lists
 from pagetide.operators.ranking import TOP_RANKS
-from pagetide.operators.rollups import page_totals
 from pagetide.operators.toplists import list_changes
-from pagetide.sources.store import TableStore
+from pagetide.runtime import run_together
+from pagetide.sources.deliveries import Archive
+from pagetide.sources.store import Table, TableStore
 
 PUBLICATION_DELAY = timedelta(hours=2)
 
+LATEST_CHANGES = Table(
+    "latest_changes",
+    "view_date date, projectcode string, pagename string, change string, old_rank int, "
+    "new_rank int, old_pageviews bigint, new_pageviews bigint",
+)
+
 
 def is_late(delay: timedelta = PUBLICATION_DELAY) -> Column:
-    """Whether a count was delivered `delay` or more after the end of its day."""
-    day_start = Granularity.DAY.start(F.col("hour_start"))
+    """Whether a delivery came `delay` or more after the end of its day; null if it is undated."""
+    day_start = Granularity.DAY.start(file_hour(F.col("file_path")))
     return F.col("delivered_at") >= day_start + (timedelta(days=1) + delay)
 
 
-def add_to_daily_lists(
-    counts: DataFrame, store: TableStore, batch_id: int, rank_limit: int = TOP_RANKS
+def backfill_daily_lists(
+    archive: Archive, store: TableStore, rank_limit: int = TOP_RANKS
 ) -> DataFrame:
-    """Add counts to the stored daily totals, republish the days they touch, and return what changed.
+    """Add the files not loaded yet to the daily top lists, and report every entry that changed.
 
-    All touched days switch over in one commit. `batch_id` numbers the additions from 0, so that
-    repeating one that was already committed changes nothing.
+    Only the days that the files touch are republished, all in one commit. The changes are returned,
+    and stay in the table `latest_changes` until another run finds new files.
     """
+    unseen, count = new_deliveries(archive, store)
     before = store.snapshot()
-    days = []
-    if not store.has_batch(batch_id):
-        with store.transaction(batch_id) as transaction:
-            days = DAILY_TOTALS.absorb(transaction, page_totals(counts, Granularity.DAY))
+    if not count:
+        return before.read(LATEST_CHANGES, periods=[])
+
+    with store.transaction() as transaction:
+
+        def restate() -> None:
+            days = absorb_lines(transaction, archive.lines(unseen), DAILY_TOTALS, Granularity.DAY)
             republish_lists(transaction, days, rank_limit)
-    return list_changes(before.read(DAILY_LISTS, days), store.read(DAILY_LISTS, days))
+            old, new = (version.read(DAILY_LISTS, days) for version in (before, transaction))
+            transaction.replace(LATEST_CHANGES, list_changes(old, new))
+
+        run_together(store.spark, restate, lambda: record_loaded(transaction, unseen))
+    return store.read(LATEST_CHANGES)

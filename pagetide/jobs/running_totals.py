@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.periods import Granularity
 from pagetide.operators.ranking import top_pages
-from pagetide.operators.rollups import TOTALS_SCHEMA
-from pagetide.runtime import cached
+from pagetide.operators.rollups import TOTALS_SCHEMA, digest_lines, digest_rejects, digest_totals
+from pagetide.runtime import cached, run_together
 from pagetide.sources.store import Table, Transaction, distinct_periods
 
 
@@ -23,7 +23,7 @@ class RunningTotals:
 
     table: Table
     layout: Granularity
-    sums: tuple[str, ...]
+    sums: tuple[str, ...] = ()
     maxima: tuple[str, ...] = ()
 
     @property
@@ -61,6 +61,22 @@ DAILY_TOTALS = RunningTotals(
 DAILY_LISTS = Table("daily_top_pages", f"{TOTALS_SCHEMA}, period_rank int")
 
 
+def absorb_lines(
+    transaction: Transaction, lines: DataFrame, totals: RunningTotals, granularity: Granularity
+) -> list[str]:
+    """Add good lines to the totals and bad ones to the quarantine. Returns the periods touched."""
+    with cached(digest_lines(lines, granularity)) as digest:
+        additions = digest_totals(digest)
+        touched = distinct_periods(additions, granularity.label(F.col("period_start")))
+        folders = set(map(totals.layout.enclosing_label, touched))
+        run_together(
+            transaction.spark,
+            lambda: totals.merge(transaction, additions, folders),
+            lambda: transaction.append(REJECTS, digest_rejects(digest)),
+        )
+    return touched
+
+
 def republish_lists(transaction: Transaction, days: Collection[str], rank_limit: int) -> None:
     """Rank some days again from their whole stored totals."""
     lists = top_pages(transaction.read(DAILY_TOTALS.table, days), rank_limit)

@@ -1,37 +1,37 @@
 """Telling spikes of real interest from robots and attacks.
 
 The access log shows who is behind a spike, but it covers only a few of them. The counts cover all,
-but show only their shape: interest builds up and lingers, while a script starts and stops at once,
-often gets small replies, and may ask for pages that nobody else does. So spikes from both sources
-are clustered by shape, and each cluster takes the verdict of its members that the log has seen.
+but show only their shape: interest lingers, while a script starts and stops at once, often gets
+small replies, and may ask for pages that nobody else does. So spikes from both sources are
+clustered by shape, and each cluster takes the verdict of its members that the log has seen.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.numbers import sum_where
+from pagetide.functions.numbers import leader, sum_where
 from pagetide.models.kmeans import with_clusters
 from pagetide.operators.counts import with_clean_titles
 from pagetide.operators.requests import FIRST_ERROR_STATUS, dated_requests, first_records
 from pagetide.operators.rollups import PAGE
-from pagetide.operators.sharing import fence
-from pagetide.operators.trends import SPIKE_VIEWS, hourly_spikes, page_hours
+from pagetide.operators.trends import SPIKE_VIEWS, hourly_spikes, page_hours, page_past, usual
 
 _PAGE_HOUR = ["period_start", *PAGE]
-_SHAPES = 6
+_SHAPES = 8
+_LATER_HOURS = 3
 # Fewer logged requests than this say too little about a page's hour.
 _ENOUGH_REQUESTS = 10
 # No reader loads one page this often within an hour.
 _SCRIPTED_REPEATS = 20
-# Automated traffic is an attack if at least this share of its requests fails.
+# Scripted traffic is an attack if at least this share of its requests fails.
 _ATTACK_FAILURE_SHARE = 0.25
-# Without evidence, a shape is taken as automated if its persistence is below this.
-_FLEETING = 0.25
-_NEARBY_HOURS = 3
+# A page that comes back after a pause with less than this many times its usual views is normal.
+_ORDINARY_RISE = 4
+_LASTING = 0.25
 
 
 def logged_hours(log: DataFrame) -> DataFrame:
-    """Hourly totals from the log, with the number of `clients` and how they behaved."""
+    """Hourly totals from the log, with their `clients` and the `seen_cause` these point to."""
     by_client = (
         with_clean_titles(dated_requests(first_records(log)))
         .groupBy(F.col("hour_start").alias("period_start"), *PAGE, "client")
@@ -41,75 +41,102 @@ def logged_hours(log: DataFrame) -> DataFrame:
             F.count_if(F.col("http_status") >= FIRST_ERROR_STATUS).alias("failures"),
         )
     )
-    scripted = F.isnotnull("client") & (F.col("hits") >= _SCRIPTED_REPEATS)
+    hits = F.sum("hits")
+    scripted = sum_where(F.isnotnull("client") & (F.col("hits") >= _SCRIPTED_REPEATS), "hits")
+    cause = (
+        F.when(2 * scripted <= hits, "readers")
+        .when(F.sum("failures") >= _ATTACK_FAILURE_SHARE * hits, "attack")
+        .otherwise("robot")
+    )
     return by_client.groupBy(*_PAGE_HOUR).agg(
-        F.sum("hits").alias("pageviews"),
+        hits.alias("pageviews"),
         F.zeroifnull(F.sum("bytes")).alias("bytes"),
         F.count("client").alias("clients"),
-        (sum_where(scripted, "hits") / F.sum("hits")).alias("scripted_share"),
-        (F.sum("failures") / F.sum("hits")).alias("failure_share"),
+        cause.alias("seen_cause"),
     )
 
 
+def _unit_range(share: Column) -> Column:
+    return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+
+
 def _shaped_spikes(hourly: DataFrame, source: str, min_views: int) -> DataFrame:
-    """Spikes with a `shape` of three numbers, each from about 0 to 1."""
+    """Spikes with a `shape` of three numbers from 0 to 1, which do not depend on their size."""
+    views = F.col("pageviews")
+    reply = F.try_divide("bytes", views)
     spikes = hourly_spikes(
         hourly,
         min_views,
-        nearby_views=F.sum("pageviews").over(page_hours(-_NEARBY_HOURS, _NEARBY_HOURS)),
-        hours_seen=F.count("*").over(page_hours(Window.unboundedPreceding, 0)),
+        usual_views=usual(views),
+        usual_reply=usual(reply),
+        later_views=F.avg(views).over(page_hours(1, _LATER_HOURS)),
+        hours_seen=F.count("*").over(page_past()),
     )
-    views = F.col("pageviews")
-    excess = F.greatest(F.col("nearby_views") - views - 2 * _NEARBY_HOURS * F.col("baseline"), F.lit(0))
-    persistence = excess / (excess + views)
-    reply_size = F.log1p(F.greatest(F.col("bytes") / views, F.lit(0))) / F.ln(F.lit(1e6))
-    familiarity = 1 - 1 / F.col("hours_seen")
-    return spikes.select(
+    level = F.zeroifnull("usual_views")
+    shape = {
+        "persistence": _unit_range(F.try_divide(F.col("later_views") - level, views - level)),
+        "reply_size": _unit_range(F.coalesce(F.try_divide(reply, "usual_reply"), F.lit(1.0))),
+        "familiarity": 1 - 1 / (F.col("hours_seen") + 1),
+    }
+    return spikes.withColumns(shape).select(
         F.lit(source).alias("source"),
-        *_PAGE_HOUR,
-        "pageviews",
-        "baseline",
-        persistence.alias("persistence"),
-        F.array(persistence, reply_size, familiarity).alias("shape"),
+        "*",
+        (views < _ORDINARY_RISE * level).alias("ordinary"),
+        # Rounding keeps the clustering from parting spikes that are as good as equal.
+        F.array(*(F.round(name, 1) for name in shape)).alias("shape"),
+    )
+
+
+def _cluster_verdicts(spikes: DataFrame) -> DataFrame:
+    """Each cluster's `likely_cause`, voted by its spikes that the log saw, and their number.
+
+    What the cluster's mean shape suggests counts as half a vote, so that every cluster has one.
+    """
+    presumed = (
+        F.when(F.avg("persistence") >= _LASTING, "readers")
+        .when(F.avg("familiarity") >= 0.5, "attack")
+        .otherwise("robot")
+    )
+    unusual = spikes.where(~F.col("ordinary"))
+    ballots = (
+        unusual.dropna(subset="seen_cause")
+        .select("cluster_id", "seen_cause", F.lit(2).alias("halves"))
+        .union(unusual.groupBy("cluster_id").agg(presumed, F.lit(1)))
+    )
+    tally = ballots.groupBy("cluster_id", "seen_cause").agg(F.sum("halves").alias("halves"))
+    return tally.groupBy("cluster_id").agg(
+        leader("seen_cause", "halves").alias("likely_cause"),
+        F.floor(F.sum("halves") / 2).alias("witnesses"),
     )
 
 
 def explain_spikes(hourly: DataFrame, log: DataFrame, min_views: int = SPIKE_VIEWS) -> DataFrame:
     """Every spike in the counts or the log with its `cause`: `readers`, `robot` or `attack`.
 
-    `basis` says whether the log showed the cause or the spike's shape suggested it.
-    `automated_probability` is what the shape alone suggests.
+    The `basis` is `log` if the clients were seen, `history` if the page merely came back to its
+    usual level, and else `shape`. `witnesses` counts the spikes of that shape that the log saw.
     """
-    logged = fence(logged_hours(log))
-    evidence = logged.where(F.col("pageviews") >= _ENOUGH_REQUESTS).select(
-        *_PAGE_HOUR, "clients", "failure_share", (F.col("scripted_share") > 0.5).alias("scripted")
-    )
-    spikes = (
-        _shaped_spikes(hourly, "counts", min_views)
-        .union(_shaped_spikes(logged, "log", _ENOUGH_REQUESTS))
-        .join(evidence, _PAGE_HOUR, "left")
+    counted = _shaped_spikes(hourly, "counts", min_views)
+    logged = _shaped_spikes(logged_hours(log), "log", _ENOUGH_REQUESTS)
+    # Only some proxies send a log, so it speaks for a counted spike only if it spikes as well.
+    same_hour = Window.partitionBy(*_PAGE_HOUR)
+    spikes = counted.unionByName(logged, allowMissingColumns=True).withColumns(
+        {name: F.max(name).over(same_hour) for name in ("clients", "seen_cause")}
     )
     spikes = with_clusters(spikes, "shape", ["source", *_PAGE_HOUR], _SHAPES)
-
-    # The presumption from a cluster's persistence counts like one more witnessed spike.
-    presumption = F.when(F.avg("persistence") < _FLEETING, 0.9).otherwise(0.1)
-    probability = (F.count_if("scripted") + presumption) / (F.count("scripted") + 1)
+    ordinary = F.col("ordinary")
+    basis = F.when(F.isnotnull("seen_cause"), "log").when(ordinary, "history").otherwise("shape")
     # One row per cluster is broadcast.
-    verdicts = F.broadcast(spikes.groupBy("cluster_id").agg(probability.alias("automated_probability")))
-    cause = (
-        F.when(F.col("scripted") & (F.col("failure_share") >= _ATTACK_FAILURE_SHARE), "attack")
-        .when(F.coalesce("scripted", F.col("automated_probability") > 0.5), "robot")
-        .otherwise("readers")
-    )
-    return spikes.join(verdicts, "cluster_id").select(
+    return spikes.join(F.broadcast(_cluster_verdicts(spikes)), "cluster_id", "left").select(
         "source",
         F.col("period_start").alias("hour_start"),
         *PAGE,
         "pageviews",
         "baseline",
+        "usual_views",
         "persistence",
         "clients",
-        "automated_probability",
-        cause.alias("cause"),
-        F.when(F.isnull("scripted"), "shape").otherwise("log").alias("basis"),
+        F.coalesce("seen_cause", F.when(ordinary, "readers"), "likely_cause").alias("cause"),
+        basis.alias("basis"),
+        F.when(basis == "shape", F.col("witnesses")).alias("witnesses"),
     )

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from pagetide.functions.numbers import leader
 from pagetide.functions.periods import hour_number
 from pagetide.operators.graph import connected_components
-from pagetide.operators.ranking import first_rows
+from pagetide.operators.ranking import first_values
 from pagetide.operators.rollups import PAGE
 from pagetide.operators.sharing import fence, lookup
 from pagetide.operators.terms import term_counts, with_tokens
-from pagetide.operators.trends import hourly_spikes
+from pagetide.operators.trends import hourly_spikes, usual
 from pagetide.runtime import materialize
 
 _SURGE = [*PAGE, "onset"]
-_DENSER_THAN_USUAL = 3
+# A wave must be e⁵, or some 150, times likelier at its own rate than at its term's usual one.
+_SURPRISE = 5
 _TERMS_SHOWN = 5
 
 
@@ -32,15 +33,18 @@ def find_events(
 ) -> DataFrame:
     """One row per event of two or more pages: when it ran, its size, top page and `terms`.
 
-    A spike is an hour with `min_views` and `factor` times the page's baseline. Spikes at most
-    `gap_hours` apart belong together. Views are counted over the spiking hours only.
+    A spike is an hour with `min_views` and `factor` times both the page's baseline and its usual
+    views. Spikes at most `gap_hours` apart belong together. Only spiking hours count as views.
     """
-    hourly = fence(hourly)
-    surges = materialize(with_tokens(_surges(hourly_spikes(hourly, min_views, factor), gap_hours)))
-    archive_hours = hourly.agg(F.count_distinct("period_start"))
-    members = materialize(_wave_members(surges, archive_hours, gap_hours))
-
-    by_surge = fence(members.groupBy(*_SURGE).agg(F.sort_array(F.collect_list("wave")).alias("waves")))
+    hourly = fence(hourly.drop("bytes"))
+    archive_hours = hourly.agg(F.count_distinct("period_start")).scalar().alias("archive_hours")
+    spikes = hourly_spikes(hourly, min_views, factor, usual_views=usual(F.col("pageviews")))
+    spikes = spikes.where(F.col("pageviews") >= factor * F.zeroifnull("usual_views"))
+    surges = materialize(with_tokens(_surges(spikes, gap_hours)).select("*", archive_hours))
+    members = materialize(_wave_members(surges, gap_hours))
+
+    waves = F.sort_array(F.collect_list("wave")).alias("waves")
+    by_surge = fence(members.groupBy(*_SURGE).agg(waves))
     first_wave = F.col("waves")[0]
     links = by_surge.select(first_wave.alias("node"), F.explode("waves").alias("other")).distinct()
     events = materialize(connected_components(links).withColumnRenamed("node", "wave"))
@@ -53,7 +57,9 @@ def find_events(
     return _describe(materialize(placed.select("event_id", *PAGE, "hours")), in_events(members))
 
 
-def _with_run_start(rows: DataFrame, within: Sequence[str], hour: str, gap: int, name: str) -> DataFrame:
+def _with_run_start(
+    rows: DataFrame, within: Sequence[str], hour: str, gap: int, name: str
+) -> DataFrame:
     """Add the first hour of each row's run, in which hours follow at most `gap` apart."""
     in_order = Window.partitionBy(*within).orderBy(hour)
     continues = F.col(hour) - F.lag(hour).over(in_order) <= gap
@@ -67,21 +73,22 @@ def _surges(spikes: DataFrame, gap: int) -> DataFrame:
     return _with_run_start(timed, PAGE, "hour", gap, "onset").groupBy(*_SURGE).agg(hours)
 
 
-def _wave_members(surges: DataFrame, archive_hours: DataFrame, gap: int) -> DataFrame:
+def _wave_members(surges: DataFrame, gap: int) -> DataFrame:
     """One row for every surge and `term` of it that forms a `wave` with other pages."""
-    mentions = term_counts(surges.select(*_SURGE, "tokens"))
+    mentions = term_counts(surges.select(*_SURGE, "tokens", "archive_hours"))
     page = F.xxhash64(*PAGE)
-    onsets = mentions.groupBy("term", "onset").agg(
+    onsets = mentions.groupBy("term", "onset", "archive_hours").agg(
         F.count("*").alias("surges"), F.min(page).alias("one_page"), F.max(page).alias("other_page")
     )
     term, wave = Window.partitionBy("term"), Window.partitionBy("term", "wave_start")
     span = F.max("onset").over(wave) - F.col("wave_start") + gap
-    usual = F.sum("surges").over(term) * span / F.col("archive_hours")
+    seen = F.sum("surges").over(wave)
+    by_chance = F.sum("surges").over(term) * span / F.col("archive_hours")
+    dense = (seen > by_chance) & (seen * (F.ln(seen / by_chance) - 1) + by_chance >= _SURPRISE)
     several_pages = F.min("one_page").over(wave) != F.max("other_page").over(wave)
     waves = (
         _with_run_start(onsets, ["term"], "onset", gap, "wave_start")
-        .withColumn("archive_hours", archive_hours.scalar())
-        .withColumn("stands_out", several_pages & (F.sum("surges").over(wave) >= _DENSER_THAN_USUAL * usual))
+        .withColumn("stands_out", several_pages & dense)
         .where("stands_out")
         .select("term", "onset", F.concat_ws("@", "term", "wave_start").alias("wave"))
     )
@@ -107,9 +114,6 @@ def _describe(surges: DataFrame, mentions: DataFrame) -> DataFrame:
         *(leader("page", "views")[name].alias(f"top_{name}") for name in PAGE),
     )
     frequent = mentions.groupBy("event_id", "term").count()
-    terms = (
-        first_rows(frequent, ["event_id"], [F.desc("count"), "term"], "place", _TERMS_SHOWN)
-        .groupBy("event_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
-    )
+    order = [F.desc("count"), "term"]
+    terms = first_values(frequent, ["event_id"], order, "term", "terms", _TERMS_SHOWN)
     return course.join(pages, "event_id").join(terms, "event_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import ratio_or_zero
 from pagetide.operators.rollups import PAGE
-from pagetide.operators.trends import collected_days
+from pagetide.operators.trends import collected_days, days_before
 from pagetide.runtime import materialize_and_measure, run_together
 from pagetide.sources.store import Table, TableStore
 
@@ -34,28 +34,26 @@ def next_day_examples(daily: DataFrame) -> DataFrame:
     `view_date`, and is null for a day without data, such as the one after the archive's last.
     """
     days = collected_days(daily)
-    later_days = F.explode(F.sequence(F.date_add("view_date", 1), F.date_add("view_date", _HISTORY_DAYS)))
-    history_days = days.select(later_days.alias("view_date")).groupBy("view_date").count()
+    history_days = F.count("*").over(days_before(_HISTORY_DAYS))
     # Both calendars have one row per day.
-    calendar = F.broadcast(days.join(history_days, "view_date", "left"))
+    calendar = F.broadcast(days.withColumn("history_days", history_days))
 
     in_order = Window.partitionBy(*PAGE).orderBy("day")
-    history = in_order.rangeBetween(-_HISTORY_DAYS, -1)
+    history, next_day = in_order.rangeBetween(-_HISTORY_DAYS, -1), in_order.rangeBetween(1, 1)
     latest = _log_views("pageviews")
     described = (
         daily.withColumn("day", F.unix_date("view_date"))
-        .withColumns(
-            {
-                "actual_pageviews": F.zeroifnull(F.sum("pageviews").over(in_order.rangeBetween(1, 1))),
-                "log_sum": F.sum(latest).over(history),
-                "days_seen": F.count("*").over(history),
-            }
+        .select(
+            "*",
+            F.zeroifnull(F.sum("pageviews").over(next_day)).alias("actual_pageviews"),
+            F.sum(latest).over(history).alias("log_sum"),
+            F.count("*").over(history).alias("days_seen"),
         )
         .where(F.col("pageviews") > 0)
         .join(calendar, "view_date")
     )
-    usual = ratio_or_zero(F.col("log_sum"), F.col("count"))
-    regularity = ratio_or_zero(F.col("days_seen"), F.col("count"))
+    usual = ratio_or_zero(F.col("log_sum"), F.col("history_days"))
+    regularity = ratio_or_zero(F.col("days_seen"), F.col("history_days"))
     # A page read in many hours of a day is far more likely to return than one with a single burst.
     steadiness = 1 - 1 / F.bit_count("hour_mask")
     signals = [latest, usual, regularity, steadiness, F.ln("hours")]
@@ -71,7 +69,7 @@ def next_day_examples(daily: DataFrame) -> DataFrame:
 
 
 def fit_forecaster(examples: DataFrame) -> LinearRegressionModel:
-    """Least squares on log views. Days count by their collected hours, so outages mislead little."""
+    """Least squares on log views. Days count by their collected hours, to discount outages."""
     learner = LinearRegression(solver="normal", regParam=1e-3, weightCol="hours")
     return learner.fit(examples.withColumn("label", _log_views("actual_pageviews")))
 
@@ -79,7 +77,8 @@ def fit_forecaster(examples: DataFrame) -> LinearRegressionModel:
 def predict_views(examples: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     """Add `predicted_pageviews`. Without a model, the previous day is repeated."""
     if model is None:
-        return examples.withColumn("predicted_pageviews", F.col("previous_pageviews").cast("double"))
+        repeated = F.col("previous_pageviews").cast("double")
+        return examples.withColumn("predicted_pageviews", repeated)
     plausible = F.least(F.greatest("prediction", F.lit(0.0)), F.ln(F.lit(2.0**63)))
     return model.transform(examples).withColumn("predicted_pageviews", F.expm1(plausible))
 

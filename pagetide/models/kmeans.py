@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.models.layout import repeatable_layout
 from pagetide.runtime import materialize_and_measure
 
 _ROWS_PER_TASK = 200_000
@@ -14,15 +15,11 @@ _SEED = 1
 
 
 def with_clusters(rows: DataFrame, profile: str, key: Sequence[str], clusters: int) -> DataFrame:
-    """Learn up to `clusters` clusters from an array column, and add each row's `cluster_id`.
-
-    Spark's k-means draws its first centres partition by partition. The rows are therefore laid out
-    by their unique `key` and their number alone, so the result does not depend on the cluster.
-    """
+    """Learn up to `clusters` clusters from an array column, and add each row's `cluster_id`."""
     rows, seen = materialize_and_measure(rows, count=F.count("*"))
     if not seen["count"]:
         return rows.withColumn("cluster_id", F.lit(0))
-    points = rows.withColumn("point", array_to_vector(profile))
-    laid_out = points.repartition(seen["count"] // _ROWS_PER_TASK + 1, *key).sortWithinPartitions(*key)
-    learner = KMeans(k=clusters, seed=_SEED, maxIter=10, featuresCol="point", predictionCol="cluster_id")
-    return learner.fit(laid_out).transform(points).drop("point")
+    points = rows.withColumn("features", array_to_vector(profile))
+    learner = KMeans(k=clusters, seed=_SEED, maxIter=10, predictionCol="cluster_id")
+    model = learner.fit(repeatable_layout(points, key, seen["count"], _ROWS_PER_TASK))
+    return model.transform(points).drop("features")

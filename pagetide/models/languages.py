@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.sharing import lookup
@@ -23,9 +23,14 @@ _BUCKETS = 1 << 17
 
 def _with_grams(pages: DataFrame) -> DataFrame:
     """Add the overlapping character n-grams of `page_title`. Underscores mark the ends of words."""
-    text = F.concat(F.lit("_"), F.lower("page_title"), F.lit("_"))
-    grams = [F.regexp_extract_all(text, F.lit(f"(?=(.{{{length}}})).")) for length in _GRAM_LENGTHS]
-    return pages.withColumn("grams", F.concat(*grams))
+    text = F.col("text")
+
+    def grams_at(start: Column) -> Column:
+        return F.array(*(F.substr(text, start, F.lit(length)) for length in _GRAM_LENGTHS))
+
+    grams = F.flatten(F.transform(F.sequence(F.lit(1), F.length(text)), grams_at))
+    padded = F.concat(F.lit("_"), F.lower("page_title"), F.lit("_"))
+    return pages.withColumn("text", padded).withColumn("grams", grams)
 
 
 def fit_language_model(labelled: DataFrame) -> PipelineModel | None:

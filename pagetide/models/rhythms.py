@@ -10,12 +10,12 @@ from pagetide.operators.rollups import PAGE
 
 def daily_profiles(hourly: DataFrame, min_hours: int = 72) -> DataFrame:
     """For each page seen in at least `min_hours`, the share of its views in each UTC hour."""
-    views = F.sum("pageviews")
+    views = F.sum("pageviews").alias("pageviews")
     shares = [sum_where(F.col("hour") == hour, "pageviews") for hour in range(24)]
     return (
         hourly.withColumn("hour", F.hour("period_start"))
         .groupBy(*PAGE)
-        .agg(views.alias("pageviews"), F.count("*").alias("hours"), F.array(*shares).alias("by_hour"))
+        .agg(views, F.count("*").alias("hours"), F.array(*shares).alias("by_hour"))
         .where((F.col("hours") >= min_hours) & (F.col("pageviews") > 0))
         .withColumn("profile", F.transform("by_hour", lambda part: part / F.col("pageviews")))
         .drop("hours", "by_hour")

@@ -7,6 +7,8 @@ The centres are a table by term, so the vocabulary needs no bound. Sums are take
 which makes the result independent of the order in which tasks finish.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,13 @@ def _fixed(value: Column) -> Column:
 def cluster_titles(
     corpus: DataFrame, store: TableStore, clusters: int = 20, passes: int = 2
 ) -> DataFrame:
-    """Fit and store the clusters, and return `pageviews` and `cluster_id` of each weighted title."""
+    """Fit and store the clusters, and return each weighted title's `pageviews` and `cluster_id`."""
     vectors = materialize(unit_vectors(term_weights(corpus), "pageviews"))
 
     def fit() -> DataFrame:
         centres = _seed_centres(vectors, clusters)
         for _ in range(passes):
-            centres = _mean_centres(_assign(vectors, materialize(centres), clusters), clusters)
+            centres = _mean_centres(_assign(vectors, centres, clusters), clusters)
         return centres
 
     with store.transaction() as transaction:
@@ -56,56 +58,57 @@ def assign_titles(titles: DataFrame, store: TableStore) -> DataFrame:
 
 def _seed_centres(vectors: DataFrame, clusters: int) -> DataFrame:
     """Put each centre but the first on the axis of a term whose titles gain most from a cluster."""
-    terms = (
+    total = F.sum(_fixed(F.col("weight"))) / _FIXED_POINT
+    seeds = (
         vectors.select(F.inline("terms"))
         .groupBy("term")
-        .agg((F.sum(_fixed(F.col("weight"))) / _FIXED_POINT).alias("total"), F.count("*").alias("titles"))
-        .withColumn("mean", F.col("total") / F.col("titles"))
+        .agg(total.alias("total"), (total / F.count("*")).alias("mean"))
+        .orderBy(F.desc(F.col("total") * F.col("mean")), "term")
+        .limit(clusters - 1)
     )
-    seeds = terms.orderBy(F.desc(F.col("total") * F.col("mean")), "term").limit(clusters - 1)
     numbered = seeds.agg(F.posexplode(F.sort_array(F.collect_list(F.struct("term", "mean")))))
     coordinates = F.transform(
         F.sequence(F.lit(0), F.lit(clusters - 1)),
         lambda cluster: F.when(cluster == F.col("pos") + 1, F.col("col.mean")).otherwise(0.0),
     )
-    return numbered.select("col.term", coordinates.alias("coordinates"))
+    # One row per cluster.
+    return F.broadcast(materialize(numbered.select("col.term", coordinates.alias("coordinates"))))
 
 
 def _assign(vectors: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
     """Add the nearest centre: the one with the least |centre|² - 2 vector·centre."""
     coordinates = [F.col("coordinates")[cluster] for cluster in range(clusters)]
 
-    def products(*factors: Column) -> Column:
-        scaled = [_fixed(factor * own * _FIXED_POINT) for factor, own in zip(factors, coordinates)]
-        return F.array(*(F.zeroifnull(F.sum(product)) for product in scaled))
+    def totals(products: Iterable[Column]) -> Column:
+        return F.array(*(F.sum(_fixed(product * _FIXED_POINT)) for product in products))
 
-    distances = F.zip_with("squares", "dots", lambda square, dot: square - 2 * dot)
+    dots = totals(F.col("weight") * coordinate for coordinate in coordinates)
+    squares = totals(coordinate * coordinate for coordinate in coordinates)
+    distances = F.zip_with(
+        "squares", "dots", lambda square, dot: F.zeroifnull(square) - 2 * F.zeroifnull(dot)
+    )
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    title = vectors.drop("terms").columns
     return (
-        lookup(vectors.select("*", F.inline("terms")), centres, ["term"], "left")
-        .groupBy(*vectors.columns)
-        .agg(products(*[F.col("weight")] * clusters).alias("dots"))
-        .withColumn("squares", centres.agg(products(*coordinates)).scalar())
+        lookup(vectors.select(*title, F.inline("terms")), centres, ["term"], "left")
+        .groupBy(*title)
+        .agg(F.collect_list(F.struct("term", "weight")).alias("terms"), dots.alias("dots"))
+        .withColumn("squares", centres.agg(squares).scalar())
         .withColumn("distances", distances)
-        .select(
-            *vectors.columns,
-            (F.array_position("distances", F.array_min("distances")) - 1).cast("int").alias("cluster_id"),
-        )
+        .select(*vectors.columns, nearest.alias("cluster_id"))
     )
 
 
 def _mean_centres(assigned: DataFrame, clusters: int) -> DataFrame:
-    members = [F.col("cluster_id") == cluster for cluster in range(clusters)]
-    assigned, sizes = materialize_and_measure(
-        assigned.select("terms", "cluster_id"),
-        **{f"size_{cluster}": F.count_if(member) for cluster, member in enumerate(members)},
-    )
-    means = [
-        ratio_or_zero(sum_where(member, "weight"), F.lit(sizes[f"size_{cluster}"] * _FIXED_POINT))
-        for cluster, member in enumerate(members)
-    ]
-    return (
-        assigned.select("cluster_id", F.inline("terms"))
+    # Every title also holds the empty term with weight 1, whose sums are thus the cluster sizes.
+    tally = F.struct(F.lit("").alias("term"), F.lit(1.0).alias("weight"))
+    sums = [sum_where(F.col("cluster_id") == cluster, "weight") for cluster in range(clusters)]
+    by_term, seen = materialize_and_measure(
+        assigned.select("cluster_id", F.inline(F.array_append("terms", tally)))
         .withColumn("weight", _fixed(F.col("weight")))
         .groupBy("term")
-        .agg(F.array(*means).alias("coordinates"))
+        .agg(F.array(*sums).alias("sums")),
+        sizes=F.max(F.when(F.col("term") == "", F.col("sums"))),
     )
+    means = F.zip_with("sums", F.lit(seen["sizes"]).cast("array<bigint>"), ratio_or_zero)
+    return by_term.where(F.col("term") != "").select("term", means.alias("coordinates"))

@@ -1,62 +1,66 @@
 """Topics learned from title tokens, and the views that each draws per day."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.operators.hashing import buckets
-from pagetide.operators.rollups import date_of
-from pagetide.operators.sharing import fence, lookup
-from pagetide.operators.terms import document_frequencies
+from pagetide.models.layout import repeatable_layout
+from pagetide.operators.ranking import first_values
+from pagetide.operators.sharing import lookup
+from pagetide.operators.terms import term_counts
+from pagetide.runtime import cached, materialize
 
-_TITLES_PER_TASK = 20_000
+_TITLES_PER_TASK = 8_000
 _TERMS_SHOWN = 8
-_SEED = 1
+_SEEDS = (1, 2, 3, 4)
 
 
-def main_topics(corpus: DataFrame, topics: int = 10, vocabulary_size: int = 20_000) -> DataFrame:
+def _fit(counted: DataFrame, topics: int, iterations: int) -> LDAModel:
+    """Fit the model, and start over if the random start lets one topic swallow the others.
+
+    That shows as a topic whose prior outweighs a word, so that it claims titles whatever they say.
+    """
+    learner = LDA(k=topics, maxIter=iterations, subsamplingRate=0.2, learningOffset=1.0)
+    for seed in _SEEDS:
+        model = learner.setSeed(seed).fit(counted)
+        if model.estimatedDocConcentration().toArray().max() <= 1:
+            break
+    return model
+
+
+def main_topics(
+    corpus: DataFrame, topics: int = 10, buckets: int = 1 << 15, iterations: int = 10
+) -> DataFrame:
     """Fit latent Dirichlet allocation, and give each title its main `topic_id` and its `top_terms`.
 
-    The model knows the terms that occur in the most hourly rows. Titles with none get no row.
+    Tokens are hashed into `buckets`, so the model's size does not grow with the vocabulary. A
+    topic's top terms are those in the most hourly rows of its titles. A title without tokens gets
+    no row.
     """
-    common = document_frequencies(corpus).orderBy(F.desc("doc_freq"), "term").limit(vocabulary_size)
-    vocabulary = common.toArrow()["term"].to_pylist()
-    if not vocabulary:
-        return corpus.sparkSession.createDataFrame(
-            [], "pagename string, topic_id int, top_terms array<string>"
+    worded = corpus.where(F.size("tokens") > 0).select("pagename", "documents", "tokens")
+    titles = repeatable_layout(worded, ["pagename"], worded.count(), _TITLES_PER_TASK)
+    counter = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
+    main_topic = F.array_position("mixture", F.array_max("mixture")).cast("int") - 1
+    with cached(counter.transform(titles)) as counted:
+        assigned = materialize(
+            _fit(counted, topics, iterations)
+            .transform(counted)
+            .withColumn("mixture", vector_to_array("topicDistribution"))
+            .select(*worded.columns, main_topic.alias("topic_id"))
         )
 
-    # A layout that depends on the titles alone keeps the optimiser's mini-batches repeatable.
-    titles = corpus.repartition(corpus.count() // _TITLES_PER_TASK + 1, "pagename")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    documents = fence(counter.transform(titles.sortWithinPartitions("pagename")).select("pagename", "features"))
-    documents = documents.where(F.size(buckets("features")) > 0)
-    model = LDA(k=topics, maxIter=10, subsamplingRate=0.2, learningOffset=1.0, seed=_SEED).fit(documents)
-
-    described = corpus.sparkSession.createDataFrame(
-        [
-            (topic.topic, [vocabulary[index] for index in topic.termIndices])
-            for topic in model.describeTopics(_TERMS_SHOWN).collect()
-        ],
-        "topic_id int, top_terms array<string>",
-    )
-    main_topic = F.array_position("mixture", F.array_max("mixture")) - 1
-    assigned = fence(
-        model.transform(documents)
-        .select("pagename", vector_to_array("topicDistribution").alias("mixture"))
-        .select("pagename", main_topic.cast("int").alias("topic_id"))
-    )
+    usage = term_counts(assigned).groupBy("topic_id", "term").agg(F.sum("documents").alias("uses"))
+    order = [F.desc("uses"), "term"]
+    described = first_values(usage, ["topic_id"], order, "term", "top_terms", _TERMS_SHOWN)
     # One row per topic is broadcast.
-    return assigned.join(F.broadcast(described), "topic_id")
+    return assigned.select("pagename", "topic_id").join(F.broadcast(described), "topic_id")
 
 
-def daily_topic_views(hourly: DataFrame, topics: DataFrame) -> DataFrame:
+def daily_topic_views(daily: DataFrame, topics: DataFrame) -> DataFrame:
     """Every topic's `titles`, `pageviews` and `share` per day. A null topic holds the rest."""
-    title_days = hourly.groupBy(date_of("period_start"), "pagename").agg(
-        F.sum("pageviews").alias("pageviews")
-    )
+    title_days = daily.groupBy("view_date", "pagename").agg(F.sum("pageviews").alias("pageviews"))
     day_views = F.sum("pageviews").over(Window.partitionBy("view_date"))
     return (
         lookup(title_days, topics, ["pagename"], "left")

@@ -11,7 +11,7 @@ from pagetide.operators.counts import check_lines
 def periods_of_files(lines: DataFrame) -> DataFrame:
     """For every file, its calendar fields and the start of its periods; null if it is undated."""
     hour = F.col("hour_start")
-    starts = [granularity.start(hour).alias(f"{granularity.value}_start") for granularity in Granularity]
+    starts = [period.start(hour).alias(f"{period.value}_start") for period in Granularity]
     return (
         lines.select("file_path")
         .distinct()

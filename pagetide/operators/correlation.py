@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import SCORE_DECIMALS
-from pagetide.operators.ranking import TOP_RANKS, dense_ranked, first_rows
+from pagetide.operators.ranking import TOP_RANKS, first_rows, top_pages
 from pagetide.operators.rollups import PAGE
 from pagetide.operators.sharing import lookup
 from pagetide.operators.trends import collected_days
-from pagetide.runtime import materialize
+from pagetide.runtime import materialize_and_measure
 
 _PARTNER = ["other_projectcode", "other_pagename"]
 _PAIR_SCHEMA = (
     "projectcode string, pagename string, other_projectcode string, other_pagename string, "
     "correlation double, score double"
 )
+_TASKS_PER_CORE = 4
 
 
 def popular_series(daily: DataFrame, min_days: int = 7, top_ranks: int = TOP_RANKS) -> DataFrame:
@@ -26,7 +27,7 @@ def popular_series(daily: DataFrame, min_days: int = 7, top_ranks: int = TOP_RAN
 
     Pages seen on fewer than `min_days` of those days, or with a constant series, are left out.
     """
-    popular = dense_ranked(daily, ["view_date"], "day_rank", top_ranks).select(*PAGE).distinct()
+    popular = top_pages(daily, top_ranks, "view_date").select(*PAGE).distinct()
     complete = collected_days(daily).where(F.col("hours") == 24)
     calendar = complete.agg(F.sort_array(F.collect_list("view_date"))).scalar()
     views = F.map_from_entries(F.collect_list(F.struct("view_date", "pageviews")))
@@ -47,24 +48,47 @@ def best_partners(
 ) -> DataFrame:
     """For every page, the others whose series have the highest Pearson correlation with its own.
 
-    Pages are hashed into blocks. One task multiplies the matrices of two blocks and passes on
-    only each page's best partners within them, so the pairs never become rows.
+    Of pages with equal series only the first few by name can be anyone's partners, and the rest
+    have the same partners as the last of those. So a large group of such twins costs no more than
+    a small one.
+    """
+    series, seen = materialize_and_measure(series, pages=F.count("*"))
+    if seen["pages"] <= block_pages:
+        return _rank_partners(series, 1, partners, min_correlation)
+
+    compared, seen = materialize_and_measure(
+        first_rows(series, ["series"], PAGE, "twin", partners + 1), pages=F.count("*")
+    )
+    blocks = math.ceil(seen["pages"] / block_pages)
+    ranked = _rank_partners(compared, blocks, partners, min_correlation)
+    inherited = (
+        ranked.join(compared.where(F.col("twin") > partners), PAGE)
+        .groupBy("series")
+        .agg(F.collect_list(F.struct(*ranked.drop(*PAGE).columns)).alias("partners"))
+    )
+    heirs = lookup(series.join(compared, PAGE, "left_anti"), inherited, ["series"])
+    return ranked.union(heirs.select(*PAGE, F.inline("partners")))
+
+
+def _rank_partners(series: DataFrame, blocks: int, partners: int, floor: float) -> DataFrame:
+    """Hash the pages into blocks, and multiply the matrices of two blocks at a time.
+
+    Only each page's best partners within such a tile leave the task, so pairs never become rows.
     """
-    series = materialize(series)
-    blocks = max(1, math.ceil(series.count() / block_pages))
     block, other = F.col("block"), F.col("other_block")
+    cores = series.sparkSession.sparkContext.defaultParallelism
     tiles = (
-        series.withColumn("block", F.pmod(F.hash(*PAGE), F.lit(blocks)))
+        series.select(*PAGE, "series", F.pmod(F.hash(*PAGE), F.lit(blocks)).alias("block"))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
         # An explicit count keeps adaptive execution from merging these small but costly groups.
-        .repartition(blocks * (blocks + 1) // 2, "low", "high")
+        .repartition(min(blocks * blocks, cores * _TASKS_PER_CORE), "low", "high")
     )
 
     def best_in_tile(key: tuple, pages: pd.DataFrame) -> pd.DataFrame:
         pages = pages.sort_values(PAGE, ignore_index=True)
-        centred = np.stack(pages["series"]).astype(float)
-        centred -= centred.mean(axis=1, keepdims=True)
+        views = np.stack(pages["series"]).astype(float)
+        centred = views - views.mean(axis=1, keepdims=True)
         centred /= np.linalg.norm(centred, axis=1, keepdims=True)
         found = []
         for own_block, partner_block in {key, key[::-1]}:
@@ -73,11 +97,11 @@ def best_partners(
             correlation = centred[own] @ centred[others].T
             score = np.where(own[:, None] == others, -np.inf, correlation.round(SCORE_DECIMALS))
             best = np.argsort(-score, axis=1, kind="stable")[:, :partners]
-            row, place = np.nonzero(np.take_along_axis(score, best, axis=1) >= min_correlation)
-            column = best[row, place]
+            row, place = np.nonzero(np.take_along_axis(score, best, axis=1) >= floor)
+            cells = row, best[row, place]
             pairs = pages.loc[own[row], PAGE]
-            pairs[_PARTNER] = pages.loc[others[column], PAGE].to_numpy()
-            found.append(pairs.assign(correlation=correlation[row, column], score=score[row, column]))
+            pairs[_PARTNER] = pages.loc[others[cells[1]], PAGE].to_numpy()
+            found.append(pairs.assign(correlation=correlation[cells], score=score[cells]))
         return pd.concat(found, ignore_index=True)
 
     candidates = tiles.groupBy("low", "high").applyInPandas(best_in_tile, _PAIR_SCHEMA)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import parse_integer
-from pagetide.functions.periods import Granularity, file_hour
+from pagetide.functions.periods import Granularity, file_stamp, stamp_hour
 from pagetide.functions.titles import clean_title
 
 # The fields of a count line, in order and separated by single spaces.
@@ -19,16 +19,27 @@ LINE_FIELDS = ["projectcode", "pagename", "pageviews", "bytes"]
 
 # Large expressions take hundreds of calls into the JVM to build, so they are built only once.
 @cache
-def _parsed_fields() -> Column:
-    fields = F.split("line", " ", len(LINE_FIELDS) + 1)
-    return F.struct(
-        file_hour(F.col("file_path")).alias("hour_start"),
-        F.get(fields, 0).alias("projectcode"),
-        F.get(fields, 1).alias("pagename"),
-        parse_integer(F.get(fields, 2)).alias("pageviews"),
-        parse_integer(F.get(fields, 3)).alias("bytes"),
-        F.size(fields).alias("field_count"),
+def _parsing_steps() -> tuple[dict[str, Column], Column, Column]:
+    pieces = {
+        "stamp": file_stamp(F.col("file_path")),
+        "fields": F.split("line", " ", len(LINE_FIELDS) + 1),
+    }
+    typed = F.struct(
+        stamp_hour(F.col("stamp")).alias("hour_start"),
+        F.get("fields", 0).alias("projectcode"),
+        F.get("fields", 1).alias("pagename"),
+        parse_integer(F.get("fields", 2)).alias("pageviews"),
+        parse_integer(F.get("fields", 3)).alias("bytes"),
+        F.size("fields").alias("field_count"),
     )
+    reason = (
+        F.when(F.isnull("hour_start"), "bad_file_name")
+        .when(F.col("field_count") < len(LINE_FIELDS), "too_few_fields")
+        .when(F.isnull("pageviews"), "bad_pageviews")
+        .when(F.isnull("bytes"), "bad_bytes")
+    )
+    # Unpacking with a generator keeps later filters from parsing each line all over again.
+    return pieces, F.inline(F.array(typed)), reason
 
 
 @cache
@@ -41,15 +52,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     Empty fields survive the split, and fields after the fourth are ignored.
     """
-    reason = (
-        F.when(F.isnull("hour_start"), "bad_file_name")
-        .when(F.col("field_count") < len(LINE_FIELDS), "too_few_fields")
-        .when(F.isnull("pageviews"), "bad_pageviews")
-        .when(F.isnull("bytes"), "bad_bytes")
-    )
-    # Unpacking with a generator keeps later filters from parsing each line all over again.
-    parsed = lines.withColumn("parsed", _parsed_fields()).select("*", F.inline(F.array("parsed")))
-    return parsed.withColumn("reason", reason).drop("parsed", "field_count")
+    pieces, typed, reason = _parsing_steps()
+    parsed = lines.withColumns(pieces).select("*", typed)
+    return parsed.withColumn("reason", reason).drop(*pieces, "field_count")
 
 
 def accepted_counts(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -27,7 +27,7 @@ def values(vector: str) -> Column:
 
 
 def fit_hashed_tfidf(corpus: DataFrame, dimensions: int = DIMENSIONS) -> PipelineModel:
-    """A model that adds `raw_features` (term counts) and `features` (TF-IDF) to rows with tokens."""
+    """A model that turns `tokens` into `raw_features` (term counts) and `features` (TF-IDF)."""
     hasher = HashingTF(inputCol="tokens", outputCol="raw_features", numFeatures=dimensions)
     # Every document also falls into one extra bucket, whose frequency is thus the document count.
     held = F.explode(F.array_append(buckets("raw_features"), dimensions)).alias("bucket")
@@ -46,7 +46,7 @@ def fit_hashed_tfidf(corpus: DataFrame, dimensions: int = DIMENSIONS) -> Pipelin
 
 
 def weights_by_term(titles: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Make vectors readable: for each `term` of a row, its `bucket` and what the vectors hold there."""
+    """Make vectors readable: each `term` of a row, its `bucket`, and the values there."""
     locator = HashingTF(inputCol="alone", outputCol="located", numFeatures=dimensions)
     unpacked = titles.select(
         "pagename",

@@ -122,10 +122,9 @@ def outage_estimates(hours: DataFrame, min_hours: int = 12, passes: int = 10) ->
         .agg(F.bit_or(hour_bit(F.col("hour_start"))).alias("mask"))
         .where(F.bit_count("mask") >= min_hours)
     )
+    views = F.when(F.isnull("mask"), 0).otherwise(F.greatest("pageviews", F.lit(0)))
     # One row per calendar day is broadcast.
-    usable = dated.join(F.broadcast(days), "day", "left").withColumn(
-        "views", F.when(F.isnotnull("mask") & (F.col("pageviews") > 0), F.col("pageviews")).otherwise(0)
-    )
+    usable = dated.join(F.broadcast(days), "day", "left").withColumn("views", views)
 
     def sums_by(key: Column, name: str) -> DataFrame:
         entry = F.when(F.isnotnull("key"), F.struct("key", "views"))
@@ -155,7 +154,7 @@ def outage_estimates(hours: DataFrame, min_hours: int = 12, passes: int = 10) ->
         fitted.withColumn("outage_days", outage_days.scalar())
         .select("*", F.inline("outage_days"))
         .withColumn("level", _level(day_views, F.col("mask"), F.col("earlier_factors")))
-        .select("projectcode", "day", "mask", "level", F.posexplode("factors").alias("hour", "factor"))
+        .select("*", F.posexplode("factors").alias("hour", "factor"))
         .where(F.getbit("mask", "hour") == 0)
         .select(
             "projectcode",
@@ -176,7 +175,8 @@ def _refit_factors(factors: Column) -> Column:
     levels = F.transform_values("by_mask", lambda mask, views: _level(views, mask, factors))
 
     def add_level(sums: Column, pattern: Column) -> Column:
-        return F.transform(sums, lambda total, hour: total + pattern.value * F.getbit(pattern.key, hour))
+        mask, level = pattern.key, pattern.value
+        return F.transform(sums, lambda total, hour: total + level * F.getbit(mask, hour))
 
     exposure = F.aggregate(F.map_entries(levels), F.array_repeat(F.lit(0.0), 24), add_level)
     return F.transform(

@@ -1,4 +1,9 @@
-"""Ranks and top lists that never bring a whole period into one task."""
+"""Ranks and top lists that never bring a whole period into one task.
+
+A window over the rows would sort each period in a single task, and Spark's early cut cannot thin
+out ties. So only the distinct view counts are ranked, and the rows then look their rank up. The
+distinct counts are few: n different ones take about n²/2 views.
+"""
 
 from collections.abc import Sequence
 
@@ -8,6 +13,17 @@ from pyspark.sql import functions as F
 from pagetide.operators.sharing import fence
 
 TOP_RANKS = 200
+# At eight bytes a rank, hourly lists of this length take 35 MB for each year of the archive.
+_BROADCAST_RANKS = 500
+
+
+def _ranked_counts(
+    rows: DataFrame, within: Sequence[str], name: str, limit: int | None
+) -> DataFrame:
+    by_views = Window.partitionBy(*within).orderBy(F.desc("pageviews"))
+    counts = rows.select(*within, "pageviews").distinct()
+    ranks = counts.withColumn(name, F.dense_rank().over(by_views))
+    return ranks if limit is None else ranks.where(F.col(name) <= limit)
 
 
 def dense_ranked(
@@ -15,22 +31,35 @@ def dense_ranked(
 ) -> DataFrame:
     """Add the dense rank by `pageviews` descending, keeping ranks up to `limit` with all ties.
 
-    A window over the rows would sort each group in a single task, and Spark's early cut cannot
-    thin out ties. So only the distinct view counts are ranked, and then joined back. They are
-    few: n different counts take about n²/2 views. The `within` columns must not be null.
+    There may be any number of groups, but their `within` columns must not be null. Adaptive
+    execution broadcasts the ranks if they prove small, and otherwise splits up the large ties.
     """
     rows = fence(rows)
-    keys = [*within, "pageviews"]
-    by_views = Window.partitionBy(*within).orderBy(F.desc("pageviews"))
-    ranks = rows.select(*keys).distinct().withColumn(name, F.dense_rank().over(by_views))
-    if limit is not None:
-        ranks = ranks.where(F.col(name) <= limit)
-    return rows.join(ranks, keys).select(*rows.columns, name)
+    ranks = _ranked_counts(rows, within, name, limit)
+    return rows.join(ranks, [*within, "pageviews"]).select(*rows.columns, name)
 
 
-def top_pages(totals: DataFrame, limit: int | None = TOP_RANKS) -> DataFrame:
-    """The most viewed pages of every period over all projects, with their `period_rank`."""
-    return dense_ranked(totals, ["period_start"], "period_rank", limit)
+def top_pages(
+    totals: DataFrame,
+    limit: int | None = TOP_RANKS,
+    period: str = "period_start",
+    name: str = "period_rank",
+) -> DataFrame:
+    """The most viewed rows of every calendar `period`, with all ties and their dense rank.
+
+    Short lists send each period's leading counts to the totals, which are not shuffled again.
+    """
+    if limit is None or limit > _BROADCAST_RANKS:
+        return dense_ranked(totals, [period], name, limit)
+    totals = fence(totals)
+    descending = F.sort_array(F.collect_list("pageviews"), asc=False).alias("leading")
+    leading = _ranked_counts(totals, [period], name, limit).groupBy(period).agg(descending)
+    rank = F.array_position("leading", F.col("pageviews")).cast("int")
+    return (
+        totals.join(F.broadcast(leading), period)
+        .where(F.col("pageviews") >= F.element_at("leading", -1))
+        .select(*totals.columns, rank.alias(name))
+    )
 
 
 def first_rows(
@@ -42,3 +71,17 @@ def first_rows(
     """
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= limit)
+
+
+def first_values(
+    rows: DataFrame,
+    within: Sequence[str],
+    order: Sequence[Column | str],
+    column: str,
+    name: str,
+    limit: int,
+) -> DataFrame:
+    """For every group, an array with the first `limit` values of `column`, in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", column)))[column]
+    leading = first_rows(rows, within, order, "place", limit)
+    return leading.groupBy(*within).agg(in_order.alias(name))

@@ -11,7 +11,7 @@ from pagetide.functions.periods import Granularity, floor_time, hour_bit
 from pagetide.operators.counts import with_clean_titles
 from pagetide.operators.ranking import first_rows
 from pagetide.operators.rollups import PAGE, date_of, measures
-from pagetide.operators.sharing import fence, lookup
+from pagetide.operators.sharing import fence
 
 # What stands between project code and title in the address of a page.
 PAGE_SITE = "encyclo.example/page"
@@ -84,9 +84,13 @@ def fill_from_log(counts: DataFrame, log_counts: DataFrame) -> DataFrame:
         .groupBy(date_of("hour_start"), *PAGE)
         .agg(*measures(), F.bit_or(hour).alias("hour_mask"))
     )
-    collected = daily.groupBy("view_date").agg(F.bit_or("hour_mask").alias("hour_mask"))
-    stand_ins = lookup(log_counts.select("*", date_of("hour_start")), collected, ["view_date"], "left")
-    stand_ins = stand_ins.where(F.coalesce("hour_mask", F.lit(0)).bitwiseAND(hour) == 0)
+    # One row per calendar day.
+    days = F.broadcast(daily.groupBy("view_date").agg(F.bit_or("hour_mask").alias("hour_mask")))
+    stand_ins = (
+        log_counts.select("*", date_of("hour_start"))
+        .join(days, "view_date", "left")
+        .where(F.zeroifnull("hour_mask").bitwiseAND(hour) == 0)
+    )
     columns = ["view_date", *PAGE, "pageviews", "bytes"]
     return (
         daily.select(*columns, F.lit(False).alias("from_log"))

@@ -105,6 +105,11 @@ def daily_views(counts: DataFrame) -> DataFrame:
     )
 
 
+def hourly_rows() -> Column:
+    """Aggregate over `daily_views`: the number of hourly totals that the rows stand for."""
+    return F.sum(F.bit_count("hour_mask"))
+
+
 def project_hours(counts: DataFrame) -> DataFrame:
     """`pageviews` per `projectcode` and `hour_start`."""
     views = F.sum("pageviews").alias("pageviews")
@@ -116,6 +121,12 @@ def date_of(time: str, name: str = "view_date") -> Column:
     return F.col(time).cast("date").alias(name)
 
 
+def by_year_and_month(monthly: DataFrame) -> DataFrame:
+    """Put zero-padded `year` and `month` columns in the place of `period_start`."""
+    fields = Granularity.MONTH.fields(F.col("period_start"))
+    return monthly.select(*fields, "*").drop("period_start")
+
+
 def with_calendar_fields(totals: DataFrame, granularity: Granularity) -> DataFrame:
     """Lay totals out as they are published: title, project, zero-padded period, then the rest."""
     rest = [name for name in totals.columns if name not in ("period_start", *PAGE)]

@@ -6,31 +6,35 @@ from pyspark.sql import functions as F
 from pagetide.functions.numbers import SCORE_DECIMALS
 from pagetide.functions.periods import Granularity
 from pagetide.functions.titles import clean_title
-from pagetide.operators.counts import accepted_counts
-from pagetide.operators.rollups import PAGE, page_totals
-from pagetide.operators.sharing import fence, lookup
+from pagetide.operators.counts import accepted_counts, with_clean_titles
+from pagetide.operators.rollups import PAGE, hourly_rows, spelling_totals
+from pagetide.operators.sharing import fence
 from pagetide.operators.terms import document_count, inverse_frequency, term_counts, with_tokens
 
 
 def page_history(lines: DataFrame, projectcode: str, title: str) -> DataFrame:
     """The hourly totals of one page, whose title may be given in any spelling."""
-    in_project = lines.where(F.col("line").startswith(f"{projectcode} "))
-    history = page_totals(accepted_counts(in_project), Granularity.HOUR).where(
-        (F.col("projectcode") == projectcode) & (F.col("pagename") == clean_title(F.lit(title)))
+    line, pagename = F.col("line"), clean_title(F.lit(title))
+    # Only a line that holds the title's first word, or escapes a letter or digit, is worth parsing.
+    may_match = F.lower(line).contains(F.substring_index(pagename, " ", 1))
+    for high_digit in "34567":
+        may_match |= line.contains(f"%{high_digit}")
+    suspects = lines.where(line.startswith(f"{projectcode} ") & may_match)
+    counts = fence(with_clean_titles(accepted_counts(suspects)))
+    history = spelling_totals(
+        counts.where((F.col("projectcode") == projectcode) & (F.col("pagename") == pagename)),
+        Granularity.HOUR,
     )
     first_hour = F.min("period_start").over(Window.partitionBy(*PAGE))
     return history.withColumn("is_first", F.col("period_start") == first_hour)
 
 
-def search_titles(hourly: DataFrame, query: str, limit: int = 200) -> DataFrame:
-    """The pages whose titles score highest for a query, which is tokenised like a title."""
-    asked = hourly.sparkSession.range(1, numPartitions=1)
-    query_terms = with_tokens(asked.select(clean_title(F.lit(query)).alias("pagename"))).first().tokens
-    pages = fence(
-        hourly.groupBy(*PAGE).agg(
-            F.count("*").alias("documents"), F.sum("pageviews").alias("pageviews")
-        )
-    )
+def search_titles(daily: DataFrame, query: str, limit: int = 200) -> DataFrame:
+    """The pages of some daily views whose titles score highest for a query, read like a title."""
+    asked = daily.sparkSession.range(1, numPartitions=1).withColumn("pagename", F.lit(query))
+    query_terms = with_tokens(with_clean_titles(asked)).first().tokens
+    totals = hourly_rows().alias("documents"), F.sum("pageviews").alias("pageviews")
+    pages = fence(daily.groupBy(*PAGE).agg(*totals))
     # Stemming rewrites at most the last two letters of what it keeps, so titles that lack the
     # rest of every query term cannot match and need not be stemmed.
     beginnings = "|".join(term[:-2] for term in query_terms)

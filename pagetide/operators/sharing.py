@@ -1,4 +1,4 @@
-"""Two habits that keep plans cheap at scale: computing shared input once, and skew-proof lookups."""
+"""Two habits that keep plans cheap at scale: shared input computed once, and skew-proof joins."""
 
 from collections.abc import Sequence
 

@@ -90,9 +90,11 @@ def _postings(vectors: DataFrame, only_terms: DataFrame | None = None) -> DataFr
 
 def _best_matches(pairs: DataFrame, neighbours: int) -> DataFrame:
     """Rank the titles that each query met. A pair's longest common tail gives its similarity."""
-    products = F.transform(
-        "tail", lambda entry: entry.weight * F.zeroifnull(F.try_element_at("query_tail", entry.term))
-    )
+
+    def product(entry: Column) -> Column:
+        return entry.weight * F.zeroifnull(F.try_element_at("query_tail", entry.term))
+
+    products = F.transform("tail", product)
     scored = (
         pairs.where(F.col("query") != F.col("pagename"))
         .groupBy("query", "pagename")

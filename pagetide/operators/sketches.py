@@ -90,9 +90,9 @@ def heavy_hitters(requests: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
 def page_audiences(requests: DataFrame) -> DataFrame:
     """Every page's dated requests per day, and an estimate of the clients behind them."""
-    clients = F.hll_sketch_estimate(_distinct_sketch("client"))
+    clients = F.least(F.hll_sketch_estimate(_distinct_sketch("client")), F.count("client"))
     return (
         with_clean_titles(requests)
         .groupBy(date_of("requested_at"), *PAGE)
-        .agg(F.count("*").alias("requests"), F.least(clients, F.count("client")).alias("approx_clients"))
+        .agg(F.count("*").alias("requests"), clients.alias("approx_clients"))
     )

@@ -19,6 +19,7 @@ from pagetide.functions.tokens import (
     title_words,
     without_stop_words,
 )
+from pagetide.operators.rollups import hourly_rows
 from pagetide.operators.sharing import fence, lookup
 from pagetide.runtime import materialize
 
@@ -46,9 +47,17 @@ def vocabulary(titles: DataFrame) -> DataFrame:
 
 def title_corpus(hourly: DataFrame) -> DataFrame:
     """The corpus of some hourly totals. It is stored, since fitting and scoring both read it."""
-    titles = hourly.groupBy("pagename").agg(
-        F.count("*").alias("documents"), F.sum("pageviews").alias("pageviews")
-    )
+    return _corpus(hourly, F.count("*"))
+
+
+def corpus_of_days(daily: DataFrame) -> DataFrame:
+    """The same corpus from `rollups.daily_views`, for jobs that need no hourly rows otherwise."""
+    return _corpus(daily, hourly_rows())
+
+
+def _corpus(totals: DataFrame, documents: Column) -> DataFrame:
+    views = F.sum("pageviews").alias("pageviews")
+    titles = totals.groupBy("pagename").agg(documents.alias("documents"), views)
     return materialize(with_tokens(titles))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.operators.ranking import TOP_RANKS, dense_ranked
+from pagetide.operators.ranking import TOP_RANKS, top_pages
 from pagetide.operators.rollups import PAGE, date_of, measures
 from pagetide.operators.sharing import fence
 
@@ -66,7 +66,7 @@ def rolling_top(daily: DataFrame, span_days: int = 7, limit: int = TOP_RANKS) ->
         .groupBy("view_date", *PAGE)
         .agg(*measures())
     )
-    return dense_ranked(spans, ["view_date"], "week_rank", limit)
+    return top_pages(spans, limit, "view_date", "week_rank")
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:

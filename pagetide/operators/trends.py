@@ -22,10 +22,16 @@ _FEWEST_BASELINE_HOURS = 12
 
 
 def collected_days(daily: DataFrame) -> DataFrame:
-    """For every `view_date` of the daily views, the number of `hours` in which any page was seen."""
+    """For every `view_date` of the daily views, in how many `hours` any page was seen."""
     return daily.groupBy("view_date").agg(F.bit_count(F.bit_or("hour_mask")).alias("hours"))
 
 
+def days_before(lookback_days: int, *subject: str) -> WindowSpec:
+    """A frame over a subject's rows of the calendar days before each `view_date`."""
+    by_day = Window.partitionBy(*subject).orderBy(F.unix_date("view_date"))
+    return by_day.rangeBetween(-lookback_days, -1)
+
+
 def with_expected_views(
     views: DataFrame, subject: Sequence[str], days: DataFrame, lookback_days: int = 7
 ) -> DataFrame:
@@ -35,17 +41,12 @@ def with_expected_views(
     `scaled_expected` are both sides times the earlier hours: integers that compare exactly.
     Days without any collected hour before them are left out.
     """
-    later_days = F.explode(F.sequence(F.date_add("view_date", 1), F.date_add("view_date", lookback_days)))
-    earlier_hours = (
-        days.select(later_days.alias("view_date"), "hours")
-        .groupBy("view_date")
-        .agg(F.sum("hours").alias("earlier_hours"))
-    )
-    # One row per calendar day.
-    calendar = F.broadcast(days.join(earlier_hours, "view_date"))
-    earlier = Window.partitionBy(*subject).orderBy(F.unix_date("view_date")).rangeBetween(-lookback_days, -1)
+    earlier_hours = F.sum("hours").over(days_before(lookback_days))
+    earlier_views = F.sum("pageviews").over(days_before(lookback_days, *subject))
+    # One row per calendar day is put in order and broadcast.
+    calendar = F.broadcast(days.withColumn("earlier_hours", earlier_hours).dropna())
     return (
-        views.withColumn("earlier_views", F.coalesce(F.sum("pageviews").over(earlier), F.lit(0)))
+        views.withColumn("earlier_views", F.zeroifnull(earlier_views))
         .join(calendar, "view_date")
         .withColumn("scaled_views", exact(F.col("pageviews")) * F.col("earlier_hours").cast("int"))
         .withColumn("scaled_expected", exact(F.col("earlier_views")) * F.col("hours"))
@@ -67,6 +68,19 @@ def page_hours(first: int, last: int) -> WindowSpec:
     return Window.partitionBy(*PAGE).orderBy("hour").rangeBetween(first, last)
 
 
+def page_past() -> WindowSpec:
+    """A frame for `hourly_spikes`: all earlier rows of a page."""
+    return page_hours(Window.unboundedPreceding, -1)
+
+
+def usual(measure: Column) -> Column:
+    """Context for `hourly_spikes`: the geometric mean of a measure over a page's earlier rows.
+
+    Hours without the page do not lower it, and earlier spikes hardly raise it. It is null at first.
+    """
+    return F.expm1(F.avg(F.log1p(F.greatest(measure, F.lit(0)))).over(page_past()))
+
+
 def hourly_spikes(
     hourly: DataFrame, min_views: int = SPIKE_VIEWS, factor: int = SPIKE_FACTOR, **context: Column
 ) -> DataFrame:
@@ -86,7 +100,8 @@ def hourly_spikes(
         .agg(F.count("*").cast("int").alias("baseline_hours"))
         .where(F.col("baseline_hours") >= _FEWEST_BASELINE_HOURS)
     )
-    context["earlier_views"] = F.zeroifnull(F.sum("pageviews").over(page_hours(-_BASELINE_HOURS, -1)))
+    day_before = page_hours(-_BASELINE_HOURS, -1)
+    context["earlier_views"] = F.zeroifnull(F.sum("pageviews").over(day_before))
     busy = hourly.withColumns(context).where(F.col("pageviews") >= min_views)
     views, earlier_views = exact(F.col("pageviews")), exact(F.col("earlier_views"))
     return (

@@ -57,10 +57,10 @@ def _deletions(titles: DataFrame) -> DataFrame:
     remainder = F.concat(F.left(title, position - 1), F.substr(title, position + 1))
     repeats = F.substr(title, position, F.lit(1)) == F.substr(title, position - 1, F.lit(1))
     digests = [F.xxhash64(F.lit(seed), "projectcode", remainder) for seed in (1, 2)]
-    return titles.withColumn(
-        "position", F.explode(F.sequence(F.lit(_NO_DELETION), F.length(title)))
-    ).withColumns(
-        {"remainder": F.struct(*digests), "starts_run": (position == 1) | ((position > 1) & ~repeats)}
+    return (
+        titles.withColumn("position", F.explode(F.sequence(F.lit(_NO_DELETION), F.length(title))))
+        .withColumn("remainder", F.struct(*digests))
+        .withColumn("starts_run", (position == 1) | ((position > 1) & ~repeats))
     )
 
 
@@ -73,7 +73,7 @@ def _sharing_a_half(misses: DataFrame, pages: DataFrame) -> DataFrame:
         parts = (F.left(title, front), F.right(title, page_length - front))
         return [F.xxhash64("projectcode", page_length, part) for part in parts]
 
-    page_halves = pages.select(F.explode(F.array(*halves(F.length(title)))).alias("half")).distinct()
+    page_halves = pages.select(F.explode(F.array(*halves(F.length(title)))).alias("half"))
     possible = [half for change in (-1, 0, 1) for half in halves(F.length(title) + change)]
     probes = fence(misses).withColumn("half", F.explode(F.array(*possible)))
-    return lookup(probes, page_halves, ["half"], "left_semi").drop("half").distinct()
+    return lookup(probes, page_halves.distinct(), ["half"], "left_semi").drop("half").distinct()

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.functions.periods import Granularity
 from pagetide.operators import sketches
 from pagetide.operators.requests import dated_requests
+from pagetide.operators.rollups import by_year_and_month
 from pagetide.plans.inputs import read_counts, read_totals, scratch_store
-from pagetide.plans.views import by_year_and_month
 from pagetide.sources.store import Table
 from pagetide.sources.tables import read_table
 

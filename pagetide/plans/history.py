@@ -1,4 +1,4 @@
-"""Queries that replay the archive's delivery history through the jobs that maintain stored tables."""
+"""Queries that replay the archive's deliveries through the jobs that maintain stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from pagetide.functions.periods import Granularity
 from pagetide.jobs.incremental import ROLLUPS, merge_new_files
 from pagetide.jobs.resends import apply_resent_files
-from pagetide.jobs.restatement import add_to_daily_lists, is_late
+from pagetide.jobs.restatement import backfill_daily_lists, is_late
 from pagetide.jobs.running_totals import DAILY_TOTALS
 from pagetide.operators.rollups import PAGE, date_of, with_calendar_fields
-from pagetide.plans.inputs import read_counts, scratch_store
+from pagetide.plans.inputs import scratch_store
 from pagetide.runtime import materialize
 from pagetide.sources.deliveries import TableArchive
 from pagetide.sources.tables import read_count_lines, read_table
@@ -49,7 +49,8 @@ def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes in the published daily top 200 when the late files are backfilled."""
-    counts = read_counts(spark, data_dir)
+    deliveries = materialize(_deliveries(spark, data_dir))
+    lines = read_count_lines(spark, data_dir)
     store = scratch_store(spark, "daily-lists")
-    add_to_daily_lists(counts.where(~is_late()), store, batch_id=0)
-    return add_to_daily_lists(counts.where(is_late()), store, batch_id=1)
+    backfill_daily_lists(TableArchive(lines, deliveries.where(~is_late())), store)
+    return backfill_daily_lists(TableArchive(lines, deliveries), store)

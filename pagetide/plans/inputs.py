@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.functions.periods import Granularity
 from pagetide.operators.counts import accepted_counts
-from pagetide.operators.rollups import page_totals
+from pagetide.operators.rollups import daily_views, page_totals
 from pagetide.runtime import scratch_folder
 from pagetide.sources.store import TableStore
 from pagetide.sources.tables import read_count_lines
@@ -20,6 +20,11 @@ def read_totals(spark: SparkSession, data_dir: str, granularity: Granularity) ->
     return page_totals(read_counts(spark, data_dir), granularity)
 
 
+def read_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's views per day and page, with the hours in which each page was seen."""
+    return daily_views(read_counts(spark, data_dir))
+
+
 def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
     """An empty store in the shared scratch folder, for a query that keeps tables on its way."""
     return TableStore(spark, scratch_folder(spark, purpose))

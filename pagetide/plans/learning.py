@@ -4,35 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.functions.periods import Granularity
 from pagetide.models import causes, events, forecast, languages, rhythms, subjects, topics
-from pagetide.operators.rollups import daily_views
-from pagetide.operators.terms import title_corpus
-from pagetide.plans.inputs import read_counts, read_totals, scratch_store
+from pagetide.operators.terms import corpus_of_days
+from pagetide.plans.inputs import read_daily_views, read_totals, scratch_store
 from pagetide.runtime import materialize
-from pagetide.sources.tables import read_table
+from pagetide.sources.tables import read_on_all_cores, read_table
 
 
 def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title in one of up to 20 clusters by TF-IDF, so that traffic can be read by subject."""
-    corpus = title_corpus(read_totals(spark, data_dir, Granularity.HOUR))
+    corpus = corpus_of_days(read_daily_views(spark, data_dir))
     clustered = subjects.cluster_titles(corpus, scratch_store(spark, "title-clusters"))
     return clustered.select("pagename", "cluster_id", "pageviews")
 
 
 def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten topics learned from title tokens, with their terms and their views from day to day."""
-    hourly = materialize(read_totals(spark, data_dir, Granularity.HOUR))
-    return topics.daily_topic_views(hourly, topics.main_topics(title_corpus(hourly)))
+    daily = materialize(read_daily_views(spark, data_dir))
+    return topics.daily_topic_views(daily, topics.main_topics(corpus_of_days(daily)))
 
 
 def title_language_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of held-out pages, and of pages whose project names none."""
-    dump, projects = (read_table(spark, data_dir, name) for name in ("page_dump", "project_codes"))
+    dump = read_on_all_cores(spark, data_dir, "page_dump")
+    projects = read_table(spark, data_dir, "project_codes")
     return languages.train_and_test(dump, projects, scratch_store(spark, "languages"))
 
 
 def forecast_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day forecasts for every page over the archive's last week, beside what happened."""
-    daily = daily_views(read_counts(spark, data_dir))
+    daily = read_daily_views(spark, data_dir)
     return forecast.backtest(daily, scratch_store(spark, "forecast"))
 
 

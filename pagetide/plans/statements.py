@@ -23,10 +23,11 @@ def load_statements(*more_folders: Path) -> dict[str, str]:
 
     def inputs_first(name: str) -> list[str]:
         sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", bodies[name])
-        return [step for source in sources if source in bodies for step in inputs_first(source)] + [name]
+        inputs = [step for source in sources if source in bodies for step in inputs_first(source)]
+        return list(dict.fromkeys([*inputs, name]))
 
     def statement(name: str) -> str:
-        steps = (f"{step} AS MATERIALIZED (\n{bodies[step]})" for step in dict.fromkeys(inputs_first(name)))
+        steps = (f"{step} AS MATERIALIZED (\n{bodies[step]})" for step in inputs_first(name))
         return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in bodies}

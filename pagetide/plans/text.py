@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from pagetide.functions.periods import Granularity
 from pagetide.jobs import features
 from pagetide.operators import hashing, terms
-from pagetide.operators.ranking import TOP_RANKS, dense_ranked, top_pages
-from pagetide.operators.rollups import PAGE, daily_views, roll_up
+from pagetide.operators.ranking import top_pages
+from pagetide.operators.rollups import PAGE
 from pagetide.operators.search import search_titles
 from pagetide.operators.similarity import nearest_titles
 from pagetide.operators.spellings import distinct_titles
-from pagetide.plans.inputs import read_counts, read_totals, scratch_store
+from pagetide.plans.inputs import read_counts, read_daily_views, read_totals, scratch_store
 from pagetide.runtime import materialize
 
 
@@ -31,7 +31,7 @@ def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many hourly page rows each term occurs, and its inverse document frequency."""
-    return terms.fit_idf(terms.title_corpus(_hourly(spark, data_dir)))
+    return terms.fit_idf(terms.corpus_of_days(read_daily_views(spark, data_dir)))
 
 
 def tfidf_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def tfidf_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hashed count and TF-IDF vectors for every hourly row, and list them by title and term."""
+    """Store hashed count and TF-IDF vectors for all hourly rows, and list them title by title."""
     hourly = materialize(_hourly(spark, data_dir))
     corpus = terms.title_corpus(hourly)
     with scratch_store(spark, "hourly-vectors").transaction() as transaction:
@@ -73,30 +73,30 @@ def hourly_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_score_new_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's titles, weighted by frequencies that were fitted on the days before it."""
-    hourly = materialize(_hourly(spark, data_dir))
-    newest_day = hourly.agg(Granularity.DAY.start(F.max("period_start"))).scalar()
-    is_new = F.col("period_start") >= newest_day
+    daily = materialize(read_daily_views(spark, data_dir))
+    is_new = F.col("view_date") == daily.agg(F.max("view_date")).scalar()
     store = scratch_store(spark, "term-weights")
     with store.transaction() as transaction:
-        features.write_term_weights(transaction, terms.title_corpus(hourly.where(~is_new)))
-    return features.score_titles(hourly.where(is_new).select("pagename").distinct(), store)
+        features.write_term_weights(transaction, terms.corpus_of_days(daily.where(~is_new)))
+    return features.score_titles(daily.where(is_new).select("pagename").distinct(), store)
 
 
 def top_terms_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title terms on the first 200 ranks of every day, by the views of their pages."""
-    term_views = terms.daily_term_views(daily_views(read_counts(spark, data_dir)))
-    return dense_ranked(term_views, ["view_date"], "term_rank", TOP_RANKS)
+    term_views = terms.daily_term_views(read_daily_views(spark, data_dir))
+    return top_pages(term_views, period="view_date", name="term_rank")
 
 
 def title_search(
     spark: SparkSession, data_dir: str, query: str = "Floating_lanterns+of_the_Harbor"
 ) -> DataFrame:
     """The 200 pages whose titles best match the stemmed terms of a query."""
-    return search_titles(_hourly(spark, data_dir), query)
+    return search_titles(read_daily_views(spark, data_dir), query)
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every title in a monthly top list, the five titles most like it by TF-IDF."""
-    hourly = materialize(_hourly(spark, data_dir))
-    listed = top_pages(roll_up(hourly, Granularity.MONTH))
-    return nearest_titles(terms.term_weights(terms.title_corpus(hourly)), listed)
+    daily = materialize(read_daily_views(spark, data_dir))
+    month = Granularity.MONTH.start(F.col("view_date")).alias("period_start")
+    monthly = daily.groupBy(month, *PAGE).agg(F.sum("pageviews").alias("pageviews"))
+    return nearest_titles(terms.term_weights(terms.corpus_of_days(daily)), top_pages(monthly))

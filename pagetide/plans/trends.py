@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from pagetide.functions.periods import Granularity
 from pagetide.operators import correlation, toplists, trends
 from pagetide.operators.ranking import top_pages
-from pagetide.operators.rollups import PAGE, daily_views
+from pagetide.operators.rollups import PAGE
 from pagetide.operators.terms import daily_term_views
-from pagetide.plans.inputs import read_counts, read_totals
+from pagetide.plans.inputs import read_daily_views, read_totals
 
 
 def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 25 pages whose views rise most above those of the week before."""
-    daily = daily_views(read_counts(spark, data_dir))
+    daily = read_daily_views(spark, data_dir)
     compared = trends.with_expected_views(daily, PAGE, trends.collected_days(daily))
     return trends.strongest_rises(compared, PAGE).select(
         "view_date", *PAGE, "pageviews", "expected", "gain", "trend_rank"
@@ -22,7 +22,7 @@ def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 25 title terms, shared by several pages, that rise most above the week before."""
-    daily = daily_views(read_counts(spark, data_dir))
+    daily = read_daily_views(spark, data_dir)
     days = trends.collected_days(daily)
     compared = trends.with_expected_views(daily_term_views(daily), ["term"], days)
     return trends.strongest_rises(compared.where(F.col("pages") > 1), ["term"]).select(
@@ -55,5 +55,5 @@ def rolling_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every popular page, the five others whose daily views move most closely with its own."""
-    daily = daily_views(read_counts(spark, data_dir))
+    daily = read_daily_views(spark, data_dir)
     return correlation.best_partners(correlation.popular_series(daily))

@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from pagetide.functions.periods import Granularity
 from pagetide.operators import series
 from pagetide.operators.ranking import dense_ranked, top_pages
-from pagetide.operators.rollups import PAGE, TOTALS_SCHEMA, all_granularities, with_calendar_fields
+from pagetide.operators.rollups import (
+    PAGE,
+    TOTALS_SCHEMA,
+    all_granularities,
+    by_year_and_month,
+    with_calendar_fields,
+)
 from pagetide.operators.search import page_history
 from pagetide.plans.inputs import read_totals, scratch_store
 from pagetide.sources.store import Table
-from pagetide.sources.tables import read_count_lines
+from pagetide.sources.tables import read_table
 
 ALL_TOTALS = Table("page_totals", f"granularity string, {TOTALS_SCHEMA}", ("granularity",))
 
@@ -23,12 +29,6 @@ def _top(spark: SparkSession, data_dir: str, granularity: Granularity) -> DataFr
     return with_calendar_fields(top_pages(read_totals(spark, data_dir, granularity)), granularity)
 
 
-def by_year_and_month(monthly: DataFrame) -> DataFrame:
-    """Put zero-padded `year` and `month` columns in the place of `period_start`."""
-    fields = Granularity.MONTH.fields(F.col("period_start"))
-    return monthly.select(*fields, "*").drop("period_start")
-
-
 def views_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's views per hour, with the spellings of its title merged."""
     return _views(spark, data_dir, Granularity.HOUR)
@@ -98,7 +98,7 @@ def page_lookup(
     title: str = "First_Lanterns+of%20the_floating_harbor",
 ) -> DataFrame:
     """The hourly history of one page, named in any spelling, with its first hour marked."""
-    history = page_history(read_count_lines(spark, data_dir), projectcode, title)
+    history = page_history(read_table(spark, data_dir, "count_lines"), projectcode, title)
     hour_start = F.col("period_start").alias("hour_start")
     return history.select(hour_start, *PAGE, "pageviews", "bytes", "is_first")
 

@@ -1,15 +1,18 @@
-"""The access log as a stream."""
+"""The access log as Parquet files under a folder, read whole or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.sources.files import arriving_files
 from pagetide.sources.tables import SCHEMAS
 
 
+def read_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all files under `folder`."""
+    return spark.read.schema(SCHEMAS["access_log"]).parquet(folder, recursiveFileLookup=True)
+
+
 def stream_access_log(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The records of the Parquet files that arrive under `folder`, oldest file first."""
-    reader = spark.readStream.schema(SCHEMAS["access_log"]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    """The records of the files that arrive under `folder`, oldest file first."""
+    return arriving_files(spark, SCHEMAS["access_log"], files_per_batch).parquet(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.periods import count_file_name, utc_time
 from pagetide.operators.counts import LINE_FIELDS
-from pagetide.sources.files import Folder, scanned_bytes
+from pagetide.sources.files import Folder, arriving_files, scanned_bytes
 
 _TEXT_SCHEMA = "value string"
 
@@ -38,14 +38,8 @@ def read_count_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 def stream_count_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the files that arrive under `folder`, as a stream.
-
-    A file must appear whole, for example by a rename. It is read however old its timestamp is.
-    """
-    reader = spark.readStream.schema(_TEXT_SCHEMA).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_lines(reader.text(folder, recursiveFileLookup=True))
+    """The lines of the files that arrive under `folder`, as a stream."""
+    return _as_lines(arriving_files(spark, _TEXT_SCHEMA, files_per_batch).text(folder))
 
 
 def write_count_files(counts: DataFrame, location: str) -> list[str]:

@@ -22,8 +22,9 @@ _DIALECT = {
 def write_single_csv(rows: DataFrame, location: str, name: str, order: Sequence[str]) -> None:
     """Write a report-sized result as one sorted file that replaces its last version in one step."""
     folder = Folder(rows.sparkSession, location)
+    in_order = rows.repartition(1).sortWithinPartitions(*order)
     with folder.workspace() as work:
-        rows.repartition(1).sortWithinPartitions(*order).write.options(**_DIALECT).csv(work.location)
+        in_order.write.options(**_DIALECT).csv(work.location)
         (part,) = work.find("part-*")
         folder.move_in(work / part, name, replace=True)
 
@@ -42,9 +43,9 @@ def read_top_list(spark: SparkSession, granularity: Granularity, location: str)
     text = ["pagename", "projectcode", *granularity.field_names]
     schema = ", ".join(f"{name} string" for name in text)
     schema += f", bytes bigint, pageviews bigint, {granularity.rank_column} int"
-    rows = spark.read.options(**_DIALECT).csv(location, schema, mode="FAILFAST", enforceSchema=False)
     return (
-        rows.fillna("", ["pagename", "projectcode"])
+        spark.read.csv(location, schema, mode="FAILFAST", enforceSchema=False, **_DIALECT)
+        .fillna("", ["pagename", "projectcode"])
         .withColumn("period_start", granularity.start_from_fields())
         .withColumnRenamed(granularity.rank_column, "period_rank")
         .select("period_start", "projectcode", "pagename", "bytes", "pageviews", "period_rank")

@@ -43,7 +43,8 @@ class FolderArchive:
     def lines(self, deliveries: DataFrame) -> DataFrame:
         # Spark's reader takes a list of paths, and reads each of them as a glob pattern.
         paths = [self._folder / row.file_path for row in deliveries.select("file_path").collect()]
-        return read_count_files(self._spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", p) for p in paths])
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        return read_count_files(self._spark, literal)
 
 
 class TableArchive:

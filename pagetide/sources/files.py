@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def scanned_bytes(scan: DataFrame) -> int:
@@ -12,6 +13,17 @@ def scanned_bytes(scan: DataFrame) -> int:
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def arriving_files(
+    spark: SparkSession, schema: str, files_per_batch: int | None
+) -> DataStreamReader:
+    """A stream reader for the files under a folder, however old their timestamps are.
+
+    A file must appear whole, for example by a rename.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take paths relative to it."""
 
@@ -56,7 +68,7 @@ class Folder:
         self.move_in(self / draft, name)
 
     def move_in(self, source: str, name: str, *, replace: bool = False) -> None:
-        """Rename `source` to `name`. With `replace`, it takes an existing file's place in one step."""
+        """Rename `source` to `name`. With `replace`, it takes another file's place at once."""
         origin, target = self._to_path(source), self._path(name)
         if not self._fs.exists(target):
             self._fs.mkdirs(target.getParent())

@@ -11,14 +11,18 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.sources.files import Folder
 
 PERIOD = "period"
+# A table that was appended to more often is rewritten, so that small files do not pile up.
+MOST_APPENDED_FOLDERS = 1_000
 _WHOLE_TABLE = ""
 
 
@@ -30,7 +34,7 @@ class Table:
     columns: str | StructType
     partition_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns) if isinstance(self.columns, str) else self.columns
 
@@ -60,14 +64,19 @@ class Snapshot:
         """The labels of the periods for which a table has rows."""
         return sorted(self.folders.get(table.name, {}))
 
+    def locations(self, name: str, periods: Collection[str] | None = None) -> list[str]:
+        """The folders of a table, or of some of its periods, for any tool that reads Parquet."""
+        stored = self.folders.get(name, {})
+        wanted = stored if periods is None else set(periods)
+        return [self._root / path for period in sorted(wanted) for path in stored.get(period, [])]
+
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its periods. A table never written is empty."""
-        stored = self.folders.get(table.name, {})
-        wanted = stored if periods is None else set(periods)
-        paths = [self._root / path for period in sorted(wanted) for path in stored.get(period, [])]
+        paths = self.locations(table.name, periods)
         schema = table.schema
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def model_location(self, name: str) -> str:
@@ -86,7 +95,10 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to an unpartitioned table."""
         run = self._write(table.name, rows.select(*table.schema.names), ())
-        self.folders.setdefault(table.name, {}).setdefault(_WHOLE_TABLE, []).append(run)
+        runs = self.folders.setdefault(table.name, {}).setdefault(_WHOLE_TABLE, [])
+        runs.append(run)
+        if len(runs) > MOST_APPENDED_FOLDERS:
+            self.replace(table, self.read(table))
 
     def replace_periods(
         self, table: Table, rows: DataFrame, label: Column, periods: Collection[str]

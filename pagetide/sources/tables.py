@@ -29,13 +29,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of unparsed count lines.
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table, for work that costs far more per row than reading it.
 
-    Parsing costs far more than reading, so an archive too small to give every core a split is
-    dealt out to all cores first. A larger one is never shuffled here.
+    A table too small to give half of the cores a split is dealt out to all of them first. A larger
+    one is never shuffled here.
     """
-    lines = read_table(spark, data_dir, "count_lines")
+    rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    splits = scanned_bytes(lines) // _SMALLEST_SPLIT_BYTES + 1
-    return lines.repartition(cores) if 2 * splits <= cores else lines
+    splits = scanned_bytes(rows) // _SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(cores) if 2 * splits <= cores else rows
+
+
+def read_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of unparsed count lines, laid out for parsing."""
+    return read_on_all_cores(spark, data_dir, "count_lines")

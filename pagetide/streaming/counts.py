@@ -5,19 +5,12 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import exact
 from pagetide.functions.periods import ONE_HOUR, Granularity
-from pagetide.jobs.running_totals import DAILY_TOTALS, REJECTS, RunningTotals, republish_lists
+from pagetide.jobs.running_totals import DAILY_TOTALS, RunningTotals, absorb_lines, republish_lists
 from pagetide.operators.ranking import TOP_RANKS
-from pagetide.operators.rollups import (
-    PAGE,
-    TOTALS_SCHEMA,
-    digest_lines,
-    digest_rejects,
-    digest_totals,
-)
+from pagetide.operators.rollups import PAGE, TOTALS_SCHEMA
 from pagetide.operators.sharing import lookup
 from pagetide.operators.trends import SPIKE_FACTOR, SPIKE_VIEWS
-from pagetide.runtime import cached, run_together
-from pagetide.sources.store import Table, Transaction, distinct_periods
+from pagetide.sources.store import Table, Transaction
 
 HOURLY = Table("hourly", TOTALS_SCHEMA)
 ALERTS = Table(
@@ -27,25 +20,9 @@ ALERTS = Table(
 )
 
 
-def _absorb_lines(
-    transaction: Transaction, lines: DataFrame, totals: RunningTotals, granularity: Granularity
-) -> list[str]:
-    """Add good lines to the totals and bad ones to the quarantine. Returns the periods touched."""
-    with cached(digest_lines(lines, granularity)) as digest:
-        additions = digest_totals(digest)
-        touched = distinct_periods(additions, granularity.label(F.col("period_start")))
-        folders = set(map(totals.layout.enclosing_label, touched))
-        run_together(
-            transaction.spark,
-            lambda: totals.merge(transaction, additions, folders),
-            lambda: transaction.append(REJECTS, digest_rejects(digest)),
-        )
-    return touched
-
-
 def _absorb_hours(transaction: Transaction, lines: DataFrame, layout: Granularity) -> list[str]:
     totals = RunningTotals(HOURLY, layout, sums=("pageviews",), maxima=("bytes",))
-    return _absorb_lines(transaction, lines, totals, Granularity.HOUR)
+    return absorb_lines(transaction, lines, totals, Granularity.HOUR)
 
 
 def update_hourly_views(
@@ -55,9 +32,11 @@ def update_hourly_views(
     _absorb_hours(transaction, lines, layout)
 
 
-def update_top_pages(transaction: Transaction, lines: DataFrame, rank_limit: int = TOP_RANKS) -> None:
+def update_top_pages(
+    transaction: Transaction, lines: DataFrame, rank_limit: int = TOP_RANKS
+) -> None:
     """Keep the tables `daily` and `daily_top_pages` current."""
-    days = _absorb_lines(transaction, lines, DAILY_TOTALS, Granularity.DAY)
+    days = absorb_lines(transaction, lines, DAILY_TOTALS, Granularity.DAY)
     republish_lists(transaction, days, rank_limit)
 
 

@@ -4,20 +4,11 @@ Lateness is judged from each record's own two times, so results do not depend on
 is cut into batches.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.periods import (
-    ONE_HOUR,
-    ONE_MICROSECOND,
-    Granularity,
-    floor_time,
-    whole_units,
-)
+from pagetide.functions.periods import ONE_HOUR, ONE_MICROSECOND, Granularity, whole_units
 from pagetide.jobs.running_totals import RunningTotals
-from pagetide.operators.counts import with_clean_titles
 from pagetide.operators.matching import TITLE, decoded_views
 from pagetide.operators.requests import (
     PAGE_SITE,
@@ -26,7 +17,6 @@ from pagetide.operators.requests import (
     first_records,
     page_requests,
 )
-from pagetide.operators.rollups import PAGE
 from pagetide.operators.sharing import lookup
 from pagetide.runtime import cached, run_together
 from pagetide.sources.store import Table, Transaction
@@ -66,12 +56,6 @@ DUMP_MATCHES = RunningTotals(
     sums=("requests", "direct_requests", "redirect_requests", "unmatched_requests"),
 )
 
-_WINDOW_SCHEMA = "window_start timestamp_ntz, projectcode string, pagename string, requests bigint"
-WINDOW_COUNTS = RunningTotals(
-    Table("window_counts", _WINDOW_SCHEMA), Granularity.HOUR, sums=("requests",)
-)
-HOT_PAGES = Table("hot_pages", _WINDOW_SCHEMA)
-
 
 def is_on_time() -> Column:
     """Whether a record arrived before its hour's snapshot closed; null if it has no time."""
@@ -85,7 +69,7 @@ def is_live() -> Column:
 
 
 def update_snapshots(transaction: Transaction, log: DataFrame, site: str = PAGE_SITE) -> None:
-    """Count on-time page requests into `snapshots`, and put late and undated ones in `set_aside`."""
+    """Count on-time page requests into `snapshots`; late and undated ones go to `set_aside`."""
     reason = F.when(F.isnull("requested_at"), "undated").when(~is_on_time(), "late")
     set_aside = page_requests(log.withColumn("reason", reason).dropna(subset="reason"), site)
     counts = count_requests(dated_requests(log.where(is_on_time()), site))
@@ -109,7 +93,7 @@ def update_unique_requests(transaction: Transaction, log: DataFrame) -> None:
 
 
 def update_lateness(transaction: Transaction, log: DataFrame, site: str = PAGE_SITE) -> None:
-    """Count on-time and late page requests in `lateness`, and keep the late ones in `late_records`."""
+    """Count on-time and late page requests in `lateness`; the late ones go to `late_records`."""
     requests = dated_requests(log, site)
     delay = whole_units(F.col("received_at") - F.col("requested_at"), ONE_MICROSECOND)
     measured = requests.withColumns(
@@ -126,25 +110,6 @@ def update_lateness(transaction: Transaction, log: DataFrame, site: str = PAGE_S
     )
 
 
-def update_hot_pages(
-    transaction: Transaction,
-    log: DataFrame,
-    min_requests: int = 20,
-    slide: timedelta = timedelta(minutes=5),
-    site: str = PAGE_SITE,
-) -> None:
-    """Keep `hot_pages` current: the pages with `min_requests` in a window two slides long."""
-    latest_start = floor_time(F.col("requested_at"), slide)
-    windows = with_clean_titles(page_requests(log.where(is_live()), site)).select(
-        F.explode(F.array(latest_start - slide, latest_start)).alias("window_start"),
-        *PAGE,
-        F.lit(1).alias("requests"),
-    )
-    hours = WINDOW_COUNTS.absorb(transaction, windows)
-    hot = transaction.read(WINDOW_COUNTS.table, hours).where(F.col("requests") >= min_requests)
-    transaction.replace_periods(HOT_PAGES, hot, WINDOW_COUNTS.label, hours)
-
-
 def update_dump_matches(
     transaction: Transaction, log: DataFrame, pages: DataFrame, site: str = PAGE_SITE
 ) -> None:

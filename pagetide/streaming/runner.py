@@ -1,9 +1,9 @@
-"""Running a stream whose state lives in stored tables.
+"""Running a stream whose results live in stored tables.
 
-A count file may be days late and a proxy's clock may run ahead, so no watermark could bound the
-state without dropping records. Each micro-batch is instead added up on its own and merged into the
-few stored periods that it touches. The tables and the batch's number are committed together, and
-a batch that Spark delivers again after a restart is recognised and skipped.
+A count file may be days late and must still count, so for most streams no watermark could bound
+the state without dropping records. Each micro-batch is instead added up on its own and merged into
+the few stored periods that it touches. The tables and the batch's number are committed together,
+and a batch that Spark delivers again after a restart is recognised and skipped.
 """
 
 from collections.abc import Callable
@@ -26,10 +26,13 @@ def start(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if not store.has_batch(batch_id):
-            with store.transaction(batch_id) as transaction:
-                update(transaction, batch)
+        if store.has_batch(batch_id):
+            # Spark saves the state of a windowed stream only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with store.transaction(batch_id) as transaction:
+            update(transaction, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
     return writer.option("checkpointLocation", store.root / "_progress").start()

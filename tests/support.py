@@ -3,15 +3,26 @@
 import gzip
 import math
 import os
-from datetime import datetime
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from pagetide.plans.statements import load_statements
+from pagetide.sources.files import Folder
 from pagetide.sources.tables import SCHEMAS
 
+START = datetime(2024, 3, 1)
+STATEMENTS = load_statements()
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -21,12 +32,39 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows of a DataFrame, or of some of its columns, as sorted tuples."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+def hour(number: float) -> datetime:
+    """The time some hours after `START`."""
+    return START + timedelta(hours=number)
+
+
+def count_file(number: int, folder: str = "") -> str:
+    """The path of the count file for an hour after `START`."""
+    return f"{folder}pagecounts-{hour(number):%Y%m%d-%H}0000.gz"
+
+
+def arrow_table(values: Iterable[tuple], schema: str) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in values], columns)
+
+
+def frame(spark: SparkSession, values: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of some rows, spread over a few partitions."""
+    return spark.createDataFrame(arrow_table(values, schema), schema).repartition(3)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> dict:
+    """What a column function gives for each of some texts."""
+    inputs = frame(spark, [(text,) for text in texts], "text string")
+    return dict(rows(inputs.withColumn("result", function(F.col("text")))))
+
 
+def rows(source: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows of a DataFrame or Arrow table, or of some of its columns, as sorted tuples."""
+    if isinstance(source, DataFrame):
+        table = source.select(*columns or "*").toArrow()
+    else:
+        table = source.select(list(columns) or source.column_names)
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
     def exact_values(row: tuple) -> list:
         return [(value is None, value) for value in row if not isinstance(value, (float, list))]
 
@@ -43,7 +81,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Compare sorted rows, floats within rounding error."""
     for found, wanted in zip(actual, expected):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -53,22 +91,29 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
+def stated_rows(name: str, folder: str, *columns: str) -> list[tuple]:
+    """The rows that the SQL statement of a query gives."""
+    return rows(run_sql(STATEMENTS[name], folder), *columns)
+
+
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """The DataFrame has the statement's columns, types and rows."""
-    actual, expected = frame.toArrow(), run_sql(statement, folder)
-    assert actual.column_names == expected.column_names
-    assert [_kind(kind) for kind in actual.schema.types] == [_kind(k) for k in expected.schema.types]
-    assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
+    actual, expected = result.toArrow(), run_sql(statement, folder)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    assert_same_rows(rows(actual), rows(expected))
 
 
-def _kind(data_type: pa.DataType) -> str:
-    return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
+def _columns(table: pa.Table) -> list[tuple]:
+    return [
+        (column.name, [column.type.value_type] if pa.types.is_list(column.type) else column.type)
+        for column in table.schema
+    ]
 
 
 def count_lines(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:
     """Lines as the archive holds them, from the contents of files by path."""
     lines = [(path, line) for path, content in files.items() for line in content]
-    return spark.createDataFrame(lines, "file_path string, line string")
+    return frame(spark, lines, "file_path string, line string")
 
 
 def write_files(folder: Path, files: dict[str, list[str]], modified: float | None = None) -> None:
@@ -80,3 +125,41 @@ def write_files(folder: Path, files: dict[str, list[str]], modified: float | Non
         path.write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
         if modified is not None:
             os.utime(path, (modified, modified))
+
+
+def record(
+    request_id: int,
+    second: float | None,
+    title: str = "Harbor",
+    client: str | None = "reader",
+    received: float | None = None,
+    status: int | None = 200,
+    size: int | None = 100,
+) -> tuple:
+    """A made-up access-log record for a page, with its times in seconds after `START`."""
+    requested_at = None if second is None else START + timedelta(seconds=second)
+    received_at = START + timedelta(seconds=second if received is None else received)
+    url = f"http://qal.encyclo.example/page/{title}"
+    return request_id, requested_at, received_at, client, "GET", status, size, url
+
+
+@contextmanager
+def _stopped_at_commit(last_act: Callable) -> Iterator[None]:
+    def stop(*arguments) -> None:
+        last_act(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "create_text", stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def stopped_before_commit():
+    """Let the job in the block die when it has written everything but its commit."""
+    return _stopped_at_commit(lambda *_: None)
+
+
+def stopped_after_commit():
+    """Let the stream in the block die between its commit and Spark's note of the batch."""
+    return _stopped_at_commit(Folder.create_text)
