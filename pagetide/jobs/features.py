@@ -1,6 +1,5 @@
 """Publishing title tokens and TF-IDF features for the hourly totals."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pagetide.operators.terms import (
     term_counts,
     with_tokens,
 )
-from pagetide.runtime import run_together
+from pagetide.runtime import materialize, run_together
 from pagetide.sources.csv_files import write_top_list
 from pagetide.sources.store import Table, TableStore, Transaction
 
@@ -45,17 +44,23 @@ TERM_FREQUENCIES = Table("term_frequencies", "term string, doc_freq bigint")
 DOCUMENT_COUNT = Table("document_count", "doc_count bigint")
 
 
-def write_features(
-    transaction: Transaction, table: Table, rows: DataFrame, corpus: DataFrame
-) -> PipelineModel:
-    """Store hourly rows with their tokens and vectors, weighted by the whole `corpus`.
+def write_top_features(transaction: Transaction, top: DataFrame, corpus: DataFrame) -> None:
+    """Store an hourly top list with its tokens and vectors, weighted by the whole `corpus`.
 
-    Returns the fitted model. Vectors are built only for `rows`, which may be a small selection.
+    Vectors are built only for the listed rows.
     """
-    model = fit_hashed_tfidf(corpus)
-    tokenised = lookup(rows, corpus.select("pagename", "raw_tokens", "tokens"), ["pagename"])
-    transaction.replace(table, model.transform(tokenised))
-    return model
+    tokenised = lookup(top, corpus.drop("documents", "pageviews"), ["pagename"])
+    transaction.replace(TOP_FEATURES, fit_hashed_tfidf(corpus).transform(tokenised))
+
+
+def write_all_features(transaction: Transaction, hourly: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Store every hourly row with its tokens and vectors, which are built once for each title.
+
+    Returns the titles with their tokens and vectors.
+    """
+    titles = materialize(fit_hashed_tfidf(corpus).transform(corpus.drop("documents", "pageviews")))
+    transaction.replace(ALL_FEATURES, lookup(hourly, titles, ["pagename"]))
+    return titles
 
 
 def write_flat_features(store: TableStore) -> None:

@@ -12,6 +12,9 @@ from pagetide.operators.rollups import TOTALS_SCHEMA, digest_lines, digest_rejec
 from pagetide.runtime import cached, run_together
 from pagetide.sources.store import Table, Transaction, distinct_periods
 
+# A task writes one file for each period that it has rows of.
+_FILES_PER_TASK = 3
+
 
 @dataclass(frozen=True)
 class RunningTotals:
@@ -43,7 +46,8 @@ class RunningTotals:
         """Add rows that are known to fall into the given `periods`."""
         stored = transaction.read(self.table, periods)
         merged = self.combine(stored.union(rows.select(*stored.columns)))
-        transaction.replace_periods(self.table, merged, self.label, periods)
+        scattered = len(periods) > _FILES_PER_TASK
+        transaction.replace_periods(self.table, merged, self.label, periods, rebalance=scattered)
 
     def absorb(self, transaction: Transaction, rows: DataFrame) -> list[str]:
         """Add rows, and return the labels of the periods that they touched."""

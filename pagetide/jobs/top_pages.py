@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.functions.periods import Granularity
-from pagetide.jobs.features import TOP_FEATURES, write_features
+from pagetide.jobs.features import write_top_features
 from pagetide.jobs.running_totals import REJECTS
 from pagetide.operators.ranking import TOP_RANKS, top_pages
 from pagetide.operators.rollups import digest_lines, digest_rejects, digest_totals, roll_up
 from pagetide.operators.terms import title_corpus
-from pagetide.runtime import checkpoint_folder, materialize, run_together
+from pagetide.runtime import checkpoint_folder, materialize, run_together, stage
 from pagetide.sources.count_files import read_count_files
 from pagetide.sources.csv_files import write_top_list
 from pagetide.sources.files import Folder
@@ -35,7 +35,7 @@ def publish_top_pages(
     scratch = Folder(spark, checkpoint_folder(spark))
     lines = read_count_files(spark, input_folder)
     with scratch.workspace() as work, store.transaction() as transaction:
-        digest = work.stage("digest", digest_lines(lines, Granularity.HOUR))
+        digest = stage(digest_lines(lines, Granularity.HOUR), work / "digest")
         hourly = digest_totals(digest)
 
         def write_list(granularity: Granularity, top: DataFrame) -> None:
@@ -47,15 +47,20 @@ def publish_top_pages(
                 top, corpus = run_together(
                     spark, partial(materialize, top), partial(title_corpus, hourly)
                 )
-                write_features(transaction, TOP_FEATURES, top, corpus)
+                write_top_features(transaction, top, corpus)
             write_list(Granularity.HOUR, top)
 
-        def publish_longer_periods() -> None:
-            totals = hourly
-            for granularity in (Granularity.DAY, Granularity.MONTH, Granularity.YEAR):
-                totals = work.stage(granularity.adjective, roll_up(totals, granularity))
-                write_list(granularity, top_pages(totals, rank_limit))
+        def publish_rollups(finer: DataFrame, level: Granularity, *coarser: Granularity) -> None:
+            totals = stage(roll_up(finer, level), work / level.adjective)
+            actions = [partial(write_list, level, top_pages(totals, rank_limit))]
+            if coarser:
+                actions.append(partial(publish_rollups, totals, *coarser))
+            run_together(spark, *actions)
 
-        quarantine = partial(transaction.replace, REJECTS, digest_rejects(digest))
-        run_together(spark, publish_hours, publish_longer_periods, quarantine)
+        run_together(
+            spark,
+            publish_hours,
+            partial(publish_rollups, hourly, Granularity.DAY, Granularity.MONTH, Granularity.YEAR),
+            partial(transaction.replace, REJECTS, digest_rejects(digest)),
+        )
     return store

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pagetide.models.layout import repeatable_layout
 from pagetide.runtime import materialize_and_measure
 
-_ROWS_PER_TASK = 200_000
 _SEED = 1
 
 
@@ -21,5 +20,5 @@ def with_clusters(rows: DataFrame, profile: str, key: Sequence[str], clusters: i
         return rows.withColumn("cluster_id", F.lit(0))
     points = rows.withColumn("features", array_to_vector(profile))
     learner = KMeans(k=clusters, seed=_SEED, maxIter=10, predictionCol="cluster_id")
-    model = learner.fit(repeatable_layout(points, key, seen["count"], _ROWS_PER_TASK))
+    model = learner.fit(repeatable_layout(points, key, seen["count"]))
     return model.transform(points).drop("features")

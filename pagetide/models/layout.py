@@ -1,19 +1,18 @@
 """Laying out training rows so that the same input gives the same model."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-_MOST_TASKS = 4_096
 
-
-def repeatable_layout(
-    rows: DataFrame, key: Sequence[str], row_count: int, rows_per_task: int
-) -> DataFrame:
+def repeatable_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
     """Partition and order rows by their unique `key` and their number alone.
 
     Spark's learners draw their random choices partition by partition, so a fixed seed gives the
-    same model only if the partitions do not depend on the cluster or on earlier shuffles.
+    same model only if the partitions do not depend on the cluster or on earlier shuffles. Every
+    task returns a model-sized result in each iteration, so tasks grow in size as well as number:
+    a million rows get 32 of them, and a billion about a thousand.
     """
-    tasks = min(row_count // rows_per_task + 1, _MOST_TASKS)
+    tasks = math.isqrt(row_count // 1_000) + 1
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)

@@ -37,7 +37,8 @@ def cluster_titles(
     def fit() -> DataFrame:
         centres = _seed_centres(vectors, clusters)
         for _ in range(passes):
-            centres = _mean_centres(_assign(vectors, centres, clusters), clusters)
+            assigned = vectors.join(_assign(vectors, centres, clusters), "pagename")
+            centres = _mean_centres(assigned, clusters)
         return centres
 
     with store.transaction() as transaction:
@@ -46,14 +47,14 @@ def cluster_titles(
             lambda: transaction.replace(CENTRES, fit()),
             lambda: write_term_weights(transaction, corpus),
         )
-    return _assign(vectors, store.read(CENTRES), clusters).drop("terms")
+    return _assign(vectors, store.read(CENTRES), clusters)
 
 
 def assign_titles(titles: DataFrame, store: TableStore) -> DataFrame:
     """The `cluster_id` of new cleaned titles under the stored model."""
     centres = store.read(CENTRES)
     (clusters,) = centres.select(F.size("coordinates")).first() or (1,)
-    return _assign(unit_vectors(score_titles(titles, store)), centres, clusters).drop("terms")
+    return _assign(unit_vectors(score_titles(titles, store)), centres, clusters)
 
 
 def _seed_centres(vectors: DataFrame, clusters: int) -> DataFrame:
@@ -76,7 +77,7 @@ def _seed_centres(vectors: DataFrame, clusters: int) -> DataFrame:
 
 
 def _assign(vectors: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
-    """Add the nearest centre: the one with the least |centre|² - 2 vector·centre."""
+    """Replace `terms` by the nearest centre: that with the least |centre|² - 2 vector·centre."""
     coordinates = [F.col("coordinates")[cluster] for cluster in range(clusters)]
 
     def totals(products: Iterable[Column]) -> Column:
@@ -92,10 +93,10 @@ def _assign(vectors: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
     return (
         lookup(vectors.select(*title, F.inline("terms")), centres, ["term"], "left")
         .groupBy(*title)
-        .agg(F.collect_list(F.struct("term", "weight")).alias("terms"), dots.alias("dots"))
+        .agg(dots.alias("dots"))
         .withColumn("squares", centres.agg(squares).scalar())
         .withColumn("distances", distances)
-        .select(*vectors.columns, nearest.alias("cluster_id"))
+        .select(*title, nearest.alias("cluster_id"))
     )
 
 

@@ -5,14 +5,14 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagetide.models.layout import repeatable_layout
 from pagetide.operators.ranking import first_values
 from pagetide.operators.sharing import lookup
 from pagetide.operators.terms import term_counts
-from pagetide.runtime import cached, materialize
+from pagetide.runtime import cached, materialize, no_rows
 
-_TITLES_PER_TASK = 8_000
 _TERMS_SHOWN = 8
 _SEEDS = (1, 2, 3, 4)
 
@@ -40,7 +40,12 @@ def main_topics(
     no row.
     """
     worded = corpus.where(F.size("tokens") > 0).select("pagename", "documents", "tokens")
-    titles = repeatable_layout(worded, ["pagename"], worded.count(), _TITLES_PER_TASK)
+    title_count = worded.count()
+    if not title_count:
+        schema = "pagename string, topic_id int, top_terms array<string>"
+        return no_rows(corpus.sparkSession, StructType.fromDDL(schema))
+
+    titles = repeatable_layout(worded, ["pagename"], title_count)
     counter = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
     main_topic = F.array_position("mixture", F.array_max("mixture")).cast("int") - 1
     with cached(counter.transform(titles)) as counted:

@@ -1,11 +1,19 @@
-"""The health of the archive: what each count file holds, and which hours have none."""
+"""The health of the archive: what the count files hold, when they came, and which are missing."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import sum_where
-from pagetide.functions.periods import ONE_HOUR, Granularity, file_hour, whole_units
+from pagetide.functions.periods import (
+    ONE_HOUR,
+    ONE_MICROSECOND,
+    Granularity,
+    file_hour,
+    whole_units,
+)
 from pagetide.operators.counts import check_lines
+from pagetide.operators.rollups import date_of
+from pagetide.operators.sharing import fence
 
 
 def periods_of_files(lines: DataFrame) -> DataFrame:
@@ -39,6 +47,30 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def daily_delays(lines: DataFrame) -> DataFrame:
+    """For every day, how long after the end of their hour its files arrived, and when the last did.
+
+    Lines are reduced to their deliveries first, so the median is taken over a few dozen values.
+    """
+    delay = whole_units(F.col("delivered_at") - F.col("hour_start"), ONE_MICROSECOND) / 60e6 - 60
+    names = F.size(F.collect_set(F.substring_index("file_path", "/", -1)))
+    return (
+        lines.select("file_path", "delivered_at")
+        .distinct()
+        .withColumn("hour_start", file_hour(F.col("file_path")))
+        .transform(fence)
+        .dropna()
+        .groupBy(date_of("hour_start"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            (F.count("*") - names).alias("resent_deliveries"),
+            F.median(delay).alias("median_delay_minutes"),
+            F.max(delay).alias("max_delay_minutes"),
+            F.max("delivered_at").alias("settled_at"),
+        )
+    )
+
+
 def gaps(counts: DataFrame) -> DataFrame:
     """The runs of hours without any count, between the first and the last hour that has one.
 

@@ -1,48 +1,55 @@
-"""Iterative graph algorithms. Every pass is checkpointed, so a lost executor costs one pass."""
+"""Iterative graph algorithms. Every pass is saved, so a lost executor costs one pass."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pagetide.operators.sharing import broadcast_if_small
-from pagetide.runtime import materialize, materialize_and_measure
+from pagetide.operators.sharing import lookup
+from pagetide.runtime import scratch_folder, stage
+
+
+def _save_pass(rows: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
+    """Write a pass to the shared folder, and count its unfinished rows on the way.
+
+    A checkpoint would hand Spark's size estimate on to the next pass. Every self-join squares that
+    number, until computing it takes longer than the join. A written table has its true size.
+    """
+    observation = Observation()
+    observed = rows.observe(observation, F.count_if(unfinished).alias("unfinished"))
+    saved = stage(observed, scratch_folder(rows.sparkSession, "graph-pass"))
+    return saved, observation.get["unfinished"]
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow every `node` through its `target`, which may be null, for as long as it leads on.
 
     Returns each node with the `target` it ends at (null at a dead end), the `hops` taken, and
-    `ended`, which is false where the path runs into a loop. The distance covered doubles with
-    every pass. A pass in which no path ends proves that all the others are endless.
+    `ended`, which is false where the path runs into a loop. The distance covered grows fourfold
+    with every pass. A pass in which no path ends proves that all the others are endless.
     """
     paths = pointers.select(
         "node", "target", F.lit(1).cast("bigint").alias("hops"), F.isnull("target").alias("ended")
     )
     open_before = None
     while True:
-        paths, seen = materialize_and_measure(
-            paths, nodes=F.count("*"), open=F.count_if(~F.col("ended"))
-        )
-        if seen["open"] in (0, open_before):
-            return paths
-        open_before = seen["open"]
-        paths = _double(paths, seen["nodes"])
+        known, still_open = _save_pass(paths, ~F.col("ended"))
+        if still_open in (0, open_before):
+            return known
+        paths, open_before = known, still_open
+        for _ in range(3):
+            paths = _extend(paths, known)
 
 
-def _double(paths: DataFrame, nodes: int) -> DataFrame:
-    """Extend every open path by the path that starts at its target."""
-    onward = paths.select(F.col("node").alias("via"), F.struct("*").alias("onward"))
+def _extend(paths: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend every open path by the known path that starts at its target."""
+    onward = known.select(F.col("node").alias("via"), F.struct("*").alias("onward"))
     # A finished path looks itself up, so that those ending at one hot node stay spread out.
     via = F.when(F.col("ended"), F.col("node")).otherwise(F.col("target"))
     moves = ~F.col("ended") & F.isnotnull("onward")
-    return (
-        paths.withColumn("via", via)
-        .join(broadcast_if_small(onward, nodes), "via", "left")
-        .select(
-            "node",
-            F.when(moves, F.col("onward.target")).otherwise(F.col("target")).alias("target"),
-            (F.col("hops") + F.when(moves, F.col("onward.hops")).otherwise(0)).alias("hops"),
-            (~moves | F.col("onward.ended")).alias("ended"),
-        )
+    return lookup(paths.withColumn("via", via), onward, ["via"], "left").select(
+        "node",
+        F.when(moves, F.col("onward.target")).otherwise(F.col("target")).alias("target"),
+        (F.col("hops") + F.when(moves, F.col("onward.hops")).otherwise(0)).alias("hops"),
+        (~moves | F.col("onward.ended")).alias("ended"),
     )
 
 
@@ -58,16 +65,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(node != other).select(both_ways)
     merges = []
     while True:
-        links, seen = materialize_and_measure(links, links=F.count("*"))
-        if not seen["links"]:
+        links, remaining = _save_pass(links, F.lit(True))
+        if not remaining:
             break
-        merges.append(broadcast_if_small(_choose_merges(links, len(merges)), seen["links"]))
+        merges.append(_choose_merges(links, len(merges)))
         links = _contract(links, merges[-1])
 
-    components = links.select(node, other.alias("component"))
+    components = links.select(node, other.alias("component")).limit(0)
     for merge in reversed(merges):
         later = components.withColumnRenamed("node", "into")
-        components = merge.join(later, "into", "left").select(
+        components = lookup(merge, later, ["into"], "left").select(
             "node", F.coalesce("component", "into").alias("component")
         )
     return components
@@ -78,15 +85,14 @@ def _choose_merges(links: DataFrame, salt: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(salt), name).alias("order"), F.col(name).alias("into"))
         for name in ("node", "other")
     )
-    lowest = F.min_by("other", neighbour["order"]).alias("other")
-    chosen = F.least(own, neighbour)["into"].alias("into")
-    return materialize(links.groupBy("node").agg(lowest).select("node", chosen))
+    lowest = F.min(F.least(own, neighbour))["into"]
+    return links.groupBy("node").agg(lowest.alias("into"))
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     """Rename both ends of every link, and drop the links that have become loops or repeats."""
     for _ in range(2):
-        links = links.join(merge, "node").select(
+        links = lookup(links, merge, ["node"]).select(
             F.col("other").alias("node"), F.col("into").alias("other")
         )
     return links.where(F.col("node") != F.col("other")).distinct()

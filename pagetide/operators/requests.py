@@ -3,7 +3,7 @@
 import re
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import leader, sum_where
@@ -11,11 +11,13 @@ from pagetide.functions.periods import Granularity, floor_time, hour_bit
 from pagetide.operators.counts import with_clean_titles
 from pagetide.operators.ranking import first_rows
 from pagetide.operators.rollups import PAGE, date_of, measures
-from pagetide.operators.sharing import fence
+from pagetide.operators.sharing import fence, lookup
 
 # What stands between project code and title in the address of a page.
 PAGE_SITE = "encyclo.example/page"
 FIRST_ERROR_STATUS = 400
+# This many requests of one client in a minute are a flood.
+FLOOD_REQUESTS = 30
 
 
 def page_requests(log: DataFrame, site: str = PAGE_SITE) -> DataFrame:
@@ -54,13 +56,16 @@ def first_records(log: DataFrame) -> DataFrame:
     return first_rows(log, ["request_id"], ["received_at"], "copy", 1).drop("copy")
 
 
-def floods(log: DataFrame, min_requests: int = 30) -> DataFrame:
+def _minute_start() -> Column:
+    return floor_time(F.col("requested_at"), timedelta(minutes=1)).alias("minute_start")
+
+
+def floods(log: DataFrame, min_requests: int = FLOOD_REQUESTS) -> DataFrame:
     """The minutes in which a client sent at least `min_requests`, and what it asked for most."""
-    minute = floor_time(F.col("requested_at"), timedelta(minutes=1)).alias("minute_start")
     return (
         first_records(log)
         .dropna(subset=["client", "requested_at"])
-        .groupBy("client", minute, "url")
+        .groupBy("client", _minute_start(), "url")
         .agg(
             F.count("*").alias("hits"),
             F.count_if(F.col("http_status") >= FIRST_ERROR_STATUS).alias("failures"),
@@ -76,6 +81,53 @@ def floods(log: DataFrame, min_requests: int = 30) -> DataFrame:
     )
 
 
+def views_outside_floods(
+    log: DataFrame, min_requests: int = FLOOD_REQUESTS, site: str = PAGE_SITE
+) -> DataFrame:
+    """Daily `pageviews` of each page from the log, with its `flood_requests` counted apart."""
+    sender = ["client", "minute_start"]
+    records = fence(first_records(log).select("requested_at", "client", "url", _minute_start()))
+    flooding = records.dropna(subset=sender).groupBy(*sender).count()
+    flooding = flooding.where(F.col("count") >= min_requests)
+    hits = (
+        with_clean_titles(dated_requests(records, site))
+        .groupBy(*sender, *PAGE)
+        .agg(F.count("*").alias("hits"))
+    )
+    in_flood = F.isnotnull("count")
+    return (
+        lookup(hits, flooding, sender, "left")
+        .groupBy(date_of("minute_start"), *PAGE)
+        .agg(
+            sum_where(~in_flood, "hits").alias("pageviews"),
+            sum_where(in_flood, "hits").alias("flood_requests"),
+        )
+    )
+
+
+def coverage(counts: DataFrame, log_counts: DataFrame) -> DataFrame:
+    """Each project's views in the log as a share of those counted, in the hours that both have."""
+    from_log = F.col("from_log")
+    columns = ["hour_start", "projectcode", "pageviews"]
+    compared = fence(
+        counts.select(*columns, F.lit(False).alias("from_log"))
+        .union(log_counts.select(*columns, F.lit(True)))
+        .groupBy("hour_start", "projectcode")
+        .agg(
+            F.sum(F.when(~from_log, F.col("pageviews"))).alias("counted_views"),
+            F.sum(F.when(from_log, F.col("pageviews"))).alias("logged_views"),
+        )
+    )
+    in_both = (F.count("counted_views") > 0) & (F.count("logged_views") > 0)
+    # One row per calendar hour.
+    hours = F.broadcast(compared.groupBy("hour_start").agg(in_both.alias("both")).where("both"))
+    return (
+        compared.join(hours, "hour_start", "left_semi")
+        .fillna(0)
+        .withColumn("coverage", F.try_divide("logged_views", "counted_views"))
+    )
+
+
 def fill_from_log(counts: DataFrame, log_counts: DataFrame) -> DataFrame:
     """Daily totals in which the log's counts stand in for the hours that have no counts at all."""
     hour = hour_bit(F.col("hour_start"))

@@ -29,9 +29,15 @@ def combine(totals: DataFrame) -> DataFrame:
     return totals.groupBy("period_start", *PAGE).agg(*measures())
 
 
+def _with_period(counts: DataFrame, granularity: Granularity) -> DataFrame:
+    hour = F.col("hour_start")
+    start = hour if granularity is Granularity.HOUR else granularity.start(hour)
+    return counts.withColumn("period_start", start)
+
+
 def spelling_totals(counts: DataFrame, granularity: Granularity) -> DataFrame:
     """Totals per period of every title as it is spelled in `counts`."""
-    return combine(counts.withColumn("period_start", granularity.start(F.col("hour_start"))))
+    return combine(_with_period(counts, granularity))
 
 
 def page_totals(counts: DataFrame, granularity: Granularity) -> DataFrame:
@@ -53,8 +59,7 @@ def digest_lines(lines: DataFrame, granularity: Granularity, *extra: Column) ->
     rejected = F.isnotnull("reason")
     evidence = [F.when(rejected, F.col(name)).alias(name) for name in ("file_path", "line")]
     return (
-        with_clean_titles(check_lines(lines))
-        .withColumn("period_start", granularity.start(F.col("hour_start")))
+        _with_period(with_clean_titles(check_lines(lines)), granularity)
         .withColumn("pageviews", F.when(~rejected, F.col("pageviews")))
         .groupBy("period_start", *PAGE, *evidence, "reason")
         .agg(*measures(), *extra, F.count("*").alias("copies"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import exact
-from pagetide.functions.periods import hour_number
+from pagetide.functions.periods import ONE_HOUR, hour_number
 from pagetide.operators.ranking import first_rows
 from pagetide.operators.rollups import PAGE
 from pagetide.operators.sharing import fence, lookup
@@ -110,3 +110,28 @@ def hourly_spikes(
         .withColumn("baseline", F.col("earlier_views") / F.col("baseline_hours"))
         .drop("hour", "earlier_views")
     )
+
+
+def monthly_views_without_blips(hourly: DataFrame, factor: int = SPIKE_FACTOR) -> DataFrame:
+    """Monthly `pageviews` in which a blip counts only its baseline, the rest as `blip_pageviews`.
+
+    A blip is a spike that falls back by `factor` in the very next hour, which must have been
+    collected. Readers' interest does not end so abruptly.
+    """
+    hourly = fence(hourly.drop("bytes"))
+    views, hour = F.col("pageviews"), F.col("period_start")
+    # One row per calendar hour.
+    followed = F.broadcast(hourly.select((hour - ONE_HOUR).alias("period_start")).distinct())
+    next_views = F.zeroifnull(F.sum(views).over(page_hours(1, 1)))
+    blips = (
+        hourly_spikes(hourly, factor=factor, next_views=next_views)
+        .where(exact(F.col("next_views")) * factor <= views)
+        .join(followed, "period_start", "left_semi")
+        .select(hour, *PAGE, (views - F.ceil("baseline")).alias("excess"))
+    )
+    excess = F.zeroifnull(F.sum("excess"))
+    return (
+        hourly.unionByName(blips, allowMissingColumns=True)
+        .groupBy(F.trunc(hour.cast("date"), "month").alias("month_start"), *PAGE)
+        .agg((F.sum(views) - excess).alias("pageviews"), excess.alias("blip_pageviews"))
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.sharing import fence, lookup
+from pagetide.runtime import materialize
 
 _NO_DELETION = 0
 
@@ -20,9 +21,9 @@ def suggestions(misses: DataFrame, dump: DataFrame) -> DataFrame:
     `misses` has one row per `projectcode` and `page_title` that names no page, with `pageviews`.
     """
     pages = dump.select("projectcode", "page_title", "page_id")
-    misses = _sharing_a_half(misses, pages)
+    misses = materialize(_sharing_a_half(misses, pages))
     near_pages = (
-        _deletions(pages)
+        _deletions(_sharing_a_half(pages, misses))
         .groupBy("remainder", F.col("position").alias("page_position"))
         .agg(
             F.count("*").alias("pages"),
@@ -36,9 +37,10 @@ def suggestions(misses: DataFrame, dump: DataFrame) -> DataFrame:
         .when(position == page_position, F.col("pages"))
         .when((page_position == _NO_DELETION) & F.col("starts_run"), F.col("pages"))
     )
+    # Spark's size estimates overlook the expansion, so without the hint it might broadcast a side.
     best = (
         _deletions(misses)
-        .join(near_pages, "remainder")
+        .join(near_pages.hint("merge"), "remainder")
         .where(candidates > 0)
         .groupBy("projectcode", F.col("page_title").alias("requested_title"), "pageviews")
         .agg(F.sum(candidates).alias("candidates"), F.max("page_id").alias("page_id"))
@@ -64,16 +66,16 @@ def _deletions(titles: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_half(misses: DataFrame, pages: DataFrame) -> DataFrame:
-    """Drop the misses that cannot have a candidate: one edit leaves half of a title untouched."""
+def _sharing_a_half(titles: DataFrame, others: DataFrame) -> DataFrame:
+    """Keep the titles that may be one edit from any of `others`, which leaves a half untouched."""
     title = F.col("page_title")
 
-    def halves(page_length: Column) -> list[Column]:
-        front = F.shiftright(page_length, 1)
-        parts = (F.left(title, front), F.right(title, page_length - front))
-        return [F.xxhash64("projectcode", page_length, part) for part in parts]
+    def halves(other_length: Column) -> list[Column]:
+        front = F.shiftright(other_length, 1)
+        parts = (F.left(title, front), F.right(title, other_length - front))
+        return [F.xxhash64("projectcode", other_length, part) for part in parts]
 
-    page_halves = pages.select(F.explode(F.array(*halves(F.length(title)))).alias("half"))
+    known = others.select(F.explode(F.array(*halves(F.length(title)))).alias("half")).distinct()
     possible = [half for change in (-1, 0, 1) for half in halves(F.length(title) + change)]
-    probes = fence(misses).withColumn("half", F.explode(F.array(*possible)))
-    return lookup(probes, page_halves.distinct(), ["half"], "left_semi").drop("half").distinct()
+    probes = fence(titles).withColumn("half", F.explode(F.array(*possible)))
+    return lookup(probes, known, ["half"], "left_semi").drop("half").distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.jobs.ingest import QUARANTINE
-from pagetide.operators.archive import audit_files, gaps, periods_of_files
+from pagetide.operators.archive import audit_files, daily_delays, gaps, periods_of_files
 from pagetide.operators.counts import LINE_FIELDS, rejected_lines
 from pagetide.plans.inputs import read_counts, scratch_store
 from pagetide.sources.tables import read_count_lines, read_table
@@ -32,6 +32,11 @@ def count_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_table(spark, data_dir, "count_lines"))
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's files arrived, to judge how long to wait before publishing a day."""
+    return daily_delays(read_table(spark, data_dir, "count_lines"))
+
+
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in the archive, which leave the totals of longer periods incomplete."""
     return gaps(read_counts(spark, data_dir))

@@ -9,24 +9,25 @@ from pagetide.jobs.resends import apply_resent_files
 from pagetide.jobs.restatement import backfill_daily_lists, is_late
 from pagetide.jobs.running_totals import DAILY_TOTALS
 from pagetide.operators.rollups import PAGE, date_of, with_calendar_fields
+from pagetide.operators.sharing import lookup
 from pagetide.plans.inputs import scratch_store
 from pagetide.runtime import materialize
 from pagetide.sources.deliveries import TableArchive
-from pagetide.sources.tables import read_count_lines, read_table
+from pagetide.sources.tables import read_table
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableArchive(read_table(spark, data_dir, "count_lines")).deliveries()
+def _lines_and_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = read_table(spark, data_dir, "count_lines")
+    return lines, TableArchive(lines).deliveries()
 
 
 def incremental_rollup_merge(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """The stored monthly totals after loading the archive in several runs, in delivery order."""
-    deliveries = _deliveries(spark, data_dir)
+    lines, deliveries = _lines_and_deliveries(spark, data_dir)
     # Only the distinct delivery times are put in order, about one for each hour of the archive.
     run = F.ntile(runs).over(Window.orderBy("delivered_at"))
     times = deliveries.select("delivered_at").distinct().withColumn("run", run)
-    schedule = materialize(deliveries.join(times, "delivered_at"))
-    lines = read_count_lines(spark, data_dir)
+    schedule = materialize(lookup(deliveries, times, ["delivered_at"]))
     store = scratch_store(spark, "rollups")
     for number in range(1, runs + 1):
         so_far = TableArchive(lines, schedule.where(F.col("run") <= number))
@@ -38,8 +39,8 @@ def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily totals after loading each file's first delivery and then all resent ones."""
     namesakes = Window.partitionBy(F.substring_index("file_path", "/", -1))
     copy = F.row_number().over(namesakes.orderBy("delivered_at", "file_path"))
-    deliveries = materialize(_deliveries(spark, data_dir).withColumn("copy", copy))
-    lines = read_count_lines(spark, data_dir)
+    lines, deliveries = _lines_and_deliveries(spark, data_dir)
+    deliveries = materialize(deliveries.withColumn("copy", copy))
     store = scratch_store(spark, "resends")
     for arrived in (deliveries.where(F.col("copy") == 1), deliveries):
         apply_resent_files(TableArchive(lines, arrived), store)
@@ -49,8 +50,8 @@ def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes in the published daily top 200 when the late files are backfilled."""
-    deliveries = materialize(_deliveries(spark, data_dir))
-    lines = read_count_lines(spark, data_dir)
+    lines, deliveries = _lines_and_deliveries(spark, data_dir)
+    deliveries = materialize(deliveries)
     store = scratch_store(spark, "daily-lists")
     backfill_daily_lists(TableArchive(lines, deliveries.where(~is_late())), store)
     return backfill_daily_lists(TableArchive(lines, deliveries), store)

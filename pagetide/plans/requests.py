@@ -7,6 +7,7 @@ from pagetide.functions.periods import Granularity
 from pagetide.jobs.collector import collect_snapshots, publish_log_top_pages
 from pagetide.operators import requests
 from pagetide.operators.counts import LINE_FIELDS, check_lines
+from pagetide.operators.ranking import top_pages
 from pagetide.operators.rollups import PAGE, date_of
 from pagetide.plans.inputs import read_counts
 from pagetide.runtime import scratch_folder
@@ -44,6 +45,18 @@ def request_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.floods(read_table(spark, data_dir, "access_log"))
 
 
+def top_pages_without_floods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's daily top 200 as readers made it: each request once, and none from a flood."""
+    views = requests.views_outside_floods(read_table(spark, data_dir, "access_log"))
+    return top_pages(views.where(F.col("pageviews") > 0), period="view_date", name="day_rank")
+
+
+def log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the counted traffic the log sees, and so how far it can stand in for a file."""
+    log_counts = requests.snapshot_counts(read_table(spark, data_dir, "access_log"))
+    return requests.coverage(read_counts(spark, data_dir), log_counts)
+
+
 def fill_hours_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals completed from the log for the hours whose count file is missing."""
     log_counts = requests.snapshot_counts(read_table(spark, data_dir, "access_log"))

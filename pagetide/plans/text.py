@@ -45,8 +45,8 @@ def tfidf_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = materialize(_hourly(spark, data_dir))
     corpus = terms.title_corpus(hourly)
     with scratch_store(spark, "hourly-vectors").transaction() as transaction:
-        model = features.write_features(transaction, features.ALL_FEATURES, hourly, corpus)
-    return hashing.weights_by_term(model.transform(corpus))
+        titles = features.write_all_features(transaction, hourly, corpus)
+    return hashing.weights_by_term(titles)
 
 
 def hourly_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +54,7 @@ def hourly_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = materialize(_hourly(spark, data_dir))
     store = scratch_store(spark, "hourly-features")
     with store.transaction() as transaction:
-        corpus = terms.title_corpus(hourly)
-        features.write_features(transaction, features.TOP_FEATURES, top_pages(hourly), corpus)
+        features.write_top_features(transaction, top_pages(hourly), terms.title_corpus(hourly))
     features.write_flat_features(store)
     return store.read(features.TOP_FEATURES).select(
         F.col("period_start").alias("hour_start"),

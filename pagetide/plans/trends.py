@@ -37,6 +37,12 @@ def hourly_view_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes.select(hour_start, *PAGE, "pageviews", "baseline", "baseline_hours")
 
 
+def top_pages_without_blips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly top 200 with one-hour spikes levelled, so that an attack cannot buy a place."""
+    monthly = trends.monthly_views_without_blips(read_totals(spark, data_dir, Granularity.HOUR))
+    return top_pages(monthly, period="month_start", name="month_rank")
+
+
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's top 200 against the day before: entries, exits, climbers and fallers."""
     return toplists.movers(top_pages(read_totals(spark, data_dir, Granularity.DAY)))

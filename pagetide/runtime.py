@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,6 +20,12 @@ def get_session(app_name: str = "pagetide") -> SparkSession:
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimiser knows to be empty, so that it costs no task."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under the shared location that `spark.checkpoint.dir` names.
 
@@ -50,6 +58,12 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def stage(rows: DataFrame, location: str) -> DataFrame:
+    """Write `rows` to a new Parquet table, and return the written rows."""
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""

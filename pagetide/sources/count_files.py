@@ -10,36 +10,40 @@ from pagetide.operators.counts import LINE_FIELDS
 from pagetide.sources.files import Folder, arriving_files, scanned_bytes
 
 _TEXT_SCHEMA = "value string"
+# About 200,000 lines, which keep one core busy for seconds.
+_LARGE_GZIP_BYTES = 4 << 20
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
-    return text.select(
+def _as_lines(text: DataFrame, large_bytes: int) -> DataFrame:
+    """Name the columns, and deal the lines of large gzip files out to all cores for parsing.
+
+    A gzip file can only be read by one task. Other files are not shuffled.
+    """
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    large = name.endswith(".gz") & (size > large_bytes)
+    columns = [
         F.col("_metadata.file_path").alias("file_path"),
         utc_time(F.col("_metadata.file_modification_time")).alias("delivered_at"),
         F.col("value").alias("line"),
-    )
+    ]
+    cores = text.sparkSession.sparkContext.defaultParallelism
+    dealt_out = text.where(large).select(*columns).repartition(cores)
+    return text.where(~large).select(*columns).union(dealt_out)
 
 
 def read_count_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of all files under `paths`, with `file_path` and `delivered_at`.
-
-    A gzip file can only be read by one task. If one is larger than a core's fair share of the
-    input, its lines are dealt out to all cores for parsing. Other files are not shuffled.
-    """
+    """The lines of all files under `paths`, with `file_path` and `delivered_at`."""
     text = spark.read.schema(_TEXT_SCHEMA).text(paths, recursiveFileLookup=True)
-    cores = spark.sparkContext.defaultParallelism
-    oversized = F.col("_metadata.file_name").endswith(".gz") & (
-        F.col("_metadata.file_size") > scanned_bytes(text) // cores
-    )
-    dealt_out = _as_lines(text.where(oversized)).repartition(cores)
-    return _as_lines(text.where(~oversized)).union(dealt_out)
+    fair_share = scanned_bytes(text) // spark.sparkContext.defaultParallelism
+    return _as_lines(text, max(fair_share, _LARGE_GZIP_BYTES))
 
 
 def stream_count_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of the files that arrive under `folder`, as a stream."""
-    return _as_lines(arriving_files(spark, _TEXT_SCHEMA, files_per_batch).text(folder))
+    text = arriving_files(spark, _TEXT_SCHEMA, files_per_batch).text(folder)
+    return _as_lines(text, _LARGE_GZIP_BYTES)
 
 
 def write_count_files(counts: DataFrame, location: str) -> list[str]:

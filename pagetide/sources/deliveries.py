@@ -63,7 +63,10 @@ class TableArchive:
     def lines(self, deliveries: DataFrame) -> DataFrame:
         bounds = [extreme("delivered_at").cast("string") for extreme in (F.min, F.max)]
         count, first, last = deliveries.agg(F.count("*"), *bounds).first()
-        # The range reaches the scan, which then skips the row groups of other deliveries.
-        in_range = self._lines.where(F.col("delivered_at").between(first, last))
-        wanted = broadcast_if_small(deliveries.select(*DELIVERY), count)
-        return in_range.join(wanted, DELIVERY, "left_semi")
+        # The range lets the scan skip the row groups of other deliveries. What is left lies in a
+        # few splits, so it is dealt out to all cores for parsing.
+        return (
+            self._lines.where(F.col("delivered_at").between(first, last))
+            .join(broadcast_if_small(deliveries.select(*DELIVERY), count), DELIVERY, "left_semi")
+            .repartition(self._lines.sparkSession.sparkContext.defaultParallelism)
+        )

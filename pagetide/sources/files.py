@@ -83,11 +83,6 @@ class Folder:
         else:
             raise FileExistsError(self / name)
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows to a new Parquet table in this folder, and return the written rows."""
-        rows.write.parquet(self / name)
-        return self._spark.read.schema(rows.schema).parquet(self / name)
-
     @contextmanager
     def workspace(self) -> Iterator["Folder"]:
         """A hidden subfolder of a new name for unfinished files, removed again on leaving."""

@@ -15,9 +15,9 @@ from functools import cached_property
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagetide.runtime import no_rows
 from pagetide.sources.files import Folder
 
 PERIOD = "period"
@@ -75,8 +75,7 @@ class Snapshot:
         paths = self.locations(table.name, periods)
         schema = table.schema
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def model_location(self, name: str) -> str:
@@ -101,16 +100,23 @@ class Transaction(Snapshot):
             self.replace(table, self.read(table))
 
     def replace_periods(
-        self, table: Table, rows: DataFrame, label: Column, periods: Collection[str]
+        self,
+        table: Table,
+        rows: DataFrame,
+        label: Column,
+        periods: Collection[str],
+        rebalance: bool = True,
     ) -> None:
         """Replace some periods, each a folder named by `label`, and leave the others untouched.
 
         Replaced are the periods that `rows` fall in and those in `periods`, which end up empty
-        if they get no rows.
+        if they get no rows. Rebalancing costs a shuffle, but gives a small period a single file
+        and still spreads a large one over many tasks.
         """
         labelled = rows.select(*table.schema.names, label.alias(PERIOD))
-        # Rebalancing gives a small period one file and spreads a large one over many tasks.
-        run = self._write(table.name, labelled.hint("rebalance", PERIOD), (PERIOD,))
+        if rebalance:
+            labelled = labelled.hint("rebalance", PERIOD)
+        run = self._write(table.name, labelled, (PERIOD,))
         stored = self.folders.setdefault(table.name, {})
         for period in periods:
             stored.pop(period, None)

@@ -83,7 +83,7 @@ def test_a_rerun_after_a_stop_leaves_the_same_output(spark, archive, published,
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(top_pages, "write_features", stop)
+        patch.setattr(top_pages, "write_top_features", stop)
         top_pages.publish_top_pages(spark, archive, str(tmp_path), rank_limit=2)
     store = top_pages.publish_top_pages(spark, archive, str(tmp_path), rank_limit=2)
     assert published_lists(tmp_path) == published_lists(published[0])

@@ -4,17 +4,18 @@ import random
 
 import pytest
 
-from pagetide.operators import sharing
 from pagetide.operators.graph import connected_components, follow_pointers
 from tests.support import frame, rows
 
 
-@pytest.fixture(params=[0, sharing.BROADCAST_ROWS], ids=["shuffled", "broadcast"], autouse=True)
-def broadcast_limit(request, monkeypatch):
-    monkeypatch.setattr(sharing, "BROADCAST_ROWS", request.param)
+@pytest.fixture(params=["-1", "10m"], ids=["shuffled", "broadcast"])
+def session(spark, request):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    return session
 
 
-def test_pointers_are_followed_through_long_chains_and_loops(spark):
+def test_pointers_are_followed_through_long_chains_and_loops(session):
     draw = random.Random(1)
     targets = {n: draw.choice([None, *range(90)]) for n in range(80)}
     targets |= {n: n + 1 for n in range(100, 170)}
@@ -28,12 +29,12 @@ def test_pointers_are_followed_through_long_chains_and_loops(spark):
                 return node, hops
         return None
 
-    paths = rows(follow_pointers(frame(spark, targets.items(), "node bigint, target bigint")))
+    paths = rows(follow_pointers(frame(session, targets.items(), "node bigint, target bigint")))
     found = {node: (target, hops) if ended else None for node, target, hops, ended in paths}
     assert found == {node: walk(node) for node in targets}
 
 
-def test_components_of_chains_stars_and_loops(spark):
+def test_components_of_chains_stars_and_loops(session):
     draw = random.Random(1)
     edges = [tuple(draw.sample(range(150), 2)) for _ in range(70)]
     edges += [(n, n + 1) for n in range(200, 260)] + [(n, -1) for n in range(300, 400)]
@@ -43,6 +44,11 @@ def test_components_of_chains_stars_and_loops(spark):
         groups = groups - touched | {frozenset(edge).union(*touched)}
 
     odd = [(999, 999), (5, None), edges[0]]
-    labels = rows(connected_components(frame(spark, edges + odd, "node bigint, other bigint")))
+    labels = rows(connected_components(frame(session, edges + odd, "node bigint, other bigint")))
     assert len(labels) == sum(map(len, groups))
     assert {frozenset(n for n, own in labels if own == label) for _, label in labels} == groups
+
+
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
+    chain = spark.range(30_000).selectExpr("id AS node", "id + 1 AS other")
+    assert rows(connected_components(chain).groupBy("component").count(), "count") == [(30_001,)]

@@ -53,6 +53,8 @@ def lopsided(session) -> DataFrame:
         trends.hourly_view_spikes,
         trends.rolling_top_pages,
         trends.rank_movers,
+        trends.top_pages_without_blips,
+        requests.log_coverage,
         projects.estimate_missing_hours,
         projects.project_traffic_share,
         pages.most_wanted_titles,
