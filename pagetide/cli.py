@@ -1,11 +1,12 @@
 """The command line: a subcommand for every job, and a few to run queries and find tables."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.jobs import collector, ingest, report
 from pagetide.jobs.incremental import merge_new_files
@@ -13,9 +14,7 @@ from pagetide.jobs.resends import apply_resent_files
 from pagetide.jobs.restatement import backfill_daily_lists
 from pagetide.jobs.top_pages import publish_top_pages
 from pagetide.operators.matching import current_pages
-from pagetide.operators.ranking import TOP_RANKS
-from pagetide.operators.requests import PAGE_SITE
-from pagetide.plans.catalog import named_queries
+from pagetide.plans.catalog import Query, named_queries
 from pagetide.runtime import get_session, materialize
 from pagetide.sources.access_log import read_access_log, stream_access_log
 from pagetide.sources.count_files import stream_count_files
@@ -23,32 +22,20 @@ from pagetide.sources.deliveries import FolderArchive
 from pagetide.sources.store import TableStore
 from pagetide.streaming import bursts, counts, hot_pages, requests, runner
 
-# A command offers the options that its job has parameters for.
-_OPTIONS = {
-    "rank_limit": {"type": int, "default": TOP_RANKS, "help": "the last rank to keep"},
-    "rank_bound": {"type": int, "default": report.RANK_BOUND, "help": "the first rank left out"},
-    "features": {"action": BooleanOptionalAction, "default": True, "help": "add TF-IDF features"},
-    "strict": {"action": "store_true", "help": "fail on any bad line"},
-    "site": {"default": PAGE_SITE, "help": "what stands between project and title in a URL"},
-    "pages": {"required": True, "help": "the output folder of load-dump"},
-}
-
 
-def _run_on_files(job: Callable, spark: SparkSession, source: str, output: str, **options) -> None:
+def _on_files(job: Callable, spark: SparkSession, source: str, output: str, **options) -> None:
     job(spark, source, output, **options)
 
 
-def _run_on_log(job: Callable, spark: SparkSession, source: str, output: str, **options) -> None:
+def _on_log(job: Callable, spark: SparkSession, source: str, output: str, **options) -> None:
     job(read_access_log(spark, source), output, **options)
 
 
-def _run_on_archive(
-    job: Callable, spark: SparkSession, source: str, output: str, **options
-) -> None:
+def _on_archive(job: Callable, spark: SparkSession, source: str, output: str, **options) -> None:
     job(FolderArchive(spark, source), TableStore(spark, output), **options)
 
 
-def _run_stream(
+def _on_stream(
     read: Callable,
     update: Callable,
     spark: SparkSession,
@@ -58,69 +45,98 @@ def _run_stream(
     files_per_batch: int | None,
     **options,
 ) -> None:
-    if "pages" in options:
-        dump = TableStore(spark, options["pages"]).read(ingest.PAGES)
-        options["pages"] = materialize(current_pages(dump))
-    stream, store = read(spark, source, files_per_batch), TableStore(spark, output)
+    stream = read(spark, source, files_per_batch)
+    if update is hot_pages.hot_windows:
+        stream, update, options = update(stream, **options), hot_pages.update_hot_pages, {}
+    store = TableStore(spark, output)
     runner.start(stream, partial(update, **options), store, interval).awaitTermination()
 
 
-def _run_hot_pages(windows: Callable, spark: SparkSession, site: str, **options) -> None:
-    def read(*where):
-        return windows(stream_access_log(*where), site=site)
+_on_count_stream = partial(_on_stream, stream_count_files)
+_on_log_stream = partial(_on_stream, stream_access_log)
 
-    _run_stream(read, hot_pages.update_hot_pages, spark, **options)
+_JOBS = {
+    "top-pages": (_on_files, publish_top_pages),
+    "report": (_on_files, report.publish_reports),
+    "ingest": (_on_files, ingest.ingest_count_files),
+    "load-dump": (_on_files, ingest.ingest_page_dump),
+    "collect": (_on_log, collector.collect_snapshots),
+    "log-top-pages": (_on_log, collector.publish_log_top_pages),
+    "merge": (_on_archive, merge_new_files),
+    "apply-resends": (_on_archive, apply_resent_files),
+    "backfill": (_on_archive, backfill_daily_lists),
+    "stream-hourly-views": (_on_count_stream, counts.update_hourly_views),
+    "stream-top-pages": (_on_count_stream, counts.update_top_pages),
+    "stream-spike-alerts": (_on_count_stream, counts.update_spike_alerts),
+    "stream-snapshots": (_on_log_stream, requests.update_snapshots),
+    "stream-unique-requests": (_on_log_stream, requests.update_unique_requests),
+    "stream-lateness": (_on_log_stream, requests.update_lateness),
+    "stream-dump-matches": (_on_log_stream, requests.update_dump_matches),
+    "stream-bursts": (_on_log_stream, bursts.update_bursts),
+    "stream-hot-pages": (_on_log_stream, hot_pages.hot_windows),
+}
 
 
-_run_on_count_stream = partial(_run_stream, stream_count_files)
-_run_on_log_stream = partial(_run_stream, stream_access_log)
+def _loaded_pages(folder: str) -> DataFrame:
+    published = TableStore(get_session(), folder).snapshot()
+    if not published.locations(ingest.PAGES.name):
+        raise SystemExit(f"{folder} holds no loaded page dump")
+    return materialize(current_pages(published.read(ingest.PAGES)))
 
-_JOBS = {
-    "top-pages": (_run_on_files, publish_top_pages),
-    "report": (_run_on_files, report.publish_reports),
-    "ingest": (_run_on_files, ingest.ingest_count_files),
-    "load-dump": (_run_on_files, ingest.ingest_page_dump),
-    "collect": (_run_on_log, collector.collect_snapshots),
-    "log-top-pages": (_run_on_log, collector.publish_log_top_pages),
-    "merge": (_run_on_archive, merge_new_files),
-    "apply-resends": (_run_on_archive, apply_resent_files),
-    "backfill": (_run_on_archive, backfill_daily_lists),
-    "stream-hourly-views": (_run_on_count_stream, counts.update_hourly_views),
-    "stream-top-pages": (_run_on_count_stream, counts.update_top_pages),
-    "stream-spike-alerts": (_run_on_count_stream, counts.update_spike_alerts),
-    "stream-snapshots": (_run_on_log_stream, requests.update_snapshots),
-    "stream-unique-requests": (_run_on_log_stream, requests.update_unique_requests),
-    "stream-lateness": (_run_on_log_stream, requests.update_lateness),
-    "stream-dump-matches": (_run_on_log_stream, requests.update_dump_matches),
-    "stream-bursts": (_run_on_log_stream, bursts.update_bursts),
-    "stream-hot-pages": (_run_hot_pages, hot_pages.hot_windows),
-}
 
+def _run_query(named: Query, spark: SparkSession, source: str, output: str | None, **options):
+    result = named(spark, source, **options)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def _locate(spark: SparkSession, output: str, table: str) -> None:
+    """List the Parquet folders of a published table."""
+    published = TableStore(spark, output).snapshot()
+    if table not in published.folders:
+        raise SystemExit(f"{output} has no table {table}, only {sorted(published.folders)}")
+    print(*published.locations(table), sep="\n")
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+
+def _add_command(commands, name: str, function: Callable, run: Callable) -> ArgumentParser:
+    """Add a command that offers the function's optional flags, numbers and texts as options."""
+    text = inspect.getdoc(function)
+    command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+    command.set_defaults(run=run)
+    for parameter in inspect.signature(function).parameters.values():
+        flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        common = {"default": default, "help": "default: %(default)s"}
+        if isinstance(default, bool):
+            command.add_argument(flag, action=BooleanOptionalAction, **common)
+        elif default is None or isinstance(default, (int, str)):
+            command.add_argument(flag, type=int if isinstance(default, int) else str, **common)
+    return command
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("pagetide", description="Page-view analytics on Apache Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (_, job) in _JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, job) in _JOBS.items():
+        command = _add_command(commands, name, job, partial(run, job))
         command.add_argument("source", help="the input folder")
         command.add_argument("output", help="the output folder")
-        for option in inspect.signature(job).parameters:
-            if option in _OPTIONS:
-                command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
-        if name.startswith("stream-"):
+        if run in (_on_count_stream, _on_log_stream):
             command.add_argument("--interval", help="keep running, with a batch every '1 minute'")
             command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
-
-    commands.add_parser("queries", help="List the named queries.")
-    query = commands.add_parser("query", help="Run a named query over a folder of Parquet tables.")
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("source", help="the folder of the tables")
-    query.add_argument("output", nargs="?", help="a new Parquet folder; without it, show some rows")
-    locate = commands.add_parser("locate", help="List the Parquet folders of a published table.")
+        if job is requests.update_dump_matches:
+            hint = "the output folder of load-dump"
+            command.add_argument("--pages", type=_loaded_pages, required=True, help=hint)
+
+    hint = "Run a named query over a folder of Parquet tables."
+    queries = commands.add_parser("query", help=hint).add_subparsers(required=True, metavar="name")
+    for name, query in named_queries().items():
+        command = _add_command(queries, name, query, partial(_run_query, query))
+        command.add_argument("source", help="the folder of the tables")
+        command.add_argument("output", nargs="?", help="a new Parquet folder; else show some rows")
+
+    locate = _add_command(commands, "locate", _locate, _locate)
     locate.add_argument("output", help="the output folder of a job")
     locate.add_argument("table")
     return parser
@@ -129,19 +145,7 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments`, or the process's own, name."""
     options = vars(_parser().parse_args(arguments))
-    command = options.pop("command")
-    if command == "queries":
-        for name, query in named_queries().items():
-            print(f"{name}: {_summary(query)}")
-    elif command == "query":
-        result = named_queries()[options["name"]](get_session(), options["source"])
-        if options["output"]:
-            result.write.parquet(options["output"])
-        else:
-            result.show()
-    elif command == "locate":
-        published = TableStore(get_session(), options["output"]).snapshot()
-        print(*published.locations(options["table"]), sep="\n")
-    else:
-        run, job = _JOBS[command]
-        run(job, get_session(), **options)
+    logging.basicConfig()
+    logging.getLogger("pagetide").setLevel(logging.INFO)
+    run = options.pop("run")
+    run(get_session(), **options)

@@ -7,12 +7,14 @@ from pyspark.sql import types as T
 
 from pagetide.functions.periods import Granularity
 from pagetide.operators.hashing import fit_hashed_tfidf
+from pagetide.operators.ranking import TOP_RANKS, top_pages
 from pagetide.operators.sharing import lookup
 from pagetide.operators.terms import (
     document_count,
     document_frequencies,
     inverse_frequency,
     term_counts,
+    title_corpus,
     with_tokens,
 )
 from pagetide.runtime import materialize, run_together
@@ -70,6 +72,20 @@ def write_flat_features(store: TableStore) -> None:
     write_top_list(flat, Granularity.HOUR, store.root / FLAT_FEATURES_FOLDER)
 
 
+def publish_hourly_features(
+    hourly: DataFrame, store: TableStore, rank_limit: int = TOP_RANKS
+) -> DataFrame:
+    """Publish every hour's top pages with their features, as Parquet and as a flat CSV file.
+
+    The weights are fitted on all `hourly` totals, before the cut. Returns the stored rows.
+    """
+    hourly = materialize(hourly)
+    with store.transaction() as transaction:
+        write_top_features(transaction, top_pages(hourly, rank_limit), title_corpus(hourly))
+    write_flat_features(store)
+    return store.read(TOP_FEATURES)
+
+
 def write_term_weights(transaction: Transaction, corpus: DataFrame) -> None:
     """Fit document frequencies on a corpus and store them for `score_titles`."""
     run_together(

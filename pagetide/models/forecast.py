@@ -1,5 +1,7 @@
 """Forecasting a page's views for the next day: one linear model on log views for all pages."""
 
+import logging
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +24,8 @@ ERRORS = Table("errors", "forecasts bigint, model_error double, repeat_error dou
 _HISTORY_DAYS = 14
 _TEST_DAYS = 7
 
+_logger = logging.getLogger(__name__)
+
 
 def _log_views(views: Column | str) -> Column:
     return F.log1p(F.greatest(views, F.lit(0)))
@@ -98,17 +102,31 @@ def backtest(daily: DataFrame, store: TableStore) -> DataFrame:
 
         def evaluate() -> None:
             transaction.replace(FORECASTS, predict_views(examples.where("in_test"), model))
-            errors = transaction.read(FORECASTS).agg(
-                F.count("*").alias("forecasts"),
-                _log_error("predicted_pageviews").alias("model_error"),
-                _log_error("previous_pageviews").alias("repeat_error"),
-            )
-            transaction.replace(ERRORS, errors)
+            transaction.replace(ERRORS, _errors(transaction.read(FORECASTS)))
 
         run_together(store.spark, evaluate, lambda: transaction.save_model(MODEL, model))
+    _logger.info("forecast errors over the last week: %s", store.read(ERRORS).first().asDict())
     return store.read(FORECASTS)
 
 
+def forecast_next_day(daily: DataFrame, store: TableStore) -> DataFrame:
+    """Forecast the day after the archive's last, with the model that `backtest` stored."""
+    model = LinearRegressionModel.load(store.snapshot().model_location(MODEL))
+    last_day = daily.agg(F.max("view_date")).scalar()
+    upcoming = next_day_examples(daily).where(F.col("view_date") > last_day)
+    return predict_views(upcoming, model).select(
+        "view_date", *PAGE, "previous_pageviews", "predicted_pageviews"
+    )
+
+
+def _errors(forecasts: DataFrame) -> DataFrame:
+    return forecasts.agg(
+        F.count("*").alias("forecasts"),
+        _log_error("predicted_pageviews").alias("model_error"),
+        _log_error("previous_pageviews").alias("repeat_error"),
+    )
+
+
 def _log_error(prediction: str) -> Column:
     """Aggregate: the root mean square difference from the actual views, on the log scale."""
     return F.sqrt(F.avg((_log_views(prediction) - _log_views("actual_pageviews")) ** 2))

@@ -1,5 +1,7 @@
 """Telling a title's language from its text: naive Bayes on character n-grams."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -20,6 +22,8 @@ _HOLD_OUT_EVERY = 5
 _GRAM_LENGTHS = (1, 2, 3, 4, 5)
 _BUCKETS = 1 << 17
 
+_logger = logging.getLogger(__name__)
+
 
 def _with_grams(pages: DataFrame) -> DataFrame:
     """Add the overlapping character n-grams of `page_title`. Underscores mark the ends of words."""
@@ -70,4 +74,5 @@ def train_and_test(dump: DataFrame, projects: DataFrame, store: TableStore) -> D
             transaction.replace(ACCURACY, transaction.read(PREDICTIONS).agg(*scores))
 
         run_together(store.spark, evaluate, lambda: transaction.save_model(MODEL, model))
+    _logger.info("languages of held-out pages: %s", store.read(ACCURACY).first().asDict())
     return store.read(PREDICTIONS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.numbers import exact, leader, sum_where
 from pagetide.operators.ranking import TOP_RANKS
 from pagetide.operators.rollups import PAGE
-from pagetide.operators.sharing import fence
+from pagetide.operators.sharing import fence, gather
 
 
 def monthly_series(daily: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def monthly_series(daily: DataFrame) -> DataFrame:
 
     month_days = F.sequence(F.lit(1), F.dayofmonth(F.last_day("month_start")))
     return (
-        daily.groupBy(*PAGE, "month_start")
+        gather(daily, *PAGE, "month_start")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("day", "pageviews"))).alias("views"),
             F.sum("pageviews").alias("pageviews"),

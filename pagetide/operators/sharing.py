@@ -1,8 +1,8 @@
-"""Two habits that keep plans cheap at scale: shared input computed once, and skew-proof joins."""
+"""Habits that keep plans cheap at scale: shared input computed once, and skew-proof joins."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # The most narrow rows that are ever sent to all executors on request.
@@ -33,3 +33,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known number allows it."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+
+
+def gather(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for collecting them into lists. The size of every group must be bounded.
+
+    Lists do not shrink by being built before the shuffle, so the rows are shuffled first.
+    """
+    return rows.repartition(*keys).groupBy(*keys)

@@ -20,7 +20,7 @@ from pagetide.functions.tokens import (
     without_stop_words,
 )
 from pagetide.operators.rollups import hourly_rows
-from pagetide.operators.sharing import fence, lookup
+from pagetide.operators.sharing import fence, gather, lookup
 from pagetide.runtime import materialize
 
 
@@ -117,8 +117,7 @@ def unit_vectors(weights: DataFrame, *carried: str) -> DataFrame:
         return F.struct(entry.term.alias("term"), (entry.weight / F.col("length")).alias("weight"))
 
     measured = fence(
-        weights.where(F.col("weight") > 0)
-        .groupBy("pagename", *carried)
+        gather(weights.where(F.col("weight") > 0), "pagename", *carried)
         .agg(rarest_first.alias("terms"))
         .withColumn("length", vector_length(F.col("terms")))
     )
@@ -127,9 +126,9 @@ def unit_vectors(weights: DataFrame, *carried: str) -> DataFrame:
 
 def weighted_documents(hourly: DataFrame) -> DataFrame:
     """Repeat every hourly row for each `term` of its title, with `tf` and `weight`."""
-    hourly = fence(hourly)
+    hourly = materialize(hourly)
     terms = F.collect_list(F.struct("term", "tf", "weight")).alias("terms")
-    by_title = term_weights(title_corpus(hourly)).groupBy("pagename").agg(terms)
+    by_title = gather(term_weights(title_corpus(hourly)), "pagename").agg(terms)
     return lookup(hourly, by_title, ["pagename"]).select(*hourly.columns, F.inline("terms"))
 
 
@@ -143,7 +142,7 @@ def daily_term_views(daily: DataFrame) -> DataFrame:
     )
     days = F.collect_list(F.struct("view_date", "pageviews", "pages")).alias("days")
     return (
-        term_counts(with_tokens(title_days.groupBy("pagename").agg(days)))
+        term_counts(with_tokens(gather(title_days, "pagename").agg(days)))
         .select("term", F.inline("days"))
         .groupBy("view_date", "term")
         .agg(F.sum("pageviews").alias("pageviews"), F.sum("pages").alias("pages"))

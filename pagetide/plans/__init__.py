@@ -1 +1,5 @@
-"""Named queries. Each takes a session and a data folder, and returns a DataFrame."""
+"""Named queries. Each takes a session and a data folder, and returns a DataFrame.
+
+A query that stores tables, files or a model on its way also takes the folder to `keep_in`. Without
+one, they go to the shared scratch folder.
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.jobs.ingest import QUARANTINE
 from pagetide.operators.archive import audit_files, daily_delays, gaps, periods_of_files
 from pagetide.operators.counts import LINE_FIELDS, rejected_lines
-from pagetide.plans.inputs import read_counts, scratch_store
+from pagetide.plans.inputs import open_store, read_counts
 from pagetide.sources.tables import read_count_lines, read_table
 
 
@@ -14,9 +14,11 @@ def parse_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_counts(spark, data_dir).select("file_path", "hour_start", *LINE_FIELDS)
 
 
-def rejected_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_count_lines(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """Every line that cannot be loaded and why, as written to a quarantine table."""
-    store = scratch_store(spark, "quarantine")
+    store = open_store(spark, keep_in)
     with store.transaction() as transaction:
         transaction.replace(QUARANTINE, rejected_lines(read_count_lines(spark, data_dir)))
     return store.read(QUARANTINE)

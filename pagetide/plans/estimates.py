@@ -6,16 +6,18 @@ from pagetide.functions.periods import Granularity
 from pagetide.operators import sketches
 from pagetide.operators.requests import dated_requests
 from pagetide.operators.rollups import by_year_and_month
-from pagetide.plans.inputs import read_counts, read_totals, scratch_store
+from pagetide.plans.inputs import open_store, read_counts, read_totals
 from pagetide.sources.store import Table
 from pagetide.sources.tables import read_table
 
 PAGE_SKETCHES = Table("page_sketches", "view_date date, projectcode string, sketch binary")
 
 
-def approx_distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_pages(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """How many different pages a project serves per day, month and year, from stored sketches."""
-    store = scratch_store(spark, "page-sketches")
+    store = open_store(spark, keep_in)
     with store.transaction() as transaction:
         daily = sketches.daily_page_sketches(read_counts(spark, data_dir))
         transaction.replace(PAGE_SKETCHES, daily)

@@ -9,8 +9,7 @@ from pagetide.jobs.resends import apply_resent_files
 from pagetide.jobs.restatement import backfill_daily_lists, is_late
 from pagetide.jobs.running_totals import DAILY_TOTALS
 from pagetide.operators.rollups import PAGE, date_of, with_calendar_fields
-from pagetide.operators.sharing import lookup
-from pagetide.plans.inputs import scratch_store
+from pagetide.plans.inputs import open_store
 from pagetide.runtime import materialize
 from pagetide.sources.deliveries import TableArchive
 from pagetide.sources.tables import read_table
@@ -18,40 +17,42 @@ from pagetide.sources.tables import read_table
 
 def _lines_and_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = read_table(spark, data_dir, "count_lines")
-    return lines, TableArchive(lines).deliveries()
+    return lines, materialize(TableArchive(lines).deliveries())
 
 
-def incremental_rollup_merge(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+def incremental_rollup_merge(
+    spark: SparkSession, data_dir: str, runs: int = 3, keep_in: str | None = None
+) -> DataFrame:
     """The stored monthly totals after loading the archive in several runs, in delivery order."""
     lines, deliveries = _lines_and_deliveries(spark, data_dir)
-    # Only the distinct delivery times are put in order, about one for each hour of the archive.
-    run = F.ntile(runs).over(Window.orderBy("delivered_at"))
-    times = deliveries.select("delivered_at").distinct().withColumn("run", run)
-    schedule = materialize(lookup(deliveries, times, ["delivered_at"]))
-    store = scratch_store(spark, "rollups")
-    for number in range(1, runs + 1):
-        so_far = TableArchive(lines, schedule.where(F.col("run") <= number))
+    shares = [run / runs for run in range(1, runs + 1)]
+    ends = F.percentile_approx("delivered_at", shares).cast("array<string>")
+    (cutoffs,) = deliveries.select("delivered_at").distinct().agg(ends).first()
+    store = open_store(spark, keep_in)
+    for cutoff in cutoffs or []:
+        so_far = TableArchive(lines, deliveries.where(F.col("delivered_at") <= cutoff))
         merge_new_files(so_far, store, hourly_layout=Granularity.DAY)
     return with_calendar_fields(store.read(ROLLUPS[Granularity.MONTH]), Granularity.MONTH)
 
 
-def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_resent_files(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """The stored daily totals after loading each file's first delivery and then all resent ones."""
     namesakes = Window.partitionBy(F.substring_index("file_path", "/", -1))
     copy = F.row_number().over(namesakes.orderBy("delivered_at", "file_path"))
     lines, deliveries = _lines_and_deliveries(spark, data_dir)
-    deliveries = materialize(deliveries.withColumn("copy", copy))
-    store = scratch_store(spark, "resends")
-    for arrived in (deliveries.where(F.col("copy") == 1), deliveries):
+    firsts = deliveries.withColumn("copy", copy).where(F.col("copy") == 1)
+    store = open_store(spark, keep_in)
+    for arrived in (firsts, deliveries):
         apply_resent_files(TableArchive(lines, arrived), store)
     daily = store.read(DAILY_TOTALS.table)
     return daily.select(date_of("period_start"), *PAGE, "pageviews", "bytes")
 
 
-def restate_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_top_pages(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """What changes in the published daily top 200 when the late files are backfilled."""
     lines, deliveries = _lines_and_deliveries(spark, data_dir)
-    deliveries = materialize(deliveries)
-    store = scratch_store(spark, "daily-lists")
+    store = open_store(spark, keep_in)
     backfill_daily_lists(TableArchive(lines, deliveries.where(~is_late())), store)
     return backfill_daily_lists(TableArchive(lines, deliveries), store)

@@ -25,6 +25,6 @@ def read_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_views(read_counts(spark, data_dir))
 
 
-def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
-    """An empty store in the shared scratch folder, for a query that keeps tables on its way."""
-    return TableStore(spark, scratch_folder(spark, purpose))
+def open_store(spark: SparkSession, keep_in: str | None) -> TableStore:
+    """The store in `keep_in`, or else an empty one in the shared scratch folder."""
+    return TableStore(spark, keep_in or scratch_folder(spark, "tables"))

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.functions.periods import Granularity
 from pagetide.models import causes, events, forecast, languages, rhythms, subjects, topics
 from pagetide.operators.terms import corpus_of_days
-from pagetide.plans.inputs import read_daily_views, read_totals, scratch_store
+from pagetide.plans.inputs import open_store, read_daily_views, read_totals
 from pagetide.runtime import materialize
 from pagetide.sources.tables import read_on_all_cores, read_table
 
 
-def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_clusters(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Every title in one of up to 20 clusters by TF-IDF, so that traffic can be read by subject."""
     corpus = corpus_of_days(read_daily_views(spark, data_dir))
-    clustered = subjects.cluster_titles(corpus, scratch_store(spark, "title-clusters"))
+    clustered = subjects.cluster_titles(corpus, open_store(spark, keep_in))
     return clustered.select("pagename", "cluster_id", "pageviews")
 
 
@@ -23,17 +23,21 @@ def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.daily_topic_views(daily, topics.main_topics(corpus_of_days(daily)))
 
 
-def title_language_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_language_classifier(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """The predicted language of held-out pages, and of pages whose project names none."""
     dump = read_on_all_cores(spark, data_dir, "page_dump")
     projects = read_table(spark, data_dir, "project_codes")
-    return languages.train_and_test(dump, projects, scratch_store(spark, "languages"))
+    return languages.train_and_test(dump, projects, open_store(spark, keep_in))
 
 
-def forecast_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_daily_views(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """Next-day forecasts for every page over the archive's last week, beside what happened."""
     daily = read_daily_views(spark, data_dir)
-    return forecast.backtest(daily, scratch_store(spark, "forecast"))
+    return forecast.backtest(daily, open_store(spark, keep_in))
 
 
 def daily_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

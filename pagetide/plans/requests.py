@@ -23,18 +23,22 @@ def extract_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def collect_hourly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_hourly_snapshots(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """Turn the log into hourly count files, and return the lines of the written files."""
     log = read_table(spark, data_dir, "access_log")
-    paths = collect_snapshots(log, scratch_folder(spark, "snapshots"))
+    paths = collect_snapshots(log, keep_in or scratch_folder(spark, "snapshots"))
     file_name = F.substring_index("file_path", "/", -1).alias("file_name")
     return check_lines(read_count_files(spark, paths)).select(file_name, *LINE_FIELDS, "line")
 
 
-def access_log_to_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_log_to_top_pages(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """From the raw log through hourly count files to the daily top 200, as written to CSV."""
     log = read_table(spark, data_dir, "access_log")
-    location = publish_log_top_pages(log, scratch_folder(spark, "log-top-pages"))
+    location = publish_log_top_pages(log, keep_in or scratch_folder(spark, "log-top-pages"))
     return read_top_list(spark, Granularity.DAY, location).select(
         date_of("period_start"), *PAGE, "bytes", "pageviews", F.col("period_rank").alias("day_rank")
     )

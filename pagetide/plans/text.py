@@ -11,7 +11,7 @@ from pagetide.operators.rollups import PAGE
 from pagetide.operators.search import search_titles
 from pagetide.operators.similarity import nearest_titles
 from pagetide.operators.spellings import distinct_titles
-from pagetide.plans.inputs import read_counts, read_daily_views, read_totals, scratch_store
+from pagetide.plans.inputs import open_store, read_counts, read_daily_views, read_totals
 from pagetide.runtime import materialize
 
 
@@ -36,27 +36,25 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each term of every hourly page row."""
-    weighted = terms.weighted_documents(materialize(_hourly(spark, data_dir).drop("bytes")))
+    weighted = terms.weighted_documents(_hourly(spark, data_dir).drop("bytes"))
     return weighted.select(F.col("period_start").alias("hour_start"), *PAGE, "term", "tf", "weight")
 
 
-def tfidf_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_hashed(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store hashed count and TF-IDF vectors for all hourly rows, and list them title by title."""
     hourly = materialize(_hourly(spark, data_dir))
     corpus = terms.title_corpus(hourly)
-    with scratch_store(spark, "hourly-vectors").transaction() as transaction:
+    with open_store(spark, keep_in).transaction() as transaction:
         titles = features.write_all_features(transaction, hourly, corpus)
     return hashing.weights_by_term(titles)
 
 
-def hourly_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_features_job(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """The hourly top 200 with tokens and hashed TF-IDF features, as written to Parquet and CSV."""
-    hourly = materialize(_hourly(spark, data_dir))
-    store = scratch_store(spark, "hourly-features")
-    with store.transaction() as transaction:
-        features.write_top_features(transaction, top_pages(hourly), terms.title_corpus(hourly))
-    features.write_flat_features(store)
-    return store.read(features.TOP_FEATURES).select(
+    store = open_store(spark, keep_in)
+    return features.publish_hourly_features(_hourly(spark, data_dir), store).select(
         F.col("period_start").alias("hour_start"),
         *PAGE,
         "pageviews",
@@ -70,11 +68,13 @@ def hourly_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tfidf_score_new_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_score_new_day(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """The newest day's titles, weighted by frequencies that were fitted on the days before it."""
     daily = materialize(read_daily_views(spark, data_dir))
     is_new = F.col("view_date") == daily.agg(F.max("view_date")).scalar()
-    store = scratch_store(spark, "term-weights")
+    store = open_store(spark, keep_in)
     with store.transaction() as transaction:
         features.write_term_weights(transaction, terms.corpus_of_days(daily.where(~is_new)))
     return features.score_titles(daily.where(is_new).select("pagename").distinct(), store)

@@ -14,7 +14,7 @@ from pagetide.operators.rollups import (
     with_calendar_fields,
 )
 from pagetide.operators.search import page_history
-from pagetide.plans.inputs import read_totals, scratch_store
+from pagetide.plans.inputs import open_store, read_totals
 from pagetide.sources.store import Table
 from pagetide.sources.tables import read_table
 
@@ -49,9 +49,11 @@ def views_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return _views(spark, data_dir, Granularity.YEAR)
 
 
-def views_all_granularities(spark: SparkSession, data_dir: str) -> DataFrame:
+def views_all_granularities(
+    spark: SparkSession, data_dir: str, keep_in: str | None = None
+) -> DataFrame:
     """The totals of all four granularities, from one stored table with a folder for each."""
-    store = scratch_store(spark, "page-totals")
+    store = open_store(spark, keep_in)
     with store.transaction() as transaction:
         hourly = read_totals(spark, data_dir, Granularity.HOUR)
         transaction.replace(ALL_TOTALS, all_granularities(hourly))

@@ -18,7 +18,7 @@ def arriving_files(
 ) -> DataStreamReader:
     """A stream reader for the files under a folder, however old their timestamps are.
 
-    A file must appear whole, for example by a rename.
+    A file must appear whole, for example by a rename, and under a path that was not used before.
     """
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

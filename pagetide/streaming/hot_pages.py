@@ -19,7 +19,7 @@ HOT_PAGES = RunningTotals(
         "hot_pages",
         "window_start timestamp_ntz, projectcode string, pagename string, requests bigint",
     ),
-    Granularity.DAY,
+    Granularity.HOUR,
     maxima=("requests",),
 )
 

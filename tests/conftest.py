@@ -11,6 +11,9 @@ from pagetide.sources.tables import SCHEMAS
 from tests import odd_rows
 from tests.support import arrow_table, data_dir
 
+# The tests run thousands of tiny jobs, which never repay the optimising compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,6 +25,8 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

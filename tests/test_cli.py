@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagetide.cli import main
+from pagetide.jobs.ingest import QUARANTINE
 from pagetide.jobs.running_totals import DAILY_LISTS
 from pagetide.sources.tables import SCHEMAS
 from pagetide.streaming.hot_pages import HOT_PAGES
@@ -20,8 +21,21 @@ def log(spark, tmp_path) -> str:
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
-    main(["queries"])
-    assert "missing_hours: The gaps in the archive" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "missing_hours The gaps in the archive" in " ".join(capsys.readouterr().out.split())
+
+
+def test_a_query_takes_its_parameters_as_options(spark, odd_tables, capsys):
+    main(["query", "page_lookup", odd_tables, "--title", "FRONT+porch"])
+    assert "front porch" in capsys.readouterr().out
+
+
+def test_a_query_keeps_its_tables_where_it_is_told(odd_tables, store):
+    main(["query", "rejected_count_lines", odd_tables, "--keep-in", store.root.location])
+    assert rows(store.read(QUARANTINE)) == stated_rows("rejected_count_lines", odd_tables)
+    with pytest.raises(SystemExit, match="no table rejects, only .'quarantine'."):
+        main(["locate", store.root.location, "rejects"])
 
 
 def test_a_query_is_written_as_parquet(spark, odd_tables, tmp_path):

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from pagetide.models import causes, events, forecast, languages, rhythms, subjects, topics
@@ -131,7 +130,6 @@ def test_forecasts_beat_repeating_the_previous_day(spark, store):
     errors = error("predicted_pageviews"), error("previous_pageviews")
     assert errors[0] < 0.9 * errors[1]
     assert_same_rows(rows(store.read(forecast.ERRORS)), [(len(found), *errors)])
-    assert LinearRegressionModel.load(store.snapshot().model_location(forecast.MODEL)).numFeatures
 
 
 def test_forecasts_do_not_see_the_day_they_predict(spark, odd_tables, store):
@@ -141,6 +139,8 @@ def test_forecasts_do_not_see_the_day_they_predict(spark, odd_tables, store):
     one, other = (forecast.backtest(views, store) for views in (daily, altered))
     assert rows(one, "actual_pageviews") != rows(other, "actual_pageviews")
     assert_same_rows(rows(one.drop("actual_pageviews")), rows(other.drop("actual_pageviews")))
+    ahead = forecast.forecast_next_day(daily.where(~on_last_day), store)
+    assert_same_rows(rows(ahead), rows(one.where(on_last_day).drop("actual_pageviews")))
 
 
 def test_pages_that_spike_together_and_share_a_term_form_an_event(spark):
