@@ -1,16 +1,10 @@
 """Loading count files and the page dump into typed tables, with bad lines set aside."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.periods import parse_compact_time
-from pagetide.operators.counts import (
-    accepted_counts,
-    rejected_lines,
-    with_clean_titles,
-    with_period_fields,
-)
-from pagetide.runtime import run_together
+from pagetide.operators.counts import check_lines, with_clean_titles, with_period_fields
 from pagetide.sources.count_files import read_count_files
 from pagetide.sources.dump_files import read_dump_files
 from pagetide.sources.store import Table, TableStore
@@ -36,27 +30,19 @@ def ingest_count_files(
 
     Every run publishes both tables anew. A strict run fails on any bad line and publishes nothing.
     """
-    lines = read_count_files(spark, input_folder)
-    counts = with_period_fields(with_clean_titles(accepted_counts(lines, strict)))
-    store = TableStore(spark, output_folder)
-    with store.transaction() as transaction:
-        run_together(
-            spark,
-            lambda: transaction.replace(COUNTS, counts),
-            lambda: transaction.replace(QUARANTINE, rejected_lines(lines)),
-        )
-    return store
+    checked = check_lines(read_count_files(spark, input_folder), strict)
+    return _publish(with_period_fields(with_clean_titles(checked)), COUNTS, output_folder)
 
 
 def ingest_page_dump(spark: SparkSession, input_folder: str, output_folder: str) -> TableStore:
     """Load tab-separated dump files into the table `pages`, and bad lines into `quarantine`."""
     rows = read_dump_files(spark, input_folder)
     pages = rows.withColumn("touched_at", parse_compact_time(F.col("page_touched")))
-    store = TableStore(spark, output_folder)
+    return _publish(pages, PAGES, output_folder)
+
+
+def _publish(checked: DataFrame, table: Table, output_folder: str) -> TableStore:
+    store = TableStore(checked.sparkSession, output_folder)
     with store.transaction() as transaction:
-        run_together(
-            spark,
-            lambda: transaction.replace(PAGES, pages.where(F.isnull("reason"))),
-            lambda: transaction.replace(QUARANTINE, rows.where(F.isnotnull("reason"))),
-        )
+        transaction.replace_either(checked, F.isnull("reason"), table, QUARANTINE)
     return store

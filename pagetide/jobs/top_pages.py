@@ -10,7 +10,7 @@ from pagetide.jobs.running_totals import REJECTS
 from pagetide.operators.ranking import TOP_RANKS, top_pages
 from pagetide.operators.rollups import digest_lines, digest_rejects, digest_totals, roll_up
 from pagetide.operators.terms import title_corpus
-from pagetide.runtime import checkpoint_folder, materialize, run_together, stage
+from pagetide.runtime import checkpoint_folder, run_together, stage
 from pagetide.sources.count_files import read_count_files
 from pagetide.sources.csv_files import write_top_list
 from pagetide.sources.files import Folder
@@ -45,7 +45,9 @@ def publish_top_pages(
             top = top_pages(hourly, rank_limit)
             if features:
                 top, corpus = run_together(
-                    spark, partial(materialize, top), partial(title_corpus, hourly)
+                    spark,
+                    partial(stage, top, work / "top"),
+                    partial(title_corpus, hourly, work / "corpus"),
                 )
                 write_top_features(transaction, top, corpus)
             write_list(Granularity.HOUR, top)

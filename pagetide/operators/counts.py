@@ -47,26 +47,23 @@ def _cleaned(column: str) -> Column:
     return clean_title(F.col(column))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Add the typed fields to every line, and the `reason` to reject it: null for a good line.
 
-    Empty fields survive the split, and fields after the fourth are ignored.
+    Empty fields survive the split, and fields after the fourth are ignored. With `strict`, the
+    first bad line fails the query instead of getting a reason.
     """
     pieces, typed, reason = _parsing_steps()
+    if strict:
+        complaint = F.format_string("%s in %s: %s", reason, "file_path", "line")
+        reason = F.when(reason.isNotNull(), F.raise_error(complaint)).otherwise(reason)
     parsed = lines.withColumns(pieces).select("*", typed)
     return parsed.withColumn("reason", reason).drop(*pieces, "field_count")
 
 
 def accepted_counts(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """The counts: one typed row for every good line, repeats included.
-
-    With `strict`, the first bad line fails the query instead of being left out.
-    """
-    good = F.isnull("reason")
-    if strict:
-        complaint = F.format_string("%s in %s: %s", "reason", "file_path", "line")
-        good = F.when(good, True).otherwise(F.raise_error(complaint))
-    return check_lines(lines).where(good).drop("line", "reason")
+    """The counts: one typed row for every good line, repeats included."""
+    return check_lines(lines, strict).where(F.isnull("reason")).drop("line", "reason")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

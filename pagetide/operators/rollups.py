@@ -85,7 +85,7 @@ def all_granularities(hourly: DataFrame) -> DataFrame:
     """Hourly, daily, monthly and yearly totals in one table, told apart by `granularity`.
 
     Each level is made from the one before, so only the first sees the lines. Grouping sets give
-    the same rows, but shuffle every line four times.
+    the same rows, but add every line up four times.
     """
     level = fence(hourly)
     stacked = level.select(F.lit(Granularity.HOUR.value).alias("granularity"), "*")

@@ -11,30 +11,30 @@ from pagetide.operators.sharing import fence, gather
 
 def monthly_series(daily: DataFrame) -> DataFrame:
     """Every page's views on each day of a month: 0 if it had none, null if nobody was counted."""
-    daily = fence(daily).withColumns(
-        {
-            "month_start": F.trunc(F.col("period_start").cast("date"), "month"),
-            "day": F.dayofmonth("period_start"),
-        }
+    daily = fence(
+        daily.select(
+            *PAGE,
+            F.trunc(F.col("period_start").cast("date"), "month").alias("month_start"),
+            F.dayofmonth("period_start").alias("day"),
+            "pageviews",
+        )
     )
-    # One row per calendar month.
-    months = F.broadcast(daily.groupBy("month_start").agg(F.collect_set("day").alias("collected")))
+    days = range(1, 32)
 
-    def views_on(day: Column) -> Column:
-        return F.coalesce(
-            F.try_element_at("views", day), F.when(F.array_contains("collected", day), 0)
-        )
+    def views_on(day: int) -> Column:
+        return F.sum(F.when(F.col("day") == day, F.col("pageviews")))
 
-    month_days = F.sequence(F.lit(1), F.dayofmonth(F.last_day("month_start")))
+    by_day = F.array(*map(views_on, days))
+    # One row per calendar month.
+    months = F.broadcast(daily.groupBy("month_start").agg(by_day.alias("everyone")))
+    own, everyone = F.col("own"), F.col("everyone")
+    filled = [F.when(everyone[day - 1].isNotNull(), F.zeroifnull(own[day - 1])) for day in days]
+    series = F.slice(F.array(*filled), 1, F.dayofmonth(F.last_day("month_start")))
     return (
         gather(daily, *PAGE, "month_start")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("day", "pageviews"))).alias("views"),
-            F.sum("pageviews").alias("pageviews"),
-        )
+        .agg(by_day.alias("own"), F.sum("pageviews").alias("pageviews"))
         .join(months, "month_start")
-        .withColumn("daily_views", F.transform(month_days, views_on))
-        .select(*PAGE, "month_start", "daily_views", "pageviews")
+        .select(*PAGE, "month_start", series.alias("daily_views"), "pageviews")
     )
 
 

@@ -36,8 +36,8 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
 
 
 def gather(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group rows for collecting them into lists. The size of every group must be bounded.
+    """Group rows for packing them into arrays. The size of every group must be bounded.
 
-    Lists do not shrink by being built before the shuffle, so the rows are shuffled first.
+    Packing before the shuffle would not make them smaller, so they are shuffled first.
     """
     return rows.repartition(*keys).groupBy(*keys)

@@ -21,7 +21,7 @@ from pagetide.functions.tokens import (
 )
 from pagetide.operators.rollups import hourly_rows
 from pagetide.operators.sharing import fence, gather, lookup
-from pagetide.runtime import materialize
+from pagetide.runtime import materialize, stage
 
 
 @cache
@@ -45,20 +45,23 @@ def vocabulary(titles: DataFrame) -> DataFrame:
     )
 
 
-def title_corpus(hourly: DataFrame) -> DataFrame:
-    """The corpus of some hourly totals. It is stored, since fitting and scoring both read it."""
-    return _corpus(hourly, F.count("*"))
+def title_corpus(hourly: DataFrame, location: str | None = None) -> DataFrame:
+    """The corpus of some hourly totals.
+
+    Fitting and scoring both read it, so it is stored: in `location`, or else as a checkpoint.
+    """
+    corpus = _corpus(hourly, F.count("*"))
+    return stage(corpus, location) if location else materialize(corpus)
 
 
 def corpus_of_days(daily: DataFrame) -> DataFrame:
     """The same corpus from `rollups.daily_views`, for jobs that need no hourly rows otherwise."""
-    return _corpus(daily, hourly_rows())
+    return materialize(_corpus(daily, hourly_rows()))
 
 
 def _corpus(totals: DataFrame, documents: Column) -> DataFrame:
     views = F.sum("pageviews").alias("pageviews")
-    titles = totals.groupBy("pagename").agg(documents.alias("documents"), views)
-    return materialize(with_tokens(titles))
+    return with_tokens(totals.groupBy("pagename").agg(documents.alias("documents"), views))
 
 
 def term_counts(titles: DataFrame) -> DataFrame:

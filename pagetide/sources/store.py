@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.runtime import no_rows
@@ -91,6 +92,23 @@ class Transaction(Snapshot):
         run = self._write(table.name, rows.select(*table.schema.names), table.partition_by)
         self.folders[table.name] = {_WHOLE_TABLE: [run]}
 
+    def replace_either(
+        self, rows: DataFrame, condition: Column, chosen: Table, other: Table
+    ) -> None:
+        """In one pass, replace `chosen` by the rows that meet `condition`, `other` by the rest.
+
+        The files of each also have the other's columns, filled with nulls.
+        """
+        name = F.when(condition, chosen.name).otherwise(other.name)
+        columns = []
+        for column in dict.fromkeys(chosen.schema.names + other.schema.names):
+            owners = [table.name for table in (chosen, other) if column in table.schema.names]
+            columns.append(F.when(name.isin(owners), F.col(column)).alias(column))
+        folders = ("table", *chosen.partition_by, *other.partition_by)
+        run = self._write(chosen.name, rows.select(name.alias("table"), *columns), folders)
+        for table in (chosen, other):
+            self.folders[table.name] = {_WHOLE_TABLE: self._root.find(f"{run}/table={table.name}")}
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to an unpartitioned table."""
         run = self._write(table.name, rows.select(*table.schema.names), ())

@@ -2,16 +2,21 @@
 
 import gzip
 import math
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagetide.functions.periods import Granularity
 from pagetide.jobs import features, ingest, report, top_pages
 from pagetide.jobs.collector import collect_snapshots
 from pagetide.jobs.running_totals import REJECTS
+from pagetide.runtime import checkpoint_folder
+from pagetide.sources.count_files import read_count_files
 from pagetide.sources.csv_files import read_top_list
 from pagetide.sources.dump_files import SET_ASIDE_FOLDER, write_dump_files
+from pagetide.sources.files import Folder
 from pagetide.sources.tables import SCHEMAS, read_table
 from tests.support import at, count_file, frame, hour, record, rows, write_files
 
@@ -82,10 +87,13 @@ def test_a_rerun_after_a_stop_leaves_the_same_output(spark, archive, published,
     def stop(*_):
         raise InterruptedError
 
+    scratch = Folder(spark, checkpoint_folder(spark))
+    scratch_before = scratch.find("*")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(top_pages, "write_top_features", stop)
         top_pages.publish_top_pages(spark, archive, str(tmp_path), rank_limit=2)
     store = top_pages.publish_top_pages(spark, archive, str(tmp_path), rank_limit=2)
+    assert scratch.find("*") == scratch_before
     assert published_lists(tmp_path) == published_lists(published[0])
     assert rows(store.read(REJECTS)) == rows(published[1].read(REJECTS))
 
@@ -116,6 +124,24 @@ def test_ingest_can_be_repeated_and_a_failed_strict_run_changes_nothing(spark, a
     assert rows(february) == [("", "0071", 2, 2, "2024", "02", "29", "23")]
 
 
+def test_a_strict_run_loads_good_files(spark, tmp_path):
+    write_files(tmp_path / "good", {count_file(0): ["qal A 1 2"]})
+    folders = str(tmp_path / "good"), str(tmp_path / "loaded")
+    store = ingest.ingest_count_files(spark, *folders, strict=True)
+    assert rows(store.read(ingest.COUNTS)) == [("qal", "a", 1, 2, "2024", "03", "01", "00")]
+    assert rows(store.read(ingest.QUARANTINE)) == []
+
+
+def test_a_large_gzip_file_is_parsed_by_several_tasks(spark, tmp_path):
+    draw = random.Random(1)
+    junk = [f"qal {draw.randbytes(500).hex()} 1 1" for _ in range(10_000)]
+    write_files(tmp_path, {count_file(0): junk, count_file(1): ["qal Small 1 1"]})
+    tasks = read_count_files(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in rows(tasks, "count")]
+    assert sum(sizes) == 10_001
+    assert max(sizes) <= 10_000 // spark.sparkContext.defaultParallelism + 1
+
+
 def test_the_dump_survives_a_round_trip_through_text(spark, odd_tables, tmp_path):
     dump, folder = read_table(spark, odd_tables, "page_dump"), tmp_path / "dump"
     write_dump_files(dump, str(folder))
