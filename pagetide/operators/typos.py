@@ -13,6 +13,9 @@ from pagetide.operators.sharing import fence, lookup
 from pagetide.runtime import materialize
 
 _NO_DELETION = 0
+_BLOCK_LENGTH = 256
+# Two hashes make a 128-bit digest, which stands for a text of any length.
+_SEEDS = (1, 2)
 
 
 def suggestions(misses: DataFrame, dump: DataFrame) -> DataFrame:
@@ -21,7 +24,9 @@ def suggestions(misses: DataFrame, dump: DataFrame) -> DataFrame:
     `misses` has one row per `projectcode` and `page_title` that names no page, with `pageviews`.
     """
     pages = dump.select("projectcode", "page_title", "page_id")
-    misses = materialize(_sharing_a_half(misses, pages))
+    misses = materialize(
+        _sharing_a_half(misses, pages).withColumn("miss", _digest("projectcode", "page_title"))
+    )
     near_pages = (
         _deletions(_sharing_a_half(pages, misses))
         .groupBy("remainder", F.col("position").alias("page_position"))
@@ -42,27 +47,47 @@ def suggestions(misses: DataFrame, dump: DataFrame) -> DataFrame:
         _deletions(misses)
         .join(near_pages.hint("merge"), "remainder")
         .where(candidates > 0)
-        .groupBy("projectcode", F.col("page_title").alias("requested_title"), "pageviews")
+        .groupBy("miss")
         .agg(F.sum(candidates).alias("candidates"), F.max("page_id").alias("page_id"))
+        .join(misses.withColumnRenamed("page_title", "requested_title"), "miss")
+    )
+    return lookup(best, pages.drop("projectcode"), ["page_id"]).select(
+        "projectcode", "requested_title", "pageviews", "candidates", "page_id", "page_title"
     )
-    titled = lookup(best, pages.select("page_id", "page_title"), ["page_id"])
-    return titled.select(*best.columns, "page_title")
+
+
+def _digest(*values: Column | str) -> Column:
+    return F.struct(*(F.xxhash64(F.lit(seed), *values) for seed in _SEEDS))
 
 
 def _deletions(titles: DataFrame) -> DataFrame:
-    """Repeat each title once whole and once per deleted `position`, with what remains of it.
+    """Repeat each block of a title whole and per deleted `position`, with the title's `remainder`.
 
-    Deleting any character of a run leaves the same text; `starts_run` marks one of these rows.
-    The `remainder` is a 128-bit digest, so the rows of a long title stay small.
+    The remainder is a digest. The text around a block enters it once for the whole block, which
+    keeps very long titles cheap. Deleting any character of a run leaves the same text, and
+    `starts_run` marks one of these rows.
     """
-    title, position = F.col("page_title"), F.col("position")
-    remainder = F.concat(F.left(title, position - 1), F.substr(title, position + 1))
-    repeats = F.substr(title, position, F.lit(1)) == F.substr(title, position - 1, F.lit(1))
-    digests = [F.xxhash64(F.lit(seed), "projectcode", remainder) for seed in (1, 2)]
+    title, block, position = F.col("page_title"), F.col("block"), F.col("position")
+    skipped, deletes = F.col("skipped"), F.col("deletes")
+    # A block that loses a character takes in one more, so that it lines up with a shorter title's.
+    width = deletes.cast("int") + _BLOCK_LENGTH
+    before, after = F.left(title, skipped), F.substr(title, skipped + width + 1)
+    positions = F.when(~deletes, F.array(F.lit(_NO_DELETION))).when(
+        block != "", F.sequence(F.lit(1), F.least(F.length(block), F.lit(_BLOCK_LENGTH)))
+    )
+    shortened = F.concat(F.left(block, position - 1), F.substr(block, position + 1))
+    previous = F.substr(F.concat("lead_in", block), position, F.lit(1))
+    differs = (skipped + position == 1) | (previous != F.substr(block, position, F.lit(1)))
+    starts = F.sequence(F.lit(0), F.length(title), F.lit(_BLOCK_LENGTH))
     return (
-        titles.withColumn("position", F.explode(F.sequence(F.lit(_NO_DELETION), F.length(title))))
-        .withColumn("remainder", F.struct(*digests))
-        .withColumn("starts_run", (position == 1) | ((position > 1) & ~repeats))
+        titles.withColumn("skipped", F.explode(starts))
+        .withColumn("deletes", F.explode(F.lit([False, True])))
+        .withColumn("block", F.substr(title, skipped + 1, width))
+        .withColumn("lead_in", F.substr(title, F.greatest(skipped, F.lit(1)), F.lit(1)))
+        .withColumn("surroundings", _digest("projectcode", before, after))
+        .withColumn("position", F.explode(positions))
+        .withColumn("remainder", _digest("surroundings", shortened))
+        .withColumn("starts_run", deletes & differs)
     )
 
 

@@ -75,7 +75,9 @@ def one_edit_apart(one: str, other: str) -> bool:
     return any(long[:n] + long[n + 1 :] == short for n in range(len(long)))
 
 
-def test_suggestions(spark):
+@pytest.mark.parametrize("block_length", [1, 2, 3, 256])
+def test_suggestions(spark, monkeypatch, block_length):
+    monkeypatch.setattr("pagetide.operators.typos._BLOCK_LENGTH", block_length)
     draw = random.Random(1)
     texts = ["".join(text) for n in range(5) for text in itertools.product("aAé🏮", repeat=n)]
     long_title = "ab" * 600
@@ -94,3 +96,14 @@ def test_suggestions(spark):
         frame(spark, pages, f"{schema}, page_id bigint"),
     )
     assert rows(found) == expected
+
+
+def test_a_typo_deep_inside_a_huge_title_is_found(spark):
+    title = random.Random(1).randbytes(100_000).hex()
+    schema = "projectcode string, page_title string"
+    typo = title[:123_456] + title[123_457:]
+    found = suggestions(
+        frame(spark, [("qal", typo, 1), ("qal", typo[1:], 2)], f"{schema}, pageviews bigint"),
+        frame(spark, [("qal", title, 7)], f"{schema}, page_id bigint"),
+    )
+    assert rows(found, "pageviews", "candidates", "page_id") == [(1, 1, 7)]
