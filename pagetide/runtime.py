@@ -12,8 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagetide.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 def get_session(app_name: str = "pagetide") -> SparkSession:
     """The active session, or a new one. Master and sizing come from `spark-submit`."""
@@ -64,6 +68,18 @@ def stage(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def keep(rows: DataFrame, purpose: str) -> DataFrame:
+    """Stage `rows` in the shared folder, for a result that its caller reads later."""
+    return stage(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[Save]:
+    """A function that stages rows in the shared folder. Its tables go when the block ends."""
+    with Folder(spark, checkpoint_folder(spark)).workspace() as work:
+        yield lambda rows: stage(rows, work / uuid.uuid4().hex[:12])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""

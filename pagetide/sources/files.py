@@ -58,11 +58,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode("utf-8"))
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a small file appear with its whole content at once. It must not exist yet."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         self.move_in(self / draft, name)
