@@ -8,14 +8,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.functions.periods import DayRange
 from pagetide.jobs import collector, ingest, report
+from pagetide.jobs.date_range import publish_range_top_pages
 from pagetide.jobs.incremental import merge_new_files
 from pagetide.jobs.resends import apply_resent_files
 from pagetide.jobs.restatement import backfill_daily_lists
+from pagetide.jobs.retention import apply_retention
 from pagetide.jobs.top_pages import publish_top_pages
-from pagetide.operators.matching import current_pages
 from pagetide.plans.catalog import Query, named_queries
-from pagetide.runtime import get_session, materialize
+from pagetide.plans.inputs import DataFolder
+from pagetide.runtime import get_session
 from pagetide.sources.access_log import read_access_log, stream_access_log
 from pagetide.sources.count_files import stream_count_files
 from pagetide.sources.deliveries import FolderArchive
@@ -27,6 +30,10 @@ def _on_files(job: Callable, spark: SparkSession, source: str, output: str, **op
     job(spark, source, output, **options)
 
 
+def _on_site_dumps(job: Callable, spark: SparkSession, dump: list[list[str]], **options) -> None:
+    _on_files(job, spark, dumps={location: code for code, location in dump}, **options)
+
+
 def _on_log(job: Callable, spark: SparkSession, source: str, output: str, **options) -> None:
     job(read_access_log(spark, source), output, **options)
 
@@ -57,12 +64,15 @@ _on_log_stream = partial(_on_stream, stream_access_log)
 
 _JOBS = {
     "top-pages": (_on_files, publish_top_pages),
+    "range-top-pages": (_on_files, publish_range_top_pages),
     "report": (_on_files, report.publish_reports),
     "ingest": (_on_files, ingest.ingest_count_files),
     "load-dump": (_on_files, ingest.ingest_page_dump),
+    "load-site-dumps": (_on_site_dumps, ingest.ingest_site_dumps),
     "collect": (_on_log, collector.collect_snapshots),
     "log-top-pages": (_on_log, collector.publish_log_top_pages),
     "merge": (_on_archive, merge_new_files),
+    "retain": (_on_archive, apply_retention),
     "apply-resends": (_on_archive, apply_resent_files),
     "backfill": (_on_archive, backfill_daily_lists),
     "stream-hourly-views": (_on_count_stream, counts.update_hourly_views),
@@ -81,11 +91,12 @@ def _loaded_pages(folder: str) -> DataFrame:
     published = TableStore(get_session(), folder).snapshot()
     if not published.locations(ingest.PAGES.name):
         raise SystemExit(f"{folder} holds no loaded page dump")
-    return materialize(current_pages(published.read(ingest.PAGES)))
+    return requests.matchable_pages(published.read(ingest.PAGES))
 
 
 def _run_query(named: Query, spark: SparkSession, source: str, output: str | None, **options):
-    result = named(spark, source, **options)
+    days = DayRange.parse(options.pop("first_day"), options.pop("last_day"))
+    result = named(spark, DataFolder(source, days, options.pop("counts")), **options)
     if output:
         result.write.parquet(output)
     else:
@@ -100,6 +111,12 @@ def _locate(spark: SparkSession, output: str, table: str) -> None:
     print(*published.locations(table), sep="\n")
 
 
+def _superseded(spark: SparkSession, output: str) -> None:
+    """List the folders of a job's output that no published table uses, and that may be deleted."""
+    for folder in TableStore(spark, output).superseded():
+        print(folder)
+
+
 def _add_command(commands, name: str, function: Callable, run: Callable) -> ArgumentParser:
     """Add a command that offers the function's optional flags, numbers and texts as options."""
     text = inspect.getdoc(function)
@@ -125,20 +142,28 @@ def _parser() -> ArgumentParser:
         if run in (_on_count_stream, _on_log_stream):
             command.add_argument("--interval", help="keep running, with a batch every '1 minute'")
             command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
+        if job is ingest.ingest_site_dumps:
+            pair = {"nargs": 2, "metavar": ("CODE", "LOCATION"), "help": "one site's dump"}
+            command.add_argument("--dump", action="append", required=True, **pair)
         if job is requests.update_dump_matches:
             hint = "the output folder of load-dump"
             command.add_argument("--pages", type=_loaded_pages, required=True, help=hint)
 
-    hint = "Run a named query over a folder of Parquet tables."
+    hint = "Run a named query over Parquet tables, count files, or the output of ingest or merge."
     queries = commands.add_parser("query", help=hint).add_subparsers(required=True, metavar="name")
     for name, query in named_queries().items():
         command = _add_command(queries, name, query, partial(_run_query, query))
-        command.add_argument("source", help="the folder of the tables")
+        command.add_argument("source", help="the folder of the input")
+        command.add_argument("--counts", help="another folder to take the counts from")
+        command.add_argument("--first-day", help="count from this day on, like 2025-01-03")
+        command.add_argument("--last-day", help="count up to and including this day")
         command.add_argument("output", nargs="?", help="a new Parquet folder; else show some rows")
 
     locate = _add_command(commands, "locate", _locate, _locate)
     locate.add_argument("output", help="the output folder of a job")
     locate.add_argument("table")
+    superseded = _add_command(commands, "superseded", _superseded, _superseded)
+    superseded.add_argument("output", help="the output folder of a job")
     return parser
 
 

@@ -5,7 +5,9 @@ session time zone, which shifts the hours around a daylight-saving change. The e
 not, so results are the same in every session.
 """
 
-from datetime import datetime, timedelta
+from calendar import monthrange
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 from enum import Enum
 
 from pyspark.sql import Column
@@ -69,12 +71,46 @@ class Granularity(Enum):
 
     def enclosing_label(self, label: str, shift_hours: int = 0) -> str:
         """The label of the period that holds the start of another period, moved by some hours."""
-        fields = [int(field) for field in label.split("-")]
-        time = datetime(*fields, *[1, 1, 1, 0][len(fields) :]) + shift_hours * ONE_HOUR
+        time = label_start(label) + shift_hours * ONE_HOUR
         padded = (f"{getattr(time, name):0{_FIELD_WIDTHS[name]}}" for name in self.field_names)
         return "-".join(padded)
 
 
+def label_start(label: str) -> datetime:
+    """The first instant of the period that a `Granularity.label` names."""
+    fields = [int(field) for field in label.split("-")]
+    return datetime(*fields, *[1, 1, 1, 0][len(fields) :])
+
+
+@dataclass(frozen=True)
+class DayRange:
+    """The UTC days from `first` to `last`, both included."""
+
+    first: date = date.min
+    last: date = date.max
+
+    @classmethod
+    def parse(cls, first: str | None, last: str | None) -> "DayRange":
+        """A range from days like `2025-01-03`. An end that is not given is open."""
+        return cls(
+            date.fromisoformat(first) if first else date.min,
+            date.fromisoformat(last) if last else date.max,
+        )
+
+    def holds(self, time: Column) -> Column:
+        return time.cast("date").between(self.first.isoformat(), self.last.isoformat())
+
+    def covers(self, label: str) -> bool:
+        """Whether the whole of a labelled period lies in the range."""
+        start, fields = label_start(label).date(), label.count("-") + 1
+        month = start.month if fields > 1 else 12
+        day = start.day if fields > 2 else monthrange(start.year, month)[1]
+        return self.first <= start and date(start.year, month, day) <= self.last
+
+
+ALL_DAYS = DayRange()
+
+
 def file_stamp(path: Column) -> Column:
     """The number YYYYMMDDHHMMSS that a count file's name ends in, or null."""
     start = F.when(path.endswith(".gz"), -_STAMP_LENGTH - len(".gz")).otherwise(-_STAMP_LENGTH)

@@ -7,6 +7,7 @@ from pagetide.operators.counts import accepted_counts
 from pagetide.operators.ranking import TOP_RANKS, top_pages
 from pagetide.operators.requests import PAGE_SITE, snapshot_counts
 from pagetide.operators.rollups import page_totals
+from pagetide.operators.sharing import fence
 from pagetide.sources.count_files import read_count_files, write_count_files
 from pagetide.sources.csv_files import write_top_list
 
@@ -29,6 +30,6 @@ def publish_log_top_pages(
     paths = collect_snapshots(log, f"{output_folder}/counts", site)
     counts = accepted_counts(read_count_files(log.sparkSession, paths), strict=True)
     location = f"{output_folder}/{Granularity.DAY.adjective}"
-    top = top_pages(page_totals(counts, Granularity.DAY), rank_limit)
+    top = top_pages(fence(page_totals(counts, Granularity.DAY)), rank_limit)
     write_top_list(top, Granularity.DAY, location)
     return location

@@ -7,8 +7,7 @@ from pyspark.sql import types as T
 
 from pagetide.functions.periods import Granularity
 from pagetide.operators.hashing import fit_hashed_tfidf
-from pagetide.operators.ranking import TOP_RANKS, top_pages
-from pagetide.operators.sharing import lookup
+from pagetide.operators.ranking import TOP_RANKS, top_hourly_pages
 from pagetide.operators.terms import (
     document_count,
     document_frequencies,
@@ -17,29 +16,28 @@ from pagetide.operators.terms import (
     title_corpus,
     with_tokens,
 )
-from pagetide.runtime import materialize, run_together
+from pagetide.runtime import run_together, staging_area
 from pagetide.sources.csv_files import write_top_list
 from pagetide.sources.store import Table, TableStore, Transaction
 
+_PAGE_HOUR = {
+    "period_start": T.TimestampNTZType(),
+    "projectcode": T.StringType(),
+    "pagename": T.StringType(),
+    "bytes": T.LongType(),
+    "pageviews": T.LongType(),
+}
 
-def _feature_schema(*ranks: str) -> T.StructType:
-    columns = {
-        "period_start": T.TimestampNTZType(),
-        "projectcode": T.StringType(),
-        "pagename": T.StringType(),
-        "bytes": T.LongType(),
-        "pageviews": T.LongType(),
-        **dict.fromkeys(ranks, T.IntegerType()),
-        "raw_tokens": T.ArrayType(T.StringType()),
-        "tokens": T.ArrayType(T.StringType()),
-        "raw_features": VectorUDT(),
-        "features": VectorUDT(),
-    }
+
+def _with_features(**columns: T.DataType) -> T.StructType:
+    columns |= dict.fromkeys(["raw_tokens", "tokens"], T.ArrayType(T.StringType()))
+    columns |= dict.fromkeys(["raw_features", "features"], VectorUDT())
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
-TOP_FEATURES = Table("hourly_features", _feature_schema("period_rank"))
-ALL_FEATURES = Table("hourly_vectors", _feature_schema())
+TOP_FEATURES = Table("hourly_features", _with_features(**_PAGE_HOUR, period_rank=T.IntegerType()))
+ALL_FEATURES = Table("hourly_vectors", _with_features(**_PAGE_HOUR))
+TITLE_FEATURES = Table("title_vectors", _with_features(pagename=T.StringType()))
 FLAT_FEATURES_FOLDER = "hourly_tokens"
 
 TERM_FREQUENCIES = Table("term_frequencies", "term string, doc_freq bigint")
@@ -51,18 +49,24 @@ def write_top_features(transaction: Transaction, top: DataFrame, corpus: DataFra
 
     Vectors are built only for the listed rows.
     """
-    tokenised = lookup(top, corpus.drop("documents", "pageviews"), ["pagename"])
+    tokenised = top.join(corpus, "pagename")
     transaction.replace(TOP_FEATURES, fit_hashed_tfidf(corpus).transform(tokenised))
 
 
-def write_all_features(transaction: Transaction, hourly: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Store every hourly row with its tokens and vectors, which are built once for each title.
+def publish_all_features(hourly: DataFrame, store: TableStore) -> DataFrame:
+    """Publish every hourly row with its tokens and vectors, in a folder for each month.
 
-    Returns the titles with their tokens and vectors.
+    Vectors are built once for each title, and are stored that way too. Returns those titles.
     """
-    titles = materialize(fit_hashed_tfidf(corpus).transform(corpus.drop("documents", "pageviews")))
-    transaction.replace(ALL_FEATURES, lookup(hourly, titles, ["pagename"]))
-    return titles
+    with staging_area(store.spark) as save, store.transaction() as transaction:
+        hourly = save(hourly)
+        corpus = title_corpus(hourly, save)
+        transaction.replace(TITLE_FEATURES, fit_hashed_tfidf(corpus).transform(corpus))
+        rows = hourly.join(transaction.read(TITLE_FEATURES), "pagename")
+        month = Granularity.MONTH.label(F.col("period_start"))
+        earlier = transaction.periods(ALL_FEATURES)
+        transaction.replace_periods(ALL_FEATURES, rows, month, earlier, rebalance=False)
+    return store.read(TITLE_FEATURES)
 
 
 def write_flat_features(store: TableStore) -> None:
@@ -79,9 +83,10 @@ def publish_hourly_features(
 
     The weights are fitted on all `hourly` totals, before the cut. Returns the stored rows.
     """
-    hourly = materialize(hourly)
-    with store.transaction() as transaction:
-        write_top_features(transaction, top_pages(hourly, rank_limit), title_corpus(hourly))
+    with staging_area(store.spark) as save, store.transaction() as transaction:
+        hourly = save(hourly)
+        top = top_hourly_pages(hourly, rank_limit)
+        write_top_features(transaction, top, title_corpus(hourly, save))
     write_flat_features(store)
     return store.read(TOP_FEATURES)
 
@@ -101,7 +106,7 @@ def score_titles(titles: DataFrame, store: TableStore) -> DataFrame:
     terms = term_counts(with_tokens(titles))
     idf = inverse_frequency(fitted.read(DOCUMENT_COUNT).scalar(), F.col("doc_freq"))
     return (
-        lookup(terms, fitted.read(TERM_FREQUENCIES), ["term"], "left")
+        terms.join(fitted.read(TERM_FREQUENCIES), "term", "left")
         .fillna(0, ["doc_freq"])
         .select("pagename", "term", "tf", "doc_freq", (F.col("tf") * idf).alias("weight"))
     )

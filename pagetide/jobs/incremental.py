@@ -8,24 +8,29 @@ from pyspark.sql import functions as F
 from pagetide.functions.periods import Granularity
 from pagetide.jobs.running_totals import REJECTS, RunningTotals
 from pagetide.operators.rollups import TOTALS_SCHEMA, digest_lines, digest_rejects, digest_totals
-from pagetide.runtime import materialize_and_measure, run_together
+from pagetide.runtime import Save, materialize_and_measure, run_together, staging_area
 from pagetide.sources.deliveries import DELIVERY, DELIVERY_SCHEMA, Archive
 from pagetide.sources.store import Table, TableStore, Transaction
 
 LOADED_FILES = Table("loaded_files", DELIVERY_SCHEMA)
 ROLLUPS = {
-    granularity: Table(granularity.adjective, f"{TOTALS_SCHEMA}, last_delivered_at timestamp_ntz")
+    granularity: RunningTotals(
+        Table(granularity.adjective, f"{TOTALS_SCHEMA}, last_delivered_at timestamp_ntz"),
+        granularity,
+        sums=("pageviews",),
+        maxima=("bytes", "last_delivered_at"),
+    ).amendable
     for granularity in Granularity
 }
 
 
-def new_deliveries(archive: Archive, store: TableStore) -> tuple[DataFrame, int]:
+def new_deliveries(archive: Archive, store: TableStore, save: Save) -> tuple[DataFrame, int]:
     """The deliveries that the store has not loaded yet, and their number.
 
     The list is fixed now, so a file that arrives during a run is left for the next.
     """
     unseen = archive.deliveries().join(store.read(LOADED_FILES), DELIVERY, "left_anti")
-    unseen, found = materialize_and_measure(unseen, deliveries=F.count("*"))
+    unseen, found = materialize_and_measure(unseen, save, deliveries=F.count("*"))
     return unseen, found["deliveries"]
 
 
@@ -39,38 +44,32 @@ def merge_new_files(
 ) -> int:
     """Add the deliveries not loaded yet to the tables `hourly`, `daily`, `monthly` and `yearly`.
 
-    Late and resent files all count, in the period of their name. The totals and the record of
+    Late and resent files all count, in the period of their name. A run appends its own totals to
+    each period, so a new hour does not rewrite its month or year. The totals and the record of
     loaded files are committed together, so a stopped or repeated run neither loses a file nor
     counts it twice. An archive with small hours may keep a day of them in one folder; a store's
     `hourly_layout` must never change. Returns the number of deliveries loaded.
     """
-    unseen, count = new_deliveries(archive, store)
-    if not count:
-        return 0
+    with staging_area(store.spark) as save:
+        unseen, count = new_deliveries(archive, store, save)
+        if not count:
+            return 0
+        latest = F.max("delivered_at").alias("last_delivered_at")
+        digest = save(digest_lines(archive.lines(unseen), Granularity.HOUR, latest))
+        with store.transaction() as transaction:
 
-    layouts = {granularity: granularity for granularity in Granularity}
-    layouts[Granularity.HOUR] = hourly_layout
-    latest = F.max("delivered_at").alias("last_delivered_at")
-    accepted_hour = F.when(F.isnull("reason"), Granularity.HOUR.label(F.col("period_start")))
-    digest, touched = materialize_and_measure(
-        digest_lines(archive.lines(unseen), Granularity.HOUR, latest),
-        hours=F.collect_set(accepted_hour),
-    )
-    with store.transaction() as transaction:
+            def amend(granularity: Granularity) -> None:
+                table, totals = ROLLUPS[granularity], digest_totals(digest)
+                layout, time = hourly_layout, F.col("period_start")
+                if granularity is not Granularity.HOUR:
+                    layout = granularity
+                    totals = table.combine(totals.withColumn("period_start", layout.start(time)))
+                transaction.append_periods(table, totals, layout.label(time))
 
-        def merge(granularity: Granularity) -> None:
-            layout = layouts[granularity]
-            totals = RunningTotals(
-                ROLLUPS[granularity], layout, ("pageviews",), ("bytes", "last_delivered_at")
+            run_together(
+                store.spark,
+                *(partial(amend, granularity) for granularity in Granularity),
+                partial(transaction.append, REJECTS, digest_rejects(digest)),
+                partial(record_loaded, transaction, unseen),
             )
-            start = granularity.start(F.col("period_start"))
-            additions = digest_totals(digest).withColumn("period_start", start)
-            totals.merge(transaction, additions, set(map(layout.enclosing_label, touched["hours"])))
-
-        run_together(
-            store.spark,
-            *(partial(merge, granularity) for granularity in Granularity),
-            partial(transaction.append, REJECTS, digest_rejects(digest)),
-            partial(record_loaded, transaction, unseen),
-        )
     return count

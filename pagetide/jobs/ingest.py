@@ -1,12 +1,22 @@
 """Loading count files and the page dump into typed tables, with bad lines set aside."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.periods import parse_compact_time
-from pagetide.operators.counts import check_lines, with_clean_titles, with_period_fields
+from pagetide.operators.counts import (
+    accepted_counts,
+    check_lines,
+    with_clean_titles,
+    with_period_fields,
+)
+from pagetide.operators.matching import TITLE, current_pages, title_views
+from pagetide.runtime import run_together, staging_area
 from pagetide.sources.count_files import read_count_files
-from pagetide.sources.dump_files import read_dump_files
+from pagetide.sources.dump_files import COMBINED_LAYOUT, SITE_LAYOUT, read_dump_files
 from pagetide.sources.store import Table, TableStore
 
 COUNTS = Table(
@@ -20,6 +30,7 @@ PAGES = Table(
     "page_id bigint, projectcode string, page_namespace int, page_title string, "
     "page_is_redirect boolean, touched_at timestamp_ntz, page_len bigint",
 )
+VIEWED_PAGES = Table(PAGES.name, f"{PAGES.columns}, pageviews bigint")
 QUARANTINE = Table("quarantine", "file_path string, line string, reason string")
 
 
@@ -34,13 +45,53 @@ def ingest_count_files(
     return _publish(with_period_fields(with_clean_titles(checked)), COUNTS, output_folder)
 
 
-def ingest_page_dump(spark: SparkSession, input_folder: str, output_folder: str) -> TableStore:
+def ingest_page_dump(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    layout: str = COMBINED_LAYOUT,
+    projectcode: str | None = None,
+) -> TableStore:
     """Load tab-separated dump files into the table `pages`, and bad lines into `quarantine`."""
-    rows = read_dump_files(spark, input_folder)
-    pages = rows.withColumn("touched_at", parse_compact_time(F.col("page_touched")))
+    pages = _checked_pages(spark, {input_folder: projectcode}, layout)
     return _publish(pages, PAGES, output_folder)
 
 
+def ingest_site_dumps(
+    spark: SparkSession,
+    count_folder: str,
+    output_folder: str,
+    dumps: Mapping[str, str],
+    layout: str = SITE_LAYOUT,
+) -> TableStore:
+    """Load each site's own dump into one table `pages`, with every page's views in the count files.
+
+    `dumps` has the project code for each dump file or folder. Of pages with one title, that with
+    the greatest id gets the views, and redirects are not followed. Lines that do not fit the layout
+    go to `quarantine`. Every run publishes both tables anew.
+    """
+    store = TableStore(spark, output_folder)
+    requested = title_views(accepted_counts(read_count_files(spark, count_folder)))
+    with staging_area(spark) as save, store.transaction() as transaction:
+        is_good = F.isnull("reason")
+        checked = _checked_pages(spark, dumps, layout)
+        checked = save(checked.withColumn("line", F.when(~is_good, F.col("line"))))
+        pages = checked.where(is_good)
+        viewed = current_pages(pages.select(*TITLE, "page_id")).join(requested, TITLE)
+        counted = pages.join(viewed, [*TITLE, "page_id"], "left").fillna(0, ["pageviews"])
+        run_together(
+            spark,
+            partial(transaction.replace, VIEWED_PAGES, counted),
+            partial(transaction.replace, QUARANTINE, checked.where(~is_good)),
+        )
+    return store
+
+
+def _checked_pages(spark: SparkSession, dumps: Mapping[str, str | None], layout: str) -> DataFrame:
+    rows = read_dump_files(spark, dumps, layout)
+    return rows.withColumn("touched_at", parse_compact_time(F.col("page_touched")))
+
+
 def _publish(checked: DataFrame, table: Table, output_folder: str) -> TableStore:
     store = TableStore(checked.sparkSession, output_folder)
     with store.transaction() as transaction:

@@ -10,7 +10,7 @@ from pagetide.jobs.running_totals import DAILY_TOTALS
 from pagetide.operators.counts import accepted_counts
 from pagetide.operators.ranking import first_rows
 from pagetide.operators.rollups import page_totals
-from pagetide.runtime import materialize, run_together
+from pagetide.runtime import run_together, staging_area
 from pagetide.sources.deliveries import DELIVERY, DELIVERY_SCHEMA, Archive
 from pagetide.sources.store import Table, TableStore, distinct_periods
 
@@ -31,11 +31,14 @@ def apply_resent_files(archive: Archive, store: TableStore) -> list[str]:
     the files now in force. Its rows may change, appear or vanish, and other days are not touched.
     Returns the days rewritten: none if there was nothing new.
     """
-    hour = file_hour(F.col("file_path"))
+    latest = latest_deliveries(archive.deliveries())
+    with staging_area(store.spark) as save:
+        in_force = save(latest.withColumn("hour_start", file_hour(F.col("file_path"))).dropna())
+        return _recompute_changed_days(archive, store, in_force)
+
+
+def _recompute_changed_days(archive: Archive, store: TableStore, in_force: DataFrame) -> list[str]:
     day = Granularity.DAY.label(F.col("hour_start"))
-    in_force = materialize(
-        latest_deliveries(archive.deliveries()).withColumn("hour_start", hour).dropna()
-    )
     days = distinct_periods(in_force.join(store.read(FILES_IN_FORCE), DELIVERY, "left_anti"), day)
     if not days:
         return []

@@ -10,7 +10,7 @@ from pagetide.jobs.incremental import new_deliveries, record_loaded
 from pagetide.jobs.running_totals import DAILY_LISTS, DAILY_TOTALS, absorb_lines, republish_lists
 from pagetide.operators.ranking import TOP_RANKS
 from pagetide.operators.toplists import list_changes
-from pagetide.runtime import run_together
+from pagetide.runtime import run_together, staging_area
 from pagetide.sources.deliveries import Archive
 from pagetide.sources.store import Table, TableStore
 
@@ -37,18 +37,19 @@ def backfill_daily_lists(
     Only the days that the files touch are republished, all in one commit. The changes are returned,
     and stay in the table `latest_changes` until another run finds new files.
     """
-    unseen, count = new_deliveries(archive, store)
     before = store.snapshot()
-    if not count:
-        return before.read(LATEST_CHANGES, periods=[])
-
-    with store.transaction() as transaction:
-
-        def restate() -> None:
-            days = absorb_lines(transaction, archive.lines(unseen), DAILY_TOTALS, Granularity.DAY)
-            republish_lists(transaction, days, rank_limit)
-            old, new = (version.read(DAILY_LISTS, days) for version in (before, transaction))
-            transaction.replace(LATEST_CHANGES, list_changes(old, new))
-
-        run_together(store.spark, restate, lambda: record_loaded(transaction, unseen))
+    with staging_area(store.spark) as save:
+        unseen, count = new_deliveries(archive, store, save)
+        if not count:
+            return before.read(LATEST_CHANGES, periods=[])
+        with store.transaction() as transaction:
+
+            def restate() -> None:
+                lines = archive.lines(unseen)
+                days = absorb_lines(transaction, lines, DAILY_TOTALS, Granularity.DAY)
+                republish_lists(transaction, days, rank_limit)
+                old, new = (version.read(DAILY_LISTS, days) for version in (before, transaction))
+                transaction.replace(LATEST_CHANGES, list_changes(old, new))
+
+            run_together(store.spark, restate, lambda: record_loaded(transaction, unseen))
     return store.read(LATEST_CHANGES)

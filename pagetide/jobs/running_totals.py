@@ -1,7 +1,7 @@
 """Stored totals that absorb new rows, and the daily top lists that follow them."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ class RunningTotals:
         keys = [name for name in names if name not in self.sums + self.maxima]
         return rows.groupBy(*keys).agg(*aggregates).select(*names)
 
+    @property
+    def amendable(self) -> Table:
+        """The table for totals whose periods are appended to, and added up when they are read."""
+        return replace(self.table, combine=self.combine)
+
     def merge(self, transaction: Transaction, rows: DataFrame, periods: Collection[str]) -> None:
         """Add rows that are known to fall into the given `periods`."""
         stored = transaction.read(self.table, periods)

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.functions.periods import Granularity
 from pagetide.jobs.features import write_top_features
 from pagetide.jobs.running_totals import REJECTS
-from pagetide.operators.ranking import TOP_RANKS, top_pages
+from pagetide.operators.ranking import TOP_RANKS, top_hourly_pages, top_pages
 from pagetide.operators.rollups import digest_lines, digest_rejects, digest_totals, roll_up
 from pagetide.operators.terms import title_corpus
-from pagetide.runtime import checkpoint_folder, run_together, stage
+from pagetide.runtime import run_together, staging_area
 from pagetide.sources.count_files import read_count_files
 from pagetide.sources.csv_files import write_top_list
-from pagetide.sources.files import Folder
 from pagetide.sources.store import TableStore
 
 
@@ -32,28 +31,25 @@ def publish_top_pages(
     rows. Every output is replaced in one step, so a stopped run can simply be repeated.
     """
     store = TableStore(spark, output_folder)
-    scratch = Folder(spark, checkpoint_folder(spark))
     lines = read_count_files(spark, input_folder)
-    with scratch.workspace() as work, store.transaction() as transaction:
-        digest = stage(digest_lines(lines, Granularity.HOUR), work / "digest")
+    with staging_area(spark) as save, store.transaction() as transaction:
+        digest = save(digest_lines(lines, Granularity.HOUR))
         hourly = digest_totals(digest)
 
         def write_list(granularity: Granularity, top: DataFrame) -> None:
             write_top_list(top, granularity, store.root / granularity.adjective)
 
         def publish_hours() -> None:
-            top = top_pages(hourly, rank_limit)
+            top = top_hourly_pages(hourly, rank_limit)
             if features:
                 top, corpus = run_together(
-                    spark,
-                    partial(stage, top, work / "top"),
-                    partial(title_corpus, hourly, work / "corpus"),
+                    spark, partial(save, top), partial(title_corpus, hourly, save)
                 )
                 write_top_features(transaction, top, corpus)
             write_list(Granularity.HOUR, top)
 
         def publish_rollups(finer: DataFrame, level: Granularity, *coarser: Granularity) -> None:
-            totals = stage(roll_up(finer, level), work / level.adjective)
+            totals = save(roll_up(finer, level))
             actions = [partial(write_list, level, top_pages(totals, rank_limit))]
             if coarser:
                 actions.append(partial(publish_rollups, totals, *coarser))

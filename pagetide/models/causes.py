@@ -14,7 +14,16 @@ from pagetide.models.kmeans import with_clusters
 from pagetide.operators.counts import with_clean_titles
 from pagetide.operators.requests import FIRST_ERROR_STATUS, dated_requests, first_records
 from pagetide.operators.rollups import PAGE
-from pagetide.operators.trends import SPIKE_VIEWS, hourly_spikes, page_hours, page_past, usual
+from pagetide.operators.sharing import fence, lookup
+from pagetide.operators.trends import (
+    SPIKE_VIEWS,
+    collected_around,
+    hourly_spikes,
+    page_past,
+    usual,
+    views_after,
+)
+from pagetide.runtime import materialize
 
 _PAGE_HOUR = ["period_start", *PAGE]
 _SHAPES = 8
@@ -23,6 +32,9 @@ _LATER_HOURS = 3
 _ENOUGH_REQUESTS = 10
 # No reader loads one page this often within an hour.
 _SCRIPTED_REPEATS = 20
+# Nor does one turn up this often among a few dozen traced requests of a busy page.
+_TRACED_REPEATS = 3
+_NOT_FOUND = 404
 # Scripted traffic is an attack if at least this share of its requests fails.
 _ATTACK_FAILURE_SHARE = 0.25
 # A page that comes back after a pause with less than this many times its usual views is normal.
@@ -30,21 +42,28 @@ _ORDINARY_RISE = 4
 _LASTING = 0.25
 
 
-def logged_hours(log: DataFrame) -> DataFrame:
-    """Hourly totals from the log, with their `clients` and the `seen_cause` these point to."""
+def logged_hours(log: DataFrame, scripted_repeats: int = _SCRIPTED_REPEATS) -> DataFrame:
+    """Hourly totals from a log, with their `clients` and the `seen_cause` these point to.
+
+    Only robots throng to a page that does not exist. A client is a script if it asks for one page
+    `scripted_repeats` times in an hour, and scripts attack if they make the server fail.
+    """
+    status = F.col("http_status")
     by_client = (
         with_clean_titles(dated_requests(first_records(log)))
         .groupBy(F.col("hour_start").alias("period_start"), *PAGE, "client")
         .agg(
             F.count("*").alias("hits"),
             F.sum("bytes").alias("bytes"),
-            F.count_if(F.col("http_status") >= FIRST_ERROR_STATUS).alias("failures"),
+            F.count_if(status == _NOT_FOUND).alias("misses"),
+            F.count_if((status >= FIRST_ERROR_STATUS) & (status != _NOT_FOUND)).alias("failures"),
         )
     )
     hits = F.sum("hits")
-    scripted = sum_where(F.isnotnull("client") & (F.col("hits") >= _SCRIPTED_REPEATS), "hits")
+    scripted = sum_where(F.isnotnull("client") & (F.col("hits") >= scripted_repeats), "hits")
     cause = (
-        F.when(2 * scripted <= hits, "readers")
+        F.when(2 * F.sum("misses") > hits, "robot")
+        .when(2 * scripted <= hits, "readers")
         .when(F.sum("failures") >= _ATTACK_FAILURE_SHARE * hits, "attack")
         .otherwise("robot")
     )
@@ -57,31 +76,41 @@ def logged_hours(log: DataFrame) -> DataFrame:
 
 
 def _unit_range(share: Column) -> Column:
-    return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+    return F.when(share < 0, 0.0).when(share > 1, 1.0).otherwise(share)
 
 
 def _shaped_spikes(hourly: DataFrame, source: str, min_views: int) -> DataFrame:
-    """Spikes with a `shape` of three numbers from 0 to 1, which do not depend on their size."""
-    views = F.col("pageviews")
+    """Spikes with a `shape` of three numbers from 0 to 1, which do not depend on their size.
+
+    `persistence` is how much of the rise lasts through the next two hours that were collected, so
+    views that return after a silence do not count. It is null if none of the next few hours was.
+    """
+    hourly, views = fence(hourly), F.col("pageviews")
     reply = F.try_divide("bytes", views)
     spikes = hourly_spikes(
         hourly,
         min_views,
         usual_views=usual(views),
         usual_reply=usual(reply),
-        later_views=F.avg(views).over(page_hours(1, _LATER_HOURS)),
+        later=F.array(*(views_after(offset) for offset in range(1, _LATER_HOURS + 1))),
         hours_seen=F.count("*").over(page_past()),
     )
+    spikes = lookup(spikes, collected_around(hourly, 1, _LATER_HOURS), ["period_start"], "left")
     level = F.zeroifnull("usual_views")
+    observed = F.transform(F.slice("collected", 1, 2), lambda offset: F.element_at("later", offset))
+    base = F.when(views >= _ORDINARY_RISE * level, level).otherwise(0)
+    # The earlier pulses of a script make a page neither familiar nor regularly read.
+    earlier_spikes = F.row_number().over(Window.partitionBy(*PAGE).orderBy("period_start")) - 1
+    calm_hours = F.col("hours_seen") - earlier_spikes
     shape = {
-        "persistence": _unit_range(F.try_divide(F.col("later_views") - level, views - level)),
+        "persistence": _unit_range(F.try_divide(F.array_min(observed) - base, views - base)),
         "reply_size": _unit_range(F.coalesce(F.try_divide(reply, "usual_reply"), F.lit(1.0))),
-        "familiarity": 1 - 1 / (F.col("hours_seen") + 1),
+        "familiarity": 1 - 1 / (calm_hours + 1),
     }
     return spikes.withColumns(shape).select(
         F.lit(source).alias("source"),
         "*",
-        (views < _ORDINARY_RISE * level).alias("ordinary"),
+        ((views < _ORDINARY_RISE * level) & (calm_hours > earlier_spikes)).alias("ordinary"),
         # Rounding keeps the clustering from parting spikes that are as good as equal.
         F.array(*(F.round(name, 1) for name in shape)).alias("shape"),
     )
@@ -110,24 +139,40 @@ def _cluster_verdicts(spikes: DataFrame) -> DataFrame:
     )
 
 
-def explain_spikes(hourly: DataFrame, log: DataFrame, min_views: int = SPIKE_VIEWS) -> DataFrame:
+def explain_spikes(
+    hourly: DataFrame, log: DataFrame, traces: DataFrame | None = None, min_views: int = SPIKE_VIEWS
+) -> DataFrame:
     """Every spike in the counts or the log with its `cause`: `readers`, `robot` or `attack`.
 
-    The `basis` is `log` if the clients were seen, `history` if the page merely came back to its
-    usual level, and else `shape`. `witnesses` counts the spikes of that shape that the log saw.
+    The `basis` is `log` if the clients were seen, and `history` if the page merely came back to its
+    usual level. It is `shape` if the log saw some `witnesses` of that shape, and `rule` if only the
+    shape itself speaks. Without any of these, as in the newest hour or before an outage, there is
+    no basis and the cause is `undetermined`. `traces` are records like the log's, but only a few
+    dozen for each hour of a busy page.
     """
     counted = _shaped_spikes(hourly, "counts", min_views)
+    if traces is not None:
+        traced = logged_hours(traces, _TRACED_REPEATS).where(F.col("pageviews") >= _ENOUGH_REQUESTS)
+        counted = counted.join(traced.drop("pageviews", "bytes"), _PAGE_HOUR, "left")
     logged = _shaped_spikes(logged_hours(log), "log", _ENOUGH_REQUESTS)
     # Only some proxies send a log, so it speaks for a counted spike only if it spikes as well.
     same_hour = Window.partitionBy(*_PAGE_HOUR)
     spikes = counted.unionByName(logged, allowMissingColumns=True).withColumns(
         {name: F.max(name).over(same_hour) for name in ("clients", "seen_cause")}
     )
-    spikes = with_clusters(spikes, "shape", ["source", *_PAGE_HOUR], _SHAPES)
-    ordinary = F.col("ordinary")
-    basis = F.when(F.isnotnull("seen_cause"), "log").when(ordinary, "history").otherwise("shape")
+    spikes, has_shape = materialize(spikes), F.isnotnull("persistence")
+    shaped = with_clusters(spikes.where(has_shape), "shape", ["source", *_PAGE_HOUR], _SHAPES)
     # One row per cluster is broadcast.
-    return spikes.join(F.broadcast(_cluster_verdicts(spikes)), "cluster_id", "left").select(
+    judged = shaped.join(F.broadcast(_cluster_verdicts(shaped)), "cluster_id", "left")
+    ordinary = F.col("ordinary")
+    basis = (
+        F.when(F.isnotnull("seen_cause"), "log")
+        .when(ordinary, "history")
+        .when(F.col("witnesses") > 0, "shape")
+        .when(has_shape, "rule")
+    )
+    cause = F.coalesce("seen_cause", F.when(ordinary, "readers"), "likely_cause")
+    return judged.unionByName(spikes.where(~has_shape), allowMissingColumns=True).select(
         "source",
         F.col("period_start").alias("hour_start"),
         *PAGE,
@@ -136,7 +181,7 @@ def explain_spikes(hourly: DataFrame, log: DataFrame, min_views: int = SPIKE_VIE
         "usual_views",
         "persistence",
         "clients",
-        F.coalesce("seen_cause", F.when(ordinary, "readers"), "likely_cause").alias("cause"),
+        F.coalesce(cause, F.lit("undetermined")).alias("cause"),
         basis.alias("basis"),
         F.when(basis == "shape", F.col("witnesses")).alias("witnesses"),
     )

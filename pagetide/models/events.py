@@ -9,7 +9,7 @@ even when a robot makes a third of all pages spike at once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import leader
@@ -26,6 +26,7 @@ _SURGE = [*PAGE, "onset"]
 # A wave must be e⁵, or some 150, times likelier at its own rate than at its term's usual one.
 _SURPRISE = 5
 _TERMS_SHOWN = 5
+_RUNNING_SHARE = 0.1
 
 
 def find_events(
@@ -34,7 +35,9 @@ def find_events(
     """One row per event of two or more pages: when it ran, its size, top page and `terms`.
 
     A spike is an hour with `min_views` and `factor` times both the page's baseline and its usual
-    views. Spikes at most `gap_hours` apart belong together. Only spiking hours count as views.
+    views. Spikes at most `gap_hours` apart belong together. Only spiking hours count as views. An
+    event runs from the first to the last hour with a tenth of its peak, so a stray surge nearby
+    does not move its start.
     """
     hourly = fence(hourly.drop("bytes"))
     archive_hours = hourly.agg(F.count_distinct("period_start")).scalar().alias("archive_hours")
@@ -98,18 +101,20 @@ def _wave_members(surges: DataFrame, gap: int) -> DataFrame:
 def _describe(surges: DataFrame, mentions: DataFrame) -> DataFrame:
     spikes = surges.select("event_id", F.struct(*PAGE).alias("page"), F.inline("hours"))
 
-    def views_by(column: str) -> GroupedData:
-        totals = spikes.groupBy("event_id", column).agg(F.sum("pageviews").alias("views"))
-        return totals.groupBy("event_id")
+    def views_by(column: str) -> DataFrame:
+        return spikes.groupBy("event_id", column).agg(F.sum("pageviews").alias("views"))
 
-    course = views_by("period_start").agg(
-        F.min("period_start").alias("start_hour"),
+    peak = F.max("views").over(Window.partitionBy("event_id"))
+    running = F.when(F.col("views") >= _RUNNING_SHARE * peak, F.col("period_start"))
+    curve = views_by("period_start").withColumn("running", running)
+    course = curve.groupBy("event_id").agg(
+        F.min("running").alias("start_hour"),
         leader("period_start", "views").alias("peak_hour"),
-        F.max("period_start").alias("last_hour"),
+        F.max("running").alias("last_hour"),
         F.sum("views").alias("pageviews"),
         F.max("views").alias("peak_pageviews"),
     )
-    pages = views_by("page").agg(
+    pages = views_by("page").groupBy("event_id").agg(
         F.count("*").alias("pages"),
         *(leader("page", "views")[name].alias(f"top_{name}") for name in PAGE),
     )

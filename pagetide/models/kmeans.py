@@ -11,6 +11,8 @@ from pagetide.models.layout import repeatable_layout
 from pagetide.runtime import materialize_and_measure
 
 _SEED = 1
+# The fit ends when no centre moves by more than rounding error, and not after some passes.
+_UNTIL_SETTLED = {"tol": 1e-9, "maxIter": 2**31 - 1}
 
 
 def with_clusters(rows: DataFrame, profile: str, key: Sequence[str], clusters: int) -> DataFrame:
@@ -19,6 +21,6 @@ def with_clusters(rows: DataFrame, profile: str, key: Sequence[str], clusters: i
     if not seen["count"]:
         return rows.withColumn("cluster_id", F.lit(0))
     points = rows.withColumn("features", array_to_vector(profile))
-    learner = KMeans(k=clusters, seed=_SEED, maxIter=10, predictionCol="cluster_id")
+    learner = KMeans(k=clusters, seed=_SEED, predictionCol="cluster_id", **_UNTIL_SETTLED)
     model = learner.fit(repeatable_layout(points, key, seen["count"]))
     return model.transform(points).drop("features")

@@ -16,7 +16,7 @@ from pagetide.functions.numbers import ratio_or_zero, sum_where
 from pagetide.jobs.features import score_titles, write_term_weights
 from pagetide.operators.sharing import lookup
 from pagetide.operators.terms import term_weights, unit_vectors
-from pagetide.runtime import materialize, materialize_and_measure, run_together
+from pagetide.runtime import Save, materialize, materialize_and_measure, run_together, staging_area
 from pagetide.sources.store import Table, TableStore
 
 CENTRES = Table("cluster_centres", "term string, coordinates array<double>")
@@ -28,20 +28,23 @@ def _fixed(value: Column) -> Column:
     return F.rint(value * _FIXED_POINT).cast("bigint")
 
 
-def cluster_titles(
-    corpus: DataFrame, store: TableStore, clusters: int = 20, passes: int = 2
-) -> DataFrame:
-    """Fit and store the clusters, and return each weighted title's `pageviews` and `cluster_id`."""
+def cluster_titles(corpus: DataFrame, store: TableStore, clusters: int = 20) -> DataFrame:
+    """Fit and store the clusters, and return each weighted title's `pageviews` and `cluster_id`.
+
+    The fit goes on until a pass gives centres that it had before, so that no title moves any more.
+    """
     vectors = materialize(unit_vectors(term_weights(corpus), "pageviews"))
 
     def fit() -> DataFrame:
-        centres = _seed_centres(vectors, clusters)
-        for _ in range(passes):
+        centres, reached = F.broadcast(save(_seed_centres(vectors, clusters))), set()
+        while True:
             assigned = vectors.join(_assign(vectors, centres, clusters), "pagename")
-            centres = _mean_centres(assigned, clusters)
-        return centres
+            centres, checksum = _mean_centres(assigned, clusters, save)
+            if checksum in reached:
+                return centres
+            reached.add(checksum)
 
-    with store.transaction() as transaction:
+    with staging_area(store.spark) as save, store.transaction() as transaction:
         run_together(
             store.spark,
             lambda: transaction.replace(CENTRES, fit()),
@@ -72,8 +75,7 @@ def _seed_centres(vectors: DataFrame, clusters: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(clusters - 1)),
         lambda cluster: F.when(cluster == F.col("pos") + 1, F.col("col.mean")).otherwise(0.0),
     )
-    # One row per cluster.
-    return F.broadcast(materialize(numbered.select("col.term", coordinates.alias("coordinates"))))
+    return numbered.select("col.term", coordinates.alias("coordinates"))
 
 
 def _assign(vectors: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
@@ -100,7 +102,8 @@ def _assign(vectors: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
     )
 
 
-def _mean_centres(assigned: DataFrame, clusters: int) -> DataFrame:
+def _mean_centres(assigned: DataFrame, clusters: int, save: Save) -> tuple[DataFrame, int | None]:
+    """The centres of the assigned titles, and a checksum of them."""
     # Every title also holds the empty term with weight 1, whose sums are thus the cluster sizes.
     tally = F.struct(F.lit("").alias("term"), F.lit(1.0).alias("weight"))
     sums = [sum_where(F.col("cluster_id") == cluster, "weight") for cluster in range(clusters)]
@@ -109,7 +112,10 @@ def _mean_centres(assigned: DataFrame, clusters: int) -> DataFrame:
         .withColumn("weight", _fixed(F.col("weight")))
         .groupBy("term")
         .agg(F.array(*sums).alias("sums")),
+        save,
         sizes=F.max(F.when(F.col("term") == "", F.col("sums"))),
+        checksum=F.bit_xor(F.xxhash64("term", "sums")),
     )
     means = F.zip_with("sums", F.lit(seen["sizes"]).cast("array<bigint>"), ratio_or_zero)
-    return by_term.where(F.col("term") != "").select("term", means.alias("coordinates"))
+    centres = by_term.where(F.col("term") != "").select("term", means.alias("coordinates"))
+    return centres, seen["checksum"]

@@ -1,60 +1,44 @@
-"""Topics learned from title tokens, and the views that each draws per day."""
+"""Topics learned from title tokens, and the views that each draws per day.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+A title is a few words about one thing, so the model is a mixture of unigrams: an hourly row has one
+topic, which draws all its tokens (Nigam et al., 2000). It is fitted by expectation maximisation
+over every title, weighted by its hourly rows. The model is a table by term, so the vocabulary needs
+no bound, and its sums are taken in fixed point, so they do not depend on the order of tasks.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pagetide.models.layout import repeatable_layout
+from pagetide.functions.numbers import SCORE_DECIMALS, array_total
 from pagetide.operators.ranking import first_values
-from pagetide.operators.sharing import lookup
+from pagetide.operators.sharing import fence, gather, lookup
 from pagetide.operators.terms import term_counts
-from pagetide.runtime import cached, materialize, no_rows
+from pagetide.runtime import Save, materialize, materialize_and_measure, staging_area
+from pagetide.sources.store import Table, TableStore
+
+# For each term, its log-probability in every topic. The empty term has those of the topics.
+TOPIC_TERMS = Table("topic_terms", "term string, log_chances array<double>")
 
 _TERMS_SHOWN = 8
-_SEEDS = (1, 2, 3, 4)
+_FIXED_POINT = 1 << 16
+_SMOOTHING = 0.1 * _FIXED_POINT
+# The fit has converged when the log-likelihood per row gains less than this, and less than before.
+_TOLERANCE = 0.01
 
 
-def _fit(counted: DataFrame, topics: int, iterations: int) -> LDAModel:
-    """Fit the model, and start over if the random start lets one topic swallow the others.
+def main_topics(corpus: DataFrame, store: TableStore, topics: int = 10) -> DataFrame:
+    """Fit and store the topics, and give each title its `topic_id` and that topic's `top_terms`.
 
-    That shows as a topic whose prior outweighs a word, so that it claims titles whatever they say.
-    """
-    learner = LDA(k=topics, maxIter=iterations, subsamplingRate=0.2, learningOffset=1.0)
-    for seed in _SEEDS:
-        model = learner.setSeed(seed).fit(counted)
-        if model.estimatedDocConcentration().toArray().max() <= 1:
-            break
-    return model
-
-
-def main_topics(
-    corpus: DataFrame, topics: int = 10, buckets: int = 1 << 15, iterations: int = 10
-) -> DataFrame:
-    """Fit latent Dirichlet allocation, and give each title its main `topic_id` and its `top_terms`.
-
-    Tokens are hashed into `buckets`, so the model's size does not grow with the vocabulary. A
-    topic's top terms are those in the most hourly rows of its titles. A title without tokens gets
-    no row.
+    The top terms are those in the most hourly rows of the topic's titles. A title without tokens
+    gets no row.
     """
     worded = corpus.where(F.size("tokens") > 0).select("pagename", "documents", "tokens")
-    title_count = worded.count()
-    if not title_count:
-        schema = "pagename string, topic_id int, top_terms array<string>"
-        return no_rows(corpus.sparkSession, StructType.fromDDL(schema))
-
-    titles = repeatable_layout(worded, ["pagename"], title_count)
-    counter = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
-    main_topic = F.array_position("mixture", F.array_max("mixture")).cast("int") - 1
-    with cached(counter.transform(titles)) as counted:
-        assigned = materialize(
-            _fit(counted, topics, iterations)
-            .transform(counted)
-            .withColumn("mixture", vector_to_array("topicDistribution"))
-            .select(*worded.columns, main_topic.alias("topic_id"))
-        )
+    with staging_area(store.spark) as save, store.transaction() as transaction:
+        model = store.read(TOPIC_TERMS, []) if worded.isEmpty() else _fit(worded, topics, save)
+        transaction.replace(TOPIC_TERMS, model)
+    assigned = materialize(assign_topics(worded, store))
 
     usage = term_counts(assigned).groupBy("topic_id", "term").agg(F.sum("documents").alias("uses"))
     order = [F.desc("uses"), "term"]
@@ -63,6 +47,71 @@ def main_topics(
     return assigned.select("pagename", "topic_id").join(F.broadcast(described), "topic_id")
 
 
+def assign_topics(titles: DataFrame, store: TableStore) -> DataFrame:
+    """Add to distinct rows with `tokens` their likeliest `topic_id` under the stored model."""
+    model = store.read(TOPIC_TERMS)
+    (topics,) = model.select(F.size("log_chances")).first() or (1,)
+    likeliest = F.array_position("evidence", F.array_max("evidence")).cast("int") - 1
+    return _with_evidence(titles, model, topics).withColumn("topic_id", likeliest).drop("evidence")
+
+
+def _fit(titles: DataFrame, topics: int, save: Save) -> DataFrame:
+    dealt = F.pmod(F.xxhash64("pagename"), F.lit(topics))
+    # Every title starts in all topics, and leans to one.
+    shares = [(1 + (dealt == topic).cast("int")) / (topics + 1) for topic in range(topics)]
+    model = _maximise(titles.withColumn("shares", F.array(*shares)), topics, save)
+    likelihood, gain = -math.inf, math.inf
+    while True:
+        fit = Observation()
+        per_row = F.sum(F.col("log_likelihood") * F.col("documents")) / F.sum("documents")
+        expected = _expect(titles, model, topics).observe(fit, per_row.alias("likelihood"))
+        model = _maximise(expected, topics, save)
+        reached = fit.get["likelihood"]
+        last_gain, gain, likelihood = gain, reached - likelihood, reached
+        if math.isfinite(last_gain) and gain <= min(last_gain, _TOLERANCE):
+            return model
+
+
+def _with_evidence(titles: DataFrame, model: DataFrame, topics: int) -> DataFrame:
+    """Add for each topic the log-probability of choosing it and drawing the title's known terms."""
+    totals = (F.sum(F.col("log_chances")[topic]) for topic in range(topics))
+    evidence = F.array(*(F.round(total, SCORE_DECIMALS) for total in totals)).alias("evidence")
+    return gather(_mentions(titles).join(model, "term"), *titles.columns).agg(evidence)
+
+
+def _mentions(titles: DataFrame) -> DataFrame:
+    return titles.withColumn("term", F.explode(F.array_append("tokens", "")))
+
+
+def _expect(titles: DataFrame, model: DataFrame, topics: int) -> DataFrame:
+    """Add the `shares` that the topics have in each title, and its `log_likelihood`."""
+    best = F.array_max("evidence")
+    odds = F.array(*(F.exp(F.col("evidence")[topic] - best) for topic in range(topics)))
+    weighed = _with_evidence(titles, model, topics).withColumn("odds", odds)
+    weighed = fence(weighed.withColumn("total", array_total(F.col("odds"))))
+    shares = F.transform("odds", lambda own: own / F.col("total"))
+    return weighed.withColumns({"shares": shares, "log_likelihood": best + F.ln("total")})
+
+
+def _maximise(titles: DataFrame, topics: int, save: Save) -> DataFrame:
+    """The model that fits the titles' `shares` best."""
+    rows = F.col("documents") * _FIXED_POINT
+    uses = [F.sum(F.rint(F.col("shares")[topic] * rows).cast("bigint")) for topic in range(topics)]
+    is_word = F.col("term") != ""
+
+    def totals(condition: Column) -> Column:
+        smoothed = (F.col("uses")[topic] + _SMOOTHING for topic in range(topics))
+        return F.array(*(F.sum(F.when(condition, count)) for count in smoothed))
+
+    by_term = _mentions(titles).groupBy("term").agg(F.array(*uses).alias("uses"))
+    by_term, seen = materialize_and_measure(
+        by_term, save, words=totals(is_word), topics=totals(~is_word)
+    )
+    out_of = F.when(is_word, F.lit(seen["words"])).otherwise(F.lit([sum(seen["topics"])] * topics))
+    log_chances = F.zip_with("uses", out_of, lambda part, whole: F.ln((part + _SMOOTHING) / whole))
+    return by_term.select("term", log_chances.alias("log_chances"))
+
+
 def daily_topic_views(daily: DataFrame, topics: DataFrame) -> DataFrame:
     """Every topic's `titles`, `pageviews` and `share` per day. A null topic holds the rest."""
     title_days = daily.groupBy("view_date", "pagename").agg(F.sum("pageviews").alias("pageviews"))

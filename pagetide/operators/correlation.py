@@ -1,6 +1,7 @@
 """Pages whose daily views rise and fall together."""
 
 import math
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pagetide.operators.ranking import TOP_RANKS, first_rows, top_pages
 from pagetide.operators.rollups import PAGE
 from pagetide.operators.sharing import lookup
 from pagetide.operators.trends import collected_days
-from pagetide.runtime import materialize_and_measure
+from pagetide.runtime import materialize, materialize_and_measure, ship_package
 
 _PARTNER = ["other_projectcode", "other_pagename"]
 _PAIR_SCHEMA = (
@@ -20,6 +21,7 @@ _PAIR_SCHEMA = (
     "correlation double, score double"
 )
 _TASKS_PER_CORE = 4
+_PIVOTS_PER_BLOCK, _MOST_PIVOTS = 4, 1_000
 
 
 def popular_series(daily: DataFrame, min_days: int = 7, top_ranks: int = TOP_RANKS) -> DataFrame:
@@ -52,15 +54,19 @@ def best_partners(
     have the same partners as the last of those. So a large group of such twins costs no more than
     a small one.
     """
+    def in_order(candidates: DataFrame) -> DataFrame:
+        order = [F.desc("score"), *_PARTNER]
+        return first_rows(candidates, PAGE, order, "partner_rank", partners).drop("score")
+
+    ship_package(series.sparkSession)
     series, seen = materialize_and_measure(series, pages=F.count("*"))
     if seen["pages"] <= block_pages:
-        return _rank_partners(series, 1, partners, min_correlation)
+        members = series.withColumn("block", F.lit(0))
+        seekers = members.withColumns({"home": F.lit(0), "floor": F.lit(min_correlation)})
+        return in_order(_search(seekers, members, partners))
 
-    compared, seen = materialize_and_measure(
-        first_rows(series, ["series"], PAGE, "twin", partners + 1), pages=F.count("*")
-    )
-    blocks = math.ceil(seen["pages"] / block_pages)
-    ranked = _rank_partners(compared, blocks, partners, min_correlation)
+    compared = materialize(first_rows(series, ["series"], PAGE, "twin", partners + 1))
+    ranked = in_order(_find_candidates(compared, block_pages, partners, min_correlation))
     inherited = (
         ranked.join(compared.where(F.col("twin") > partners), PAGE)
         .groupBy("series")
@@ -70,40 +76,79 @@ def best_partners(
     return ranked.union(heirs.select(*PAGE, F.inline("partners")))
 
 
-def _rank_partners(series: DataFrame, blocks: int, partners: int, floor: float) -> DataFrame:
-    """Hash the pages into blocks, and multiply the matrices of two blocks at a time.
+def _find_candidates(series: DataFrame, block_pages: int, partners: int, floor: float) -> DataFrame:
+    """Search each page's own block of like series, and then only the blocks that could beat that.
 
-    Only each page's best partners within such a tile leave the task, so pairs never become rows.
+    Correlation is the cosine of centred series. A block lies within some angle of its pivot, so no
+    member is nearer to a page than the pivot less that angle.
     """
-    block, other = F.col("block"), F.col("other_block")
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    tiles = (
-        series.select(*PAGE, "series", F.pmod(F.hash(*PAGE), F.lit(blocks)).alias("block"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
-        # An explicit count keeps adaptive execution from merging these small but costly groups.
-        .repartition(min(blocks * blocks, cores * _TASKS_PER_CORE), "low", "high")
-    )
-
-    def best_in_tile(key: tuple, pages: pd.DataFrame) -> pd.DataFrame:
-        pages = pages.sort_values(PAGE, ignore_index=True)
-        views = np.stack(pages["series"]).astype(float)
-        centred = views - views.mean(axis=1, keepdims=True)
-        centred /= np.linalg.norm(centred, axis=1, keepdims=True)
-        found = []
-        for own_block, partner_block in {key, key[::-1]}:
-            own = np.flatnonzero(pages["block"] == own_block)
-            others = np.flatnonzero(pages["block"] == partner_block)
-            correlation = centred[own] @ centred[others].T
-            score = np.where(own[:, None] == others, -np.inf, correlation.round(SCORE_DECIMALS))
-            best = np.argsort(-score, axis=1, kind="stable")[:, :partners]
-            row, place = np.nonzero(np.take_along_axis(score, best, axis=1) >= floor)
-            cells = row, best[row, place]
-            pairs = pages.loc[own[row], PAGE]
-            pairs[_PARTNER] = pages.loc[others[cells[1]], PAGE].to_numpy()
-            found.append(pairs.assign(correlation=correlation[cells], score=score[cells]))
-        return pd.concat(found, ignore_index=True)
-
-    candidates = tiles.groupBy("low", "high").applyInPandas(best_in_tile, _PAIR_SCHEMA)
-    order = [F.desc("score"), *_PARTNER]
-    return first_rows(candidates, PAGE, order, "partner_rank", partners).drop("score")
+    pages = series.count()
+    pivot_count = min(math.ceil(_PIVOTS_PER_BLOCK * pages / block_pages), _MOST_PIVOTS)
+    drawn = series.orderBy(F.xxhash64(*PAGE)).limit(pivot_count).select("series").collect()
+    pivots = _unit_rows([row.series for row in drawn])
+
+    @F.pandas_udf("cell int, angle double")
+    def nearest_pivot(views: pd.Series) -> pd.DataFrame:
+        angles = np.arccos((_unit_rows(views) @ pivots.T).clip(-1, 1))
+        return pd.DataFrame({"cell": angles.argmin(axis=1), "angle": angles.min(axis=1)})
+
+    placed = series.select(*PAGE, "series", nearest_pivot("series").alias("near"))
+    placed = materialize(placed.select(*PAGE, "series", "near.*"))
+    splits, radii = np.zeros(len(pivots), int), np.full(len(pivots), -np.inf)
+    for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("angle")).collect():
+        splits[cell], radii[cell] = math.ceil(size / block_pages), radius
+    cell_of_block = np.repeat(np.arange(len(pivots)), splits)
+    first, count = (F.lit(x.tolist())[F.col("cell")] for x in (splits.cumsum() - splits, splits))
+    members = placed.select(*PAGE, "series", (first + F.pmod(F.hash(*PAGE), count)).alias("block"))
+
+    seekers = members.withColumnRenamed("block", "home").withColumn("floor", F.lit(floor))
+    at_home = _search(seekers.withColumn("block", F.col("home")), members, partners)
+    at_home = materialize(at_home)
+    full = at_home.groupBy(*PAGE).agg(F.min("score").alias("least"), F.count("*").alias("found"))
+    seekers = seekers.join(full.where(F.col("found") == partners), PAGE, "left")
+    seekers = seekers.withColumn("floor", F.coalesce("least", "floor")).drop("least", "found")
+
+    @F.pandas_udf("array<int>")
+    def within_reach(views: pd.Series, floors: pd.Series) -> pd.Series:
+        gaps = np.arccos((_unit_rows(views) @ pivots.T).clip(-1, 1)) - radii
+        reaches = np.arccos((floors.to_numpy() - 10.0**-SCORE_DECIMALS).clip(-1, 1))
+        return pd.Series([np.flatnonzero(near[cell_of_block]) for near in gaps <= reaches[:, None]])
+
+    visits = seekers.withColumn("block", F.explode(within_reach("series", "floor")))
+    return at_home.union(_search(visits.where("block != home"), members, partners))
+
+
+def _unit_rows(series: Iterable[Sequence[int]]) -> np.ndarray:
+    views = np.array(list(series), float)
+    centred = views - views.mean(axis=1, keepdims=True)
+    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+
+
+def _search(seekers: DataFrame, members: DataFrame, partners: int) -> DataFrame:
+    """The best partners, down to its `floor`, of each seeker among the members of its `block`.
+
+    A task multiplies the seekers from one `home` block with one block, so pairs never become rows.
+    """
+    tile = ["home", "block"]
+    hosts = members.join(seekers.select(*tile).distinct(), "block")
+    tasks = seekers.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE
+    # An explicit count keeps adaptive execution from merging these small but costly groups.
+    tiles = seekers.unionByName(hosts, allowMissingColumns=True).repartition(tasks, *tile)
+    return tiles.groupBy(*tile).applyInPandas(lambda t: _best_in_tile(t, partners), _PAIR_SCHEMA)
+
+
+def _best_in_tile(pages: pd.DataFrame, partners: int) -> pd.DataFrame:
+    seekers, hosts = pages.dropna(subset="floor"), pages[pages["floor"].isna()].sort_values(PAGE)
+    correlation = _unit_rows(seekers["series"]) @ _unit_rows(hosts["series"]).T
+    score = correlation.round(SCORE_DECIMALS)
+    names = pd.MultiIndex.from_frame
+    itself = names(hosts[PAGE]).get_indexer(names(seekers[PAGE]))
+    score[itself >= 0, itself[itself >= 0]] = -np.inf
+    last_place = max(len(hosts) - partners, 0)
+    least = np.maximum(np.partition(score, last_place, axis=1)[:, last_place], seekers["floor"])
+    better, tied = score > least.to_numpy()[:, None], score == least.to_numpy()[:, None]
+    room = partners - better.sum(axis=1, keepdims=True)
+    cells = np.nonzero(better | tied & (tied.cumsum(axis=1) <= room))
+    pairs = seekers[PAGE].iloc[cells[0]].reset_index(drop=True)
+    pairs[_PARTNER] = hosts[PAGE].iloc[cells[1]].to_numpy()
+    return pairs.assign(correlation=correlation[cells], score=score[cells])

@@ -1,22 +1,16 @@
 """Iterative graph algorithms. Every pass is saved, so a lost executor costs one pass."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.sharing import lookup
-from pagetide.runtime import scratch_folder, stage
+from pagetide.runtime import Save, materialize, materialize_and_measure
 
 
-def _save_pass(rows: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
-    """Write a pass to the shared folder, and count its unfinished rows on the way.
-
-    A checkpoint would hand Spark's size estimate on to the next pass. Every self-join squares that
-    number, until computing it takes longer than the join. A written table has its true size.
-    """
-    observation = Observation()
-    observed = rows.observe(observation, F.count_if(unfinished).alias("unfinished"))
-    saved = stage(observed, scratch_folder(rows.sparkSession, "graph-pass"))
-    return saved, observation.get["unfinished"]
+def _save_pass(rows: DataFrame, unfinished: Column, save: Save) -> tuple[DataFrame, int]:
+    """Write a pass to the shared folder, and count its unfinished rows on the way."""
+    saved, seen = materialize_and_measure(rows, save, unfinished=F.count_if(unfinished))
+    return saved, seen["unfinished"]
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -31,7 +25,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
     open_before = None
     while True:
-        known, still_open = _save_pass(paths, ~F.col("ended"))
+        known, still_open = _save_pass(paths, ~F.col("ended"), materialize)
         if still_open in (0, open_before):
             return known
         paths, open_before = known, still_open
@@ -53,7 +47,7 @@ def _extend(paths: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, save: Save = materialize) -> DataFrame:
     """Give all nodes joined by `edges` (`node`, `other`) the same `component`.
 
     In every pass, each node merges into whichever of itself and its neighbours hashes lowest.
@@ -65,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(node != other).select(both_ways)
     merges = []
     while True:
-        links, remaining = _save_pass(links, F.lit(True))
+        links, remaining = _save_pass(links, F.lit(True), save)
         if not remaining:
             break
         merges.append(_choose_merges(links, len(merges)))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pagetide.operators.sharing import fence
 
 TOP_RANKS = 200
-# At eight bytes a rank, hourly lists of this length take 35 MB for each year of the archive.
-_BROADCAST_RANKS = 500
+# The most view counts that are broadcast for one period, and for all together: 64 MB.
+_BROADCAST_RANKS, _BROADCAST_COUNTS = 500, 8_000_000
 
 
 def _ranked_counts(
@@ -44,14 +44,16 @@ def top_pages(
     limit: int | None = TOP_RANKS,
     period: str = "period_start",
     name: str = "period_rank",
+    periods: int = 0,
 ) -> DataFrame:
     """The most viewed rows of every calendar `period`, with all ties and their dense rank.
 
     Short lists send each period's leading counts to the totals, which are not shuffled again.
+    Decades of days fit into that broadcast; for hours, give the number of `periods`. The totals
+    are read twice, so they should be stored or else be behind a `sharing.fence`.
     """
-    if limit is None or limit > _BROADCAST_RANKS:
+    if limit is None or limit > _BROADCAST_RANKS or limit * periods > _BROADCAST_COUNTS:
         return dense_ranked(totals, [period], name, limit)
-    totals = fence(totals)
     descending = F.sort_array(F.collect_list("pageviews"), asc=False).alias("leading")
     leading = _ranked_counts(totals, [period], name, limit).groupBy(period).agg(descending)
     rank = F.array_position("leading", F.col("pageviews")).cast("int")
@@ -62,6 +64,11 @@ def top_pages(
     )
 
 
+def top_hourly_pages(stored: DataFrame, limit: int | None = TOP_RANKS) -> DataFrame:
+    """`top_pages` of stored hourly totals, whose hours are counted first."""
+    return top_pages(stored, limit, periods=stored.select("period_start").distinct().count())
+
+
 def first_rows(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], name: str, limit: int
 ) -> DataFrame:

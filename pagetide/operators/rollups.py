@@ -95,15 +95,13 @@ def all_granularities(hourly: DataFrame) -> DataFrame:
     return stacked
 
 
-def daily_views(counts: DataFrame) -> DataFrame:
+def daily_views(cleaned: DataFrame) -> DataFrame:
     """`pageviews` per `view_date` and page, with a bit in `hour_mask` for each hour it was seen in.
 
     The masks tell which hours were collected at all, without a second pass over the lines.
     """
     return fence(
-        with_clean_titles(counts)
-        .groupBy(date_of("hour_start"), *PAGE)
-        .agg(
+        cleaned.groupBy(date_of("hour_start"), *PAGE).agg(
             F.sum("pageviews").alias("pageviews"),
             F.bit_or(hour_bit(F.col("hour_start"))).alias("hour_mask"),
         )

@@ -2,7 +2,7 @@
 
 A *document* is one row of the hourly totals. Its tokens depend on its title alone, so the work is
 done on a *corpus* with one row per title: `pagename`, the number of `documents` that carry it,
-their `pageviews`, and its `raw_tokens` and `tokens`.
+and its `raw_tokens` and `tokens`.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ from pagetide.functions.tokens import (
 )
 from pagetide.operators.rollups import hourly_rows
 from pagetide.operators.sharing import fence, gather, lookup
-from pagetide.runtime import materialize, stage
+from pagetide.runtime import Save, materialize
 
 
 @cache
@@ -45,23 +45,15 @@ def vocabulary(titles: DataFrame) -> DataFrame:
     )
 
 
-def title_corpus(hourly: DataFrame, location: str | None = None) -> DataFrame:
-    """The corpus of some hourly totals.
-
-    Fitting and scoring both read it, so it is stored: in `location`, or else as a checkpoint.
-    """
-    corpus = _corpus(hourly, F.count("*"))
-    return stage(corpus, location) if location else materialize(corpus)
-
-
-def corpus_of_days(daily: DataFrame) -> DataFrame:
-    """The same corpus from `rollups.daily_views`, for jobs that need no hourly rows otherwise."""
-    return materialize(_corpus(daily, hourly_rows()))
+def title_corpus(hourly: DataFrame, save: Save = materialize) -> DataFrame:
+    """The corpus of some hourly totals. Fitting and scoring both read it, so it is saved."""
+    return save(with_tokens(hourly.groupBy("pagename").agg(F.count("*").alias("documents"))))
 
 
-def _corpus(totals: DataFrame, documents: Column) -> DataFrame:
-    views = F.sum("pageviews").alias("pageviews")
-    return with_tokens(totals.groupBy("pagename").agg(documents.alias("documents"), views))
+def corpus_of_days(daily: DataFrame, save: Save = materialize) -> DataFrame:
+    """The same corpus from `rollups.daily_views`, with the `pageviews` of each title."""
+    totals = hourly_rows().alias("documents"), F.sum("pageviews").alias("pageviews")
+    return save(with_tokens(daily.groupBy("pagename").agg(*totals)))
 
 
 def term_counts(titles: DataFrame) -> DataFrame:

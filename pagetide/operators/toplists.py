@@ -66,7 +66,7 @@ def rolling_top(daily: DataFrame, span_days: int = 7, limit: int = TOP_RANKS) ->
         .groupBy("view_date", *PAGE)
         .agg(*measures())
     )
-    return top_pages(spans, limit, "view_date", "week_rank")
+    return top_pages(fence(spans), limit, "view_date", "week_rank")
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -112,22 +112,57 @@ def hourly_spikes(
     )
 
 
+def views_after(hours: int) -> Column:
+    """Context for `hourly_spikes`: a page's views some clock hours later or earlier, 0 if none."""
+    return F.zeroifnull(F.sum("pageviews").over(page_hours(hours, hours)))
+
+
+def collected_around(hourly: DataFrame, first: int, last: int) -> DataFrame:
+    """For every `period_start`, which of the hours `first` to `last` after it were `collected`."""
+    offset = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("offset")
+    offsets = hourly.select("period_start").distinct().select("period_start", offset)
+    origin = (F.col("period_start") - F.lit(ONE_HOUR) * F.col("offset")).alias("period_start")
+    return offsets.groupBy(origin).agg(F.sort_array(F.collect_list("offset")).alias("collected"))
+
+
 def monthly_views_without_blips(hourly: DataFrame, factor: int = SPIKE_FACTOR) -> DataFrame:
-    """Monthly `pageviews` in which a blip counts only its baseline, the rest as `blip_pageviews`.
+    """Monthly `pageviews` in which a blip counts only its level, the rest as `blip_pageviews`.
 
-    A blip is a spike that falls back by `factor` in the very next hour, which must have been
-    collected. Readers' interest does not end so abruptly.
+    A blip is one hour or two adjacent ones that reach the size of a spike, each with `factor` times
+    the page's level and the views of the hours on either side. The hour after must have been
+    collected. Readers' interest does not end so abruptly. The level is the median over the
+    collected hours among the 24 before, so earlier blips do not raise it.
     """
     hourly = fence(hourly.drop("bytes"))
     views, hour = F.col("pageviews"), F.col("period_start")
-    # One row per calendar hour.
-    followed = F.broadcast(hourly.select((hour - ONE_HOUR).alias("period_start")).distinct())
-    next_views = F.zeroifnull(F.sum(views).over(page_hours(1, 1)))
+    busy = (
+        hourly.withColumn("peak", F.max(views).over(Window.partitionBy(*PAGE)))
+        .where(F.col("peak") >= SPIKE_VIEWS / 2)
+        .withColumn("hour", hour_number(hour))
+        .withColumn("nearby", F.array(*(exact(views_after(offset)) for offset in range(-2, 3))))
+        .withColumn("earlier", F.collect_list(views).over(page_hours(-_BASELINE_HOURS, -1)))
+    )
+    known_hours = F.size(F.filter("collected", lambda offset: offset < 0))
+    absences = F.array_repeat(F.lit(0).cast("bigint"), known_hours - F.size("earlier"))
+    level = F.get(F.sort_array(F.concat("earlier", absences)), ((known_hours - 1) / 2).cast("int"))
+
+    def is_blip(first: int, last: int) -> Column:
+        offsets = first - 1, first, last, last + 1
+        before, start, end, after = (F.col("nearby")[offset + 2] for offset in offsets)
+        return (
+            F.array_contains("collected", last + 1)
+            & ((start if first == last else start + end) >= SPIKE_VIEWS)
+            & (F.least(start, end) > 0)
+            & (F.least(start, end) >= F.greatest(before, after, "level") * factor)
+        )
+
     blips = (
-        hourly_spikes(hourly, factor=factor, next_views=next_views)
-        .where(exact(F.col("next_views")) * factor <= views)
-        .join(followed, "period_start", "left_semi")
-        .select(hour, *PAGE, (views - F.ceil("baseline")).alias("excess"))
+        lookup(busy, collected_around(hourly, -_BASELINE_HOURS, 2), ["period_start"])
+        .where(known_hours >= _FEWEST_BASELINE_HOURS)
+        .withColumn("level", level)
+        .transform(fence)
+        .where(is_blip(0, 0) | is_blip(-1, 0) | is_blip(0, 1))
+        .select(hour, *PAGE, (views - F.col("level")).alias("excess"))
     )
     excess = F.zeroifnull(F.sum("excess"))
     return (

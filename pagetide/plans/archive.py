@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.jobs.ingest import QUARANTINE
 from pagetide.operators.archive import audit_files, daily_delays, gaps, periods_of_files
 from pagetide.operators.counts import LINE_FIELDS, rejected_lines
-from pagetide.plans.inputs import open_store, read_counts
-from pagetide.sources.tables import read_count_lines, read_table
+from pagetide.plans.inputs import open_store, read_counts, read_lines
 
 
 def parse_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,23 +19,23 @@ def rejected_count_lines(
     """Every line that cannot be loaded and why, as written to a quarantine table."""
     store = open_store(spark, keep_in)
     with store.transaction() as transaction:
-        transaction.replace(QUARANTINE, rejected_lines(read_count_lines(spark, data_dir)))
+        transaction.replace(QUARANTINE, rejected_lines(read_lines(spark, data_dir)))
     return store.read(QUARANTINE)
 
 
 def file_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour, day, month and year that each file's name stands for."""
-    return periods_of_files(read_table(spark, data_dir, "count_lines"))
+    return periods_of_files(read_lines(spark, data_dir, for_parsing=False))
 
 
 def count_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's good, bad and repeated lines, and whether a strict load would take it."""
-    return audit_files(read_table(spark, data_dir, "count_lines"))
+    return audit_files(read_lines(spark, data_dir, for_parsing=False))
 
 
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's files arrived, to judge how long to wait before publishing a day."""
-    return daily_delays(read_table(spark, data_dir, "count_lines"))
+    return daily_delays(read_lines(spark, data_dir, for_parsing=False))
 
 
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:

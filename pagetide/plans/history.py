@@ -1,5 +1,7 @@
 """Queries that replay the archive's deliveries through the jobs that maintain stored tables."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,34 +9,49 @@ from pagetide.functions.periods import Granularity
 from pagetide.jobs.incremental import ROLLUPS, merge_new_files
 from pagetide.jobs.resends import apply_resent_files
 from pagetide.jobs.restatement import backfill_daily_lists, is_late
+from pagetide.jobs.retention import apply_retention, retained_totals
 from pagetide.jobs.running_totals import DAILY_TOTALS
 from pagetide.operators.rollups import PAGE, date_of, with_calendar_fields
-from pagetide.plans.inputs import open_store
+from pagetide.plans.inputs import open_store, read_lines
 from pagetide.runtime import materialize
 from pagetide.sources.deliveries import TableArchive
-from pagetide.sources.tables import read_table
 
 
 def _lines_and_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = read_table(spark, data_dir, "count_lines")
+    lines = read_lines(spark, data_dir, for_parsing=False)
     return lines, materialize(TableArchive(lines).deliveries())
 
 
-def incremental_rollup_merge(
-    spark: SparkSession, data_dir: str, runs: int = 3, keep_in: str | None = None
-) -> DataFrame:
-    """The stored monthly totals after loading the archive in several runs, in delivery order."""
+def _growing_archive(spark: SparkSession, data_dir: str, runs: int) -> Iterator[TableArchive]:
+    """The archive as it was at the end of each of some equal shares of its delivery times."""
     lines, deliveries = _lines_and_deliveries(spark, data_dir)
     shares = [run / runs for run in range(1, runs + 1)]
     ends = F.percentile_approx("delivered_at", shares).cast("array<string>")
     (cutoffs,) = deliveries.select("delivered_at").distinct().agg(ends).first()
-    store = open_store(spark, keep_in)
     for cutoff in cutoffs or []:
-        so_far = TableArchive(lines, deliveries.where(F.col("delivered_at") <= cutoff))
+        yield TableArchive(lines, deliveries.where(F.col("delivered_at") <= cutoff))
+
+
+def incremental_rollup_merge(
+    spark: SparkSession, data_dir: str, runs: int = 3, keep_in: str | None = None
+) -> DataFrame:
+    """The stored monthly totals after loading the archive in several runs, in delivery order."""
+    store = open_store(spark, keep_in)
+    for so_far in _growing_archive(spark, data_dir, runs):
         merge_new_files(so_far, store, hourly_layout=Granularity.DAY)
     return with_calendar_fields(store.read(ROLLUPS[Granularity.MONTH]), Granularity.MONTH)
 
 
+def archive_retention_job(
+    spark: SparkSession, data_dir: str, runs: int = 3, keep_in: str | None = None
+) -> DataFrame:
+    """What is kept by hour, day and month after applying the retention policy in several runs."""
+    store = open_store(spark, keep_in)
+    for so_far in _growing_archive(spark, data_dir, runs):
+        apply_retention(so_far, store)
+    return retained_totals(store).select("granularity", "period_start", *PAGE, "pageviews", "bytes")
+
+
 def replace_resent_files(
     spark: SparkSession, data_dir: str, keep_in: str | None = None
 ) -> DataFrame:

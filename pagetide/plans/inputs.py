@@ -2,27 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.functions.periods import Granularity
+from pagetide.functions.periods import ALL_DAYS, DayRange, Granularity
+from pagetide.jobs.date_range import CountSource
 from pagetide.operators.counts import accepted_counts
-from pagetide.operators.rollups import daily_views, page_totals
+from pagetide.operators.rollups import daily_views
 from pagetide.runtime import scratch_folder
 from pagetide.sources.store import TableStore
-from pagetide.sources.tables import read_count_lines
+
+
+class DataFolder(str):
+    """The location of a query's tables, with its counts limited to some `days` or read elsewhere.
+
+    Every named query takes one in place of a plain location. `counts` is any `CountSource` folder.
+    """
+
+    days: DayRange
+    counts: str
+
+    def __new__(cls, location: str, days: DayRange = ALL_DAYS, counts: str | None = None):
+        folder = super().__new__(cls, location)
+        folder.days, folder.counts = days, counts or str(location)
+        return folder
+
+
+def _source(spark: SparkSession, data_dir: str) -> CountSource:
+    folder = data_dir if isinstance(data_dir, DataFolder) else DataFolder(data_dir)
+    return CountSource(spark, folder.counts, folder.days)
+
+
+def read_lines(spark: SparkSession, data_dir: str, for_parsing: bool = True) -> DataFrame:
+    """The archive's unparsed lines. For parsing, a small table is first dealt to all cores."""
+    return _source(spark, data_dir).lines(for_parsing)
 
 
 def read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines of the archive, with their titles as requested."""
-    return accepted_counts(read_count_lines(spark, data_dir))
+    return accepted_counts(read_lines(spark, data_dir))
 
 
 def read_totals(spark: SparkSession, data_dir: str, granularity: Granularity) -> DataFrame:
     """The archive's page totals at one granularity."""
-    return page_totals(read_counts(spark, data_dir), granularity)
+    return _source(spark, data_dir).totals(granularity)
+
+
+def most_hours(spark: SparkSession, data_dir: str) -> int:
+    """An upper bound for the number of the archive's hours, found without reading a line."""
+    return _source(spark, data_dir).most_hours()
 
 
 def read_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's views per day and page, with the hours in which each page was seen."""
-    return daily_views(read_counts(spark, data_dir))
+    return daily_views(_source(spark, data_dir).cleaned_counts())
 
 
 def open_store(spark: SparkSession, keep_in: str | None) -> TableStore:

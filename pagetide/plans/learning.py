@@ -17,10 +17,13 @@ def title_clusters(spark: SparkSession, data_dir: str, keep_in: str | None = Non
     return clustered.select("pagename", "cluster_id", "pageviews")
 
 
-def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten topics learned from title tokens, with their terms and their views from day to day."""
+def title_topics(
+    spark: SparkSession, data_dir: str, topic_count: int = 10, keep_in: str | None = None
+) -> DataFrame:
+    """Topics learned from title tokens, with their terms and their views from day to day."""
     daily = materialize(read_daily_views(spark, data_dir))
-    return topics.daily_topic_views(daily, topics.main_topics(corpus_of_days(daily)))
+    learned = topics.main_topics(corpus_of_days(daily), open_store(spark, keep_in), topic_count)
+    return topics.daily_topic_views(daily, learned)
 
 
 def title_language_classifier(
@@ -53,4 +56,5 @@ def trend_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def spike_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spike in the counts or the log, put down to readers, a robot or an attack."""
     hourly = read_totals(spark, data_dir, Granularity.HOUR)
-    return causes.explain_spikes(hourly, read_table(spark, data_dir, "access_log"))
+    logs = (read_table(spark, data_dir, name) for name in ("access_log", "trace_log"))
+    return causes.explain_spikes(hourly, *logs)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.operators import matching, redirects, typos
 from pagetide.operators.ranking import top_pages
+from pagetide.operators.sharing import fence
 from pagetide.plans.inputs import read_counts
 from pagetide.sources.tables import read_table
 
@@ -56,7 +57,7 @@ def top_pages_redirects_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly top 200 articles, with the views of redirects credited to their targets."""
     counts = read_counts(spark, data_dir)
     views = redirects.article_views(counts, *_dump_and_redirects(spark, data_dir))
-    return top_pages(views, period="month_start", name="month_rank")
+    return top_pages(fence(views), period="month_start", name="month_rank")
 
 
 def page_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pagetide.operators import requests
 from pagetide.operators.counts import LINE_FIELDS, check_lines
 from pagetide.operators.ranking import top_pages
 from pagetide.operators.rollups import PAGE, date_of
+from pagetide.operators.sharing import fence
 from pagetide.plans.inputs import read_counts
 from pagetide.runtime import scratch_folder
 from pagetide.sources.count_files import read_count_files
@@ -52,7 +53,8 @@ def request_floods(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_pages_without_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's daily top 200 as readers made it: each request once, and none from a flood."""
     views = requests.views_outside_floods(read_table(spark, data_dir, "access_log"))
-    return top_pages(views.where(F.col("pageviews") > 0), period="view_date", name="day_rank")
+    read = fence(views.where(F.col("pageviews") > 0))
+    return top_pages(read, period="view_date", name="day_rank")
 
 
 def log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pagetide.operators import hashing, terms
 from pagetide.operators.ranking import top_pages
 from pagetide.operators.rollups import PAGE
 from pagetide.operators.search import search_titles
+from pagetide.operators.sharing import fence
 from pagetide.operators.similarity import nearest_titles
 from pagetide.operators.spellings import distinct_titles
 from pagetide.plans.inputs import open_store, read_counts, read_daily_views, read_totals
@@ -36,16 +37,13 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each term of every hourly page row."""
-    weighted = terms.weighted_documents(_hourly(spark, data_dir).drop("bytes"))
+    weighted = terms.weighted_documents(_hourly(spark, data_dir).select("period_start", *PAGE))
     return weighted.select(F.col("period_start").alias("hour_start"), *PAGE, "term", "tf", "weight")
 
 
 def tfidf_hashed(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store hashed count and TF-IDF vectors for all hourly rows, and list them title by title."""
-    hourly = materialize(_hourly(spark, data_dir))
-    corpus = terms.title_corpus(hourly)
-    with open_store(spark, keep_in).transaction() as transaction:
-        titles = features.write_all_features(transaction, hourly, corpus)
+    titles = features.publish_all_features(_hourly(spark, data_dir), open_store(spark, keep_in))
     return hashing.weights_by_term(titles)
 
 
@@ -83,7 +81,7 @@ def tfidf_score_new_day(
 def top_terms_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title terms on the first 200 ranks of every day, by the views of their pages."""
     term_views = terms.daily_term_views(read_daily_views(spark, data_dir))
-    return top_pages(term_views, period="view_date", name="term_rank")
+    return top_pages(fence(term_views), period="view_date", name="term_rank")
 
 
 def title_search(
@@ -97,5 +95,5 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every title in a monthly top list, the five titles most like it by TF-IDF."""
     daily = materialize(read_daily_views(spark, data_dir))
     month = Granularity.MONTH.start(F.col("view_date")).alias("period_start")
-    monthly = daily.groupBy(month, *PAGE).agg(F.sum("pageviews").alias("pageviews"))
+    monthly = fence(daily.groupBy(month, *PAGE).agg(F.sum("pageviews").alias("pageviews")))
     return nearest_titles(terms.term_weights(terms.corpus_of_days(daily)), top_pages(monthly))

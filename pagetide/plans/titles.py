@@ -8,6 +8,7 @@ from pagetide.functions.titles import clean_title, decode_title, is_decodable
 from pagetide.operators import spellings
 from pagetide.operators.ranking import top_pages
 from pagetide.operators.rollups import date_of
+from pagetide.operators.sharing import fence
 from pagetide.plans.inputs import read_counts
 from pagetide.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def blank_title_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_decoded_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly top 200 by readable Unicode title, in which non-Latin pages stay apart."""
     monthly = spellings.readable_totals(read_counts(spark, data_dir), Granularity.MONTH)
-    return top_pages(monthly).select(
+    return top_pages(fence(monthly)).select(
         date_of("period_start", "month_start"),
         "projectcode",
         F.col("pagename").alias("page_title"),

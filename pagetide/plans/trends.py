@@ -7,6 +7,7 @@ from pagetide.functions.periods import Granularity
 from pagetide.operators import correlation, toplists, trends
 from pagetide.operators.ranking import top_pages
 from pagetide.operators.rollups import PAGE
+from pagetide.operators.sharing import fence
 from pagetide.operators.terms import daily_term_views
 from pagetide.plans.inputs import read_daily_views, read_totals
 
@@ -38,19 +39,19 @@ def hourly_view_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pages_without_blips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly top 200 with one-hour spikes levelled, so that an attack cannot buy a place."""
+    """The monthly top 200 with brief spikes levelled, so that an attack cannot buy a place."""
     monthly = trends.monthly_views_without_blips(read_totals(spark, data_dir, Granularity.HOUR))
-    return top_pages(monthly, period="month_start", name="month_rank")
+    return top_pages(fence(monthly), period="month_start", name="month_rank")
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's top 200 against the day before: entries, exits, climbers and fallers."""
-    return toplists.movers(top_pages(read_totals(spark, data_dir, Granularity.DAY)))
+    return toplists.movers(top_pages(fence(read_totals(spark, data_dir, Granularity.DAY))))
 
 
 def top_list_streaks(spark: SparkSession, data_dir: str, limit: int = 25) -> DataFrame:
     """The unbroken runs of days that a page stays near the top: favourites and one-day wonders."""
-    return toplists.streaks(top_pages(read_totals(spark, data_dir, Granularity.DAY), limit))
+    return toplists.streaks(top_pages(fence(read_totals(spark, data_dir, Granularity.DAY)), limit))
 
 
 def rolling_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:

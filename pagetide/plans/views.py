@@ -14,9 +14,9 @@ from pagetide.operators.rollups import (
     with_calendar_fields,
 )
 from pagetide.operators.search import page_history
-from pagetide.plans.inputs import open_store, read_totals
+from pagetide.operators.sharing import fence
+from pagetide.plans.inputs import most_hours, open_store, read_lines, read_totals
 from pagetide.sources.store import Table
-from pagetide.sources.tables import read_table
 
 ALL_TOTALS = Table("page_totals", f"granularity string, {TOTALS_SCHEMA}", ("granularity",))
 
@@ -26,7 +26,9 @@ def _views(spark: SparkSession, data_dir: str, granularity: Granularity) -> Data
 
 
 def _top(spark: SparkSession, data_dir: str, granularity: Granularity) -> DataFrame:
-    return with_calendar_fields(top_pages(read_totals(spark, data_dir, granularity)), granularity)
+    totals = fence(read_totals(spark, data_dir, granularity))
+    periods = most_hours(spark, data_dir) if granularity is Granularity.HOUR else 0
+    return with_calendar_fields(top_pages(totals, periods=periods), granularity)
 
 
 def views_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,7 @@ def page_lookup(
     title: str = "First_Lanterns+of%20the_floating_harbor",
 ) -> DataFrame:
     """The hourly history of one page, named in any spelling, with its first hour marked."""
-    history = page_history(read_table(spark, data_dir, "count_lines"), projectcode, title)
+    history = page_history(read_lines(spark, data_dir, for_parsing=False), projectcode, title)
     hour_start = F.col("period_start").alias("hour_start")
     return history.select(hour_start, *PAGE, "pageviews", "bytes", "is_first")
 

@@ -1,10 +1,15 @@
 """The Spark session, the shared scratch folder, and running independent actions side by side."""
 
+import io
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+import weakref
+import zipfile
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,9 +20,12 @@ from pyspark.sql.types import StructType
 from pagetide.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ACTIONS_AT_ONCE = 16
 
 Save = Callable[[DataFrame], DataFrame]
 
+_shipping, _contexts_with_package = threading.Lock(), weakref.WeakSet()
+
 
 def get_session(app_name: str = "pagetide") -> SparkSession:
     """The active session, or a new one. Master and sizing come from `spark-submit`."""
@@ -49,35 +57,65 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
-    checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and compute some named aggregates of the rows in the same job."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once, for tasks that run its Python functions."""
+    package = Path(__file__).parent
+    with _shipping:
+        if spark.sparkContext in _contexts_with_package or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for path in (*package.rglob("*.py"), *package.rglob("*.txt")):
+                archive.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.create_file("pagetide-workers.zip", content.getvalue())
+        spark.sparkContext.addPyFile(folder / "pagetide-workers.zip")
+        _contexts_with_package.add(spark.sparkContext)
 
 
-def stage(rows: DataFrame, location: str) -> DataFrame:
+def stage(rows: DataFrame, location: str, compression: str | None = None) -> DataFrame:
     """Write `rows` to a new Parquet table, and return the written rows."""
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def keep(rows: DataFrame, purpose: str) -> DataFrame:
-    """Stage `rows` in the shared folder, for a result that its caller reads later."""
+def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
+    """Stage `rows` in the shared folder, for a result that is read after its query has returned.
+
+    Unlike a checkpoint, the table can be read column by column and has its true size in plans.
+    """
     return stage(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def materialize_in_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `materialize`, with a bucket per core, so that joins on `keys` move only the other side.
+
+    The catalog has the table just for as long as it takes to resolve it.
+    """
+    spark, name = rows.sparkSession, f"pagetide_{uuid.uuid4().hex}"
+    buckets = spark.sparkContext.defaultParallelism
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def materialize_and_measure(
+    rows: DataFrame, save: Save = materialize, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Save `rows`, and compute some named aggregates of them in the same job."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return save(rows.observe(observation, *named)), observation.get
+
+
 @contextmanager
-def staging_area(spark: SparkSession) -> Iterator[Save]:
+def staging_area(spark: SparkSession, compression: str | None = None) -> Iterator[Save]:
     """A function that stages rows in the shared folder. Its tables go when the block ends."""
     with Folder(spark, checkpoint_folder(spark)).workspace() as work:
-        yield lambda rows: stage(rows, work / uuid.uuid4().hex[:12])
+        yield lambda rows: stage(rows, work / uuid.uuid4().hex[:12], compression)
 
 
 @contextmanager
@@ -94,6 +132,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [run.result() for run in runs]
+
+
+keep = materialize

@@ -1,12 +1,15 @@
 """Hourly count files: plain or gzipped text, one line per page, with the hour in the file name."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.periods import count_file_name, utc_time
+from pagetide.functions.periods import ALL_DAYS, DayRange, count_file_name, file_hour, utc_time
 from pagetide.operators.counts import LINE_FIELDS
+from pagetide.runtime import run_together
 from pagetide.sources.files import Folder, arriving_files, scanned_bytes
 
 _TEXT_SCHEMA = "value string"
@@ -31,9 +34,17 @@ def _as_lines(text: DataFrame, large_bytes: int) -> DataFrame:
     return text.where(~large).select(*columns).union(dealt_out)
 
 
-def read_count_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of all files under `paths`, with `file_path` and `delivered_at`."""
+def read_count_files(
+    spark: SparkSession, paths: str | Sequence[str], days: DayRange = ALL_DAYS
+) -> DataFrame:
+    """The lines of the files under `paths`, with `file_path` and `delivered_at`.
+
+    With a range of `days`, files whose names lie outside it are never opened.
+    """
     text = spark.read.schema(_TEXT_SCHEMA).text(paths, recursiveFileLookup=True)
+    if days != ALL_DAYS:
+        named = days.holds(file_hour(F.col("_metadata.file_name")))
+        return _as_lines(text.where(named), _LARGE_GZIP_BYTES)
     fair_share = scanned_bytes(text) // spark.sparkContext.defaultParallelism
     return _as_lines(text, max(fair_share, _LARGE_GZIP_BYTES))
 
@@ -49,18 +60,26 @@ def stream_count_files(
 def write_count_files(counts: DataFrame, location: str) -> list[str]:
     """Write counts as one gzip file per hour, in project and title order, and return the paths.
 
-    A file appears only once it is complete, and takes the place of an earlier one of its name.
+    A large hour is sorted and compressed by several tasks, and its file is their gzip members in
+    order. It appears only once it is complete, and takes the place of an earlier one of its name.
     """
     lines = (
         counts.withColumn("name", count_file_name(F.col("hour_start")))
-        .repartition("name")
-        .sortWithinPartitions("name", "projectcode", "pagename")
+        .orderBy("name", "projectcode", "pagename")
         .select("name", F.concat_ws(" ", *LINE_FIELDS))
     )
     folder = Folder(counts.sparkSession, location)
     with folder.workspace() as work:
         lines.write.partitionBy("name").text(work.location, compression="gzip")
-        parts = {part.split("/")[0].removeprefix("name="): part for part in work.find("*/part-*")}
-        for name, part in parts.items():
-            folder.move_in(work / part, name, replace=True)
-    return [folder / name for name in parts]
+        members = defaultdict(list)
+        for part in work.find("*/part-*"):
+            members[part.split("/")[0].removeprefix("name=")].append(part)
+
+        def publish(name: str) -> None:
+            whole, *more = members[name]
+            if more:
+                work.create_file(whole := name, b"", followed_by=members[name])
+            folder.move_in(work / whole, name, replace=True)
+
+        run_together(counts.sparkSession, *(partial(publish, name) for name in members))
+    return [folder / name for name in members]

@@ -12,7 +12,6 @@ TOP_LIST_FILE = "top_pages.csv"
 
 # RFC 4180: quotes are doubled, and white space belongs to the value.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -20,13 +19,16 @@ _DIALECT = {
 
 
 def write_single_csv(rows: DataFrame, location: str, name: str, order: Sequence[str]) -> None:
-    """Write a report-sized result as one sorted file that replaces its last version in one step."""
+    """Write a result as one sorted file that replaces its last version in one step.
+
+    Ranges of it are sorted and formatted side by side. Only joining their bytes is serial.
+    """
     folder = Folder(rows.sparkSession, location)
-    in_order = rows.repartition(1).sortWithinPartitions(*order)
+    header = ",".join(rows.columns) + "\n"
     with folder.workspace() as work:
-        in_order.write.options(**_DIALECT).csv(work.location)
-        (part,) = work.find("part-*")
-        folder.move_in(work / part, name, replace=True)
+        rows.orderBy(*order).write.options(**_DIALECT).csv(work.location)
+        work.create_file(name, header.encode(), followed_by=work.find("part-*"))
+        folder.move_in(work / name, name, replace=True)
 
 
 def write_top_list(top: DataFrame, granularity: Granularity, location: str) -> None:
@@ -35,17 +37,22 @@ def write_top_list(top: DataFrame, granularity: Granularity, location: str) -> N
     write_single_csv(with_calendar_fields(top, granularity), location, TOP_LIST_FILE, order)
 
 
-def read_top_list(spark: SparkSession, granularity: Granularity, location: str) -> DataFrame:
-    """Ranked totals from a top-list file or its folder. A wrong header or row is an error.
+def read_single_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The rows of a CSV file with a header, or of its folder. A wrong header or row is an error.
 
     A leading byte-order mark is skipped, and empty text stays the empty string.
     """
+    strict = {"header": True, "mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.csv(location, schema, **strict, **_DIALECT).fillna("")
+
+
+def read_top_list(spark: SparkSession, granularity: Granularity, location: str) -> DataFrame:
+    """Ranked totals from a top-list file or its folder."""
     text = ["pagename", "projectcode", *granularity.field_names]
     schema = ", ".join(f"{name} string" for name in text)
     schema += f", bytes bigint, pageviews bigint, {granularity.rank_column} int"
     return (
-        spark.read.csv(location, schema, mode="FAILFAST", enforceSchema=False, **_DIALECT)
-        .fillna("", ["pagename", "projectcode"])
+        read_single_csv(spark, location, schema)
         .withColumn("period_start", granularity.start_from_fields())
         .withColumnRenamed(granularity.rank_column, "period_rank")
         .select("period_start", "projectcode", "pagename", "bytes", "pageviews", "period_rank")

@@ -6,10 +6,10 @@ A *delivery* is one arrival of one file, identified by `file_path` and `delivere
 import re
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.periods import utc_time
 from pagetide.operators.sharing import broadcast_if_small
 from pagetide.sources.count_files import read_count_files
 from pagetide.sources.files import Folder
@@ -34,11 +34,10 @@ class FolderArchive:
         self._folder = Folder(spark, location)
 
     def deliveries(self) -> DataFrame:
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self._folder.location).select(
-            F.substr("path", F.lit(len(self._folder.location) + 2)).alias("file_path"),
-            utc_time(F.col("modificationTime")).alias("delivered_at"),
-        )
+        # Spark's readers skip files without bytes, but an empty resend replaces a file too.
+        times = self._folder.modification_times()
+        columns = [pa.array(times, pa.string()), pa.array(times.values(), pa.timestamp("ms"))]
+        return self._spark.createDataFrame(pa.table(columns, DELIVERY), DELIVERY_SCHEMA)
 
     def lines(self, deliveries: DataFrame) -> DataFrame:
         # Spark's reader takes a list of paths, and reads each of them as a glob pattern.

@@ -1,4 +1,11 @@
-"""The page dump as tab-separated UTF-8 text: no header, no quoting, and null as an empty field."""
+"""The page dump as tab-separated UTF-8 text: no header, no quoting, and null as an empty field.
+
+A *layout* names the fields of a line in order, with commas between them. Fields that are no columns
+of the page table are skipped. If there is no `projectcode`, each file must come with its own.
+"""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +13,17 @@ from pyspark.sql.types import BooleanType, DataType, StringType, StructType
 
 from pagetide.functions.numbers import parse_integer
 from pagetide.operators.sharing import fence
+from pagetide.runtime import no_rows
 from pagetide.sources.tables import SCHEMAS
 
+# The fields of a dump of all projects, and those that a single site exports.
+COMBINED_LAYOUT = (
+    "page_id,projectcode,page_namespace,page_title,page_is_redirect,page_touched,page_len"
+)
+SITE_LAYOUT = (
+    "page_id,page_namespace,page_title,restrictions,counter,page_is_redirect,is_new,random,"
+    "page_touched,latest_revision,page_len"
+)
 SET_ASIDE_FOLDER = "_set_aside"
 _OPTIONAL_COLUMNS = ("page_touched", "page_len")
 
@@ -16,37 +32,58 @@ def _schema() -> StructType:
     return StructType.fromDDL(SCHEMAS["page_dump"])
 
 
+def is_unfit() -> Column:
+    """Whether a page has a tab or line break in a value, which the format cannot carry."""
+    return F.concat_ws("", "projectcode", "page_title", "page_touched").rlike(r"[\t\r\n]")
+
+
+def dump_line(layout: str) -> Column:
+    """The line for a row that has a column for each field of the layout."""
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in layout.split(",")]
+    return F.concat_ws("\t", *fields)
+
+
 def write_dump_files(pages: DataFrame, location: str) -> None:
-    """Write pages as text files into a new folder.
+    """Write pages as text files of the combined layout into a new folder.
 
-    The format cannot carry a tab or line break in a value. Such pages are set aside as Parquet in
-    the subfolder `SET_ASIDE_FOLDER`, which readers of the text files do not see.
+    Unfit pages are set aside as Parquet in the subfolder `SET_ASIDE_FOLDER`, which readers of the
+    text files do not see.
     """
-    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _schema().names]
-    unfit = F.concat(*fields).rlike(r"[\t\r\n]")
-    pages.where(~unfit).select(F.concat_ws("\t", *fields)).write.text(location)
-    pages.where(unfit).write.parquet(f"{location}/{SET_ASIDE_FOLDER}")
+    pages.where(~is_unfit()).select(dump_line(COMBINED_LAYOUT)).write.text(location)
+    pages.where(is_unfit()).write.parquet(f"{location}/{SET_ASIDE_FOLDER}")
 
 
-def read_dump_files(spark: SparkSession, location: str) -> DataFrame:
+def read_dump_files(spark: SparkSession, dumps: Mapping[str, str | None], layout: str) -> DataFrame:
     """Every `line` with the dump's typed columns, and a `reason` that is null for a good line.
 
-    The lines are split here, because the CSV reader always has some quote character.
+    `dumps` has the locations of files or folders, each with its project code or None. The lines
+    are split here, because the CSV reader always has some quote character.
     """
-    schema = _schema()
-    fields = F.split("value", "\t")
-    reason = F.when(F.size(fields) != len(schema), "wrong_field_count")
+    names, schema = layout.split(","), _schema()
+    given = names if None in dumps.values() else [*names, "projectcode"]
+    if missing := [name for name in schema.names if name not in given]:
+        raise ValueError(f"neither the layout nor the files give {', '.join(missing)}")
+    fields = F.split("line", "\t")
+    reason = F.when(F.size(fields) != len(names), "wrong_field_count")
     columns = []
-    for position, column in enumerate(schema):
-        text = F.get(fields, position)
+    for column in schema:
+        text = F.get(fields, names.index(column.name)) if column.name in names else F.col("code")
         value = _typed(text, column.dataType)
         broken = value.isNull()
         if column.name in _OPTIONAL_COLUMNS:
             value, broken = F.when(text != "", value), broken & (text != "")
         columns.append(value.alias(column.name))
         reason = reason.when(broken, f"bad_{column.name}")
-    evidence = [F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")]
-    return fence(spark.read.text(location).select(*columns, *evidence, reason.alias("reason")))
+    return fence(_lines(spark, dumps).select(*columns, "file_path", "line", reason.alias("reason")))
+
+
+def _lines(spark: SparkSession, dumps: Mapping[str, str | None]) -> DataFrame:
+    none = no_rows(spark, StructType.fromDDL("file_path string, line string, code string"))
+    texts = (
+        spark.read.text(location).select("_metadata.file_path", "value", F.lit(code))
+        for location, code in dumps.items()
+    )
+    return reduce(DataFrame.union, texts, none)
 
 
 def _typed(text: Column, data_type: DataType) -> Column:

@@ -1,12 +1,15 @@
 """Listing, naming and publishing files on whatever file system Spark is configured for."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# Without a bound, a stream's first batch would be its whole backlog.
+FILES_PER_BATCH = 1_000
+
 
 def scanned_bytes(scan: DataFrame) -> int:
     """The size of the files behind a DataFrame that comes straight from a reader."""
@@ -21,7 +24,7 @@ def arriving_files(
     A file must appear whole, for example by a rename, and under a path that was not used before.
     """
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
 
 
 class Folder:
@@ -50,24 +53,39 @@ class Folder:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString()[len(self.location) + 1 :] for match in matches)
 
+    def modification_times(self) -> dict[str, int]:
+        """The relative path of every file that Spark would not hide, with its time in ms."""
+        times, folders = {}, [""]
+        for folder in folders:
+            for status in self._fs.listStatus(self._path(folder)):
+                name = status.getPath().getName()
+                if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
+                    continue
+                if status.isDirectory():
+                    folders.append(f"{folder}{name}/")
+                else:
+                    times[folder + name] = status.getModificationTime()
+        return times
+
+    def size(self, name: str) -> int:
+        """The bytes of all files under a path."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._path(name))
-        try:
+        with closing(self._fs.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         self.create_file(name, text.encode("utf-8"))
 
-    def create_file(self, name: str, content: bytes) -> None:
-        """Make a small file appear with its whole content at once. It must not exist yet."""
+    def create_file(self, name: str, content: bytes, followed_by: Sequence[str] = ()) -> None:
+        """Make a new file appear whole: `content`, and then the bytes of some other files."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
-        try:
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+            for part in followed_by:
+                with closing(self._fs.open(self._path(part))) as source:
+                    self._hadoop.io.IOUtils.copyBytes(source, stream, 1 << 20)
         self.move_in(self / draft, name)
 
     def move_in(self, source: str, name: str, *, replace: bool = False) -> None:

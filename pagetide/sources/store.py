@@ -8,32 +8,37 @@ folders that a retention policy may expire. Only one job may write to a store at
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetide.runtime import no_rows
+from pagetide.runtime import no_rows, run_together
 from pagetide.sources.files import Folder
 
 PERIOD = "period"
-# A table that was appended to more often is rewritten, so that small files do not pile up.
-MOST_APPENDED_FOLDERS = 1_000
+# Appended folders are folded together once there are this many, but never more bytes than this.
+FOLDERS_PER_FOLD = 8
+MOST_FOLDED_BYTES = 4 << 30
 _WHOLE_TABLE = ""
 
 
 @dataclass(frozen=True)
 class Table:
-    """The name and columns of a stored table, and the columns that its folders are split by."""
+    """The name and columns of a stored table, and the columns that its folders are split by.
+
+    If appended rows amend earlier ones, `combine` gives the rows that they amount to.
+    """
 
     name: str
     columns: str | StructType
     partition_by: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -73,7 +78,15 @@ class Snapshot:
 
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its periods. A table never written is empty."""
-        paths = self.locations(table.name, periods)
+        stored = self.folders.get(table.name, {})
+        wanted = stored.keys() if periods is None else stored.keys() & set(periods)
+        amended = {period for period in wanted if table.combine and len(stored[period]) > 1}
+        rows = self._scan(table, self.locations(table.name, wanted - amended))
+        if amended:
+            return rows.union(table.combine(self._scan(table, self.locations(table.name, amended))))
+        return rows
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         schema = table.schema
         if not paths:
             return no_rows(self.spark, schema)
@@ -112,10 +125,39 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to an unpartitioned table."""
         run = self._write(table.name, rows.select(*table.schema.names), ())
-        runs = self.folders.setdefault(table.name, {}).setdefault(_WHOLE_TABLE, [])
-        runs.append(run)
-        if len(runs) > MOST_APPENDED_FOLDERS:
-            self.replace(table, self.read(table))
+        self._extend(table, _WHOLE_TABLE, run)
+
+    def append_periods(self, table: Table, rows: DataFrame, label: Column) -> None:
+        """Add `rows` to the periods that `label` names, without reading what these hold."""
+        written = self._write_periods(table, rows, label, rebalance=True)
+        self.folders.setdefault(table.name, {})
+        run_together(self.spark, *(partial(self._extend, table, *new) for new in written.items()))
+
+    def _extend(self, table: Table, period: str, folder: str) -> None:
+        """Add a folder to a period, and fold the newest ones if none of them is half of their size.
+
+        A row thus moves only into a folder twice as large, and not at all once that is large.
+        """
+        folders = self.folders.setdefault(table.name, {}).setdefault(period, [])
+        folders.append(folder)
+        if len(folders) < FOLDERS_PER_FOLD:
+            return
+        sizes, folded = [], 0
+        for older in reversed(folders):
+            sizes.append(self._root.size(older))
+            if sum(sizes) > MOST_FOLDED_BYTES:
+                break
+            if len(sizes) >= FOLDERS_PER_FOLD and 2 * max(sizes) <= sum(sizes):
+                folded = len(sizes)
+        if folded:
+            rows = self._scan(table, [self._root / path for path in folders[-folded:]])
+            rows = table.combine(rows) if table.combine else rows.hint("rebalance")
+            folders[-folded:] = self._write_fold(table, period, rows)
+
+    def _write_fold(self, table: Table, period: str, rows: DataFrame) -> list[str]:
+        if period == _WHOLE_TABLE:
+            return [self._write(table.name, rows, ())]
+        return list(self._write_periods(table, rows, F.lit(period), rebalance=False).values())
 
     def replace_periods(
         self,
@@ -131,15 +173,15 @@ class Transaction(Snapshot):
         if they get no rows. Rebalancing costs a shuffle, but gives a small period a single file
         and still spreads a large one over many tasks.
         """
-        labelled = rows.select(*table.schema.names, label.alias(PERIOD))
-        if rebalance:
-            labelled = labelled.hint("rebalance", PERIOD)
-        run = self._write(table.name, labelled, (PERIOD,))
+        written = self._write_periods(table, rows, label, rebalance)
+        self.drop_periods(table, periods)
+        self.folders[table.name].update({period: [path] for period, path in written.items()})
+
+    def drop_periods(self, table: Table, periods: Collection[str]) -> None:
+        """Take some periods out of a table."""
         stored = self.folders.setdefault(table.name, {})
         for period in periods:
             stored.pop(period, None)
-        for path in self._root.find(f"{run}/{PERIOD}=*"):
-            stored[path.rpartition("=")[2]] = [path]
 
     def save_model(self, name: str, model: MLWritable | None) -> None:
         """Publish a Spark ML model together with the tables. None withdraws the earlier one."""
@@ -149,6 +191,15 @@ class Transaction(Snapshot):
             model.save(self._root / run)
             self.folders[name] = {_WHOLE_TABLE: [run]}
 
+    def _write_periods(
+        self, table: Table, rows: DataFrame, label: Column, rebalance: bool
+    ) -> dict[str, str]:
+        labelled = rows.select(*table.schema.names, label.alias(PERIOD))
+        if rebalance:
+            labelled = labelled.hint("rebalance", PERIOD)
+        run = self._write(table.name, labelled, (PERIOD,))
+        return {path.rpartition("=")[2]: path for path in self._root.find(f"{run}/{PERIOD}=*")}
+
     def _write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...]) -> str:
         run = _new_run(name)
         rows.write.partitionBy(*partition_by).parquet(self._root / run)
@@ -201,11 +252,11 @@ class TableStore:
         self._commits.create_text(_commit_name(commit["version"]), json.dumps(commit, indent=1))
 
     def superseded(self) -> list[str]:
-        """The run folders that the latest commit no longer uses. Ask while no job is writing."""
-        in_force = {
-            "/".join(path.split("/")[:2])
-            for table in self._latest()["folders"].values()
-            for paths in table.values()
-            for path in paths
-        }
-        return [self.root / run for run in self.root.find("*/run=*") if run not in in_force]
+        """The folders that the latest commit no longer uses. Ask while no job is writing."""
+        tables = self._latest()["folders"].values()
+        in_force = {path for table in tables for paths in table.values() for path in paths}
+        runs_in_force = {"/".join(path.split("/")[:2]) for path in in_force}
+        unused = [run for run in self.root.find("*/run=*") if run not in runs_in_force]
+        for run in runs_in_force:
+            unused += (path for path in self.root.find(f"{run}/{PERIOD}=*") if path not in in_force)
+        return [self.root / path for path in sorted(unused)]

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.sources.files import scanned_bytes
 
+_LOG_RECORDS = (
+    "request_id bigint, requested_at timestamp_ntz, received_at timestamp_ntz, client string, "
+    "http_method string, http_status int, bytes bigint, url string"
+)
 SCHEMAS = {
     "count_lines": "file_path string, delivered_at timestamp_ntz, line string",
-    "access_log": (
-        "request_id bigint, requested_at timestamp_ntz, received_at timestamp_ntz, client string, "
-        "http_method string, http_status int, bytes bigint, url string"
-    ),
+    "access_log": _LOG_RECORDS,
+    "trace_log": _LOG_RECORDS,
     "page_dump": (
         "page_id bigint, projectcode string, page_namespace int, page_title string, "
         "page_is_redirect boolean, page_touched string, page_len bigint"
@@ -39,8 +41,3 @@ def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFram
     cores = spark.sparkContext.defaultParallelism
     splits = scanned_bytes(rows) // _SMALLEST_SPLIT_BYTES + 1
     return rows.repartition(cores) if 2 * splits <= cores else rows
-
-
-def read_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of unparsed count lines, laid out for parsing."""
-    return read_on_all_cores(spark, data_dir, "count_lines")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.periods import Granularity, floor_time
+from pagetide.operators.sharing import broadcast_if_small
 from pagetide.runtime import cached
 from pagetide.sources.store import Table, Transaction
 from pagetide.streaming.requests import is_live
@@ -54,6 +55,14 @@ def join_runs(runs: DataFrame, gap: timedelta) -> DataFrame:
     return _fuse(marked.withColumn("run", F.count_if("after_break").over(in_order)))
 
 
+def _latest(runs: DataFrame) -> DataFrame:
+    """Drop the runs that have since grown, and so lie within another run of their client."""
+    by_start = Window.partitionBy("client").orderBy("first_at", F.desc("requests"))
+    reached = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    marked = runs.withColumn("is_old", F.col("last_at") <= reached)
+    return marked.where(~F.col("is_old").eqNullSafe(True)).drop("is_old")
+
+
 def update_bursts(
     transaction: Transaction,
     log: DataFrame,
@@ -62,17 +71,22 @@ def update_bursts(
 ) -> None:
     """Keep `bursts` current: the runs of at least `min_requests` without a pause longer than `gap`.
 
-    Runs of every size are stored by the hour in which they end. A batch reopens only the hours
-    that its earliest record can reach, so a record out of order can still join two runs.
+    Runs of every size are stored by the hour in which they end, so a record out of order can still
+    join two. A batch takes up only the runs that its own clients' records can reach, and appends
+    what becomes of them. Of all else, only the few bursts of those hours are written again.
     """
     by_end = Granularity.HOUR.label(F.col("last_at"))
     with cached(slot_runs(log.where(is_live()), gap)) as arrived:
-        (reach,) = arrived.agg(F.min(Granularity.HOUR.label(F.col("first_at") - gap))).first()
-        if reach is None:
+        reaches = arrived.groupBy("client").agg((F.min("first_at") - gap).alias("reach"))
+        earliest = F.min(Granularity.HOUR.label(F.col("reach")))
+        clients, first_hour = reaches.agg(F.count("*"), earliest).first()
+        if not clients:
             return
-        reopened = [hour for hour in transaction.periods(RUNS) if hour >= reach]
-        runs = join_runs(transaction.read(RUNS, reopened).union(arrived), gap)
-        transaction.replace_periods(RUNS, runs, by_end, reopened)
-    rewritten = [hour for hour in transaction.periods(RUNS) if hour >= reach]
-    bursts = transaction.read(RUNS, rewritten).where(F.col("requests") >= min_requests)
-    transaction.replace_periods(BURSTS, bursts, by_end, reopened)
+        hours = [hour for hour in transaction.periods(RUNS) if hour >= first_hour]
+        stored = transaction.read(RUNS, hours).join(broadcast_if_small(reaches, clients), "client")
+        reopened = _latest(stored.where(F.col("last_at") >= F.col("reach")).drop("reach"))
+        with cached(join_runs(reopened.union(arrived), gap)) as runs:
+            transaction.append_periods(RUNS, runs, by_end)
+            grown = runs.where(F.col("requests") >= min_requests)
+            bursts = _latest(transaction.read(BURSTS, hours).union(grown))
+            transaction.replace_periods(BURSTS, bursts, by_end, hours)

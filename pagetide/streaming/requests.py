@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.periods import ONE_HOUR, ONE_MICROSECOND, Granularity, whole_units
 from pagetide.jobs.running_totals import RunningTotals
-from pagetide.operators.matching import TITLE, decoded_views
+from pagetide.operators.matching import TITLE, current_pages, decoded_views
 from pagetide.operators.requests import (
     PAGE_SITE,
     count_requests,
@@ -17,15 +17,15 @@ from pagetide.operators.requests import (
     first_records,
     page_requests,
 )
-from pagetide.operators.sharing import lookup
-from pagetide.runtime import cached, run_together
-from pagetide.sources.store import Table, Transaction
+from pagetide.runtime import cached, materialize_in_buckets, run_together
+from pagetide.sources.store import Table, Transaction, distinct_periods
 from pagetide.sources.tables import SCHEMAS
 
 # An hour's snapshot closes one hour after the hour has ended.
 SNAPSHOT_DEADLINE = 2 * ONE_HOUR
 # Records delayed by this much or more are too old for the live views.
 LIVE_DELAY = ONE_HOUR
+_REQUEST_BUCKETS = 4_096
 
 REQUESTS = Table("requests", SCHEMAS["access_log"])
 SET_ASIDE = Table("set_aside", f"{SCHEMAS['access_log']}, reason string")
@@ -80,16 +80,20 @@ def update_snapshots(transaction: Transaction, log: DataFrame, site: str = PAGE_
     )
 
 
-def update_unique_requests(transaction: Transaction, log: DataFrame) -> None:
+def update_unique_requests(
+    transaction: Transaction, log: DataFrame, bucket_ids: int = 1 << 13
+) -> None:
     """Append to `requests` the first record of every request id, and drop all later copies.
 
-    Only stored ids within the batch's own range are read. Ids grow with time, so the Parquet
-    statistics rule out nearly all of the table.
+    Runs of `bucket_ids` consecutive ids go to a ring of buckets in turn, so that number must never
+    change for a store. A batch reads only the ids in its own buckets, however late a copy is, and
+    each bucket folds its small files on its own.
     """
+    run = F.call_function("div", F.col("request_id"), F.lit(bucket_ids))
+    bucket = F.format_string("%04d", F.pmod(run, F.lit(_REQUEST_BUCKETS)))
     with cached(first_records(log)) as records:
-        lowest, highest = records.agg(F.min("request_id"), F.max("request_id")).first()
-        known = transaction.read(REQUESTS).where(F.col("request_id").between(lowest, highest))
-        transaction.append(REQUESTS, records.join(known, "request_id", "left_anti"))
+        known = transaction.read(REQUESTS, distinct_periods(records, bucket))
+        transaction.append_periods(REQUESTS, records.join(known, "request_id", "left_anti"), bucket)
 
 
 def update_lateness(transaction: Transaction, log: DataFrame, site: str = PAGE_SITE) -> None:
@@ -110,12 +114,17 @@ def update_lateness(transaction: Transaction, log: DataFrame, site: str = PAGE_S
     )
 
 
+def matchable_pages(dump: DataFrame) -> DataFrame:
+    """The current page of every project and title, laid out once so that no batch shuffles it."""
+    return materialize_in_buckets(current_pages(dump).select(*TITLE, "page_is_redirect"), TITLE)
+
+
 def update_dump_matches(
     transaction: Transaction, log: DataFrame, pages: DataFrame, site: str = PAGE_SITE
 ) -> None:
     """Count in `dump_matches` how many requests reach a page, a redirect or nothing.
 
-    `pages` has one row per project and title, as `matching.current_pages` gives it.
+    `pages` has one row per project and title, as `matchable_pages` gives it.
     """
     titles = decoded_views(count_requests(dated_requests(log, site)), ["hour_start"])
     redirect = F.col("page_is_redirect")
@@ -125,7 +134,7 @@ def update_dump_matches(
         "redirect_requests": redirect,
         "unmatched_requests": redirect.isNull(),
     }
-    matched = lookup(titles, pages.select(*TITLE, redirect), TITLE, "left").withColumns(
+    matched = titles.join(pages, TITLE, "left").withColumns(
         {name: F.when(holds, F.col("pageviews")).otherwise(0) for name, holds in outcomes.items()}
     )
     DUMP_MATCHES.absorb(transaction, matched)

@@ -1,15 +1,11 @@
 """The session and the data folders that the tests share."""
 
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from pagetide.sources.store import TableStore
-from pagetide.sources.tables import SCHEMAS
 from tests import odd_rows
-from tests.support import arrow_table, data_dir
+from tests.support import data_dir, write_tables
 
 # The tests run thousands of tiny jobs, which never repay the optimising compiler.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -41,10 +37,19 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
 
 
-def _write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
-    return str(folder)
+@pytest.fixture
+def cramped(spark):
+    """A session with limits so low that a few thousand rows count as large and skewed."""
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "8k",
+        "adaptive.coalescePartitions.minPartitionSize": "1k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionFactor": "2",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -54,9 +59,9 @@ def sample_tables() -> str:
 
 @pytest.fixture(scope="session")
 def odd_tables(spark, tmp_path_factory) -> str:
-    return _write_tables(tmp_path_factory.mktemp("odd"), odd_rows.tables())
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows.tables())
 
 
 @pytest.fixture(scope="session")
 def empty_tables(spark, tmp_path_factory) -> str:
-    return _write_tables(tmp_path_factory.mktemp("empty"), {})
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ STATEMENTS = load_statements()
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -47,6 +50,13 @@ def arrow_table(values: Iterable[tuple], schema: str) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in values], columns)
 
 
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """A data folder with the given rows, in which all other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, values: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of some rows, spread over a few partitions."""
     return spark.createDataFrame(arrow_table(values, schema), schema).repartition(3)

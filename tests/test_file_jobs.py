@@ -13,8 +13,8 @@ from pagetide.jobs import features, ingest, report, top_pages
 from pagetide.jobs.collector import collect_snapshots
 from pagetide.jobs.running_totals import REJECTS
 from pagetide.runtime import checkpoint_folder
-from pagetide.sources.count_files import read_count_files
-from pagetide.sources.csv_files import read_top_list
+from pagetide.sources.count_files import read_count_files, write_count_files
+from pagetide.sources.csv_files import read_top_list, write_single_csv
 from pagetide.sources.dump_files import SET_ASIDE_FOLDER, write_dump_files
 from pagetide.sources.files import Folder
 from pagetide.sources.tables import SCHEMAS, read_table
@@ -164,3 +164,52 @@ def test_the_collector_writes_one_sorted_file_per_hour_and_replaces_it(spark, tm
         count_file(0): b"qal B 1 100\nqal b 2 100\n",
         count_file(1): b"qal a 1 100\n",
     }
+
+
+@pytest.fixture
+def joined_parts(monkeypatch) -> list[int]:
+    """The number of parts that each file written from now on is joined from."""
+    numbers, create = [], Folder.create_file
+
+    def counting(folder, name, content, followed_by=()):
+        numbers.append(len(followed_by))
+        create(folder, name, content, followed_by)
+
+    monkeypatch.setattr(Folder, "create_file", counting)
+    return numbers
+
+
+def test_a_hot_hour_is_written_by_several_tasks_in_order(cramped, tmp_path, joined_parts):
+    counts = [(hour(0), f"p{n % 3}", f"T{n * 7919 % 20_000}", 1, 2) for n in range(20_000)]
+    page = "hour_start timestamp_ntz, projectcode string, pagename string"
+    write_count_files(frame(cramped, counts, f"{page}, pageviews int, bytes int"), str(tmp_path))
+    lines = gzip.decompress((tmp_path / count_file(0)).read_bytes()).decode().splitlines()
+    assert lines == [f"{project} {title} 1 2" for _, project, title, *_ in sorted(counts)]
+    assert joined_parts[0] > 3 and read_count_files(cramped, str(tmp_path)).count() == 20_000
+
+
+def test_a_long_list_is_sorted_by_several_tasks_into_one_file(cramped, tmp_path, joined_parts):
+    numbers = cramped.range(20_000).select((F.col("id") * 7919 % 20_000).alias("number"))
+    write_single_csv(numbers, str(tmp_path), "list.csv", ["number"])
+    assert (tmp_path / "list.csv").read_text().split() == ["number", *map(str, range(20_000))]
+    assert joined_parts[0] > 3
+
+
+def test_site_dumps_become_one_page_table_with_views(spark, tmp_path):
+    def line(page_id: object, title: str, redirect: object = 0, length: str = "12") -> str:
+        return f"{page_id}\t0\t{title}\t\t0\t{redirect}\t1\t0.5\t20240301000000\t7\t{length}"
+
+    write_files(tmp_path / "counts", {count_file(0): ["qal Caf%C3%A9 2 1", "qal Café 3 1"]})
+    dumps = {"qal": [line(1, "Café"), line(2, "Café", 1), line(3, "X", "?"), "4\t0\tShort"]}
+    write_files(tmp_path, dumps | {"qbe": [line(5, "Café", length=""), line(6, ' "\\')]})
+    for _ in range(2):
+        codes = {str(tmp_path / code): code for code in ("qal", "qbe")}
+        store = ingest.ingest_site_dumps(spark, f"{tmp_path}/counts", f"{tmp_path}/out", codes)
+    assert rows(store.read(ingest.VIEWED_PAGES)) == [
+        (1, "qal", 0, "Café", False, hour(0), 12, 0),
+        (2, "qal", 0, "Café", True, hour(0), 12, 5),
+        (5, "qbe", 0, "Café", False, hour(0), None, 0),
+        (6, "qbe", 0, ' "\\', False, hour(0), 12, 0),
+    ]
+    reasons = rows(store.read(ingest.QUARANTINE), "reason")
+    assert reasons == [("bad_page_is_redirect",), ("wrong_field_count",)]

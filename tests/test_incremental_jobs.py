@@ -6,8 +6,11 @@ from pagetide.functions.periods import Granularity
 from pagetide.jobs.incremental import ROLLUPS, merge_new_files
 from pagetide.jobs.resends import apply_resent_files
 from pagetide.jobs.restatement import backfill_daily_lists
+from pagetide.jobs.retention import apply_retention, retained_totals
 from pagetide.jobs.running_totals import DAILY_LISTS, DAILY_TOTALS, REJECTS
+from pagetide.runtime import checkpoint_folder
 from pagetide.sources.deliveries import FolderArchive
+from pagetide.sources.files import Folder
 from tests.support import count_file, hour, rows, stopped_before_commit, write_files
 
 
@@ -77,3 +80,52 @@ def test_a_backfill_restates_only_its_days_and_all_of_them_at_once(store, delive
     untouched = DAILY_LISTS.name, ["2024-03-02"]
     assert store.snapshot().locations(*untouched) == before.locations(*untouched)
     assert rows(backfill_daily_lists(archive, store, rank_limit=2)) == []
+
+
+def test_a_new_hour_writes_only_its_own_rows_and_leaves_no_scratch(spark, store, deliver):
+    scratch = Folder(spark, checkpoint_folder(spark))
+    scratch_before = scratch.find("*")
+    merge_new_files(deliver({count_file(0): [f"qal P{n} 1 1" for n in range(500)]}), store)
+    merge_new_files(deliver({count_file(1): ["qal P7 2 9"]}), store)
+    for table in ("daily", "monthly", "yearly"):
+        folders = store.snapshot().locations(table)
+        assert [spark.read.parquet(folder).count() for folder in folders] == [500, 1]
+    yearly = store.read(ROLLUPS[Granularity.YEAR])
+    assert rows(yearly.where("pagename = 'p7'"), "bytes", "pageviews") == [(9, 3)]
+    assert scratch.find("*") == scratch_before and store.superseded() == []
+
+
+def test_a_resend_without_any_bytes_replaces_its_file(store, deliver):
+    plain = count_file(0).removesuffix(".gz")
+    apply_resent_files(deliver({plain: ["qal Gone 1 1"], count_file(1): ["qal Kept 1 1"]}), store)
+    assert apply_resent_files(deliver({f"again/{plain}": []}), store) == ["2024-03-01"]
+    assert rows(store.read(DAILY_TOTALS.table), "pagename") == [("kept",)]
+
+
+def test_retention_folds_expired_periods_and_places_late_lines(store, deliver):
+    def retain(files: dict[int, int], folder: str = "") -> list[tuple]:
+        lines = {count_file(n, folder): [f"qal A {views} {views}"] for n, views in files.items()}
+        apply_retention(deliver(lines), store, hourly_days=2, daily_months=2)
+        return rows(retained_totals(store), "period_start", "granularity", "pageviews", "bytes")
+
+    february, april = hour(-29 * 24), 31 * 24
+    assert retain({-25: 1, -2: 2, -1: 4, 0: 8}) == [
+        (hour(-48), "day", 1, 1),
+        (hour(-2), "hour", 2, 2),
+        (hour(-1), "hour", 4, 4),
+        (hour(0), "hour", 8, 8),
+    ]
+    detail = store.snapshot().locations("kept_by_hour")
+    with stopped_before_commit():
+        retain({april: 16, 1: 32})
+    assert retain({}) == [
+        (february, "month", 7, 4),
+        (hour(0), "day", 40, 32),
+        (hour(april), "hour", 16, 16),
+    ]
+    assert all(folder.startswith(tuple(store.superseded())) for folder in detail)
+
+    before = store.snapshot()
+    assert retain({-2: 64}, "late/")[0] == (february, "month", 71, 64)
+    for table in ("kept_by_hour", "kept_by_day"):
+        assert store.snapshot().locations(table) == before.locations(table)

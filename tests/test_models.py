@@ -9,8 +9,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from pagetide.models import causes, events, forecast, languages, rhythms, subjects, topics
+from pagetide.models.kmeans import with_clusters
 from pagetide.operators.rollups import TOTALS_SCHEMA
-from pagetide.operators.terms import corpus_of_days, title_corpus
+from pagetide.operators.terms import corpus_of_days, title_corpus, with_tokens
 from pagetide.plans import learning
 from pagetide.plans.inputs import read_daily_views
 from pagetide.sources.store import TableStore
@@ -89,18 +90,44 @@ def test_rhythms_separate_morning_from_evening_readers(spark):
     assert first.profile == pytest.approx([(300 if h == 7 else 3) / 369 for h in range(24)])
 
 
-def test_topics_recover_two_separate_vocabularies(spark):
+def test_topics_recover_two_separate_vocabularies(spark, store):
     draw = random.Random(1)
     titles = {
         " ".join(f"{theme}{n}" for n in draw.sample(range(12), 5))
         for theme in ("sea", "sky") * 300
     }
     corpus = title_corpus(hourly_totals(spark, {(title, 0): 1 for title in titles | {"the"}}))
-    found = rows(topics.main_topics(corpus, topics=2), "pagename", "top_terms")
+    found = rows(topics.main_topics(corpus, store, topics=2), "pagename", "top_terms")
     assert [title for title, _ in found] == sorted(titles)
     assert all({term[:3] for term in terms} == {title[:3]} for title, terms in found)
 
 
+def test_a_flood_of_junk_titles_displaces_no_regular_theme(spark, store):
+    draw = random.Random(1)
+    views = {
+        (" ".join(f"{theme}{n}" for n in draw.sample(range(8), 4)), n): 1
+        for theme in ("sea", "sky") * 20
+        for n in range(200)
+    }
+    views |= {(f"tool fetch x{n}", 7): 1 for n in range(1_000)}
+    corpus = title_corpus(hourly_totals(spark, views))
+    found = topics.main_topics(corpus, store, topics=2)
+    leading = {terms[0][:3] for (terms,) in rows(found, "top_terms")}
+    assert leading == {"sea", "sky"}
+    again = topics.assign_topics(with_tokens(corpus.select("pagename")), store)
+    assert rows(again, "pagename", "topic_id") == rows(found, "pagename", "topic_id")
+
+
+def test_k_means_runs_until_every_row_is_nearest_to_its_own_mean(spark):
+    points = frame(spark, [(n, [n**0.5]) for n in range(3_000)], "id int, profile array<double>")
+    members = defaultdict(list)
+    for row in with_clusters(points, "profile", ["id"], 12).collect():
+        members[row.cluster_id] += row.profile
+    means = {cluster: sum(values) / len(values) for cluster, values in members.items()}
+    for cluster, values in members.items():
+        assert all(min(means, key=lambda c: abs(means[c] - value)) == cluster for value in values)
+
+
 def test_topic_views_add_up_to_all_views(spark, odd_tables):
     found = rows(learning.title_topics(spark, odd_tables), "pageviews")
     totals = stated_rows("views_by_year", odd_tables, "pageviews")
@@ -169,9 +196,51 @@ def test_spikes_take_the_cause_that_the_log_shows_for_their_shape(spark):
         return set(rows(spikes.where("source = 'counts'"), "pagename", "cause", "basis"))
 
     others = {
-        ("news", "readers", "shape"),
-        ("junk", "robot", "shape"),
+        ("news", "readers", "rule"),
+        ("junk", "robot", "rule"),
         ("regular", "readers", "history"),
     }
     assert explained(503) == others | {("seen", "attack", "log"), ("target", "attack", "shape")}
     assert explained(200) == others | {("seen", "robot", "log"), ("target", "robot", "shape")}
+
+
+def test_a_stray_surge_does_not_move_the_start_of_an_event(spark):
+    views = {("harbor", n): 10 for n in range(400)} | {("tool shed", 95): 300}
+    views |= {(f"tool x{n}", 100): 1_000 for n in range(50)} | {("tool box", 105): 300}
+    found = events.find_events(hourly_totals(spark, views))
+    assert rows(found, "start_hour", "peak_hour", "last_hour") == [(hour(100),) * 3]
+
+
+def test_hours_that_were_not_collected_are_no_evidence(spark):
+    collected = [*range(30), *range(33, 50), *range(51, 61)]
+    views = {(title, n): 20 for title in ("newest", "outage", "gap") for n in collected}
+    views |= {("newest", 60): 9_000, ("outage", 29): 9_000, ("outage", 33): 900}
+    views |= {("gap", 49): 9_000, ("gap", 51): 3_900, ("gap", 52): 3_000}
+    views |= {("pulse", 40): 9_000, ("pulse", 43): 9_000}
+    no_log = frame(spark, [], SCHEMAS["access_log"])
+    found = causes.explain_spikes(hourly_totals(spark, views), no_log)
+    assert rows(found, "pagename", "cause", "basis") == [
+        ("gap", "readers", "rule"),
+        ("newest", "undetermined", None),
+        ("outage", "undetermined", None),
+        ("pulse", "robot", "rule"),
+        ("pulse", "robot", "rule"),
+    ]
+
+
+def test_a_few_traced_requests_witness_a_spike(spark):
+    senders = {"crowd": (20, 200), "siege": (2, 503), "poller": (2, 200), "nothing": (20, 404)}
+    views = {(title, n): 9_000 if n == 30 else 20 for title in senders for n in range(31)}
+    traces = [
+        record(100 * place + n, 30 * 3600 + n, title, f"c{n % clients}", status=status)
+        for place, (title, (clients, status)) in enumerate(senders.items())
+        for n in range(20)
+    ]
+    logs = (frame(spark, records, SCHEMAS["access_log"]) for records in ([], traces))
+    found = causes.explain_spikes(hourly_totals(spark, views), *logs)
+    assert dict(rows(found, "pagename", "cause")) == {
+        "crowd": "readers",
+        "siege": "attack",
+        "poller": "robot",
+        "nothing": "robot",
+    }

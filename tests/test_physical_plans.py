@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.operators.matching import TITLE
 from pagetide.operators.ranking import dense_ranked, top_pages
 from pagetide.operators.sharing import lookup
 from pagetide.plans import archive, pages, projects, requests, text, trends, views
+from pagetide.runtime import materialize
+from pagetide.sources.tables import read_table
+from pagetide.streaming.requests import matchable_pages
 
 
 def final_plan(result: DataFrame) -> str:
@@ -18,20 +22,6 @@ def final_plan(result: DataFrame) -> str:
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n?)*", "", plan)
 
 
-@pytest.fixture
-def cramped(spark):
-    """A session with limits so low that a few thousand rows count as large and skewed."""
-    session = spark.newSession()
-    for name, value in {
-        "autoBroadcastJoinThreshold": "-1",
-        "adaptive.advisoryPartitionSizeInBytes": "8k",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "adaptive.skewJoin.skewedPartitionFactor": "2",
-    }.items():
-        session.conf.set(f"spark.sql.{name}", value)
-    return session
-
-
 def lopsided(session) -> DataFrame:
     """Totals of two periods in which half of the pages tie in one of them."""
     number = F.col("id")
@@ -92,3 +82,18 @@ def test_a_hot_key_is_looked_up_by_several_tasks(cramped):
     totals = lopsided(cramped)
     sizes = totals.groupBy("pageviews").count()
     assert "skew=true" in final_plan(lookup(totals, sizes, ["pageviews"], "left"))
+
+
+def test_ranking_stored_totals_reads_no_titles(cramped):
+    plan = final_plan(top_pages(materialize(lopsided(cramped))))
+    assert "ReadSchema: struct<period_start:bigint,pageviews:bigint>" in plan
+
+
+def test_the_lists_of_very_many_periods_are_not_broadcast(cramped):
+    assert "Broadcast" not in final_plan(top_pages(lopsided(cramped), periods=100_000))
+
+
+def test_a_batch_is_matched_without_moving_the_dump(cramped, sample_tables):
+    dump = read_table(cramped, sample_tables, "page_dump")
+    plan = final_plan(dump.select(*TITLE).join(matchable_pages(dump), TITLE, "left"))
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan

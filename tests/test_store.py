@@ -1,12 +1,15 @@
 """Publishing tables together, and the shared scratch folder."""
 
+import random
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.runtime import checkpoint_folder, materialize
+from pagetide.runtime import checkpoint_folder, materialize, staging_area
 from pagetide.sources import store as store_module
+from pagetide.sources.files import Folder
 from pagetide.sources.store import Table
 from tests.support import frame, rows
 
@@ -50,19 +53,49 @@ def test_the_second_of_two_writers_fails(store):
         pass
 
 
-def test_appended_folders_do_not_pile_up(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MOST_APPENDED_FOLDERS", 2)
-    for number in range(4):
+def test_appended_folders_do_not_pile_up_and_old_ones_rest(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 3)
+    history = []
+    for number in range(6):
         with store.transaction() as transaction:
-            transaction.append(VIEWS, frame(spark, [("a", number)], VIEWS.columns))
-    assert rows(store.read(VIEWS)) == [("a", number) for number in range(4)]
-    assert len(store.snapshot().locations("views")) == 2
+            day = "a" if number else random.Random(0).randbytes(50_000).hex()
+            transaction.append(VIEWS, frame(spark, [(day, number)], VIEWS.columns).coalesce(1))
+        history.append(store.snapshot().locations("views"))
+    assert rows(store.read(VIEWS), "views") == [(number,) for number in range(6)]
+    assert list(map(len, history)) == [1, 2, 3, 2, 3, 2]
+    assert {folders[0] for folders in history} == set(history[0])
+
+
+def test_no_fold_is_larger_than_its_bound(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 2)
+    monkeypatch.setattr(store_module, "MOST_FOLDED_BYTES", 1_000)
+    for _ in range(3):
+        with store.transaction() as transaction:
+            transaction.append(VIEWS, frame(spark, [("a", 1)], VIEWS.columns))
+    assert len(store.snapshot().locations("views")) == 3
+
+
+def test_amendments_are_combined_and_each_period_folds_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 3)
+    most = F.max("views").alias("views")
+    table = replace(VIEWS, combine=lambda amended: amended.groupBy("day").agg(most))
+    for values in ([("a", 1), ("b", 5)], [("a", 3), ("b", 4)], [("a", 2)]):
+        before = store.snapshot()
+        with store.transaction() as transaction:
+            transaction.append_periods(table, frame(spark, values, VIEWS.columns), F.col("day"))
+    assert rows(store.read(table)) == [("a", 3), ("b", 5)]
+    assert len(store.snapshot().locations("views", ["a"])) == 1
+    assert store.snapshot().locations("views", ["b"]) == before.locations("views", ["b"])
+    assert set(before.locations("views", ["a"])) < set(store.superseded())
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    kept = materialize(spark.range(3))
-    location = kept._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    assert location.startswith(checkpoint_folder(spark))
+    shared = Folder(spark, checkpoint_folder(spark))
+    before = shared.find("*")
+    with staging_area(spark) as save:
+        assert save(spark.range(3)).count() == 3 and shared.find("*") != before
+    assert shared.find("*") == before
+    assert materialize(spark.range(3)).count() == 3 and len(shared.find("*")) == len(before) + 1
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -1,6 +1,7 @@
 """The streams, each started anew for every delivery so that all state passes a restart."""
 
 import itertools
+import random
 import time
 from functools import partial
 
@@ -10,6 +11,7 @@ import pytest
 from pagetide.jobs.running_totals import DAILY_LISTS, REJECTS
 from pagetide.sources.access_log import stream_access_log
 from pagetide.sources.count_files import stream_count_files
+from pagetide.sources.store import Snapshot
 from pagetide.sources.tables import SCHEMAS
 from pagetide.streaming import bursts, counts, hot_pages, requests, runner
 from tests.support import (
@@ -135,3 +137,43 @@ def test_requests_reach_pages_redirects_or_nothing(spark, store, feed_log):
     feed_log(update, [record(1, 0, "Caf%C3%A9"), record(2, 0, "Cafe")])
     feed_log(update, [record(3, 0, "cafe", received=10**6), record(4, 0, "Café", received=10**6)])
     assert rows(store.read(requests.DUMP_MATCHES.table)) == [(hour(0), "qal", 4, 2, 1, 1)]
+
+
+def test_a_batch_with_a_very_late_copy_touches_only_its_own_buckets(spark, store, monkeypatch):
+    def land(ids: list[int]) -> None:
+        with store.transaction() as transaction:
+            log = frame(spark, [record(n, n) for n in ids], SCHEMAS["access_log"])
+            requests.update_unique_requests(transaction, log, bucket_ids=10)
+
+    for start in range(0, 300, 25):
+        land(list(range(start, start + 25)))
+    before, scanned, scan = store.snapshot().locations("requests"), [], Snapshot._scan
+    monkeypatch.setattr(Snapshot, "_scan", lambda *given: scanned.extend(given[2]) or scan(*given))
+    land([3, 299, 300, 301])
+    assert len(scanned) == 2 and len(before) > 30
+    assert store.snapshot().locations("requests")[:-1] == before
+    assert rows(store.read(requests.REQUESTS), "request_id") == [(n,) for n in range(302)]
+
+
+def test_bursts_do_not_depend_on_the_batches_and_idle_clients_are_not_rewritten(spark, store):
+    def land(records: list[tuple]) -> None:
+        with store.transaction() as transaction:
+            log = frame(spark, records, SCHEMAS["access_log"])
+            bursts.update_bursts(transaction, log, min_requests=3)
+
+    draw = random.Random(1)
+    log = [record(n, draw.randrange(3_400, 3_800), client=f"c{n % 5}") for n in range(200)]
+    for start in range(0, 200, 40):
+        land(log[start : start + 40])
+    runs = []
+    for client, time_of_request in sorted((own[3], own[1]) for own in log):
+        if not runs or runs[-1][0] != client or (time_of_request - runs[-1][-1]).seconds > 10:
+            runs.append([client])
+        runs[-1].append(time_of_request)
+    expected = [(c, t[0], t[-1], len(t), 100 * len(t)) for c, *t in runs if len(t) >= 3]
+    assert rows(store.read(bursts.BURSTS)) == expected
+
+    stored, before = store.read(bursts.RUNS).count(), store.snapshot().locations(bursts.RUNS.name)
+    land([record(999, 3_700, client="c0")])
+    assert store.read(bursts.RUNS).count() - stored <= sum(run[0] == "c0" for run in runs)
+    assert set(before) < set(store.snapshot().locations(bursts.RUNS.name))
