@@ -4,7 +4,7 @@ Models fitted apart differ by chance on every rare expression, and over a long t
 drowns the few words that matter. So both start from the counts of the two classes together. A count
 is divided between them as observed only where the evidence is significant. Otherwise its division
 backs off: a bigram's to that of its more telling token, and a token's to that of all. Below
-the bigrams and each class's continuation counts lie the shared ones, and then a uniform share.
+the bigrams and each class's continuation counts lie the shared ones, divided in the same way.
 """
 
 from dataclasses import dataclass
@@ -55,8 +55,9 @@ class ClassModels:
         telling = np.where(evidence[first] < evidence[second], second, first)
         pair_share = _marked_share(marked, seen, share[telling])
 
-        shared = _interpolate(own["predecessors"], 1 / len(share))
-        unigram = _interpolate(own["predecessors"] * _lifts(share, overall), shared)
+        lifts = _lifts(share, overall)
+        shared = _interpolate(own["predecessors"], 1 / len(share)) * lifts
+        unigram = _interpolate(own["predecessors"] * lifts, shared / shared.sum(1, keepdims=True))
         counts = seen * _lifts(pair_share, share[first])
         left_out = own["leads"] - np.bincount(first, seen, len(share))
         totals = (_sum_by(first, counts, len(share)) + left_out).clip(DISCOUNT)

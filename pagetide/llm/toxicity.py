@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.llm.arrays import offsets_of, read_integers, row_numbers, run_starts
-from pagetide.llm.documents import whole_text
+from pagetide.llm.documents import ids_and_texts, whole_text
 from pagetide.llm.kneser_ney import TEXT_START, ClassModels
-from pagetide.llm.words import AT_ASCII_PUNCTUATION, Words
+from pagetide.llm.words import AT_ASCII_PUNCTUATION, Words, shingle_sets
 from pagetide.llm.workers import column_function, map_batches
-from pagetide.operators.sharing import broadcast_if_small
+from pagetide.operators.sharing import broadcast_if_small, lookup
 from pagetide.runtime import staging_area
 
 THRESHOLD = 0.5
 _STEM_BYTES = 5
+_SKETCH_SHINGLES = 16
 _ANY_TOKEN = -1
 _COUNTS = "previous bigint, token bigint, documents bigint, marked bigint"
 
@@ -49,12 +50,13 @@ class ToxicityModel:
         """Learn from the documents that `labels` (`doc_id`, `toxic` 0 or 1) names.
 
         Of each class, at most `examples_per_class` are chosen by a hash of the id. Their whole
-        texts count, equal ones once. The models keep the `model_entries` commonest tokens, and as
+        texts count, near copies once. The models keep the `model_entries` commonest tokens, and as
         many bigrams. Null ids and labels are skipped. Without toxic examples nothing is toxic.
         """
         spark = docs.sparkSession
         with staging_area(spark) as save:
             examples = save(_examples(docs, labels, examples_per_class))
+            examples = save(_independent(examples).select("text", "toxic"))
             counts = map_batches(examples, _count_documents, _COUNTS).groupBy("previous", "token")
             counts = save(counts.agg(*(F.sum(n).alias(n) for n in ("documents", "marked"))))
             models = spark.sparkContext.broadcast(_estimate(counts, model_entries))
@@ -91,8 +93,25 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         for label in (0, 1)
     )
     chosen = broadcast_if_small(reduce(DataFrame.union, drawn), 2 * per_class)
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    return texts.select(whole_text().alias("text"), "toxic").distinct()
+    return ids_and_texts(docs).join(chosen, "doc_id").distinct()
+
+
+def _independent(examples: DataFrame) -> DataFrame:
+    """Leave out the examples that mostly repeat earlier ones, judged by their lowest shingles.
+
+    Every word of a much-copied text would otherwise seem to be a sure sign of its class.
+    """
+
+    def sketch(texts: pa.Array) -> pa.ListArray:
+        lowest = [hashes[:_SKETCH_SHINGLES].view(np.int64) for hashes in shingle_sets(texts, 3)]
+        return pa.array(lowest, pa.list_(pa.int64()))
+
+    lowest = column_function(examples.sparkSession, sketch, "array<bigint>")("text")
+    held = examples.select("doc_id", "toxic", F.explode(lowest).alias("shingle"))
+    firsts = held.groupBy("toxic", "shingle").agg(F.min("doc_id").alias("first"))
+    repeated = F.avg((F.col("first") < F.col("doc_id")).cast("int")).alias("repeated")
+    shares = lookup(held, firsts, ["toxic", "shingle"]).groupBy("doc_id").agg(repeated)
+    return examples.join(shares.where(F.col("repeated") > 0.5), "doc_id", "left_anti")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
