@@ -18,7 +18,7 @@ def smallest_reachable(edges: DataFrame, save: Save) -> DataFrame:
     edges = save(edges.toDF("node", "other").where("node != other").distinct())
     if edges.count() <= EDGES_IN_ONE_TASK:
         return save(edges.groupBy().applyInArrow(_label, "doc_id bigint, component bigint"))
-    named = save(connected_components(edges))
+    named = save(connected_components(edges, save))
     smallest = named.groupBy("component").agg(F.min("node").alias("smallest"))
     renamed = lookup(named, smallest, ["component"]).select("node", "smallest")
     return save(renamed.toDF("doc_id", "component"))

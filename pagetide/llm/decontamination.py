@@ -26,7 +26,7 @@ from pagetide.llm.spans import NO_SPANS, merge_spans
 from pagetide.llm.words import AT_ASCII_PUNCTUATION, Words, run_hashes
 from pagetide.llm.workers import map_batches
 from pagetide.operators.sharing import fence, lookup
-from pagetide.runtime import keep, staging_area
+from pagetide.runtime import materialize, staging_area
 
 WINDOW_WORDS = 10
 _SHINGLE_WORDS = 3
@@ -71,7 +71,7 @@ def find_contamination(
             F.coalesce("spans", F.expr(NO_SPANS)).alias("spans"),
             F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
         )
-        return keep(result, "contamination")
+        return materialize(result, "contamination")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.sharing import broadcast_if_small
-from pagetide.runtime import keep
+from pagetide.runtime import materialize
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,7 +33,7 @@ def only_documents(docs: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows whose `doc_id` is null or is not among those of `rejected`."""
-    return _join_ids(docs, keep(rejected.select("doc_id"), "rejected-ids"), "left_anti")
+    return _join_ids(docs, materialize(rejected.select("doc_id"), "rejected-ids"), "left_anti")
 
 
 def _join_ids(docs: DataFrame, stored_ids: DataFrame, how: str) -> DataFrame:

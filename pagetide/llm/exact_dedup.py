@@ -23,7 +23,7 @@ from pagetide.llm.arrays import byte_rows, flat_bytes, run_starts
 from pagetide.llm.documents import ids_and_texts, without_documents
 from pagetide.llm.workers import map_batches
 from pagetide.operators.sharing import lookup
-from pagetide.runtime import keep
+from pagetide.runtime import materialize
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _SIGN_BIT = np.uint64(1 << 63)
@@ -46,7 +46,7 @@ def find_exact_copies(docs: DataFrame, fan_in: int = 8, lane_entries: int = 100_
     if fan_in < 2:
         raise ValueError("a merge needs at least two runs")
     digests = map_batches(ids_and_texts(docs), _digest, "doc_id bigint, key binary, length int")
-    digests = keep(digests, "text-digests")
+    digests = materialize(digests, "text-digests")
     lanes = max(math.ceil(digests.count() / lane_entries), fan_in)
     leaves = digests.dropna(subset="doc_id").withColumn("holder", F.spark_partition_id())
     runs = map_batches(leaves, partial(_sorted_runs, lanes), "lane bigint, holder int, run binary")

@@ -25,7 +25,7 @@ from pagetide.llm.count_tree import similar_sets
 from pagetide.llm.documents import without_documents
 from pagetide.llm.neighbourhoods import FINGERPRINT, Neighbourhoods
 from pagetide.operators.sharing import lookup
-from pagetide.runtime import Save, keep, staging_area
+from pagetide.runtime import Save, materialize, staging_area
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -67,7 +67,7 @@ def near_duplicate_groups(
             F.when(has_id, F.coalesce("component", "leader", "doc_id")).alias("component_id"),
             F.when(has_id, F.coalesce("leader", "doc_id")).alias("leader_id"),
         )
-        return keep(result, "near-duplicates")
+        return materialize(result, "near-duplicates")
 
 
 def similar_pairs(
@@ -81,7 +81,7 @@ def similar_pairs(
         found = Neighbourhoods.find(docs, width, percent, save)
         apart = found.places.withColumn("component", F.col("doc_id"))
         tiles = _open_tiles(apart, percent, page_sets, save)
-        return keep(_join_tiles(tiles, found.sets, percent, spanning=False), "similar-pairs")
+        return materialize(_join_tiles(tiles, found.sets, percent, spanning=False), "similar-pairs")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

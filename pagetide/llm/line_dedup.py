@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagetide.llm.spans import NO_SPANS, merge_spans
 from pagetide.operators.sharing import broadcast_if_small, fence, lookup
-from pagetide.runtime import keep, staging_area
+from pagetide.runtime import materialize, staging_area
 
 WINDOW_LINES = 3
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -49,7 +49,7 @@ def _cut(docs: DataFrame, window_lines: int) -> DataFrame:
     with staging_area(docs.sparkSession) as save:
         known = rows.where(F.isnotnull("doc_id")).select(*_DOCUMENT, lines.alias("lines"))
         later = _later_occurrences(save(_windows(fence(known), window_lines)))
-        cuts = keep(merge_spans(later, *_DOCUMENT), "repeated-lines")
+        cuts = materialize(merge_spans(later, *_DOCUMENT), "repeated-lines")
     cuts = broadcast_if_small(cuts, cuts.select(F.explode("spans")).count())
     joined = fence(rows.join(cuts, _DOCUMENT, "left").withColumn("lines", lines))
     remaining = _outside(F.col("lines"), F.col("spans"))

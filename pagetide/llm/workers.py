@@ -1,10 +1,6 @@
 """Running NumPy code on the executors, over Arrow batches of a bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,32 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import pagetide
-from pagetide.runtime import scratch_folder
-from pagetide.sources.files import Folder
+from pagetide.runtime import ship_package
 
 # Working arrays take some tens of bytes for each byte of text, so batches must be small.
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 << 20
 
-_contexts_with_code = weakref.WeakSet()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the executors once, and bound batches unless the session does."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    package = Path(pagetide.__file__).parent
-    if spark.sparkContext in _contexts_with_code or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for path in (*package.rglob("*.py"), *package.rglob("*.txt")):
-            archive.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.create_file("pagetide-workers.zip", content.getvalue())
-    spark.sparkContext.addPyFile(folder / "pagetide-workers.zip")
-    _contexts_with_code.add(spark.sparkContext)
+    ship_package(spark)
 
 
 def map_batches(rows: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
