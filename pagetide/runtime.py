@@ -135,6 +135,3 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [run.result() for run in runs]
-
-
-keep = materialize
