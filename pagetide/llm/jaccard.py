@@ -9,9 +9,9 @@ joins one page with itself or with another in an R-tree (`count_tree`), which fi
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -32,42 +32,59 @@ PERCENT = 80
 PAGE_SETS = 1_024
 # A page has room for this many shingles per set, so it takes fewer of larger sets.
 _SHINGLES_PER_SET = 512
+_SUMMARY = "doc_id bigint, other_id bigint, n_links bigint"
+_PAIRS = "doc_id bigint, other_id bigint, n_common bigint, n_either bigint"
 
 
-def near_duplicate_groups(
+def jaccard_join(
     docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS, page_sets: int = PAGE_SETS
 ) -> DataFrame:
-    """Each row's `doc_id`, `n_shingles`, `component_id` and `leader_id`.
+    """Each row's `doc_id`, `n_shingles`, `component_id`, `leader_id` and `n_links` to other rows.
 
     The component is the smallest id that links lead to, and the leader the smallest with the same
     set. A document without links or words is both itself. A repeated row has the same result each
-    time, and a row without an id takes no part and has neither.
+    time and is linked to its repeats. A row without an id takes no part and has neither.
+
+    Copies cost nothing, but every link between different sets is verified in order to be counted.
+    """
+    with staging_area(docs.sparkSession) as save:
+        found = Neighbourhoods.find(docs, width, percent, save)
+        copies = found.members.dropna(subset="doc_id").groupBy(*FINGERPRINT).count()
+        leaders = save(found.leaders.join(copies, FINGERPRINT))
+        tiles = _open_tiles(_each_apart(found.places), percent, page_sets, save)
+        tiles = tiles.join(leaders.select("doc_id", "count"), "doc_id")
+        links = save(_join_tiles(tiles, found.sets, percent, _summary, _SUMMARY))
+        components = smallest_reachable(links.drop("n_links"), save)
+        others = links.groupBy("doc_id").agg(F.sum("n_links").alias("others"))
+        n_links = F.col("count") - 1 + F.zeroifnull("others")
+        counted = leaders.join(others, "doc_id", "left").withColumn("n_links", n_links)
+        own_links = F.zeroifnull(F.when(F.isnotnull("doc_id"), F.col("n_links"))).alias("n_links")
+        return _by_document(found.members, counted, components, own_links)
+
+
+def near_duplicate_groups(
+    docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS, page_sets: int = PAGE_SETS
+) -> DataFrame:
+    """The result of `jaccard_join` without `n_links`, in time that a huge group does not square.
 
-    A large group of near copies is not compared pair by pair. Its pages are first joined with
-    themselves, which connects most of it, and then only with what they are not yet connected to.
+    The pages of a large group of near copies are first joined with themselves, which connects most
+    of it, and then only with what they are not yet connected to.
     """
     with staging_area(docs.sparkSession) as save:
         found = Neighbourhoods.find(docs, width, percent, save)
+
+        def connecting_links(tiles: DataFrame) -> DataFrame:
+            tiles = tiles.withColumn("count", F.lit(1))
+            return _join_tiles(tiles, found.sets, percent, _summary, _SUMMARY).drop("n_links")
+
         places = save(_with_pages(found.places, page_sets, "neighbourhood"))
-        links = _join_tiles(_two_deals(places), found.sets, percent, spanning=True)
-        components = smallest_reachable(links, save)
+        components = smallest_reachable(connecting_links(_two_deals(places)), save)
         crowded = places.where(F.col("pages") > 1).drop("pages")
         if not crowded.isEmpty():
             crowded = crowded.join(components, "doc_id", "left")
-            tiles = _open_tiles(crowded, percent, page_sets, save)
-            links = _join_tiles(tiles, found.sets, percent, spanning=True)
+            links = connecting_links(_open_tiles(crowded, percent, page_sets, save))
             components = smallest_reachable(components.union(links), save)
-        classes = found.leaders.join(components, "doc_id", "left").select(
-            *FINGERPRINT, "component", F.col("doc_id").alias("leader")
-        )
-        has_id = F.isnotnull("doc_id")
-        result = lookup(found.members, classes, FINGERPRINT, "left").select(
-            "doc_id",
-            "n_shingles",
-            F.when(has_id, F.coalesce("component", "leader", "doc_id")).alias("component_id"),
-            F.when(has_id, F.coalesce("leader", "doc_id")).alias("leader_id"),
-        )
-        return materialize(result, "near-duplicates")
+        return _by_document(found.members, found.leaders, components)
 
 
 def similar_pairs(
@@ -79,9 +96,9 @@ def similar_pairs(
     """
     with staging_area(docs.sparkSession) as save:
         found = Neighbourhoods.find(docs, width, percent, save)
-        apart = found.places.withColumn("component", F.col("doc_id"))
-        tiles = _open_tiles(apart, percent, page_sets, save)
-        return materialize(_join_tiles(tiles, found.sets, percent, spanning=False), "similar-pairs")
+        tiles = _open_tiles(_each_apart(found.places), percent, page_sets, save)
+        tiles = tiles.withColumn("count", F.lit(1))
+        return materialize(_join_tiles(tiles, found.sets, percent, _pairs, _PAIRS), "similar-pairs")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -90,6 +107,25 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return without_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
+def _by_document(
+    members: DataFrame, leaders: DataFrame, components: DataFrame, *more: Column
+) -> DataFrame:
+    classes = leaders.drop("n_shingles").join(components, "doc_id", "left")
+    classes, has_id = classes.withColumnRenamed("doc_id", "leader"), F.isnotnull("doc_id")
+    result = lookup(members, classes, FINGERPRINT, "left").select(
+        "doc_id",
+        "n_shingles",
+        F.when(has_id, F.coalesce("component", "leader", "doc_id")).alias("component_id"),
+        F.when(has_id, F.coalesce("leader", "doc_id")).alias("leader_id"),
+        *more,
+    )
+    return materialize(result, "near-duplicates")
+
+
+def _each_apart(places: DataFrame) -> DataFrame:
+    return places.withColumn("component", F.col("doc_id"))
+
+
 def _with_pages(places: DataFrame, page_sets: int, key: str) -> DataFrame:
     """Add the number of `pages` that the sets with the same key fill."""
     room = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_SET)))
@@ -142,38 +178,39 @@ def _open_tiles(places: DataFrame, percent: int, page_sets: int, save: Save) ->
     return paged.join(tiles, "page").select("tile", "doc_id", team.alias("team"))
 
 
-def _join_tiles(tiles: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:
-    """The links between different teams within each tile, or just enough to connect the same."""
-    rows = tiles.join(sets, "doc_id").select("tile", "doc_id", "team", "shingles")
-    ends = "doc_id bigint, other_id bigint"
-    schema = ends if spanning else f"{ends}, n_common bigint, n_either bigint"
+def _join_tiles(
+    tiles: DataFrame, sets: DataFrame, percent: int, report: Callable, schema: str
+) -> DataFrame:
+    """What `report` makes of the links between different teams within each tile."""
+    rows = tiles.join(sets, "doc_id").select("tile", "doc_id", "team", "count", "shingles")
     ordered = rows.repartition("tile").sortWithinPartitions("tile", "doc_id")
-    return ordered.mapInArrow(partial(_join_partition, percent, spanning), schema)
+    return ordered.mapInArrow(partial(_join_partition, percent, report), schema)
 
 
 def _join_partition(
-    percent: int, spanning: bool, batches: Iterator[pa.RecordBatch]
+    percent: int, report: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = (
-        row
-        for batch in batches
-        for row in zip(
-            *(batch[name].to_numpy() for name in ("tile", "doc_id", "team")),
-            split_rows(*flat_values(batch["shingles"])),
-        )
-    )
-    for _, tile in groupby(rows, itemgetter(0)):
-        _, ids, teams, sets = zip(*(next(repeats) for _, repeats in groupby(tile, itemgetter(1))))
-        ids, sizes = np.array(ids), np.array(list(map(len, sets)))
-        left, right, common = similar_sets(sets, np.array(teams), percent)
-        if spanning:
-            links = {"doc_id": ids, "other_id": ids[smallest_roots(left, right, len(ids))]}
-        else:
-            links = {
-                "doc_id": ids[np.minimum(left, right)],
-                "other_id": ids[np.maximum(left, right)],
-                "n_common": common,
-                "n_either": sizes[left] + sizes[right] - common,
-            }
-        if len(common):
-            yield pa.record_batch(links)
+    def members(batch: pa.RecordBatch) -> Iterator[tuple]:
+        *labels, shingles = batch.columns
+        return zip(*map(np.asarray, labels), split_rows(*flat_values(shingles)))
+
+    for _, tile in groupby(chain.from_iterable(map(members, batches)), itemgetter(0)):
+        _, *labels, sets = zip(*(next(repeats) for _, repeats in groupby(tile, itemgetter(1))))
+        ids, teams, copies = map(np.array, labels)
+        links = similar_sets(sets, teams, percent)
+        if links.size:
+            yield pa.record_batch(report(ids, copies, np.array(list(map(len, sets))), links))
+
+
+def _summary(ids: np.ndarray, copies: np.ndarray, sizes: np.ndarray, links: np.ndarray) -> dict:
+    """For each set: the smallest that it is connected with, and the copies of its partners."""
+    ends = links[:2]
+    partners = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(ids))
+    smallest = ids[smallest_roots(*ends, len(ids))]
+    return {"doc_id": ids, "other_id": smallest, "n_links": partners.astype(np.int64)}
+
+
+def _pairs(ids: np.ndarray, copies: np.ndarray, sizes: np.ndarray, links: np.ndarray) -> dict:
+    ends, common = np.sort(links[:2], axis=0), links[2]
+    (first, second), either = ids[ends], sizes[ends].sum(axis=0) - common
+    return {"doc_id": first, "other_id": second, "n_common": common, "n_either": either}

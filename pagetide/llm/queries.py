@@ -21,7 +21,7 @@ from pagetide.llm.bpe import BpeCodec
 from pagetide.llm.decontamination import find_contamination
 from pagetide.llm.documents import is_held_out, read_corpus_table
 from pagetide.llm.exact_dedup import find_exact_copies
-from pagetide.llm.jaccard import near_duplicate_groups
+from pagetide.llm.jaccard import jaccard_join
 from pagetide.llm.language_id import LanguageProfiles
 from pagetide.llm.library_tokenizer import library_tokenizer
 from pagetide.llm.line_dedup import dedup_lines
@@ -74,8 +74,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies: five-word shingles, a similarity of 0.8 or more."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    """Every document's links and group: five-word shingles, and a similarity of 0.8 or more."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,5 +28,6 @@ reach(one, other) AS (
 )
 SELECT doc_id, coalesce(size, 0) AS n_shingles,
        coalesce((SELECT min(other) FROM reach WHERE one = doc_id), doc_id) AS component_id,
-       coalesce((SELECT min(other) FROM links WHERE one = doc_id AND equal), doc_id) AS leader_id
+       coalesce((SELECT min(other) FROM links WHERE one = doc_id AND equal), doc_id) AS leader_id,
+       (SELECT count(*) FROM links WHERE one = doc_id AND other <> doc_id) AS n_links
 FROM documents LEFT JOIN sizes USING (doc_id)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,12 @@ from hypothesis import strategies as st
 
 from pagetide.llm import components, count_tree, neighbourhoods
 from pagetide.llm.arrays import mix
-from pagetide.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from pagetide.llm.jaccard import (
+    drop_near_duplicates,
+    jaccard_join,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from pagetide.llm.words import shingle_sets
 from pagetide.runtime import staging_area
 from tests.llm.support import documents, edited, prose
@@ -68,18 +74,21 @@ def test_the_tree_finds_every_pair_once(percent):
     assert sorted((min(a, b), max(a, b), common) for a, b, common in found) == expected
 
 
+@pytest.mark.parametrize("join", [jaccard_join, near_duplicate_groups])
 @pytest.mark.parametrize("page_sets", [1_024, 6])
-def test_components_are_those_of_all_pairs(spark, monkeypatch, page_sets):
+def test_components_are_those_of_all_pairs(spark, monkeypatch, join, page_sets):
     monkeypatch.setattr(neighbourhoods, "_BUCKET_SHINGLES", 5_000)
     corpus = mixed_corpus()
     sets = {doc_id: shingles(text) for doc_id, text in corpus}
     component = {doc_id: doc_id for doc_id in sets}
+    partners = Counter()
     for a, b, *_ in all_links(sets, 80):
+        partners.update([a, b])
         low, high = sorted([component[a], component[b]])
         component = {doc_id: low if own == high else own for doc_id, own in component.items()}
-    groups = near_duplicate_groups(documents(spark, corpus), page_sets=page_sets)
-    expected = [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
-    assert rows(groups, "doc_id", "n_shingles", "component_id") == expected
+    groups = join(documents(spark, corpus), page_sets=page_sets).drop("leader_id")
+    expected = [(n, len(sets[n]), component[n], partners[n]) for n in sets]
+    assert rows(groups) == [row[: len(groups.columns)] for row in expected]
 
 
 @pytest.mark.parametrize("percent", [80, 50])
@@ -94,8 +103,12 @@ def test_no_link_between_different_sets_is_lost(spark, percent):
 def test_repeated_rows_and_rows_without_an_id(spark):
     text = prose(1, 100)
     docs = documents(spark, [(2, text), (2, text), (1, text + " more"), (None, text), (3, None)])
-    assert rows(near_duplicate_groups(docs)) == [
-        (1, 97, 1, 1), (2, 96, 1, 2), (2, 96, 1, 2), (3, 0, 3, 3), (None, 96, None, None)
+    assert rows(jaccard_join(docs)) == [
+        (1, 97, 1, 1, 2),
+        (2, 96, 1, 2, 2),
+        (2, 96, 1, 2, 2),
+        (3, 0, 3, 3, 0),
+        (None, 96, None, None, 0),
     ]
 
 
@@ -103,6 +116,7 @@ def test_no_documents(spark):
     nothing = documents(spark, [])
     kept = drop_near_duplicates(nothing)
     assert kept.columns == nothing.columns and kept.collect() == []
+    assert jaccard_join(nothing).collect() == []
 
 
 @pytest.mark.parametrize("edges_in_one_task", [0, 1_000])
