@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagetide.llm import queries
+from pagetide.llm.__main__ import main
 from pagetide.plans.statements import load_statements
 from tests.llm.support import library, library_ids
 from tests.support import data_dir, rows
@@ -58,10 +59,13 @@ def test_stored_tokens_agree_with_the_library(spark, sample_tables):
     ]
 
 
-def test_every_document_is_in_one_shard(spark, sample_tables):
+def test_the_command_line_puts_every_document_in_one_shard(spark, sample_tables, tmp_path):
+    options = ["--shards", "3", "--keep-in", f"{tmp_path}/shards"]
+    main(["sharded_documents", sample_tables, f"{tmp_path}/result.parquet", *options])
     texts = table(sample_tables, "documents", "doc_id", "text")
-    stored = rows(queries.sharded_documents(spark, sample_tables), "doc_id", "text_bytes")
+    stored = table(str(tmp_path), "result", "doc_id", "text_bytes")
     assert stored == [(doc_id, len(text.encode())) for doc_id, text in texts]
+    assert len(list(tmp_path.glob("shards/shard=*"))) == 3
 
 
 def test_held_out_languages_are_found(spark):
