@@ -48,9 +48,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer: str | None = None
+) -> DataFrame:
     """Each `doc_id` with its token `ids`, `n_tokens`, and whether they decode to its text."""
-    codec = BpeCodec.compile(docs)
+    codec = BpeCodec.compile(docs, tokenizer)
     encoded = docs.select("doc_id", whole_text().alias("text"), codec.encode("text").alias("ids"))
     return encoded.select(
         "doc_id",
