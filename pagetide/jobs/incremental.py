@@ -52,7 +52,7 @@ def merge_new_files(
     """
     with staging_area(store.spark) as save:
         unseen, count = new_deliveries(archive, store, save)
-        if not count:
+        if not count and store.snapshot().folders:
             return 0
         latest = F.max("delivered_at").alias("last_delivered_at")
         digest = save(digest_lines(archive.lines(unseen), Granularity.HOUR, latest))

@@ -1,6 +1,8 @@
 """The Spark session, the shared scratch folder, and running independent actions side by side."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import threading
 import uuid
@@ -41,14 +43,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under the shared location that `spark.checkpoint.dir` names.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out, and then gets a folder until Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get(CHECKPOINT_SETTING, None)
         if not shared and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="pagetide-"))
+        if not shared:
+            shared = tempfile.mkdtemp(prefix="pagetide-")
+            atexit.register(shutil.rmtree, shared, ignore_errors=True)
+        context.setCheckpointDir(shared)
     return context.getCheckpointDir()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagetide.operators.matching import TITLE
 from pagetide.operators.ranking import dense_ranked, top_pages
 from pagetide.operators.sharing import lookup
+from pagetide.operators.similarity import nearest_titles
 from pagetide.plans import archive, pages, projects, requests, text, trends, views
 from pagetide.runtime import materialize
 from pagetide.sources.tables import read_table
@@ -97,3 +98,14 @@ def test_a_batch_is_matched_without_moving_the_dump(cramped, sample_tables):
     dump = read_table(cramped, sample_tables, "page_dump")
     plan = final_plan(dump.select(*TITLE).join(matchable_pages(dump), TITLE, "left"))
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+def test_a_term_of_very_many_titles_is_searched_by_several_tasks(cramped):
+    number = F.col("id")
+    own = F.concat(F.lit("u"), number % 1_000)
+    terms = F.stack(*map(F.lit, (2, "hot", 1, 1.0, own, 2, 0.1 + number / 1e7)))
+    weights = cramped.range(0, 8_000, 1, 8).select(
+        number.cast("string").alias("pagename"), terms.alias("term", "doc_freq", "weight")
+    )
+    plan = final_plan(nearest_titles(weights, weights.where("pagename = '7'")))
+    assert re.search(r"skew=true\) \[term#\d+, cell#", plan)
