@@ -133,49 +133,60 @@ def _with_pages(places: DataFrame, page_sets: int, key: str) -> DataFrame:
     return lookup(places, places.groupBy(key).agg(pages), [key])
 
 
-def _page(key: str, deal: Column) -> Column:
-    return F.xxhash64(key, deal, F.pmod(F.xxhash64("doc_id", deal), "pages"))
+def _page(deal: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id", deal), "pages")
 
 
 def _two_deals(places: DataFrame) -> DataFrame:
     """A tile for each page. Crowded neighbourhoods are dealt twice, so that their pages overlap."""
     deal = F.explode(F.sequence(F.lit(1), F.least("pages", F.lit(2)))).alias("deal")
-    tile = _page("neighbourhood", F.col("deal")).alias("tile")
+    tile = F.xxhash64("neighbourhood", "deal", _page(F.col("deal"))).alias("tile")
     return places.select("*", deal).select(tile, "doc_id", F.col("doc_id").alias("team"))
 
 
 def _open_tiles(places: DataFrame, percent: int, page_sets: int, save: Save) -> DataFrame:
     """Tiles in which any two sets of a neighbourhood meet once, unless that is needless.
 
-    It is for sets of too different sizes, and for those of one large `component`. Pages hold one
-    band of sizes, and a component of several pages shares them with no other.
+    It is for sets of too different sizes, and for those of one large `component`. So pages belong
+    to cells, which hold one band of sizes, and either one large component or only small ones.
     """
     places = places.withColumn("component", F.coalesce("component", "doc_id"))
     large = F.when(F.col("pages") > 1, F.col("component"))
     band = F.floor(F.log("size") / math.log(max(100 / percent, 1.1)))
-    cells = _with_pages(places, page_sets, "component").select(
+    celled = _with_pages(places, page_sets, "component").select(
         *("doc_id", "size", "neighbourhood", "component"),
         large.alias("large"),
         F.xxhash64("neighbourhood", band, large).alias("cell"),
     )
-    paged = _with_pages(save(cells), page_sets, "cell").withColumn("page", _page("cell", F.lit(0)))
-    paged = save(paged)
-    boxes = paged.groupBy("neighbourhood", "page", "large").agg(
+    paged = save(_with_pages(save(celled), page_sets, "cell").withColumn("page", _page(F.lit(0))))
+    members = paged.join(_page_pairs(paged, percent), ["cell", "page"])
+    team = F.when(F.col("alone"), F.col("component")).otherwise(F.xxhash64("cell", "page"))
+    return members.select("tile", "doc_id", team.alias("team"))
+
+
+def _page_pairs(paged: DataFrame, percent: int) -> DataFrame:
+    """Each `tile` with its two pages, or with the one that is `alone` in it."""
+    cells = paged.groupBy("neighbourhood", "cell", "large", "pages").agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
-    pairs = boxes.alias("a").join(boxes.alias("b"), "neighbourhood").where(
-        (F.col("a.page") <= F.col("b.page"))
+    must_meet = (
+        (F.col("a.cell") <= F.col("b.cell"))
         & F.coalesce(F.col("a.large") != F.col("b.large"), F.lit(True))
         & (100 * F.col("a.largest") >= percent * F.col("b.smallest"))
         & (100 * F.col("b.largest") >= percent * F.col("a.smallest"))
     )
-    tiles = pairs.select(
-        F.xxhash64("a.page", "b.page").alias("tile"),
-        (F.col("a.page") == F.col("b.page")).alias("alone"),
-        F.explode(F.array_distinct(F.array("a.page", "b.page"))).alias("page"),
+    pairs = cells.alias("a").join(cells.alias("b"), "neighbourhood").where(must_meet)
+    ends = []
+    for side in "ab":
+        page = F.explode(F.sequence(F.lit(0), F.col(f"{side}.pages") - 1))
+        pairs = pairs.withColumn(f"{side}_page", page)
+        ends.append(F.struct(f"{side}.cell", F.col(f"{side}_page").alias("page")))
+    one, other = ends
+    return pairs.where(one <= other).select(
+        F.xxhash64(one, other).alias("tile"),
+        (one == other).alias("alone"),
+        F.inline(F.array_distinct(F.array(one, other))),
     )
-    team = F.when(F.col("alone"), F.col("component")).otherwise(F.col("page"))
-    return paged.join(tiles, "page").select("tile", "doc_id", team.alias("team"))
 
 
 def _join_tiles(
