@@ -22,7 +22,7 @@ from pagetide.llm.workers import map_rows
 from pagetide.sources.files import Folder
 
 MANIFEST = "_manifest"
-FILE_BYTES = 1 << 30
+FILE_BYTES = 256 << 20
 _LISTING = "file string, bytes bigint, sha256 string, items bigint"
 
 Chunks = Iterator[tuple[bytes, int]]
