@@ -29,7 +29,8 @@ from pagetide.runtime import Save
 
 FINGERPRINT = ["set_hash", "set_check"]
 _MEMBERS = "doc_id bigint, n_shingles bigint, n_probed bigint, set_hash bigint, set_check bigint"
-_BUCKET_SHINGLES = 1_000_000
+_PARCELS = "address bigint, numbers binary, holders binary"
+_BUCKET_SHINGLES, _BUCKETS_PER_TALLY = 1_000_000, 4
 # In a bucket: the hash of all shingles known to be shared, and the holder that stands for many.
 _KNOWN_SHARED = _SEVERAL = 0
 
@@ -64,8 +65,7 @@ class Neighbourhoods:
             .agg(F.min("doc_id").alias("doc_id"))
         )
         probed = leaders.agg(F.sum("n_probed")).first()[0] or 1
-        buckets = math.ceil(probed / _BUCKET_SHINGLES)
-        shared = _count_shared(texts, partial(_deal_shingles, width, highest, buckets))
+        shared = _count_shared(texts, width, highest, math.ceil(probed / _BUCKET_SHINGLES))
         own = F.col("n_probed") - F.coalesce("n_shared", F.lit(0))
         sociable = leaders.join(shared, "set_hash", "left").where(
             100 * own <= (100 - percent) * F.col("n_shingles")
@@ -94,11 +94,37 @@ def _list_shingles(width: int, ids: pa.Array, texts: pa.Array) -> tuple:
     return ids, sizes, list_rows(np.concatenate(sets).view(np.int64), offsets_of(sizes))
 
 
-def _count_shared(texts: DataFrame, deal: partial) -> DataFrame:
-    """For each `set_hash`, at least the number of its probed shingles that another set has."""
-    dealt = map_batches(texts.select("text"), deal, "bucket bigint, hashes binary, holders binary")
-    counts = dealt.groupBy("bucket").applyInArrow(_count_bucket, "set_hash bigint, n_shared bigint")
-    return counts.groupBy("set_hash").agg(F.sum("n_shared").alias("n_shared"))
+def _count_shared(texts: DataFrame, width: int, highest: np.uint64, buckets: int) -> DataFrame:
+    """For each `set_hash`, at least the number of its probed shingles that another set has.
+
+    Shingles go to buckets by their own hash, and the findings to tallies by that of their set. Both
+    travel as packed arrays, which take a fraction of the space and time of rows.
+    """
+    deal = partial(_deal_shingles, width, highest, buckets)
+    tallies = math.ceil(buckets / _BUCKETS_PER_TALLY)
+    return (
+        map_batches(texts.select("text"), deal, _PARCELS)
+        .groupBy("address")
+        .applyInArrow(lambda bucket: _find_shared(bucket, tallies), _PARCELS)
+        .groupBy("address")
+        .applyInArrow(_add_findings, "set_hash bigint, n_shared bigint")
+    )
+
+
+def _pack(routes: np.ndarray, addresses: int, numbers: np.ndarray, holders: np.ndarray) -> tuple:
+    """A parcel of 32-bit numbers and their holders for each address that the routes lead to."""
+    address = ((routes.view(np.uint64) >> 32) % addresses).astype(np.min_scalar_type(addresses))
+    order = np.argsort(address, kind="stable")
+    starts = run_starts(address[order])
+    bounds = np.append(starts, len(order))
+    parts = numbers.astype("<u4")[order], holders[order]
+    packed = (byte_rows(part.view(np.uint8), bounds * part.itemsize) for part in parts)
+    return address[order[starts]].astype(np.int64), *packed
+
+
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    numbers, holders = (flat_bytes(column.combine_chunks())[0] for column in parcels.columns[1:])
+    return numbers.view("<u4"), holders.view("<i8")
 
 
 def _deal_shingles(width: int, highest: np.uint64, buckets: int, texts: pa.Array) -> tuple:
@@ -117,28 +143,28 @@ def _deal_shingles(width: int, highest: np.uint64, buckets: int, texts: pa.Array
     repeated = numbered.dictionary.to_numpy()[is_repeated]
 
     routes = np.append(np.where(is_known, holders.view(np.uint64), hashes), repeated)
-    hashes = np.append(np.where(is_known, _KNOWN_SHARED, hashes), repeated).astype("<u4")
-    holders = np.append(holders, np.full(len(repeated), _SEVERAL))
-    bucket = ((routes >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts = run_starts(bucket[order])
-    bounds = np.append(starts, len(order))
-    parts = hashes[order], holders[order]
-    packed = (byte_rows(part.view(np.uint8), bounds * part.itemsize) for part in parts)
-    return bucket[order][starts], *packed
+    hashes = np.append(np.where(is_known, _KNOWN_SHARED, hashes), repeated)
+    return _pack(routes, buckets, hashes, np.append(holders, np.full(len(repeated), _SEVERAL)))
 
 
-def _count_bucket(bucket: pa.Table) -> pa.Table:
+def _find_shared(bucket: pa.Table, tallies: int) -> pa.Table:
     """Hashes are cut to 32 bits here. A collision only makes a set seem less lonely."""
-    hashes = flat_bytes(bucket["hashes"].combine_chunks())[0].view("<u4")
-    holders = flat_bytes(bucket["holders"].combine_chunks())[0].view("<i8")
+    hashes, holders = _unpack(bucket)
     ordered = np.sort(hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64))
     hashes, holders = ordered >> 32, holders[ordered.astype(np.uint32)]
     starts = run_starts(hashes)
     is_shared = np.minimum.reduceat(holders, starts) != np.maximum.reduceat(holders, starts)
     is_shared |= hashes[starts] == _KNOWN_SHARED
     sharing = holders[np.repeat(is_shared, np.diff(starts, append=len(hashes)))]
-    return pa.table(list(np.unique(sharing, return_counts=True)), ["set_hash", "n_shared"])
+    holders, counts = np.unique(sharing, return_counts=True)
+    return pa.table(list(_pack(holders, tallies, counts, holders)), bucket.column_names)
+
+
+def _add_findings(tally: pa.Table) -> pa.Table:
+    counts, holders = _unpack(tally)
+    holders, numbers = np.unique(holders, return_inverse=True)
+    totals = np.bincount(numbers, counts).astype(np.int64)
+    return pa.table({"set_hash": holders, "n_shared": totals})
 
 
 def _prefix_ties(sets: DataFrame, percent: int) -> DataFrame:
