@@ -57,12 +57,14 @@ def digest_lines(lines: DataFrame, granularity: Granularity, *extra: Column) ->
     `digest_totals` and `digest_rejects` take it apart. `extra` aggregates join the measures.
     """
     rejected = F.isnotnull("reason")
-    evidence = [F.when(rejected, F.col(name)).alias(name) for name in ("file_path", "line")]
+    rejection = F.when(rejected, F.struct("file_path", "line", "reason")).alias("rejection")
     return (
         _with_period(with_clean_titles(check_lines(lines)), granularity)
         .withColumn("pageviews", F.when(~rejected, F.col("pageviews")))
-        .groupBy("period_start", *PAGE, *evidence, "reason")
+        .groupBy("period_start", *PAGE, rejection)
         .agg(*measures(), *extra, F.count("*").alias("copies"))
+        .select("*", "rejection.*")
+        .drop("rejection")
     )
 
 
