@@ -1,6 +1,6 @@
 """Byte-level BPE encoding through a lexicon of the corpus's frequent words, and decoding.
 
-Spark counts the words of the whole corpus and encodes the most frequent. They are compiled into a
+Spark counts the words of the whole corpus. The most frequent are compiled with their ids into a
 minimal transducer, which every executor fetches once and memory-maps. A word that it does not
 accept is merged exactly, so the lexicon changes the speed and never the ids.
 """
@@ -21,7 +21,7 @@ from pagetide.llm.documents import whole_text
 from pagetide.llm.merges import Vocabulary
 from pagetide.llm.pieces import cut_pieces, encode_by_pieces, read_tokenizer
 from pagetide.llm.transducer import Transducer
-from pagetide.llm.workers import column_function
+from pagetide.llm.workers import column_function, prepare_workers
 from pagetide.runtime import checkpoint_folder
 from pagetide.sources.files import Folder
 
@@ -47,12 +47,14 @@ class BpeCodec:
         Words of equal frequency are taken in byte order. No documents give an empty lexicon.
         """
         spark = docs.sparkSession
-        vocabulary = spark.sparkContext.broadcast(Vocabulary(read_tokenizer(tokenizer)))
-        merge = column_function(spark, lambda w: vocabulary.value.encode_pieces(w), "array<int>")
+        prepare_workers(spark)
+        vocabulary = Vocabulary(read_tokenizer(tokenizer))
+        shared = spark.sparkContext.broadcast(vocabulary)
         frequent = _word_counts(docs).orderBy(F.desc("uses"), "word").limit(lexicon_words)
-        words, ids = frequent.select(F.col("word").cast("binary"), merge("word")).toArrow().columns
-        lexicon = Transducer.compile(dict(zip(words.to_pylist(), map(tuple, ids.to_pylist()))))
-        return cls(spark, vocabulary, _distribute(spark, lexicon.to_bytes()))
+        words = frequent.toArrow()["word"].combine_chunks()
+        ids = map(tuple, vocabulary.encode_pieces(words).to_pylist())
+        lexicon = Transducer.compile(dict(zip(words.cast(pa.binary()).to_pylist(), ids)))
+        return cls(spark, shared, _distribute(spark, lexicon.to_bytes()))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, with no special token added. Null and empty texts have none."""
@@ -69,7 +71,9 @@ class BpeCodec:
         def encode_texts(texts: pa.Array) -> pa.ListArray:
             return encode_by_pieces(texts, encode_pieces)
 
-        return column_function(self.spark, encode_texts, "array<int>")(whole_text(text))
+        # Spark would otherwise encode anew for every Python function that takes the ids.
+        encode = column_function(self.spark, encode_texts, "array<int>").asNondeterministic()
+        return encode(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some ids, special tokens included. Null gives the empty text."""
