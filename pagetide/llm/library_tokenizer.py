@@ -1,19 +1,20 @@
 """Encoding with the `tokenizers` library, which is asked only for pieces it has not encoded yet."""
 
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from pagetide.llm.arrays import list_rows, offsets_of
-from pagetide.llm.pieces import encode_by_pieces, read_tokenizer
+from pagetide.llm.arrays import byte_rows, flat_bytes, list_rows, offsets_of
+from pagetide.llm.pieces import encode_by_pieces, join_pieces, read_tokenizer
 from pagetide.llm.token_files import Tokenize
 
 _REMEMBERED_PIECES = 300_000
 _LONGEST_REMEMBERED = 32
-_PIECES_PER_CALL = 1_000
+_PIECES_PER_CALL = 64
 
 
 def library_tokenizer(spark: SparkSession, path: str | None = None) -> Tokenize:
@@ -33,22 +34,33 @@ class _RememberingTokenizer:
     def _library(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for. An ordinary token has a character for each."""
+        sizes = {number: len(token) for token, number in self._library.get_vocab().items()}
+        for number, added in self._library.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
     def encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
-        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        texts = pieces.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, texts))
         unknown = [position for position, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _PIECES_PER_CALL):
-            positions = unknown[start : start + _PIECES_PER_CALL]
-            asked = [texts[position] for position in positions]
-            for position, piece, ids in zip(positions, asked, self._ask_library(asked)):
-                packed[position] = ids
-                if len(self._known) < _REMEMBERED_PIECES and len(piece) <= _LONGEST_REMEMBERED:
-                    self._known[piece] = ids
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return list_rows(np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes) // 4)
-
-    def _ask_library(self, pieces: list[str]) -> list[bytes]:
-        encoding = self._library.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        ends = (4 * np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))).tolist()
-        return [ids[start:stop] for start, stop in zip(ends, ends[1:])]
+        asked = pieces.take(np.array(unknown, np.int64))
+        for position, ids in zip(unknown, self._ask_library(asked)):
+            packed[position] = ids
+        for position in unknown[: _REMEMBERED_PIECES - len(self._known)]:
+            if len(texts[position]) <= _LONGEST_REMEMBERED:
+                self._known[texts[position]] = packed[position]
+        ids, offsets = flat_bytes(pa.array(packed, pa.binary()))
+        return list_rows(ids.view(np.int32), offsets // 4)
+
+    def _ask_library(self, pieces: pa.StringArray) -> list[bytes]:
+        """Encode many pieces per call, and tell their ids apart by the bytes that they cover."""
+        encodings = (
+            self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            for text in join_pieces(pieces, _PIECES_PER_CALL).to_pylist()
+        )
+        ids = np.fromiter(chain.from_iterable(encodings), np.int32)
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(pieces)[1])
+        return byte_rows(ids.view(np.uint8), 4 * ends).to_numpy(zero_copy_only=False).tolist()

@@ -65,19 +65,33 @@ def _depends_on_context(token: dict) -> bool:
     return can_be_cut or token["lstrip"] or token["rstrip"] or token["single_word"]
 
 
-def cut_pieces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """The pieces of all texts, and the offset of each text's first piece."""
-    data, offsets = flat_bytes(texts)
+def _can_be_cut(data: np.ndarray) -> np.ndarray:
+    """Before each byte and after the last, whether the pattern always splits there."""
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     places = np.flatnonzero(kinds != 0)
     before = (data.take(places - distance, mode="clip") for distance in (2, 1))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[places] = _CUTS_AFTER[(kinds[places], *before)]
+    return is_cut
+
+
+def cut_pieces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """The pieces of all texts, and the offset of each text's first piece."""
+    data, offsets = flat_bytes(texts)
+    is_cut = _can_be_cut(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return byte_rows(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
 
 
+def join_pieces(pieces: pa.StringArray, most: int) -> pa.StringArray:
+    """Texts of at most `most` pieces each, which encode to the ids of all the pieces in order."""
+    data, offsets = flat_bytes(pieces)
+    stays_apart = ~_can_be_cut(data)[offsets]
+    stays_apart[::most] = stays_apart[-1] = True
+    return byte_rows(data, offsets[stays_apart], pa.string())
+
+
 def encode_by_pieces(
     texts: pa.Array, encode_pieces: Callable[[pa.StringArray], pa.ListArray]
 ) -> pa.ListArray:

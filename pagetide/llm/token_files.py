@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.llm import varbyte
-from pagetide.llm.arrays import byte_rows, flat_values, list_rows, offsets_of, ranges
+from pagetide.llm.arrays import byte_rows, flat_bytes, flat_values, list_rows, offsets_of, ranges
 from pagetide.llm.documents import ids_and_texts
 from pagetide.llm.key_ranges import KeyRanges
 from pagetide.llm.shard_files import FILE_BYTES, MANIFEST, Chunks, read_files, write_files
-from pagetide.llm.workers import map_batches, prepare_workers
+from pagetide.llm.workers import map_batches
+from pagetide.runtime import staging_area
 from pagetide.sources.files import Folder
 
 Tokenize = Callable[[pa.Array], pa.ListArray]
@@ -50,21 +51,22 @@ def write_token_files(
 ) -> None:
     """Store the ids that `tokenize` gives for each text, followed by `end_id`.
 
-    Texts are tokenised once to count and once to code, so only coded documents are shuffled and
-    nothing else is stored. An empty or null text is just the end id. Rows without an id come first,
-    and rows of one id are all stored, ordered by content. Ids of equal frequency rank by value.
+    Tokenising is the costly step, so the ids are staged once and then counted and coded. An empty
+    or null text is just the end id. Rows without an id come first, and rows of one id are all
+    stored, ordered by content. Ids of equal frequency rank by value.
     """
-    texts = ids_and_texts(docs)
-    tokens = partial(_with_end_id, tokenize, end_id)
-    ids_by_rank = _rank_ids(texts, tokens)
-    ranks = np.zeros(max(ids_by_rank, default=0) + 1, np.uint32)
-    ranks[ids_by_rank] = np.arange(len(ids_by_rank))
-    schema = "doc_id bigint, tokens bigint, controls binary, data binary"
-    coded = map_batches(texts, partial(_code_documents, tokens, ranks), schema)
-    key_ranges = KeyRanges.balance(texts, "doc_id", F.lit(1), range_documents)
-    ranged = key_ranges.sort(coded, "tokens", "controls", "data")
-    notes = {_RANKS_NOTE: json.dumps(ids_by_rank)}
-    write_files(ranged, _blocks, location, ".tokens", file_bytes, notes)
+    with staging_area(docs.sparkSession, compression="zstd") as save:
+        pack = partial(_pack_ids, tokenize, end_id)
+        tokenised = save(map_batches(ids_and_texts(docs), pack, "doc_id bigint, ids binary"))
+        ids_by_rank = _rank_ids(tokenised)
+        ranks = np.zeros(max(ids_by_rank, default=0) + 1, np.uint32)
+        ranks[ids_by_rank] = np.arange(len(ids_by_rank))
+        schema = "doc_id bigint, tokens bigint, controls binary, data binary"
+        coded = map_batches(tokenised, partial(_code_documents, ranks), schema)
+        key_ranges = KeyRanges.balance(tokenised, "doc_id", F.lit(1), range_documents)
+        ranged = key_ranges.sort(coded, "tokens", "controls", "data")
+        notes = {_RANKS_NOTE: json.dumps(ids_by_rank)}
+        write_files(ranged, _blocks, location, ".tokens", file_bytes, notes)
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
@@ -74,31 +76,36 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     return read_files(spark, location, decode, "doc_id bigint, start bigint, ids array<int>")
 
 
-def _with_end_id(tokenize: Tokenize, end_id: int, texts: pa.Array) -> tuple:
+def _pack_ids(tokenize: Tokenize, end_id: int, doc_ids: pa.Array, texts: pa.Array) -> tuple:
     ids, offsets = flat_values(tokenize(texts))
-    return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    ended = np.insert(ids, offsets[1:], end_id).astype("<i4")
+    return doc_ids, byte_rows(ended.view(np.uint8), 4 * (offsets + np.arange(len(offsets))))
 
 
-def _rank_ids(texts: DataFrame, tokens: Callable) -> list[int]:
-    """The ids that occur, commonest first. Their number is bounded by the vocabulary."""
+def _unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(packed)
+    return data.view("<i4"), offsets // 4
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(0, np.int64)
-        for batch in batches:
-            counts = np.bincount(tokens(batch["text"])[0], minlength=len(totals))
-            counts[: len(totals)] += totals
-            totals = counts
-        ids = np.flatnonzero(totals)
-        yield pa.record_batch({"id": ids, "uses": totals[ids]})
-
-    prepare_workers(texts.sparkSession)
-    counts = texts.select("text").mapInArrow(count, "id bigint, uses bigint")
+def _rank_ids(tokenised: DataFrame) -> list[int]:
+    """The ids that occur, commonest first. Their number is bounded by the vocabulary."""
+    counts = tokenised.select("ids").mapInArrow(_count_ids, "id bigint, uses bigint")
     totals = counts.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
     return totals.sort_by([("uses", "descending"), ("id", "ascending")])["id"].to_pylist()
 
 
-def _code_documents(tokens: Callable, ranks: np.ndarray, doc_ids: pa.Array, texts: pa.Array):
-    ids, offsets = tokens(texts)
+def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(0, np.int64)
+    for batch in batches:
+        counts = np.bincount(_unpack_ids(batch["ids"])[0], minlength=len(totals))
+        counts[: len(totals)] += totals
+        totals = counts
+    ids = np.flatnonzero(totals)
+    yield pa.record_batch({"id": ids, "uses": totals[ids]})
+
+
+def _code_documents(ranks: np.ndarray, doc_ids: pa.Array, packed: pa.Array) -> tuple:
+    ids, offsets = _unpack_ids(packed)
     lengths = np.diff(offsets)
     filling = -lengths % varbyte.GROUP
     controls, data = varbyte.encode(np.insert(ranks.take(ids), np.repeat(offsets[1:], filling), 0))

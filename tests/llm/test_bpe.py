@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetide.llm.arrays import ListBuilder
 from pagetide.llm.bpe import BpeCodec
+from pagetide.llm.library_tokenizer import library_tokenizer
 from pagetide.llm.merges import Vocabulary
 from pagetide.llm.pieces import encode_by_pieces, read_tokenizer
 from pagetide.llm.transducer import Transducer
@@ -30,6 +31,11 @@ def vocabulary():
     return Vocabulary(read_tokenizer())
 
 
+@pytest.fixture(scope="module")
+def remembering(spark):
+    return library_tokenizer(spark)
+
+
 def look_up(lexicon: Transducer, words: list[bytes]) -> list:
     results = ListBuilder(len(words))
     accepted = lexicon.look_up(pa.array(words, pa.binary()), results)
@@ -38,10 +44,11 @@ def look_up(lexicon: Transducer, words: list[bytes]) -> list:
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(TEXTS, min_size=1, max_size=8))
-def test_pieces_and_merges_give_the_ids_of_the_library(vocabulary, texts):
+def test_pieces_and_merges_give_the_ids_of_the_library(vocabulary, remembering, texts):
     ids = encode_by_pieces(pa.array(texts), vocabulary.encode_pieces)
     assert ids.to_pylist() == list(map(library_ids, texts))
     assert vocabulary.decode(ids).to_pylist() == texts
+    assert remembering(pa.array(texts)) == ids
 
 
 @settings(deadline=None, database=None)
