@@ -32,7 +32,11 @@ _PENDING_COUNTS = 1_000_000
 
 @dataclass(frozen=True)
 class BpeCodec:
-    """Column functions between texts and the ids that the `tokenizers` library would give."""
+    """Column functions between texts and the ids that the `tokenizers` library would give.
+
+    Texts and words of any length are encoded whole. Each row is taken on its own, so repeated rows,
+    null ids and other columns of any name make no difference, and no rows give no rows.
+    """
 
     spark: SparkSession
     vocabulary: Broadcast

@@ -49,7 +49,8 @@ def find_contamination(
     words of a shorter one. It occurs where a passage has `percent` of its shingles in place; at
     100, that is where the words are the same. Texts that are null or have no words match nothing.
     Repeated items count once, and an item without an id hits words but is not listed. A repeated
-    document has the same result each time, and one without an id has no hits.
+    document has the same result each time, and one without an id has no hits. Long texts are
+    searched whole, and other columns are ignored. No documents give no rows, and no items no hits.
     """
     if window_words < 1 or not 0 < percent <= 100:
         raise ValueError("need windows of at least one word, and a percentage from 1 to 100")

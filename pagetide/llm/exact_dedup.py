@@ -41,7 +41,8 @@ def find_exact_copies(docs: DataFrame, fan_in: int = 8, lane_entries: int = 100_
     Texts are equal if they are identical without ASCII white space; a null is empty. Of equal
     texts, the one with the most code points stays, and among those the smallest id. Every merge
     verifies equal digests against their witnesses. A repeated row counts each time and has the
-    same result each time. A row without an id takes no part and stays as a group of its own.
+    same result each time. A row without an id takes no part and stays as a group of its own. Long
+    texts are compared whole, other columns are ignored, and no rows give no rows.
     """
     if fan_in < 2:
         raise ValueError("a merge needs at least two runs")

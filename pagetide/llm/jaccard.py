@@ -43,7 +43,8 @@ def jaccard_join(
 
     The component is the smallest id that links lead to, and the leader the smallest with the same
     set. A document without links or words is both itself. A repeated row has the same result each
-    time and is linked to its repeats. A row without an id takes no part and has neither.
+    time and is linked to its repeats. A row without an id takes no part and has neither. A null
+    text is empty, and a long one counts whole. Other columns are ignored, and no rows give none.
 
     Copies cost nothing, but every link between different sets is verified in order to be counted.
     """

@@ -60,7 +60,8 @@ class LanguageProfiles:
         """A struct of `lang_pred` and `score`, the cosine with that language or 0 if negative.
 
         A tie goes to the first language. A null text, one without a letter, and any text when
-        nothing was learned are `und` with a score of 0.
+        nothing was learned are `und` with a score of 0. A text of any length counts whole. No other
+        column is read, repeated rows get equal results, and no rows give no rows.
         """
         model = self.spark.sparkContext.broadcast((self.languages, _unit_rows(self.prototypes)))
         result = "lang_pred string, score double"

@@ -22,7 +22,8 @@ def dedup_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
 
     Lines end at line feeds, are compared exactly, and count from 0. A null text stays null and has
     no lines. A text with too few lines for a window is unchanged. So is a row without an id, which
-    takes no part. A repeated row is not a later occurrence of itself.
+    takes no part. A repeated row is not a later occurrence of itself. Long texts are searched
+    whole, other columns are ignored, and no rows give no rows.
     """
     return _cut(docs, window_lines).select(
         "doc_id",
@@ -33,10 +34,21 @@ def dedup_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """The documents with `text` as `dedup_lines` leaves it, less those that it leaves blank."""
-    kept = _cut(docs, window_lines).where(F.isnull("spans") | _is_filled(F.col("text")))
-    return kept.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
+def drop_repeated_lines(
+    docs: DataFrame, window_lines: int = WINDOW_LINES, length_column: str = "n_chars"
+) -> DataFrame:
+    """The documents with `text` as `dedup_lines` leaves it, less those that it leaves blank.
+
+    A shortened document gets its new length in `length_column`, if there is one. All other values
+    pass unchanged, whatever their columns are called.
+    """
+    is_cut, text = F.isnotnull("spans"), F.col("text")
+    shortened = F.col("row").withField("text", text)
+    if length_column in docs.columns:
+        length = F.length(text).cast(docs.schema[length_column].dataType)
+        shortened = shortened.withField(length_column, length)
+    kept = _cut(docs, window_lines).where(~is_cut | _is_filled(text))
+    return kept.withColumn("row", F.when(is_cut, shortened).otherwise(F.col("row"))).select("row.*")
 
 
 def _is_filled(text: Column) -> Column:

@@ -48,7 +48,8 @@ def assign_shards(
     """Add the `slot` and `shard` of each row's key, in place of any columns of those names.
 
     The table is broadcast, so no row is shuffled. A key is hashed as text, so its place does not
-    depend on its integer type. Equal keys share a slot, as do all null keys.
+    depend on its integer type. Equal keys share a slot, as do all null keys. Texts, whether null,
+    empty or long, and all other columns pass unchanged, and no rows give no rows.
     """
     table = pa.table({"slot": range(slots), "shard": fill_table(shards, slots)})
     owners = F.broadcast(rows.sparkSession.createDataFrame(table))

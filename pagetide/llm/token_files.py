@@ -47,13 +47,14 @@ def write_token_files(
     tokenize: Tokenize,
     end_id: int,
     file_bytes: int = FILE_BYTES,
-    range_documents: int = 500_000,
+    range_documents: int = 200_000,
 ) -> None:
     """Store the ids that `tokenize` gives for each text, followed by `end_id`.
 
     Tokenising is the costly step, so the ids are staged once and then counted and coded. An empty
     or null text is just the end id. Rows without an id come first, and rows of one id are all
-    stored, ordered by content. Ids of equal frequency rank by value.
+    stored, ordered by content. Ids of equal frequency rank by value. A long text is stored whole,
+    in one block. Other columns are ignored, and no rows give an empty manifest.
     """
     with staging_area(docs.sparkSession, compression="zstd") as save:
         pack = partial(_pack_ids, tokenize, end_id)

@@ -51,7 +51,8 @@ class ToxicityModel:
 
         Of each class, at most `examples_per_class` are chosen by a hash of the id. Their whole
         texts count, near copies once. The models keep the `model_entries` commonest tokens, and as
-        many bigrams. Null ids and labels are skipped. Without toxic examples nothing is toxic.
+        many bigrams. Null ids and labels are skipped. Without toxic examples, as in empty
+        tables, nothing is toxic.
         """
         spark = docs.sparkSession
         with staging_area(spark) as save:
@@ -67,7 +68,8 @@ class ToxicityModel:
     def assess(self, text: Column | str) -> Column:
         """A struct of the `toxic` and `ordinary` log-likelihoods, their `margin` and the `score`.
 
-        A text that is null or has no word cannot offend, and all four are 0.
+        A text that is null or has no word cannot offend, and all four are 0. A text of any length
+        counts whole. No other column is read, and repeated rows get equal results.
         """
         models, slope, intercept = self.models, self.slope, self.intercept
         names = ["toxic", "ordinary", "margin", "score"]
@@ -82,7 +84,7 @@ class ToxicityModel:
         return column_function(self.spark, assess, result)(whole_text(text))
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
-        """The rows whose `text` scores below the threshold."""
+        """The unchanged rows whose `text` scores below the threshold. One right at it goes."""
         return docs.where(self.assess("text")["score"] < THRESHOLD)
 
 

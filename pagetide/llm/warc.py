@@ -50,7 +50,8 @@ def write_warc(
     A task writes about `range_bytes` of payload, and starts a new file at `file_bytes` compressed.
     A null `html` is an empty payload, and a null `url` is `about:blank`. Of equal payloads, the
     smallest id has the response. A repeated row gives the same record again. A row without an id
-    is a response that nothing refers to. No rows give an empty manifest. Other columns are ignored.
+    is a response that nothing refers to. A payload of any length is stored whole, in one file. No
+    rows give an empty manifest, and other columns are ignored, whatever their names.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     pages = pages.select(F.col("page_id").cast("bigint"), "url", payload)
