@@ -4,7 +4,7 @@
 
 Each stage gets all that the one before it kept, read back from Parquet in the shared folder, so a
 lost executor costs at most part of one stage. All stages but the last return the columns that they
-were given, whatever those are called. Rows with a null or empty text pass every filter. Rows
+were given, whatever those are called. Texts of any length are processed whole. Rows
 without an id can be rejected only as toxic, and repeated rows stay or go together. An empty table
 passes through all stages.
 """
@@ -24,34 +24,45 @@ from pagetide.runtime import get_session, scratch_folder, stage, staging_area
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the table `labels` finds toxic."""
+    """Drop the documents that a model of the table `labels` finds toxic.
+
+    Null and empty texts stay, and so does everything if no labelled document is toxic.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     return ToxicityModel.fit(docs, labels).drop_toxic(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that occurred before, and drop documents that had nothing else."""
-    shortened = drop_repeated_lines(docs)
-    if "n_chars" not in docs.columns:
-        return shortened
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return shortened.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    """Cut the runs of lines that a smaller id or an earlier place has, and update `n_chars`.
+
+    A document that had nothing else goes. Null and empty texts stay.
+    """
+    return drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null and empty texts are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a passage with the table `benchmark`."""
+    """Drop the documents that share a passage with the table `benchmark`.
+
+    Null and empty texts stay, and null and empty items match nothing.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer: str | None = None
 ) -> DataFrame:
-    """Each `doc_id` with its token `ids`, `n_tokens`, and whether they decode to its text."""
+    """Each `doc_id` with its token `ids`, `n_tokens`, and whether they decode to its text.
+
+    Null and empty texts have no ids.
+    """
     codec = BpeCodec.compile(docs, tokenizer)
     encoded = docs.select("doc_id", whole_text().alias("text"), codec.encode("text").alias("ids"))
     return encoded.select(
