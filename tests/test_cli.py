@@ -4,12 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagetide.cli import main
-from pagetide.jobs.ingest import QUARANTINE
+from pagetide.jobs.ingest import QUARANTINE, VIEWED_PAGES
 from pagetide.jobs.running_totals import DAILY_LISTS
 from pagetide.sources.tables import SCHEMAS
 from pagetide.streaming.hot_pages import HOT_PAGES
 from pagetide.streaming.requests import DUMP_MATCHES
-from tests.support import arrow_table, record, rows, stated_rows, write_files
+from tests.support import arrow_table, count_file, record, rows, stated_rows, write_files
 
 
 @pytest.fixture
@@ -65,6 +65,23 @@ def test_a_stream_can_use_a_loaded_dump(log, store, tmp_path):
     assert rows(store.read(DUMP_MATCHES.table), "requests", "direct_requests") == [(21, 20)]
 
 
+def test_each_site_dump_comes_with_its_code(store, tmp_path):
+    write_files(tmp_path, {"site": ["1\t0\tHarbor\t\t0\t0\t1\t0.5\t\t7\t"]})
+    write_files(tmp_path / "counts", {count_file(0): ["qal Harbor 3 1"]})
+    dump = ["--dump", "qal", str(tmp_path / "site")]
+    main(["load-site-dumps", str(tmp_path / "counts"), store.root.location, *dump])
+    assert rows(store.read(VIEWED_PAGES), "projectcode", "pageviews") == [("qal", 3)]
+
+
+def test_expired_detail_is_listed_for_deletion(store, tmp_path, capsys):
+    for number in (0, 24):
+        write_files(tmp_path / "counts", {count_file(number): ["qal Harbor 3 1"]})
+        main(["retain", str(tmp_path / "counts"), store.root.location, "--hourly-days", "1"])
+    main(["superseded", store.root.location])
+    (folder,) = capsys.readouterr().out.split()
+    assert folder.startswith(store.root / "kept_by_hour/")
+
+
 def test_a_command_takes_only_its_own_options(capsys):
     with pytest.raises(SystemExit):
         main(["report", "lists", "reports", "--strict"])
