@@ -5,7 +5,8 @@ A shorter text has one shingle, and a text without words has none and links to n
 compared by 64-bit hashes. Two documents link if their similarity reaches a percentage.
 
 `neighbourhoods` says which sets must meet. They are laid out in pages of bounded size, and a task
-joins one page with itself or with another in an R-tree (`count_tree`), which finds every link.
+joins one page with itself or with another in an R-tree (`count_tree`). Only the sets of one group
+that overfills a page are spared meeting each other, once it is proven what that would find.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.arrays import flat_values, split_rows
+from pagetide.llm.centres import central_sets
 from pagetide.llm.components import smallest_reachable, smallest_roots
 from pagetide.llm.count_tree import similar_sets
 from pagetide.llm.documents import without_documents
@@ -46,15 +48,18 @@ def jaccard_join(
     time and is linked to its repeats. A row without an id takes no part and has neither. A null
     text is empty, and a long one counts whole. Other columns are ignored, and no rows give none.
 
-    Copies cost nothing, but every link between different sets is verified in order to be counted.
+    Links among copies, and among a large group of close variants of one text (`centres`), are
+    counted without forming pairs. Every other link is verified.
     """
     with staging_area(docs.sparkSession) as save:
         found = Neighbourhoods.find(docs, width, percent, save)
         copies = found.members.dropna(subset="doc_id").groupBy(*FINGERPRINT).count()
         leaders = save(found.leaders.join(copies, FINGERPRINT))
-        tiles = _open_tiles(_each_apart(found.places), percent, page_sets, save)
-        tiles = tiles.join(leaders.select("doc_id", "count"), "doc_id")
-        links = save(_join_tiles(tiles, found.sets, percent, _summary, _SUMMARY))
+        weights = leaders.select("doc_id", "count")
+        cliques = _large_cliques(found, percent, page_sets, save)
+        tiles = _open_tiles(found.places.join(cliques, "doc_id", "left"), percent, page_sets, save)
+        links = _join_tiles(tiles.join(weights, "doc_id"), found.sets, percent, _summary, _SUMMARY)
+        links = save(links.unionByName(_clique_summary(cliques.join(weights, "doc_id"))))
         components = smallest_reachable(links.drop("n_links"), save)
         others = links.groupBy("doc_id").agg(F.sum("n_links").alias("others"))
         n_links = F.col("count") - 1 + F.zeroifnull("others")
@@ -97,8 +102,8 @@ def similar_pairs(
     """
     with staging_area(docs.sparkSession) as save:
         found = Neighbourhoods.find(docs, width, percent, save)
-        tiles = _open_tiles(_each_apart(found.places), percent, page_sets, save)
-        tiles = tiles.withColumn("count", F.lit(1))
+        each_apart = found.places.withColumn("component", F.col("doc_id"))
+        tiles = _open_tiles(each_apart, percent, page_sets, save).withColumn("count", F.lit(1))
         return materialize(_join_tiles(tiles, found.sets, percent, _pairs, _PAIRS), "similar-pairs")
 
 
@@ -123,8 +128,26 @@ def _by_document(
     return materialize(result, "near-duplicates")
 
 
-def _each_apart(places: DataFrame) -> DataFrame:
-    return places.withColumn("component", F.col("doc_id"))
+def _large_cliques(found: Neighbourhoods, percent: int, page_sets: int, save: Save) -> DataFrame:
+    """Each `doc_id` and `component` of the groups that overfill a page and surely all link."""
+
+    def crowded(places: DataFrame) -> DataFrame:
+        paged = _with_pages(places, page_sets, "neighbourhood")
+        return paged.where(F.col("pages") > 1).drop("pages")
+
+    central = crowded(save(central_sets(save(crowded(found.places)), found.sets, percent)))
+    firsts = central.groupBy("neighbourhood").agg(F.min("doc_id").alias("component"))
+    return save(lookup(central, firsts, ["neighbourhood"]).select("doc_id", "component"))
+
+
+def _clique_summary(cliques: DataFrame) -> DataFrame:
+    """What `_summary` would make of the links within each clique."""
+    totals = cliques.groupBy("component").agg(F.sum("count").alias("total"))
+    return lookup(cliques, totals, ["component"]).select(
+        "doc_id",
+        F.col("component").alias("other_id"),
+        (F.col("total") - F.col("count")).alias("n_links"),
+    )
 
 
 def _with_pages(places: DataFrame, page_sets: int, key: str) -> DataFrame:

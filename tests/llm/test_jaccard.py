@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagetide.llm import components, count_tree, neighbourhoods
+from pagetide.llm import components, count_tree, jaccard, neighbourhoods
 from pagetide.llm.arrays import mix
+from pagetide.llm.centres import central_sets
 from pagetide.llm.jaccard import (
     drop_near_duplicates,
     jaccard_join,
@@ -100,6 +101,35 @@ def test_no_link_between_different_sets_is_lost(spark, percent):
     assert rows(pairs) == all_links(sets, percent)
 
 
+def test_sets_are_central_up_to_half_of_the_allowed_difference(spark):
+    centre = list(range(80))
+    variants = [centre[8:], centre[:-9], [*centre, *range(100, 110)], [*centre, *range(200, 211)]]
+    values = [(n, len(own), own) for n, own in enumerate([*variants, centre])]
+    sets = frame(spark, values + values[:1], "doc_id bigint, size bigint, shingles array<bigint>")
+    places = sets.selectExpr("doc_id", "size", "0 AS neighbourhood").distinct()
+    assert rows(central_sets(places, sets, 80), "doc_id") == [(0,), (2,), (4,)]
+
+
+def test_a_large_group_of_close_variants_is_counted_without_pairing_it(spark, monkeypatch):
+    base = prose(1, 200)
+    texts = [edited(base, seed, 1 + seed % 2) for seed in range(400)]
+    texts += [edited(base, seed, 3 + seed % 3) for seed in range(400, 406)]
+    corpus = list(enumerate(texts + texts[::50] + texts[-2:]))
+    seats, join_tiles = [], jaccard._join_tiles
+
+    def counting_seats(tiles, *arguments):
+        seats.append(tiles.count())
+        return join_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "_join_tiles", counting_seats)
+    found = jaccard_join(documents(spark, corpus), page_sets=10)
+    links = all_links({doc_id: shingles(text) for doc_id, text in corpus}, 80)
+    partners = Counter(doc_id for link in links for doc_id in link[:2])
+    assert rows(found, "doc_id", "n_links") == [(n, partners[n]) for n, _ in corpus]
+    # Pairing all of its 40 pages would seat every set 40 times.
+    assert sum(seats) < 3 * len(corpus)
+
+
 def test_repeated_rows_and_rows_without_an_id(spark):
     text = prose(1, 100)
     docs = documents(spark, [(2, text), (2, text), (1, text + " more"), (None, text), (3, None)])
