@@ -45,15 +45,24 @@ def vocabulary(titles: DataFrame) -> DataFrame:
     )
 
 
+def _title_documents(hourly: DataFrame) -> DataFrame:
+    return hourly.groupBy("pagename").agg(F.count("*").alias("documents"))
+
+
 def title_corpus(hourly: DataFrame, save: Save = materialize) -> DataFrame:
     """The corpus of some hourly totals. Fitting and scoring both read it, so it is saved."""
-    return save(with_tokens(hourly.groupBy("pagename").agg(F.count("*").alias("documents"))))
+    return save(with_tokens(_title_documents(hourly)))
 
 
-def corpus_of_days(daily: DataFrame, save: Save = materialize) -> DataFrame:
-    """The same corpus from `rollups.daily_views`, with the `pageviews` of each title."""
+def title_totals(daily: DataFrame) -> DataFrame:
+    """The `documents` and `pageviews` of each title, from `rollups.daily_views`."""
     totals = hourly_rows().alias("documents"), F.sum("pageviews").alias("pageviews")
-    return save(with_tokens(daily.groupBy("pagename").agg(*totals)))
+    return daily.groupBy("pagename").agg(*totals)
+
+
+def corpus_of_days(daily: DataFrame, save: Save = materialize) -> DataFrame:
+    """The saved corpus of `rollups.daily_views`, with the `pageviews` of each title."""
+    return save(with_tokens(title_totals(daily)))
 
 
 def term_counts(titles: DataFrame) -> DataFrame:
@@ -120,10 +129,13 @@ def unit_vectors(weights: DataFrame, *carried: str) -> DataFrame:
 
 
 def weighted_documents(hourly: DataFrame) -> DataFrame:
-    """Repeat every hourly row for each `term` of its title, with `tf` and `weight`."""
-    hourly = materialize(hourly)
+    """Repeat every hourly row for each `term` of its title, with `tf` and `weight`.
+
+    Nothing is written. The rows are read twice, so they should be stored or be behind a `fence`.
+    """
+    corpus = with_tokens(fence(_title_documents(hourly)))
     terms = F.collect_list(F.struct("term", "tf", "weight")).alias("terms")
-    by_title = gather(term_weights(title_corpus(hourly)), "pagename").agg(terms)
+    by_title = gather(term_weights(corpus), "pagename").agg(terms)
     return lookup(hourly, by_title, ["pagename"]).select(*hourly.columns, F.inline("terms"))
 
 

@@ -13,7 +13,7 @@ from pagetide.operators.sharing import fence
 from pagetide.operators.similarity import nearest_titles
 from pagetide.operators.spellings import distinct_titles
 from pagetide.plans.inputs import open_store, read_counts, read_daily_views, read_totals
-from pagetide.runtime import materialize
+from pagetide.runtime import materialize, staging_area
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +32,13 @@ def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many hourly page rows each term occurs, and its inverse document frequency."""
-    return terms.fit_idf(terms.corpus_of_days(read_daily_views(spark, data_dir)))
+    return terms.fit_idf(terms.with_tokens(terms.title_totals(read_daily_views(spark, data_dir))))
 
 
 def tfidf_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each term of every hourly page row."""
-    weighted = terms.weighted_documents(_hourly(spark, data_dir).select("period_start", *PAGE))
+    hourly = fence(_hourly(spark, data_dir).select("period_start", *PAGE))
+    weighted = terms.weighted_documents(hourly)
     return weighted.select(F.col("period_start").alias("hour_start"), *PAGE, "term", "tf", "weight")
 
 
@@ -70,12 +71,13 @@ def tfidf_score_new_day(
     spark: SparkSession, data_dir: str, keep_in: str | None = None
 ) -> DataFrame:
     """The newest day's titles, weighted by frequencies that were fitted on the days before it."""
-    daily = materialize(read_daily_views(spark, data_dir))
-    is_new = F.col("view_date") == daily.agg(F.max("view_date")).scalar()
     store = open_store(spark, keep_in)
-    with store.transaction() as transaction:
-        features.write_term_weights(transaction, terms.corpus_of_days(daily.where(~is_new)))
-    return features.score_titles(daily.where(is_new).select("pagename").distinct(), store)
+    with staging_area(spark) as save, store.transaction() as transaction:
+        daily = save(read_daily_views(spark, data_dir))
+        is_new = F.col("view_date") == daily.agg(F.max("view_date")).scalar()
+        features.write_term_weights(transaction, terms.corpus_of_days(daily.where(~is_new), save))
+        titles = materialize(daily.where(is_new).select("pagename").distinct())
+    return features.score_titles(titles, store)
 
 
 def top_terms_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,9 @@ def title_search(
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every title in a monthly top list, the five titles most like it by TF-IDF."""
-    daily = materialize(read_daily_views(spark, data_dir))
     month = Granularity.MONTH.start(F.col("view_date")).alias("period_start")
-    monthly = fence(daily.groupBy(month, *PAGE).agg(F.sum("pageviews").alias("pageviews")))
-    return nearest_titles(terms.term_weights(terms.corpus_of_days(daily)), top_pages(monthly))
+    with staging_area(spark) as save:
+        daily = save(read_daily_views(spark, data_dir))
+        monthly = fence(daily.groupBy(month, *PAGE).agg(F.sum("pageviews").alias("pageviews")))
+        corpus, listed = terms.corpus_of_days(daily), materialize(top_pages(monthly))
+    return nearest_titles(terms.term_weights(corpus), listed)

@@ -11,7 +11,8 @@ from pagetide.operators.ranking import dense_ranked, top_pages
 from pagetide.operators.sharing import lookup
 from pagetide.operators.similarity import nearest_titles
 from pagetide.plans import archive, pages, projects, requests, text, trends, views
-from pagetide.runtime import materialize
+from pagetide.runtime import checkpoint_folder, materialize
+from pagetide.sources.files import Folder
 from pagetide.sources.tables import read_table
 from pagetide.streaming.requests import matchable_pages
 
@@ -40,6 +41,8 @@ def lopsided(session) -> DataFrame:
         views.rank_all_pages,
         views.page_daily_series,
         text.title_search,
+        text.term_document_frequency,
+        text.tfidf_by_term,
         trends.trending_terms,
         trends.hourly_view_spikes,
         trends.rolling_top_pages,
@@ -58,6 +61,18 @@ def test_lines_are_read_once_and_stay_in_the_jvm(spark, odd_tables, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [text.tfidf_by_term, text.tfidf_score_new_day, text.similar_titles]
+)
+def test_text_queries_leave_no_hourly_or_daily_table_behind(spark, odd_tables, query):
+    shared = Folder(spark, checkpoint_folder(spark))
+    before = set(shared.find("table-*"))
+    query(spark, odd_tables).collect()
+    for name in set(shared.find("table-*")) - before:
+        columns = set(spark.read.parquet(shared / name).columns)
+        assert "period_rank" in columns or not columns & {"period_start", "view_date"}
+
+
 def test_file_periods_read_no_lines(spark, odd_tables):
     plan = final_plan(archive.file_periods(spark, odd_tables))
     assert "ReadSchema: struct<file_path:string>" in plan
