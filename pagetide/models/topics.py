@@ -4,18 +4,22 @@ A title is a few words about one thing, so the model is a mixture of unigrams: a
 topic, which draws all its tokens (Nigam et al., 2000). It is fitted by expectation maximisation
 over every title, weighted by its hourly rows. The model is a table by term, so the vocabulary needs
 no bound, and its sums are taken in fixed point, so they do not depend on the order of tasks.
+The titles stay in their `blocks` throughout the fit.
 """
 
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.numbers import SCORE_DECIMALS, array_total
+from pagetide.functions.numbers import SCORE_DECIMALS
+from pagetide.models.blocks import Block, TitleBlocks, staged_blocks
 from pagetide.operators.ranking import first_values
-from pagetide.operators.sharing import fence, gather, lookup
+from pagetide.operators.sharing import lookup
 from pagetide.operators.terms import term_counts
-from pagetide.runtime import Save, materialize, materialize_and_measure, staging_area
+from pagetide.runtime import Save, materialize, staging_area
 from pagetide.sources.store import Table, TableStore
 
 # For each term, its log-probability in every topic. The empty term has those of the topics.
@@ -50,66 +54,82 @@ def main_topics(corpus: DataFrame, store: TableStore, topics: int = 10) -> DataF
 def assign_topics(titles: DataFrame, store: TableStore) -> DataFrame:
     """Add to distinct rows with `tokens` their likeliest `topic_id` under the stored model."""
     model = store.read(TOPIC_TERMS)
-    (topics,) = model.select(F.size("log_chances")).first() or (1,)
-    likeliest = F.array_position("evidence", F.array_max("evidence")).cast("int") - 1
-    return _with_evidence(titles, model, topics).withColumn("topic_id", likeliest).drop("evidence")
+    chances = model.where(F.col("term") == "").first()
+    if chances is None:
+        return titles.withColumn("topic_id", F.lit(0)).limit(0)
+    priors = np.array(chances.log_chances)
+
+    def likeliest(block: Block, log_chances: np.ndarray) -> np.ndarray:
+        return _evidence(block, log_chances, priors).argmax(axis=0)
+
+    blocks = TitleBlocks(titles.where(F.isnotnull("tokens")))
+    return blocks.labelled(model, len(priors), likeliest, "topic_id")
 
 
 def _fit(titles: DataFrame, topics: int, save: Save) -> DataFrame:
     dealt = F.pmod(F.xxhash64("pagename"), F.lit(topics))
-    # Every title starts in all topics, and leans to one.
-    shares = [(1 + (dealt == topic).cast("int")) / (topics + 1) for topic in range(topics)]
-    model = _maximise(titles.withColumn("shares", F.array(*shares)), topics, save)
-    likelihood, gain = -math.inf, math.inf
-    while True:
-        fit = Observation()
-        per_row = F.sum(F.col("log_likelihood") * F.col("documents")) / F.sum("documents")
-        expected = _expect(titles, model, topics).observe(fit, per_row.alias("likelihood"))
-        model = _maximise(expected, topics, save)
-        reached = fit.get["likelihood"]
-        last_gain, gain, likelihood = gain, reached - likelihood, reached
-        if math.isfinite(last_gain) and gain <= min(last_gain, _TOLERANCE):
-            return model
-
-
-def _with_evidence(titles: DataFrame, model: DataFrame, topics: int) -> DataFrame:
-    """Add for each topic the log-probability of choosing it and drawing the title's known terms."""
-    totals = (F.sum(F.col("log_chances")[topic]) for topic in range(topics))
-    evidence = F.array(*(F.round(total, SCORE_DECIMALS) for total in totals)).alias("evidence")
-    return gather(_mentions(titles).join(model, "term"), *titles.columns).agg(evidence)
-
-
-def _mentions(titles: DataFrame) -> DataFrame:
-    return titles.withColumn("term", F.explode(F.array_append("tokens", "")))
-
-
-def _expect(titles: DataFrame, model: DataFrame, topics: int) -> DataFrame:
-    """Add the `shares` that the topics have in each title, and its `log_likelihood`."""
-    best = F.array_max("evidence")
-    odds = F.array(*(F.exp(F.col("evidence")[topic] - best) for topic in range(topics)))
-    weighed = _with_evidence(titles, model, topics).withColumn("odds", odds)
-    weighed = fence(weighed.withColumn("total", array_total(F.col("odds"))))
-    shares = F.transform("odds", lambda own: own / F.col("total"))
-    return weighed.withColumns({"shares": shares, "log_likelihood": best + F.ln("total")})
-
-
-def _maximise(titles: DataFrame, topics: int, save: Save) -> DataFrame:
-    """The model that fits the titles' `shares` best."""
-    rows = F.col("documents") * _FIXED_POINT
-    uses = [F.sum(F.rint(F.col("shares")[topic] * rows).cast("bigint")) for topic in range(topics)]
-    is_word = F.col("term") != ""
-
-    def totals(condition: Column) -> Column:
-        smoothed = (F.col("uses")[topic] + _SMOOTHING for topic in range(topics))
-        return F.array(*(F.sum(F.when(condition, count)) for count in smoothed))
-
-    by_term = _mentions(titles).groupBy("term").agg(F.array(*uses).alias("uses"))
-    by_term, seen = materialize_and_measure(
-        by_term, save, words=totals(is_word), topics=totals(~is_word)
-    )
-    out_of = F.when(is_word, F.lit(seen["words"])).otherwise(F.lit([sum(seen["topics"])] * topics))
-    log_chances = F.zip_with("uses", out_of, lambda part, whole: F.ln((part + _SMOOTHING) / whole))
-    return by_term.select("term", log_chances.alias("log_chances"))
+    with staged_blocks(titles.withColumn("dealt", dealt)) as blocks:
+        uses = blocks.add_up(lambda block, _: _start(block, topics), _summarise, topics, save)
+        likelihood, gain = -math.inf, math.inf
+        while True:
+            expect = partial(_expect, rows=uses.totals[:topics], words=_smoothed(uses.summary))
+            uses = blocks.add_up(expect, _summarise, topics, save, uses)
+            reached = float(uses.totals[-2] / uses.totals[-1])
+            last_gain, gain, likelihood = gain, reached - likelihood, reached
+            if math.isfinite(last_gain) and gain <= min(last_gain, _TOLERANCE):
+                return save(_model(blocks.by_term(uses), uses.totals[:topics], uses.summary))
+
+
+def _start(block: Block, topics: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every title starts in all topics, and leans to one."""
+    leans = block.titles["dealt"].to_numpy() == np.arange(topics)[:, None]
+    return _uses(block, (1 + leans) / (topics + 1))
+
+
+def _evidence(block: Block, log_chances: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """For each topic, the log-probability of choosing it and drawing a title's known terms."""
+    drawn = np.array([block.by_title(chances[block.places]) for chances in log_chances])
+    return np.round(drawn + priors[:, None], SCORE_DECIMALS)
+
+
+def _expect(
+    block: Block, uses: np.ndarray, rows: np.ndarray, words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `_uses` under the model of the last pass. The log-likelihood and its rows follow."""
+    evidence = _evidence(block, np.log((uses + _SMOOTHING) / words[:, None]), _priors(rows))
+    best = evidence.max(axis=0)
+    odds = np.exp(evidence - best)
+    total, documents = odds.sum(axis=0), block.titles["documents"].to_numpy()
+    uses, rows = _uses(block, odds / total)
+    return uses, np.append(rows, [((best + np.log(total)) * documents).sum(), documents.sum()])
+
+
+def _uses(block: Block, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Given their `shares` in each title, the topics' uses of every term, and their hourly rows."""
+    weights = block.titles["documents"].to_numpy().astype(np.int64) * _FIXED_POINT
+    rows = np.rint(shares * weights).astype(np.int64)
+    return np.array([block.by_term(own[block.owners]) for own in rows]), rows.sum(axis=1)
+
+
+def _summarise(uses: np.ndarray, _: np.ndarray) -> np.ndarray:
+    """Each topic's uses of all terms, and then the number of terms."""
+    return np.append(uses.sum(axis=1), uses.shape[1])
+
+
+def _smoothed(summary: np.ndarray) -> np.ndarray:
+    return summary[:-1] + summary[-1] * _SMOOTHING
+
+
+def _priors(rows: np.ndarray) -> np.ndarray:
+    return np.log((rows + _SMOOTHING) / (rows + _SMOOTHING).sum())
+
+
+def _model(by_term: DataFrame, rows: np.ndarray, summary: np.ndarray) -> DataFrame:
+    """The model that fits the topics' uses of the terms best."""
+    words = F.lit(_smoothed(summary).tolist())
+    log_chances = F.zip_with("sums", words, lambda part, whole: F.ln((part + _SMOOTHING) / whole))
+    priors = by_term.sparkSession.range(0, 1, 1, 1).select(F.lit(""), F.lit(_priors(rows).tolist()))
+    return by_term.select("term", log_chances.alias("log_chances")).union(priors)
 
 
 def daily_topic_views(daily: DataFrame, topics: DataFrame) -> DataFrame:

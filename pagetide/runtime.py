@@ -92,15 +92,18 @@ def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
     return stage(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def materialize_in_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like `materialize`, with a bucket per core, so that joins on `keys` move only the other side.
+def materialize_in_buckets(
+    rows: DataFrame, keys: Sequence[str], buckets: int | None = None, location: str | None = None
+) -> DataFrame:
+    """Like `materialize`, in buckets, so that joins on `keys` move only the other side.
 
-    The catalog has the table just for as long as it takes to resolve it.
+    By default there is a bucket per core. The catalog has the table just for as long as it takes
+    to resolve it.
     """
     spark, name = rows.sparkSession, f"pagetide_{uuid.uuid4().hex}"
-    buckets = spark.sparkContext.defaultParallelism
+    buckets = buckets or spark.sparkContext.defaultParallelism
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    writer.saveAsTable(name, "parquet", path=location or scratch_folder(spark, "buckets"))
     try:
         return spark.table(name)
     finally:
