@@ -4,19 +4,23 @@ Titles are a few words from a huge vocabulary, so nearly all pairs are equally f
 k-means from random titles ends with one giant cluster. Here each cluster starts from a term that
 many titles lean on, and cluster 0 from the origin, where it gathers the titles that fit no other.
 The centres are a table by term, so the vocabulary needs no bound. Sums are taken in fixed point,
-which makes the result independent of the order in which tasks finish.
+which makes the result independent of the order in which tasks finish. The titles stay in their
+`blocks` throughout the fit.
 """
 
-from collections.abc import Iterable
+import hashlib
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pagetide.functions.numbers import ratio_or_zero, sum_where
+from pagetide.functions.numbers import ratio_or_zero
 from pagetide.jobs.features import score_titles, write_term_weights
-from pagetide.operators.sharing import lookup
+from pagetide.models.blocks import Block, TitleBlocks, staged_blocks
 from pagetide.operators.terms import term_weights, unit_vectors
-from pagetide.runtime import Save, materialize, materialize_and_measure, run_together, staging_area
+from pagetide.runtime import Save, materialize, run_together, staging_area
 from pagetide.sources.store import Table, TableStore
 
 CENTRES = Table("cluster_centres", "term string, coordinates array<double>")
@@ -36,13 +40,7 @@ def cluster_titles(corpus: DataFrame, store: TableStore, clusters: int = 20) ->
     vectors = materialize(unit_vectors(term_weights(corpus), "pageviews"))
 
     def fit() -> DataFrame:
-        centres, reached = F.broadcast(save(_seed_centres(vectors, clusters))), set()
-        while True:
-            assigned = vectors.join(_assign(vectors, centres, clusters), "pagename")
-            centres, checksum = _mean_centres(assigned, clusters, save)
-            if checksum in reached:
-                return centres
-            reached.add(checksum)
+        return store.read(CENTRES, []) if vectors.isEmpty() else _fit(vectors, clusters, save)
 
     with staging_area(store.spark) as save, store.transaction() as transaction:
         run_together(
@@ -57,10 +55,30 @@ def assign_titles(titles: DataFrame, store: TableStore) -> DataFrame:
     """The `cluster_id` of new cleaned titles under the stored model."""
     centres = store.read(CENTRES)
     (clusters,) = centres.select(F.size("coordinates")).first() or (1,)
-    return _assign(unit_vectors(score_titles(titles, store)), centres, clusters)
+    return _assign(materialize(unit_vectors(score_titles(titles, store))), centres, clusters)
+
+
+def _fit(vectors: DataFrame, clusters: int, save: Save) -> DataFrame:
+    regroup = partial(_around_seeds, seeds=_seed_centres(vectors, clusters), clusters=clusters)
+    sums, reached = None, set()
+    with staged_blocks(_as_tokens(vectors.drop("pageviews"))) as blocks:
+        while True:
+            sums = blocks.add_up(regroup, _summarise, clusters, save, sums)
+            squares, checksum = sums.summary[:-1], sums.summary[-1]
+            if checksum in reached:
+                break
+            reached.add(checksum)
+            regroup = partial(_around_means, sizes=sums.totals, squares=squares)
+        means = F.zip_with("sums", F.lit((sums.totals * _FIXED_POINT).tolist()), ratio_or_zero)
+        return save(blocks.by_term(sums).select("term", means.alias("coordinates")))
+
 
+def _as_tokens(vectors: DataFrame) -> DataFrame:
+    apart = {"tokens": F.col("terms.term"), "weights": F.col("terms.weight")}
+    return vectors.withColumns(apart).drop("terms")
 
-def _seed_centres(vectors: DataFrame, clusters: int) -> DataFrame:
+
+def _seed_centres(vectors: DataFrame, clusters: int) -> list[Row]:
     """Put each centre but the first on the axis of a term whose titles gain most from a cluster."""
     total = F.sum(_fixed(F.col("weight"))) / _FIXED_POINT
     seeds = (
@@ -70,52 +88,69 @@ def _seed_centres(vectors: DataFrame, clusters: int) -> DataFrame:
         .orderBy(F.desc(F.col("total") * F.col("mean")), "term")
         .limit(clusters - 1)
     )
-    numbered = seeds.agg(F.posexplode(F.sort_array(F.collect_list(F.struct("term", "mean")))))
-    coordinates = F.transform(
-        F.sequence(F.lit(0), F.lit(clusters - 1)),
-        lambda cluster: F.when(cluster == F.col("pos") + 1, F.col("col.mean")).otherwise(0.0),
-    )
-    return numbered.select("col.term", coordinates.alias("coordinates"))
+    return sorted(seeds.select("term", "mean").collect())
 
 
 def _assign(vectors: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
-    """Replace `terms` by the nearest centre: that with the least |centre|² - 2 vector·centre."""
-    coordinates = [F.col("coordinates")[cluster] for cluster in range(clusters)]
+    """Replace `terms` by the `cluster_id` of the nearest centre."""
+    coordinates = (F.col("coordinates")[cluster] for cluster in range(clusters))
+    totals = (F.zeroifnull(F.sum(_fixed(value * value * _FIXED_POINT))) for value in coordinates)
+    nearest = partial(_nearest, squares=np.array(centres.agg(F.array(*totals)).first()[0]))
+    assigned = TitleBlocks(_as_tokens(vectors)).labelled(centres, clusters, nearest, "cluster_id")
+    return assigned.drop("tokens", "weights")
 
-    def totals(products: Iterable[Column]) -> Column:
-        return F.array(*(F.sum(_fixed(product * _FIXED_POINT)) for product in products))
 
-    dots = totals(F.col("weight") * coordinate for coordinate in coordinates)
-    squares = totals(coordinate * coordinate for coordinate in coordinates)
-    distances = F.zip_with(
-        "squares", "dots", lambda square, dot: F.zeroifnull(square) - 2 * F.zeroifnull(dot)
-    )
-    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
-    title = vectors.drop("terms").columns
-    return (
-        lookup(vectors.select(*title, F.inline("terms")), centres, ["term"], "left")
-        .groupBy(*title)
-        .agg(dots.alias("dots"))
-        .withColumn("squares", centres.agg(squares).scalar())
-        .withColumn("distances", distances)
-        .select(*title, nearest.alias("cluster_id"))
-    )
+def _weights(block: Block) -> np.ndarray:
+    return pc.list_flatten(block.titles["weights"]).to_numpy()
 
 
-def _mean_centres(assigned: DataFrame, clusters: int, save: Save) -> tuple[DataFrame, int | None]:
-    """The centres of the assigned titles, and a checksum of them."""
-    # Every title also holds the empty term with weight 1, whose sums are thus the cluster sizes.
-    tally = F.struct(F.lit("").alias("term"), F.lit(1.0).alias("weight"))
-    sums = [sum_where(F.col("cluster_id") == cluster, "weight") for cluster in range(clusters)]
-    by_term, seen = materialize_and_measure(
-        assigned.select("cluster_id", F.inline(F.array_append("terms", tally)))
-        .withColumn("weight", _fixed(F.col("weight")))
-        .groupBy("term")
-        .agg(F.array(*sums).alias("sums")),
-        save,
-        sizes=F.max(F.when(F.col("term") == "", F.col("sums"))),
-        checksum=F.bit_xor(F.xxhash64("term", "sums")),
-    )
-    means = F.zip_with("sums", F.lit(seen["sizes"]).cast("array<bigint>"), ratio_or_zero)
-    centres = by_term.where(F.col("term") != "").select("term", means.alias("coordinates"))
-    return centres, seen["checksum"]
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Products in fixed point. For vectors up to length 1, even floats add them up exactly."""
+    return np.rint(left * right * _FIXED_POINT**2)
+
+
+def _nearest(block: Block, centres: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """For every title, the centre with the least |centre|² - 2 vector·centre."""
+    weights = _weights(block)
+    distances = np.empty((len(block.titles), len(centres)))
+    for cluster, centre in enumerate(centres):
+        dots = block.by_title(_products(weights, centre[block.places]))
+        distances[:, cluster] = squares[cluster] - 2 * dots
+    return distances.argmin(axis=1)
+
+
+def _regroup(
+    block: Block, centres: np.ndarray, squares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The summed vectors and the number of the titles that are nearest to each centre."""
+    nearest = _nearest(block, centres, squares)
+    weights = np.rint(_weights(block) * _FIXED_POINT).astype(np.int64)
+    sums = np.zeros(centres.shape, np.int64)
+    np.add.at(sums, (nearest[block.owners], block.places), weights)
+    return sums, np.bincount(nearest, minlength=len(centres))
+
+
+def _around_seeds(
+    block: Block, _: None, seeds: list[Row], clusters: int
+) -> tuple[np.ndarray, np.ndarray]:
+    centres, lengths = np.zeros((clusters, len(block.terms))), np.zeros(clusters)
+    for cluster, (term, mean) in enumerate(seeds, start=1):
+        centres[cluster, np.asarray(pc.equal(block.terms, term))] = lengths[cluster] = mean
+    return _regroup(block, centres, _products(lengths, lengths))
+
+
+def _around_means(
+    block: Block, sums: np.ndarray, sizes: np.ndarray, squares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    return _regroup(block, _means(sums, sizes), squares)
+
+
+def _means(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return sums / (np.maximum(sizes, 1) * _FIXED_POINT)[:, None]
+
+
+def _summarise(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """What some terms add to the squared length of each centre, and then a checksum of them."""
+    means = _means(sums, sizes)
+    checksum = int.from_bytes(hashlib.blake2b(sums.tobytes(), digest_size=6).digest(), "big")
+    return np.append(_products(means, means).sum(axis=1).astype(np.int64), checksum)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from pagetide.models import blocks, topics
+from pagetide.models import blocks, subjects, topics
 from pagetide.operators.terms import with_tokens
 from pagetide.runtime import materialize
 from tests.support import frame, rows
@@ -64,3 +64,13 @@ def test_topic_passes_move_no_titles_and_agree_for_any_blocks(corpus, store, mon
         found = topics.main_topics(corpus, store, topics=2)
     assert 0 < max(moved) < corpus.count() / 2
     assert (rows(found), rows(store.read(topics.TOPIC_TERMS))) == whole
+
+
+def test_cluster_passes_move_no_titles_and_agree_for_any_blocks(corpus, store, monkeypatch):
+    whole = rows(subjects.cluster_titles(corpus, store, 3)), rows(store.read(subjects.CENTRES))
+    monkeypatch.setattr(blocks, "_MOST_TOKENS", 3_000)
+    with shuffled_rows() as moved:
+        found = subjects.cluster_titles(corpus, store, 3)
+    *passes, vectors = sorted(moved)
+    assert 0 < max(passes) < corpus.count() / 2 < vectors
+    assert (rows(found), rows(store.read(subjects.CENTRES))) == whole
