@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from pagetide.sources.files import source_bytes
+
 # The most narrow rows that are ever sent to all executors on request.
 BROADCAST_ROWS = 500_000
 
@@ -41,3 +43,15 @@ def gather(rows: DataFrame, *keys: str) -> GroupedData:
     Packing before the shuffle would not make them smaller, so they are shuffled first.
     """
     return rows.repartition(*keys).groupBy(*keys)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], task_bytes: int) -> DataFrame:
+    """Shuffle rows by `keys` to one task for every `task_bytes` of the files that they come from.
+
+    Adaptive execution only merges the session's fixed number of partitions, and goes by their
+    compressed size. This is for groupings that hold far more than that in memory.
+    """
+    size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if not size:
+        return rows.repartition(*keys)
+    return rows.repartition(max(cores, size // task_bytes + 1), *keys)

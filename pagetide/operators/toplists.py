@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.ranking import TOP_RANKS, top_pages
 from pagetide.operators.rollups import PAGE, date_of, measures
-from pagetide.operators.sharing import fence
+from pagetide.operators.sharing import fence, spread
+
+# The input of one task that adds up spans, counted once for each day of the span.
+_SPAN_TASK_BYTES = 32 << 20
 
 
 def movers(lists: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def rolling_top(daily: DataFrame, span_days: int = 7, limit: int = TOP_RANKS) ->
     span_ends = F.explode(F.sequence("day", F.date_add("day", span_days - 1)))
     # With a page's days in one place, their copies for each span are added up without a shuffle.
     spans = (
-        daily.repartition(*PAGE)
+        spread(daily, PAGE, _SPAN_TASK_BYTES // span_days)
         .withColumn("view_date", span_ends)
         .join(days, "view_date", "left_semi")
         .groupBy("view_date", *PAGE)

@@ -16,6 +16,14 @@ def scanned_bytes(scan: DataFrame) -> int:
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that a DataFrame is computed from, less the sources of unknown size."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def arriving_files(
     spark: SparkSession, schema: str, files_per_batch: int | None
 ) -> DataStreamReader:

@@ -6,10 +6,13 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from pagetide.models import blocks, subjects, topics
+from pagetide.operators import toplists
 from pagetide.operators.terms import with_tokens
 from pagetide.runtime import materialize
+from pagetide.sources.files import scanned_bytes
 from tests.support import frame, rows
 
 
@@ -74,3 +77,22 @@ def test_cluster_passes_move_no_titles_and_agree_for_any_blocks(corpus, store, m
     *passes, vectors = sorted(moved)
     assert 0 < max(passes) < corpus.count() / 2 < vectors
     assert (rows(found), rows(store.read(subjects.CENTRES))) == whole
+
+
+def test_twice_the_days_get_twice_the_tasks_for_their_spans(spark, monkeypatch):
+    def totals(day: str) -> DataFrame:
+        return materialize(
+            spark.range(500).select(
+                F.lit(day).cast("timestamp_ntz").alias("period_start"),
+                F.lit("qal").alias("projectcode"),
+                F.col("id").cast("string").alias("pagename"),
+                F.col("id").alias("bytes"),
+                F.col("id").alias("pageviews"),
+            )
+        )
+
+    first, tasks = totals("2024-03-01"), 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(toplists, "_SPAN_TASK_BYTES", 7 * scanned_bytes(first) // tasks)
+    top = toplists.rolling_top(first.union(totals("2024-03-07")), limit=1)
+    assert max(partitions for _, partitions in shuffles(top)) >= 2 * tasks
+    assert rows(top, "pagename", "pageviews") == [("499", 499), ("499", 998)]
