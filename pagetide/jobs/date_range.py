@@ -90,7 +90,21 @@ class CountSource:
             return spelling_totals(self.cleaned_counts(), granularity)
         return page_totals(accepted_counts(self.lines()), granularity)
 
+    def range_totals(self) -> DataFrame:
+        """Every page's totals over all of the days, added up without a stop at any period."""
+        if self._has_totals:
+            rows = reduce(DataFrame.union, self._stored_parts(Granularity.YEAR))
+        elif COUNTS.name in self._stored.folders:
+            rows = self.cleaned_counts()
+        else:
+            rows = with_clean_titles(accepted_counts(self.lines()).groupBy(*PAGE).agg(*measures()))
+        return rows.groupBy(*PAGE).agg(*measures())
+
     def _stored_totals(self, granularity: Granularity) -> DataFrame:
+        whole, *ends = self._stored_parts(granularity)
+        return whole.union(roll_up(reduce(DataFrame.union, ends), granularity)) if ends else whole
+
+    def _stored_parts(self, granularity: Granularity) -> list[DataFrame]:
         """Read the coarsest stored periods that lie within the days, and finer ones at the ends."""
         levels = list(Granularity)
         parts, coarser = [], None
@@ -103,8 +117,7 @@ class CountSource:
             if periods or not parts:
                 parts.append(self._stored.read(ROLLUPS[level], periods).drop("last_delivered_at"))
             coarser = level
-        whole, *ends = parts
-        return whole.union(roll_up(reduce(DataFrame.union, ends), granularity)) if ends else whole
+        return parts
 
 
 def publish_range_top_pages(
@@ -122,7 +135,7 @@ def publish_range_top_pages(
     """
     counts = CountSource(spark, source, DayRange.parse(first_day, last_day))
     with staging_area(spark) as save:
-        pages = save(counts.totals(Granularity.YEAR).groupBy(*PAGE).agg(*measures()))
+        pages = save(counts.range_totals())
         top = top_pages(pages.withColumn("range", F.lit(0)), rank_limit, "range", "range_rank")
         listed = top.select(*PAGE, "pageviews", "bytes", "range_rank")
         write_single_csv(listed, output_folder, TOP_LIST_FILE, ["range_rank", *PAGE])

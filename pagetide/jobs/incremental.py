@@ -1,14 +1,13 @@
 """Keeping stored totals current by merging in only the files that were not loaded yet."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.periods import Granularity
+from pagetide.functions.periods import Granularity, file_hour
 from pagetide.jobs.running_totals import REJECTS, RunningTotals
-from pagetide.operators.rollups import TOTALS_SCHEMA, digest_lines, digest_rejects, digest_totals
-from pagetide.runtime import Save, materialize_and_measure, run_together, staging_area
+from pagetide.operators.placement import Placement
+from pagetide.operators.rollups import PAGE, TOTALS_SCHEMA, digest_lines, measures
+from pagetide.runtime import Save, materialize_and_measure, staging_area
 from pagetide.sources.deliveries import DELIVERY, DELIVERY_SCHEMA, Archive
 from pagetide.sources.store import Table, TableStore, Transaction
 
@@ -49,27 +48,31 @@ def merge_new_files(
     loaded files are committed together, so a stopped or repeated run neither loses a file nor
     counts it twice. An archive with small hours may keep a day of them in one folder; a store's
     `hourly_layout` must never change. Returns the number of deliveries loaded.
+
+    Each level takes one shuffle, and is made from the rows just written for the level below.
     """
     with staging_area(store.spark) as save:
         unseen, count = new_deliveries(archive, store, save)
         if not count and store.snapshot().folders:
             return 0
+        hour = Granularity.HOUR.label(file_hour(F.col("file_path")))
+        hour_lines = dict(archive.line_counts(unseen).groupBy(hour).sum("lines").collect())
         latest = F.max("delivered_at").alias("last_delivered_at")
-        digest = save(digest_lines(archive.lines(unseen), Granularity.HOUR, latest))
+        group = Placement(hourly_layout, hour_lines).group
+        digest = digest_lines(archive.lines(unseen), Granularity.HOUR, latest, group=group)
+        time, order = F.col("period_start"), [*PAGE, "period_start"]
         with store.transaction() as transaction:
+            label = F.when(F.isnull("reason"), hourly_layout.label(time))
+            hourly = ROLLUPS[Granularity.HOUR]
+            added = transaction.append_placed(hourly, digest, label, order, other=REJECTS)
+            for level in (Granularity.DAY, Granularity.MONTH, Granularity.YEAR):
+                totals = _roll_up(added, Placement(level, hour_lines))
+                added = transaction.append_placed(ROLLUPS[level], totals, level.label(time), order)
+            record_loaded(transaction, unseen)
+    return count
 
-            def amend(granularity: Granularity) -> None:
-                table, totals = ROLLUPS[granularity], digest_totals(digest)
-                layout, time = hourly_layout, F.col("period_start")
-                if granularity is not Granularity.HOUR:
-                    layout = granularity
-                    totals = table.combine(totals.withColumn("period_start", layout.start(time)))
-                transaction.append_periods(table, totals, layout.label(time))
 
-            run_together(
-                store.spark,
-                *(partial(amend, granularity) for granularity in Granularity),
-                partial(transaction.append, REJECTS, digest_rejects(digest)),
-                partial(record_loaded, transaction, unseen),
-            )
-    return count
+def _roll_up(finer: DataFrame, placement: Placement) -> DataFrame:
+    dated = finer.withColumn("period_start", placement.layout.start(F.col("period_start")))
+    latest = F.max("last_delivered_at").alias("last_delivered_at")
+    return placement.group(dated, "period_start", *PAGE).agg(*measures(), latest)

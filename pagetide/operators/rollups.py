@@ -5,7 +5,9 @@ sum over the page's lines, and `bytes` the greatest value of a single line. Both
 again, so coarser totals are made from finer ones, and stored totals can absorb new ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pagetide.functions.periods import Granularity, hour_bit
@@ -51,17 +53,26 @@ def page_totals(counts: DataFrame, granularity: Granularity) -> DataFrame:
     return spelling_totals(with_clean_titles(counts), granularity)
 
 
-def digest_lines(lines: DataFrame, granularity: Granularity, *extra: Column) -> DataFrame:
+def digest_lines(
+    lines: DataFrame,
+    granularity: Granularity,
+    *extra: Column,
+    group: Callable[..., GroupedData] = lambda rows, *keys: rows.groupBy(*keys),
+) -> DataFrame:
     """Page totals and rejected lines in one table, so that a job reads its input only once.
 
     `digest_totals` and `digest_rejects` take it apart. `extra` aggregates join the measures.
+    `group` may choose the tasks in which the rows are added up.
     """
     rejected = F.isnotnull("reason")
     rejection = F.when(rejected, F.struct("file_path", "line", "reason")).alias("rejection")
-    return (
+    checked = (
         _with_period(with_clean_titles(check_lines(lines)), granularity)
         .withColumn("pageviews", F.when(~rejected, F.col("pageviews")))
-        .groupBy("period_start", *PAGE, rejection)
+        .select("*", rejection)
+    )
+    return (
+        group(checked, "period_start", *PAGE, "rejection")
         .agg(*measures(), *extra, F.count("*").alias("copies"))
         .select("*", "rejection.*")
         .drop("rejection")

@@ -15,6 +15,8 @@ from pagetide.sources.files import Folder, arriving_files, scanned_bytes
 _TEXT_SCHEMA = "value string"
 # About 200,000 lines, which keep one core busy for seconds.
 _LARGE_GZIP_BYTES = 4 << 20
+# The usual bytes of a line, gzipped and plain.
+_GZIP_LINE_BYTES, _PLAIN_LINE_BYTES = 20, 60
 
 
 def _as_lines(text: DataFrame, large_bytes: int) -> DataFrame:
@@ -42,13 +44,28 @@ def read_count_files(
     With a range of `days`, files whose names lie outside it are never opened.
     """
     text = spark.read.schema(_TEXT_SCHEMA).text(paths, recursiveFileLookup=True)
-    if days != ALL_DAYS:
-        named = days.holds(file_hour(F.col("_metadata.file_name")))
-        return _as_lines(text.where(named), _LARGE_GZIP_BYTES)
-    fair_share = scanned_bytes(text) // spark.sparkContext.defaultParallelism
+    if days == ALL_DAYS:
+        size = scanned_bytes(text)
+    else:
+        text = text.where(days.holds(file_hour(F.col("_metadata.file_name"))))
+        in_range = _file_sizes(spark, paths).where(days.holds(file_hour(F.col("file_path"))))
+        size = in_range.agg(F.sum("length")).first()[0] or 0
+    fair_share = size // spark.sparkContext.defaultParallelism
     return _as_lines(text, max(fair_share, _LARGE_GZIP_BYTES))
 
 
+def _file_sizes(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.col("path").alias("file_path"), "length")
+
+
+def estimated_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Roughly how many `lines` each `file_path` under `paths` has, without opening any file."""
+    gzipped = F.col("file_path").endswith(".gz")
+    lines = F.ceil(F.col("length") / F.when(gzipped, _GZIP_LINE_BYTES).otherwise(_PLAIN_LINE_BYTES))
+    return _file_sizes(spark, paths).select("file_path", lines.alias("lines"))
+
+
 def stream_count_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.sharing import broadcast_if_small
-from pagetide.sources.count_files import read_count_files
+from pagetide.sources.count_files import estimated_lines, read_count_files
 from pagetide.sources.files import Folder
 
 DELIVERY = ["file_path", "delivered_at"]
@@ -25,6 +25,9 @@ class Archive(Protocol):
     def lines(self, deliveries: DataFrame) -> DataFrame:
         """The lines of some deliveries, read without going through the others."""
 
+    def line_counts(self, deliveries: DataFrame) -> DataFrame:
+        """Roughly how many `lines` each `file_path` of some deliveries has."""
+
 
 class FolderArchive:
     """Count files under a folder. A file was delivered when it was last modified."""
@@ -40,10 +43,15 @@ class FolderArchive:
         return self._spark.createDataFrame(pa.table(columns, DELIVERY), DELIVERY_SCHEMA)
 
     def lines(self, deliveries: DataFrame) -> DataFrame:
+        return read_count_files(self._spark, self._paths(deliveries))
+
+    def line_counts(self, deliveries: DataFrame) -> DataFrame:
+        return estimated_lines(self._spark, self._paths(deliveries))
+
+    def _paths(self, deliveries: DataFrame) -> list[str]:
         # Spark's reader takes a list of paths, and reads each of them as a glob pattern.
         paths = [self._folder / row.file_path for row in deliveries.select("file_path").collect()]
-        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-        return read_count_files(self._spark, literal)
+        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
 class TableArchive:
@@ -60,12 +68,17 @@ class TableArchive:
         return self._listing.select(*DELIVERY)
 
     def lines(self, deliveries: DataFrame) -> DataFrame:
+        lines = self._delivered(deliveries)
+        # The lines lie in a few splits, so they are dealt out to all cores for parsing.
+        return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+
+    def line_counts(self, deliveries: DataFrame) -> DataFrame:
+        return self._delivered(deliveries).groupBy("file_path").agg(F.count("*").alias("lines"))
+
+    def _delivered(self, deliveries: DataFrame) -> DataFrame:
         bounds = [extreme("delivered_at").cast("string") for extreme in (F.min, F.max)]
         count, first, last = deliveries.agg(F.count("*"), *bounds).first()
-        # The range lets the scan skip the row groups of other deliveries. What is left lies in a
-        # few splits, so it is dealt out to all cores for parsing.
-        return (
-            self._lines.where(F.col("delivered_at").between(first, last))
-            .join(broadcast_if_small(deliveries.select(*DELIVERY), count), DELIVERY, "left_semi")
-            .repartition(self._lines.sparkSession.sparkContext.defaultParallelism)
-        )
+        wanted = broadcast_if_small(deliveries.select(*DELIVERY), count)
+        # The range lets the scan skip the row groups of other deliveries.
+        in_range = self._lines.where(F.col("delivered_at").between(first, last))
+        return in_range.join(wanted, DELIVERY, "left_semi")

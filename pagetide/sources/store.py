@@ -8,7 +8,7 @@ folders that a retention policy may expire. Only one job may write to a store at
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -129,7 +129,34 @@ class Transaction(Snapshot):
 
     def append_periods(self, table: Table, rows: DataFrame, label: Column) -> None:
         """Add `rows` to the periods that `label` names, without reading what these hold."""
-        written = self._write_periods(table, rows, label, rebalance=True)
+        self._extend_periods(table, self._write_periods(table, rows, label, rebalance=True))
+
+    def append_placed(
+        self,
+        table: Table,
+        rows: DataFrame,
+        label: Column,
+        order: Sequence[str],
+        other: Table | None = None,
+    ) -> DataFrame:
+        """Like `append_periods` without a shuffle, for rows whose tasks each hold few periods.
+
+        Rows whose label is null are added to the unpartitioned table `other` in the same pass. The
+        files of each then also have the other's columns, filled with nulls. Returns the rows that
+        were added to `table`, read from their files, each of which is in the given `order`.
+        """
+        columns = table.schema.names
+        if other:
+            own = [F.when(label.isNotNull(), F.col(name)).alias(name) for name in columns]
+            columns, label = [*own, *other.schema.names], F.coalesce(label, F.lit(other.name))
+        labelled = rows.select(*columns, label.alias(PERIOD)).sortWithinPartitions(PERIOD, *order)
+        written = self._period_folders(self._write(table.name, labelled, (PERIOD,)))
+        if other and other.name in written:
+            self._extend(other, _WHOLE_TABLE, written.pop(other.name))
+        self._extend_periods(table, written)
+        return self._scan(table, [self._root / path for path in written.values()])
+
+    def _extend_periods(self, table: Table, written: dict[str, str]) -> None:
         self.folders.setdefault(table.name, {})
         run_together(self.spark, *(partial(self._extend, table, *new) for new in written.items()))
 
@@ -197,7 +224,9 @@ class Transaction(Snapshot):
         labelled = rows.select(*table.schema.names, label.alias(PERIOD))
         if rebalance:
             labelled = labelled.hint("rebalance", PERIOD)
-        run = self._write(table.name, labelled, (PERIOD,))
+        return self._period_folders(self._write(table.name, labelled, (PERIOD,)))
+
+    def _period_folders(self, run: str) -> dict[str, str]:
         return {path.rpartition("=")[2]: path for path in self._root.find(f"{run}/{PERIOD}=*")}
 
     def _write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...]) -> str:

@@ -8,12 +8,19 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from pagetide.functions.periods import DayRange, Granularity
+from pagetide.jobs.date_range import publish_range_top_pages
+from pagetide.jobs.incremental import ROLLUPS, merge_new_files
+from pagetide.jobs.running_totals import REJECTS
 from pagetide.models import blocks, subjects, topics
 from pagetide.operators import toplists
+from pagetide.operators.placement import Placement
 from pagetide.operators.terms import with_tokens
 from pagetide.runtime import materialize
+from pagetide.sources import count_files
+from pagetide.sources.deliveries import FolderArchive
 from pagetide.sources.files import scanned_bytes
-from tests.support import frame, rows
+from tests.support import count_file, frame, hour, rows, write_files
 
 
 def shuffles(result: DataFrame) -> list[tuple[int, int]]:
@@ -96,3 +103,36 @@ def test_twice_the_days_get_twice_the_tasks_for_their_spans(spark, monkeypatch):
     top = toplists.rolling_top(first.union(totals("2024-03-07")), limit=1)
     assert max(partitions for _, partitions in shuffles(top)) >= 2 * tasks
     assert rows(top, "pagename", "pageviews") == [("499", 499), ("499", 998)]
+
+
+def test_merging_and_ranges_shuffle_a_page_once_per_step(spark, store, tmp_path):
+    lines = [f"qal P{n} 1 1" for n in range(500)]
+    write_files(tmp_path / "files", {count_file(0): [*lines, "bad", "bad"], "undated": lines[:1]})
+    with shuffled_rows() as moved:
+        merge_new_files(FolderArchive(spark, f"{tmp_path}/files"), store)
+    assert sum(moved) // len(lines) == len(ROLLUPS)
+    assert [store.read(table).count() for table in ROLLUPS.values()] == [500] * 4
+    assert rows(store.read(REJECTS), "line", "copies") == [("bad", 2), (lines[0], 1)]
+    assert store.superseded() == []
+
+    with shuffled_rows() as moved:
+        publish_range_top_pages(spark, f"{tmp_path}/files", f"{tmp_path}/list")
+    assert sum(moved) == 2 * len(lines)
+
+
+def test_a_range_of_equally_large_gzip_files_is_not_shuffled(spark, tmp_path, monkeypatch):
+    hours = range(2 * spark.sparkContext.defaultParallelism)
+    write_files(tmp_path, {count_file(n): ["qal A 1 1"] for n in hours})
+    monkeypatch.setattr(count_files, "_LARGE_GZIP_BYTES", 1)
+    lines = count_files.read_count_files(spark, str(tmp_path), DayRange.parse("2024-03-01", None))
+    assert sum(count for count, _ in shuffles(lines)) == 0 and lines.count() == len(hours)
+
+
+def test_a_large_period_gets_many_tasks_and_an_unforeseen_one_is_kept(spark):
+    pages = [(hour(n), page) for n in (0, 24, 48) for page in range(500)]
+    placement = Placement(Granularity.DAY, {"2024-03-01-00": 10, "2024-03-02-00": 10_000_000})
+    placed = placement.group(frame(spark, pages, "time timestamp_ntz, page int"), "time", "page")
+    assert rows(placed.count(), "time", "page") == pages
+    tasks = rows(placed.count().groupBy("time").agg(F.count_distinct("task")))
+    small, large, unforeseen = (count for _, count in tasks)
+    assert small == unforeseen == 1 and large >= 10
