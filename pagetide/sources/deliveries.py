@@ -69,8 +69,14 @@ class TableArchive:
 
     def lines(self, deliveries: DataFrame) -> DataFrame:
         lines = self._delivered(deliveries)
-        # The lines lie in a few splits, so they are dealt out to all cores for parsing.
-        return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+        # Lines that lie in too few splits to keep half of the cores busy are dealt out for parsing.
+        # So no more than that many splits are ever shuffled, however large the table is.
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.groupBy(F.spark_partition_id()).count()
+        total, largest = splits.agg(F.sum("count"), F.max("count")).first()
+        if total and 2 * total < cores * largest:
+            return lines.repartition(cores, "file_path", "line")
+        return lines
 
     def line_counts(self, deliveries: DataFrame) -> DataFrame:
         return self._delivered(deliveries).groupBy("file_path").agg(F.count("*").alias("lines"))

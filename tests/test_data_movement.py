@@ -18,7 +18,7 @@ from pagetide.operators.placement import Placement
 from pagetide.operators.terms import with_tokens
 from pagetide.runtime import materialize
 from pagetide.sources import count_files
-from pagetide.sources.deliveries import FolderArchive
+from pagetide.sources.deliveries import FolderArchive, TableArchive
 from pagetide.sources.files import scanned_bytes
 from tests.support import count_file, frame, hour, rows, write_files
 
@@ -136,3 +136,21 @@ def test_a_large_period_gets_many_tasks_and_an_unforeseen_one_is_kept(spark):
     tasks = rows(placed.count().groupBy("time").agg(F.count_distinct("task")))
     small, large, unforeseen = (count for _, count in tasks)
     assert small == unforeseen == 1 and large >= 10
+
+
+def test_delivered_lines_are_dealt_out_only_if_cores_would_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+
+    def dealt_out(splits: int) -> bool:
+        lines = spark.range(0, 1_000, 1, splits).select(
+            F.lit(count_file(0)).alias("file_path"),
+            F.lit("2024-03-02").cast("timestamp_ntz").alias("delivered_at"),
+            F.format_string("qal P%d 1 1", "id").alias("line"),
+        )
+        table = TableArchive(lines)
+        delivered = table.lines(materialize(table.deliveries()))
+        assert rows(delivered) == rows(lines)
+        return any(count == 1_000 for count, _ in shuffles(delivered))
+
+    assert not dealt_out(cores)
+    assert dealt_out(1) == (cores > 2)
