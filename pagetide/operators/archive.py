@@ -13,7 +13,10 @@ from pagetide.functions.periods import (
 )
 from pagetide.operators.counts import check_lines
 from pagetide.operators.rollups import date_of
-from pagetide.operators.sharing import fence
+from pagetide.operators.sharing import fence, spread
+
+# The input of one task that looks for repeats: about 350,000 compressed lines.
+_AUDIT_TASK_BYTES = 8 << 20
 
 
 def periods_of_files(lines: DataFrame) -> DataFrame:
@@ -30,7 +33,9 @@ def periods_of_files(lines: DataFrame) -> DataFrame:
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """For every file, how many of its lines are good, bad and repeated."""
-    distinct_lines = lines.groupBy("file_path", "line").agg(F.count("*").alias("copies"))
+    # Few lines repeat, so counting them before the shuffle would hold a whole split in memory.
+    keys, copies = ["file_path", "line"], F.count("*").alias("copies")
+    distinct_lines = spread(lines, keys, _AUDIT_TASK_BYTES).groupBy(*keys).agg(copies)
     accepted = F.isnull("reason")
     return (
         check_lines(distinct_lines)

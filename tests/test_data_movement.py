@@ -13,7 +13,7 @@ from pagetide.jobs.date_range import publish_range_top_pages
 from pagetide.jobs.incremental import ROLLUPS, merge_new_files
 from pagetide.jobs.running_totals import REJECTS
 from pagetide.models import blocks, subjects, topics
-from pagetide.operators import toplists
+from pagetide.operators import archive, toplists
 from pagetide.operators.placement import Placement
 from pagetide.operators.terms import with_tokens
 from pagetide.runtime import materialize
@@ -154,3 +154,13 @@ def test_delivered_lines_are_dealt_out_only_if_cores_would_idle(spark):
 
     assert not dealt_out(cores)
     assert dealt_out(1) == (cores > 2)
+
+
+def test_twice_the_lines_of_a_file_get_twice_the_tasks_for_its_audit(spark, monkeypatch):
+    line = F.format_string("qal P%d 1 1", "id").alias("line")
+    lines = materialize(spark.range(500).select(F.lit(count_file(0)).alias("file_path"), line))
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(archive, "_AUDIT_TASK_BYTES", scanned_bytes(lines) // tasks)
+    audit = archive.audit_files(lines.union(lines))
+    assert max(partitions for _, partitions in shuffles(audit)) >= 2 * tasks
+    assert rows(audit) == [(count_file(0), 1_000, 1_000, 0, 500, 1_000, True)]
