@@ -14,7 +14,7 @@ from pagetide.operators.counts import (
     with_period_fields,
 )
 from pagetide.operators.matching import TITLE, current_pages, title_views
-from pagetide.runtime import run_together, staging_area
+from pagetide.runtime import run_together, session_with_defaults, staging_area
 from pagetide.sources.count_files import read_count_files
 from pagetide.sources.dump_files import COMBINED_LAYOUT, SITE_LAYOUT, read_dump_files
 from pagetide.sources.store import Table, TableStore
@@ -33,6 +33,10 @@ PAGES = Table(
 VIEWED_PAGES = Table(PAGES.name, f"{PAGES.columns}, pageviews bigint")
 QUARANTINE = Table("quarantine", "file_path string, line string, reason string")
 
+# With one open file, a task sorts all its rows by folder first, and a gzip file cannot be split.
+# A count file has just two folders: its month and the quarantine.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def ingest_count_files(
     spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False
@@ -40,9 +44,12 @@ def ingest_count_files(
     """Load count files into the cleaned and dated table `counts`, and bad lines into `quarantine`.
 
     Every run publishes both tables anew. A strict run fails on any bad line and publishes nothing.
+    Rows are written as they are read, so a task does not hold the lines of a large file.
     """
-    checked = check_lines(read_count_files(spark, input_folder), strict)
-    return _publish(with_period_fields(with_clean_titles(checked)), COUNTS, output_folder)
+    session = session_with_defaults(spark, _WRITE_WITHOUT_SORTING)
+    checked = check_lines(read_count_files(session, input_folder), strict)
+    _publish(with_period_fields(with_clean_titles(checked)), COUNTS, output_folder)
+    return TableStore(spark, output_folder)
 
 
 def ingest_page_dump(

@@ -34,6 +34,17 @@ def get_session(app_name: str = "pagetide") -> SparkSession:
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def session_with_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
+    """A new session with the settings of `spark`, and with `defaults` for those that it lacks.
+
+    Jobs that run in `spark` at the same time are not affected.
+    """
+    session = spark.newSession()
+    for name, value in (defaults | spark.conf.getAll).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimiser knows to be empty, so that it costs no task."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

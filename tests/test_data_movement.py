@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pagetide.functions.periods import DayRange, Granularity
 from pagetide.jobs.date_range import publish_range_top_pages
 from pagetide.jobs.incremental import ROLLUPS, merge_new_files
+from pagetide.jobs.ingest import COUNTS, QUARANTINE, ingest_count_files
 from pagetide.jobs.running_totals import REJECTS
 from pagetide.models import blocks, subjects, topics
 from pagetide.operators import archive, toplists
 from pagetide.operators.placement import Placement
 from pagetide.operators.terms import with_tokens
-from pagetide.runtime import materialize
+from pagetide.runtime import materialize, session_with_defaults
 from pagetide.sources import count_files
 from pagetide.sources.deliveries import FolderArchive, TableArchive
 from pagetide.sources.files import scanned_bytes
@@ -138,6 +139,46 @@ def test_a_large_period_gets_many_tasks_and_an_unforeseen_one_is_kept(spark):
     assert small == unforeseen == 1 and large >= 10
 
 
+def test_a_merge_task_gets_no_more_lines_as_the_archive_grows(spark):
+    pages = frame(spark, [(hour(0), 1), (hour(0), 1), (None, None)], "time timestamp_ntz, page int")
+    for tasks in (n * spark.sparkContext.defaultParallelism for n in (2, 4)):
+        placement = Placement(Granularity.DAY, {"2024-03-01-00": tasks * 300_000})
+        counted = placement.group(pages, "time", "page").count()
+        assert max(partitions for _, partitions in shuffles(counted)) >= tasks
+        assert rows(counted, "time", "page", "count") == [(hour(0), 1, 2), (None, None, 1)]
+
+
+def test_ingesting_fills_its_folders_without_a_sort(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer: DataFrameWriter, path: str) -> None:
+        command = writer._jwrite.format("parquet").saveCommand(spark._jvm.scala.Some(path))
+        plan_only = spark._jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
+        state = writer._df.sparkSession._jsparkSession.sessionState()
+        plans.append(state.executePlan(command, plan_only).executedPlan().toString())
+        write(writer, path)
+
+    # Made-up lines, of which the last two are deliberately corrupted.
+    lines = ["qal A 1 1", "qal A 1 1", "qal  2 1", "bad", ""]
+    write_files(tmp_path / "files", {count_file(0): lines, count_file(31 * 24): lines[:1]})
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    store = ingest_count_files(spark, f"{tmp_path}/files", f"{tmp_path}/ingested")
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort [" not in plan
+    counts = rows(store.read(COUNTS), "month", "pagename", "pageviews")
+    assert counts == [("03", "", 2), ("03", "a", 1), ("03", "a", 1), ("04", "a", 1)]
+    assert rows(store.read(QUARANTINE), "line") == [("",), ("bad",)]
+    assert store.spark is spark
+
+
+def test_the_defaults_of_a_job_yield_to_the_caller_and_stay_out_of_its_session(cramped):
+    chosen, left_open = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.files.maxRecordsPerFile"
+    before = cramped.conf.getAll
+    session = session_with_defaults(cramped, {chosen: "1", left_open: "7"})
+    assert session.conf.getAll == before | {left_open: "7"}
+    assert cramped.conf.getAll == before
+
+
 def test_delivered_lines_are_dealt_out_only_if_cores_would_idle(spark):
     cores = spark.sparkContext.defaultParallelism
 
