tfidf_by_term: send term weights to the pages that need them

Symptom: weighting the hourly rows shuffles about four times the bytes that it reads.
Evidence: on 3.8 million lines, titles were shuffled to be counted, to each of their terms, back to the title and once more for the last join: 215 of 389 MB written.
Fix: hourly rows are shuffled once, by page, to tasks that grow in number with the input; each task exchanges only the counts and IDF of its distinct terms, with the document count from the same pass and no forced broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 922 -> 917 s, shuffle 4.25 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4513 -> 4049 s, shuffle 26.36 -> 11.89 GB, spill 0.20 -> 0.00 GB, read 5.67 -> 5.67 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 908 -> 889 s, shuffle 4.25 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -55,3 +55,25 @@ def spread(rows: DataFrame, keys: Sequence[str], task_bytes: int) -> DataFrame:
     if not size:
         return rows.repartition(*keys)
     return rows.repartition(max(cores, size // task_bytes + 1), *keys)
+
+
+def task_count(rows: DataFrame, task_bytes: int) -> int:
+    """One task for every `task_bytes` of the files that `rows` come from, or else one per core.
+
+    If their size is unknown, it is the session's number of shuffle partitions.
+    """
+    spark, size = rows.sparkSession, source_bytes(rows)
+    if not size:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, size // task_bytes + 1)
+
+
+def pin(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle rows by `keys` to numbered tasks, and add that number as `task`.
+
+    Grouping by `task` and further columns then moves no row. Nor does such a join, if the other
+    side is sent there with `repartitionById`. As behind a `fence`, all branches share the shuffle.
+    """
+    task = F.zeroifnull(F.pmod(F.xxhash64(*keys), tasks)).cast("int")
+    placed = rows.withColumn("task", task).repartitionById(tasks, "task")
+    return placed.select("task", F.inline(F.array(F.struct(*rows.columns))))

@@ -19,10 +19,15 @@ from pagetide.functions.tokens import (
     title_words,
     without_stop_words,
 )
-from pagetide.operators.rollups import hourly_rows
-from pagetide.operators.sharing import fence, gather, lookup
+from pagetide.operators.rollups import PAGE, hourly_rows
+from pagetide.operators.sharing import fence, gather, lookup, pin, task_count
 from pagetide.runtime import Save, materialize
 
+# No title has this token. Given to every document, its frequency is the number of documents.
+_MARK = " "
+# About 250,000 compressed lines. A task holds their pages and the distinct terms of these.
+_DOCUMENT_TASK_BYTES = 6 << 20
+
 
 @cache
 def _token_columns(stop_words: tuple[str, ...]) -> tuple[Column, Column]:
@@ -45,8 +50,8 @@ def vocabulary(titles: DataFrame) -> DataFrame:
     )
 
 
-def _title_documents(hourly: DataFrame) -> DataFrame:
-    return hourly.groupBy("pagename").agg(F.count("*").alias("documents"))
+def _title_documents(hourly: DataFrame, *within: str) -> DataFrame:
+    return hourly.groupBy(*within, "pagename").agg(F.count("*").alias("documents"))
 
 
 def title_corpus(hourly: DataFrame, save: Save = materialize) -> DataFrame:
@@ -90,18 +95,28 @@ def inverse_frequency(doc_count: Column, doc_freq: Column) -> Column:
     return F.ln((doc_count + 1) / (doc_freq + 1))
 
 
-def fit_idf(corpus: DataFrame) -> DataFrame:
-    """`doc_freq`, `doc_count` and `idf` of every `term`."""
+def _marked(corpus: DataFrame) -> DataFrame:
+    return corpus.withColumn("tokens", F.array_append(F.coalesce("tokens", F.array()), _MARK))
+
+
+def fit_idf(corpus: DataFrame, marked: bool = False) -> DataFrame:
+    """`doc_freq`, `doc_count` and `idf` of every `term`, from one pass over the corpus.
+
+    The documents are counted by a mark among their tokens, which a `marked` corpus has already.
+    """
+    frequencies = fence(document_frequencies(corpus if marked else _marked(corpus)))
+    is_mark = F.col("term") == _MARK
+    everything = frequencies.where(is_mark).withColumnRenamed("doc_freq", "documents")
     return (
-        document_frequencies(corpus)
-        .withColumn("doc_count", document_count(corpus).scalar())
+        frequencies.where(~is_mark)
+        .withColumn("doc_count", document_count(everything).scalar())
         .withColumn("idf", inverse_frequency(F.col("doc_count"), F.col("doc_freq")))
     )
 
 
-def term_weights(corpus: DataFrame) -> DataFrame:
+def term_weights(corpus: DataFrame, marked: bool = False) -> DataFrame:
     """For every title of the corpus and each of its terms: `tf`, `doc_freq` and `weight`."""
-    weighted = lookup(term_counts(corpus), fit_idf(corpus).drop("doc_count"), ["term"])
+    weighted = lookup(term_counts(corpus), fit_idf(corpus, marked).drop("doc_count"), ["term"])
     return weighted.withColumn("weight", F.col("tf") * F.col("idf")).drop("idf")
 
 
@@ -128,15 +143,35 @@ def unit_vectors(weights: DataFrame, *carried: str) -> DataFrame:
     return measured.select("pagename", *carried, F.transform("terms", scaled).alias("terms"))
 
 
+def _idf_by_task(corpus: DataFrame) -> DataFrame:
+    """The `idf` of every `term` over the whole corpus, once for each `task` that holds the term."""
+    documents = F.sum("documents").alias("documents")
+    held = term_counts(_marked(corpus)).groupBy("task", "term").agg(documents)
+    terms = fence(gather(held, "term").agg(documents, F.collect_list("task").alias("tasks")))
+    # The weight of a term that stands alone is its IDF.
+    weights = term_weights(terms.withColumn("tokens", F.array("term")), marked=True)
+    return weights.select(F.explode("tasks").alias("task"), "term", F.col("weight").alias("idf"))
+
+
 def weighted_documents(hourly: DataFrame) -> DataFrame:
     """Repeat every hourly row for each `term` of its title, with `tf` and `weight`.
 
-    Nothing is written. The rows are read twice, so they should be stored or be behind a `fence`.
+    The rows are shuffled once, by page, and each task is then sent the IDF of just its own terms.
+    A page has one row per hour at most, so neither a title nor a term can crowd a task. Nothing is
+    written or broadcast. Two branches read the rows, so they should be stored or behind a `fence`.
     """
-    corpus = with_tokens(fence(_title_documents(hourly)))
-    terms = F.collect_list(F.struct("term", "tf", "weight")).alias("terms")
-    by_title = gather(term_weights(corpus), "pagename").agg(terms)
-    return lookup(hourly, by_title, ["pagename"]).select(*hourly.columns, F.inline("terms"))
+    tasks = task_count(hourly, _DOCUMENT_TASK_BYTES)
+    pinned = pin(hourly, PAGE, tasks)
+    idf = _idf_by_task(with_tokens(_title_documents(pinned, "task")))
+    # A page's hours are packed into one row, so that its title is not stemmed for each of them.
+    hour = F.struct(*(name for name in hourly.columns if name not in PAGE))
+    pages = pinned.groupBy("task", *PAGE).agg(F.collect_list(hour).alias("hours"))
+    return (
+        term_counts(with_tokens(pages))
+        .join(idf.repartitionById(tasks, "task").hint("shuffle_hash"), ["task", "term"])
+        .select("*", F.inline("hours"))
+        .select(*hourly.columns, "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
+    )
 
 
 def daily_term_views(daily: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """How many rows the jobs shuffle, and over how many tasks they spread them."""
 
+import math
 import random
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,14 +15,14 @@ from pagetide.jobs.incremental import ROLLUPS, merge_new_files
 from pagetide.jobs.ingest import COUNTS, QUARANTINE, ingest_count_files
 from pagetide.jobs.running_totals import REJECTS
 from pagetide.models import blocks, subjects, topics
-from pagetide.operators import archive, toplists
+from pagetide.operators import archive, terms, toplists
 from pagetide.operators.placement import Placement
-from pagetide.operators.terms import with_tokens
+from pagetide.operators.terms import weighted_documents, with_tokens
 from pagetide.runtime import materialize, session_with_defaults
 from pagetide.sources import count_files
 from pagetide.sources.deliveries import FolderArchive, TableArchive
 from pagetide.sources.files import scanned_bytes
-from tests.support import count_file, frame, hour, rows, write_files
+from tests.support import assert_same_rows, count_file, frame, hour, rows, write_files
 
 
 def shuffles(result: DataFrame) -> list[tuple[int, int]]:
@@ -87,6 +88,38 @@ def test_cluster_passes_move_no_titles_and_agree_for_any_blocks(corpus, store, m
     assert (rows(found), rows(store.read(subjects.CENTRES))) == whole
 
 
+def test_weighting_moves_hourly_rows_once_to_tasks_that_grow_in_number(
+    cramped, corpus, monkeypatch
+):
+    documents = [(hour(n), "qal", title) for (title,) in rows(corpus, "pagename") for n in (0, 1)]
+    columns = "period_start timestamp_ntz, projectcode string, pagename string"
+    hourly = materialize(frame(cramped, documents, columns))
+    tasks = 2 * cramped.sparkContext.defaultParallelism
+    monkeypatch.setattr(terms, "_DOCUMENT_TASK_BYTES", scanned_bytes(hourly) // tasks)
+    moved = shuffles(weighted_documents(hourly))
+    (partitions,) = (partitions for count, partitions in moved if count == len(documents))
+    assert partitions >= tasks
+    # All else is at most a row per task for each of the 24 terms and for the document count.
+    assert all(count <= 25 * partitions for count, _ in moved if count != len(documents))
+
+
+def test_weighting_counts_repeated_rows_and_those_with_nulls(cramped):
+    documents = [
+        *[(hour(0), "qal", "sea sea sun")] * 2,
+        (None, None, "sea"),
+        *((hour(0), "qal", title) for title in (None, "", "the")),
+    ]
+    columns = "period_start timestamp_ntz, projectcode string, pagename string"
+    sea, sun = math.log(7 / 4), math.log(7 / 3)
+    expected = [
+        *[(*documents[0], "sea", 2, 2 * sea)] * 2,
+        *[(*documents[0], "sun", 1, sun)] * 2,
+        (None, None, "sea", "sea", 1, sea),
+    ]
+    assert_same_rows(rows(weighted_documents(frame(cramped, documents, columns))), expected)
+    assert rows(weighted_documents(frame(cramped, documents[3:], columns))) == []
+
+
 def test_twice_the_days_get_twice_the_tasks_for_their_spans(spark, monkeypatch):
     def totals(day: str) -> DataFrame:
         return materialize(
