@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import SCORE_DECIMALS, array_total
 from pagetide.operators.ranking import first_rows
-from pagetide.operators.sharing import fence, lookup
+from pagetide.operators.sharing import fence, lookup, spread
 from pagetide.operators.terms import unit_vectors, vector_length
 from pagetide.runtime import materialize
 
 _CELLS_PER_AXIS = 32
+# A task sorts the postings of its vectors, which take some twenty times their stored size.
+_VECTOR_TASK_BYTES = 2 << 20
 
 
 def nearest_titles(weights: DataFrame, queries: DataFrame, neighbours: int = 5) -> DataFrame:
@@ -38,8 +40,11 @@ def nearest_titles(weights: DataFrame, queries: DataFrame, neighbours: int = 5)
         F.col("rest").alias("query_rest"),
         F.map_from_entries("tail").alias("query_tail"),
     )
+    # Three steps read the probes, and each would otherwise search all vectors for them.
+    probes = materialize(probes)
     # A query is among its own candidates, so every cut keeps one title more than is asked for.
     keep = neighbours + 1
+    vectors = spread(vectors, ["pagename"], _VECTOR_TASK_BYTES)
     postings = _postings(vectors, probes.select("term").distinct())
     # Titles with the same tail are interchangeable, so only the first by name can be neighbours.
     postings = materialize(first_rows(postings, ["tail"], ["pagename"], "twin", keep).drop("twin"))

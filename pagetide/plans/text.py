@@ -13,7 +13,7 @@ from pagetide.operators.sharing import fence
 from pagetide.operators.similarity import nearest_titles
 from pagetide.operators.spellings import distinct_titles
 from pagetide.plans.inputs import open_store, read_counts, read_daily_views, read_totals
-from pagetide.runtime import materialize, staging_area
+from pagetide.runtime import materialize, materialize_together, staging_area
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +96,11 @@ def title_search(
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every title in a monthly top list, the five titles most like it by TF-IDF."""
     month = Granularity.MONTH.start(F.col("view_date")).alias("period_start")
-    with staging_area(spark) as save:
-        daily = save(read_daily_views(spark, data_dir))
-        monthly = fence(daily.groupBy(month, *PAGE).agg(F.sum("pageviews").alias("pageviews")))
-        corpus, listed = terms.corpus_of_days(daily), materialize(top_pages(monthly))
-    return nearest_titles(terms.term_weights(corpus), listed)
+    daily = read_daily_views(spark, data_dir)
+    monthly = fence(daily.groupBy(month, *PAGE).agg(F.sum("pageviews").alias("pageviews")))
+    titles = terms.corpus_of_days(daily, save=lambda rows: rows)
+    corpus, listed = materialize_together(
+        titles.select("pagename", "documents", "tokens"), top_pages(monthly).select("pagename")
+    )
+    # In a table of their own, the listed titles have their true size when their join is planned.
+    return nearest_titles(terms.term_weights(corpus), materialize(listed))

@@ -103,6 +103,19 @@ def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
     return stage(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def materialize_together(first: DataFrame, second: DataFrame) -> list[DataFrame]:
+    """Like `materialize` for two tables in one job, in which they can share scans and shuffles.
+
+    Each gets files of its own, so reading one skips the other. Columns of one name need one type.
+    """
+    labelled = first.withColumn("part", F.lit(0)), second.withColumn("part", F.lit(1))
+    staged = materialize(labelled[0].unionByName(labelled[1], allowMissingColumns=True))
+    return [
+        staged.where(F.col("part") == part).select(*rows.columns)
+        for part, rows in enumerate((first, second))
+    ]
+
+
 def materialize_in_buckets(
     rows: DataFrame, keys: Sequence[str], buckets: int | None = None, location: str | None = None
 ) -> DataFrame:

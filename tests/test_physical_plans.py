@@ -1,9 +1,10 @@
 """What Spark really runs: one pass over the lines, no Python, and hot keys split over tasks."""
 
 import re
+from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pagetide.operators.matching import TITLE
@@ -11,10 +12,11 @@ from pagetide.operators.ranking import dense_ranked, top_pages
 from pagetide.operators.sharing import lookup
 from pagetide.operators.similarity import nearest_titles
 from pagetide.plans import archive, pages, projects, requests, text, trends, views
-from pagetide.runtime import checkpoint_folder, materialize
+from pagetide.runtime import checkpoint_folder, materialize, materialize_together
 from pagetide.sources.files import Folder
 from pagetide.sources.tables import read_table
 from pagetide.streaming.requests import matchable_pages
+from tests.support import frame, rows
 
 
 def final_plan(result: DataFrame) -> str:
@@ -73,6 +75,32 @@ def test_text_queries_leave_no_hourly_or_daily_table_behind(spark, odd_tables, q
         assert "period_rank" in columns or not columns & {"period_start", "view_date"}
 
 
+def test_similar_titles_scan_no_large_table_again(spark, odd_tables, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(final_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    plans.append(final_plan(text.similar_titles(spark, odd_tables)))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans))
+    read = Counter(re.findall(r"(\w+)#", ",".join(scans)))
+    assert (read["line"], read["view_date"], read["is_query"]) == (1, 0, 1)
+
+
+def test_tables_staged_together_keep_odd_rows_and_are_read_apart(spark):
+    titles, listed = [("a", 1), ("a", 1), (None, None)], [("",), ("a",), ("a",), (None,)]
+    first = frame(spark, titles, "pagename string, documents bigint")
+    second = frame(spark, listed, "pagename string")
+    for table, expected in zip(materialize_together(first, second), (titles, listed)):
+        table.collect()
+        scan = table._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() == len(expected)
+        assert rows(table) == expected
+    assert list(map(rows, materialize_together(first.limit(0), second))) == [[], listed]
+
+
 def test_file_periods_read_no_lines(spark, odd_tables):
     plan = final_plan(archive.file_periods(spark, odd_tables))
     assert "ReadSchema: struct<file_path:string>" in plan
