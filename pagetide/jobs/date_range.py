@@ -6,20 +6,21 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.periods import ALL_DAYS, DayRange, Granularity, file_hour
+from pagetide.functions.periods import ALL_DAYS, DayRange, Granularity, file_hour, file_stamp
 from pagetide.jobs.incremental import ROLLUPS
 from pagetide.jobs.ingest import COUNTS
 from pagetide.operators.counts import accepted_counts, with_clean_titles
 from pagetide.operators.ranking import TOP_RANKS, top_pages
 from pagetide.operators.rollups import PAGE, measures, page_totals, roll_up, spelling_totals
 from pagetide.runtime import staging_area
-from pagetide.sources.count_files import read_count_files
+from pagetide.sources.count_files import estimated_lines, read_count_files
 from pagetide.sources.csv_files import TOP_LIST_FILE, read_single_csv, write_single_csv
 from pagetide.sources.files import Folder
 from pagetide.sources.store import Snapshot, TableStore
 from pagetide.sources.tables import read_on_all_cores, read_table
 
 _RANGE_LIST = "projectcode string, pagename string, pageviews bigint, bytes bigint, range_rank int"
+_LARGE_FILE_LINES = 200_000
 
 
 @dataclass(frozen=True)
@@ -97,9 +98,32 @@ class CountSource:
         elif COUNTS.name in self._stored.folders:
             rows = self.cleaned_counts()
         else:
-            rows = with_clean_titles(accepted_counts(self.lines()).groupBy(*PAGE).agg(*measures()))
+            rows = with_clean_titles(self._add_up_spellings(accepted_counts(self.lines())))
         return rows.groupBy(*PAGE).agg(*measures())
 
+    def _add_up_spellings(self, counts: DataFrame) -> DataFrame:
+        """Totals of the titles as spelled, with those of large gzip files in rows of their own.
+
+        One task reads such a file, which has one line per page. Adding its lines up before the
+        shuffle would hold them all in that task and save nothing, so they are shuffled first.
+        """
+        parts = [counts]
+        if large := self._large_gzip_files():
+            is_large = file_stamp(F.col("file_path")).isin(list(large))
+            cores = self.spark.sparkContext.defaultParallelism
+            tasks = max(cores, sum(large.values()) // _LARGE_FILE_LINES + 1)
+            parts = [counts.where(~is_large), counts.where(is_large).repartition(tasks, *PAGE)]
+        return reduce(DataFrame.union, (part.groupBy(*PAGE).agg(*measures()) for part in parts))
+
+    def _large_gzip_files(self) -> dict[int, int]:
+        """Roughly how many lines the large gzip files of the days have, by their names' stamps."""
+        if self._has_line_table:
+            return {}
+        path = F.col("file_path")
+        files = estimated_lines(self.spark, self.location).where(self.days.holds(file_hour(path)))
+        large = files.where(path.endswith(".gz") & (F.col("lines") > _LARGE_FILE_LINES))
+        return dict(large.groupBy(file_stamp(path)).sum("lines").collect())
+
     def _stored_totals(self, granularity: Granularity) -> DataFrame:
         whole, *ends = self._stored_parts(granularity)
         return whole.union(roll_up(reduce(DataFrame.union, ends), granularity)) if ends else whole

@@ -33,9 +33,13 @@ PAGES = Table(
 VIEWED_PAGES = Table(PAGES.name, f"{PAGES.columns}, pageviews bigint")
 QUARANTINE = Table("quarantine", "file_path string, line string, reason string")
 
-# With one open file, a task sorts all its rows by folder first, and a gzip file cannot be split.
-# A count file has just two folders: its month and the quarantine.
-_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_WRITE_SETTINGS = {
+    # With one open file, a task sorts all its rows by folder first, and a gzip file cannot be
+    # split. A count file has just two folders: its month and the quarantine.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A row group is buffered whole by its writer, and is later read by a single task.
+    "parquet.block.row.count.limit": "300000",
+}
 
 
 def ingest_count_files(
@@ -46,7 +50,7 @@ def ingest_count_files(
     Every run publishes both tables anew. A strict run fails on any bad line and publishes nothing.
     Rows are written as they are read, so a task does not hold the lines of a large file.
     """
-    session = session_with_defaults(spark, _WRITE_WITHOUT_SORTING)
+    session = session_with_defaults(spark, _WRITE_SETTINGS)
     checked = check_lines(read_count_files(session, input_folder), strict)
     _publish(with_period_fields(with_clean_titles(checked)), COUNTS, output_folder)
     return TableStore(spark, output_folder)

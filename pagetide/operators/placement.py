@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.periods import Granularity
 
 # The lines that make a task worth its files, and the most that it gets on average. A task keeps
-# its groups in memory to add them up and to sort them, which takes about 600 bytes for each.
+# its groups in memory to add them up and to sort them, at a few hundred bytes for each.
 _FEWEST_LINES, _MOST_LINES = 50_000, 300_000
 
 

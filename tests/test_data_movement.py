@@ -5,12 +5,14 @@ import random
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pagetide.functions.periods import DayRange, Granularity
-from pagetide.jobs.date_range import publish_range_top_pages
+from pagetide.jobs import date_range
+from pagetide.jobs.date_range import CountSource, publish_range_top_pages
 from pagetide.jobs.incremental import ROLLUPS, merge_new_files
 from pagetide.jobs.ingest import COUNTS, QUARANTINE, ingest_count_files
 from pagetide.jobs.running_totals import REJECTS
@@ -162,6 +164,27 @@ def test_a_range_of_equally_large_gzip_files_is_not_shuffled(spark, tmp_path, mo
     assert sum(count for count, _ in shuffles(lines)) == 0 and lines.count() == len(hours)
 
 
+def test_a_large_gzip_file_is_not_added_up_by_the_task_that_reads_it(spark, tmp_path, monkeypatch):
+    # Made-up lines, of which the last is deliberately corrupted.
+    lines = [*(f"qal P{n} 1 {n}" for n in range(500)), "qal  1 1", "bad"]
+    files = {count_file(0): lines * 2, count_file(1): ["qal P7 5 9"], "undated.gz": lines}
+    write_files(tmp_path, files)
+    source = CountSource(spark, str(tmp_path))
+    whole = rows(source.range_totals())
+    monkeypatch.setattr(date_range, "_LARGE_FILE_LINES", 10)
+    totals = source.range_totals()
+    (tasks,) = (partitions for count, partitions in shuffles(totals) if count == 2 * 501)
+    assert tasks > 10
+    assert rows(totals) == whole and ("qal", "p7", 9, 7) in whole
+
+
+def test_a_large_file_is_ingested_into_several_row_groups(spark, tmp_path):
+    write_files(tmp_path / "files", {count_file(0): ["qal A 1 1"] * 300_001})
+    ingest_count_files(spark, f"{tmp_path}/files", f"{tmp_path}/ingested")
+    (written,) = map(pq.read_metadata, tmp_path.rglob("part-*.parquet"))
+    assert (written.num_rows, written.num_row_groups) == (300_001, 2)
+
+
 def test_a_large_period_gets_many_tasks_and_an_unforeseen_one_is_kept(spark):
     pages = [(hour(n), page) for n in (0, 24, 48) for page in range(500)]
     placement = Placement(Granularity.DAY, {"2024-03-01-00": 10, "2024-03-02-00": 10_000_000})
